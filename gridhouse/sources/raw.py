@@ -30,6 +30,7 @@ _LAYOUTS = {
     "status": "statusid status",
     "seasons": "year url",
 }
+DATASETS = tuple(_LAYOUTS)
 
 # The columns that are neither ids nor text.
 _OTHER_TYPES = {
