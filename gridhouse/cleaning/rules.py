@@ -58,14 +58,10 @@ class Cleaner:
         return raw
 
     def tidy_text(self, rows: DataFrame) -> DataFrame:
-        """Clean every text column and pass the others unchanged."""
+        """Clean every text column that is not converted, and pass the others unchanged."""
         tidy = cleaned if self.trim else marker_to_null
-        return rows.selectExpr(
-            *(
-                f"{tidy(quoted(name))} AS {quoted(name)}" if kind == "string" else quoted(name)
-                for name, kind in rows.dtypes
-            )
-        )
+        text = [name for name, kind in rows.dtypes if kind == "string"]
+        return _replaced(rows, {n: tidy(quoted(n)) for n in text if n not in self.converted})
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Return the clean table.
@@ -75,29 +71,20 @@ class Cleaner:
         """
         kept = self.kept_rows(raw)
         rows = kept if self.drop_repeats else self.tidy_text(kept)
-        names = rows.columns
-        converted = rows.selectExpr(
-            *(
-                f"{self.converted[name](quoted(name))} AS {quoted(name)}"
-                if name in self.converted
-                else quoted(name)
-                for name in names
-            ),
-            *(f"{quoted(n)} AS {n}{_SOURCE_SUFFIX}" for n in names if n in self.converted),
-        )
-        added = [column for column in self.added if set(column.inputs) <= set(names)]
-        return converted.selectExpr("*", *(f"{column.value} AS {column.name}" for column in added))
+        sources = [f"`{n}` AS {n}{_SOURCE_SUFFIX}" for n in raw.columns if n in self.converted]
+        added = [f"{c.value} AS {c.name}" for c in self.added if set(c.inputs) <= set(raw.columns)]
+        readings = {name: read(quoted(name)) for name, read in self.converted.items()}
+        return _replaced(rows.selectExpr("*", *sources), readings).selectExpr("*", *added)
 
     def source_columns(self, clean: DataFrame) -> DataFrame:
-        """Return a clean table in the layout of its raw dataset, with all text still cleaned."""
-        extra = {*self.source_text_columns, *(column.name for column in self.added)}
-        return clean.selectExpr(
-            *(
-                f"{name}{_SOURCE_SUFFIX} AS {quoted(name)}" if name in self.converted else quoted(name)
-                for name in clean.columns
-                if name not in extra
-            )
-        )
+        """Return the rows of a clean table with the columns and types of its raw dataset."""
+        restored = _replaced(clean, dict(zip(self.converted, self.source_text_columns)))
+        return restored.drop(*self.source_text_columns, *(column.name for column in self.added))
+
+
+def _replaced(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Give new values to those of the named columns that the rows have."""
+    return rows.selectExpr(*(f"{values.get(n, quoted(n))} AS {quoted(n)}" for n in rows.columns))
 
 
 def _in_seconds(name: str, source: str) -> Added:

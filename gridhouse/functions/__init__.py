@@ -1,5 +1,7 @@
 """Scalar expressions over built-in Spark functions.
 
 They take and return Spark SQL text, so one definition serves ``selectExpr``, ``where`` and
-catalog views alike, and a wide projection reaches the JVM in a single call.
+catalog views alike, and a wide projection reaches the JVM in a single call. They are also kept
+short: the JVM does not compile a generated method of more than 8,000 bytes, and one method reads
+all columns of a row.
 """

@@ -7,26 +7,28 @@ type read as null; ``readable`` and ``over_limit`` let the audits tell the two a
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from gridhouse.functions.text import captured, cleaned
+from gridhouse.functions.text import cleaned, has_form, is_missing, trimmed
 
 _INTEGER = "[+-]?[0-9]++"
+_WHOLE = rf"{_INTEGER}(?:\.0++)?"
 _NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?"
-_END = r"\s*\z"
+_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-# Durations are added up with this many decimals. Further digits are cut off, not rounded, so
-# that rounding to a column's scale happens only once.
-_EXACT_SCALE = 18
+# Durations are added up with this many decimals, with which the sum still fits a machine word.
+# Further digits are cut off, so that rounding to a column's scale happens only once.
+_EXACT_SCALE = 12
 _DURATION_PART = rf"({_INTEGER}(?:\.[0-9]{{1,{_EXACT_SCALE}}})?)[0-9]*+"
 
 
 def number(text: str) -> str:
     """A plain decimal number as a double, neither rounded nor checked for range."""
-    return f"CAST({_numeral(text, f'({_NUMBER})')} AS DOUBLE)"
+    return f"double({_numeral(text, _NUMBER, trimmed(text))})"
 
 
 def plain_integer(text: str, data_type: str) -> str:
     """An integer written without a fraction, as ids are."""
-    return f"try_cast({_numeral(text, f'({_INTEGER})')} AS {data_type})"
+    return f"try_cast({_numeral(text, _INTEGER, trimmed(text))} AS {data_type})"
 
 
 def seconds(text: str, *, lenient: bool) -> str:
@@ -34,33 +36,31 @@ def seconds(text: str, *, lenient: bool) -> str:
 
     Text with more colons is null, or if ``lenient`` the number before the first colon.
     """
-    return f"CAST({_minutes(text)} AS DOUBLE) * 60 + CAST({_seconds(text, lenient)} AS DOUBLE)"
+    return _duration(text, lenient, "DOUBLE")
 
 
 def exact_seconds(text: str, *, lenient: bool) -> str:
     """Like ``seconds``, in decimal arithmetic."""
-    exact = f"DECIMAL(34, {_EXACT_SCALE})"
-    return (
-        f"try_cast({_minutes(text)} AS {exact}) * 60BD"
-        f" + try_cast({_seconds(text, lenient)} AS {exact})"
-    )
+    return _duration(text, lenient, f"DECIMAL(30, {_EXACT_SCALE})")
 
 
-def _numeral(text: str, pattern: str) -> str:
-    """The text if it is all digits, as most is; otherwise what ``pattern`` captures of it."""
+def _numeral(text: str, pattern: str, tidied: str) -> str:
+    """The text if it is all digits, as most is, or else ``tidied`` if it has the right form."""
     all_digits = f"{text} != '' AND trim(LEADING '0123456789' FROM {text}) = ''"
-    return f"if({all_digits}, {text}, {captured(text, pattern + _END)})"
+    return f"if({all_digits}, {text}, if({has_form(text, pattern)}, {tidied}, NULL))"
 
 
-def _minutes(text: str) -> str:
-    pattern = rf"{_DURATION_PART}:[^:]*+\z"
-    return f"coalesce({captured(text, pattern)}, '0')"
+def _duration(text: str, lenient: bool, data_type: str) -> str:
+    def captured(pattern: str) -> str:
+        return rf"get(regexp_extract_all({text}, r'(?sU)^\s*+{pattern}', 1), 0)"
 
-
-def _seconds(text: str, lenient: bool) -> str:
-    if lenient:
-        return captured(text, rf"(?:{_NUMBER}:(?!.*:))?{_DURATION_PART}(?:{_END}|:.*:)")
-    return captured(text, f"(?:{_NUMBER}:)?{_DURATION_PART}{_END}")
+    minutes = captured(rf"{_DURATION_PART}:[^:]*+\z")
+    end = r"(?:\s*\z|:.*:)" if lenient else r"\s*\z"
+    rest = captured(f"(?:{_NUMBER}:(?!.*:))?{_DURATION_PART}{end}")
+    return (
+        f"(try_cast({rest} AS {data_type})"
+        f" + try_cast(coalesce({minutes}, '0') AS {data_type}) * 60BD)"
+    )
 
 
 class Kind(ABC):
@@ -102,7 +102,7 @@ class Text(Kind):
         return cleaned(text)
 
     def over_limit(self, text: str) -> str:
-        return f"length({text}) > {self.limit} AND length({cleaned(text)}) > {self.limit}"
+        return f"length({trimmed(text)}) > {self.limit} AND NOT {is_missing(text)}"
 
 
 class _Numeric(Kind):
@@ -118,13 +118,11 @@ class Whole(_Numeric):
     limit_type: str
 
     def read(self, text: str) -> str:
-        return f"CAST(try_cast({self._digits(text)} AS {self.limit_type}) AS {self.data_type})"
+        digits = _numeral(text, _WHOLE, f"substring_index({trimmed(text)}, '.', 1)")
+        return f"CAST(try_cast({digits} AS {self.limit_type}) AS {self.data_type})"
 
     def readable(self, text: str) -> str:
-        return f"{self._digits(text)} IS NOT NULL"
-
-    def _digits(self, text: str) -> str:
-        return _numeral(text, rf"({_INTEGER})(?:\.0++)?")
+        return has_form(text, _WHOLE)
 
 
 @dataclass(frozen=True)
@@ -134,13 +132,10 @@ class Fixed(_Numeric):
     data_type: str
 
     def read(self, text: str) -> str:
-        return f"try_cast({self._digits(text)} AS {self.data_type})"
+        return f"try_cast({_numeral(text, _NUMBER, trimmed(text))} AS {self.data_type})"
 
     def readable(self, text: str) -> str:
-        return f"{self._digits(text)} IS NOT NULL"
-
-    def _digits(self, text: str) -> str:
-        return _numeral(text, f"({_NUMBER})")
+        return has_form(text, _NUMBER)
 
 
 @dataclass(frozen=True)
@@ -154,7 +149,8 @@ class Duration(_Numeric):
         return f"try_cast({exact_seconds(text, lenient=self.lenient)} AS {self.data_type})"
 
     def readable(self, text: str) -> str:
-        return f"{_seconds(text, self.lenient)} IS NOT NULL"
+        extra_colons = "|:.*:.*" if self.lenient else ""
+        return has_form(text, f"{_NUMBER}(?::{_NUMBER}{extra_colons})?")
 
 
 class Day(Kind):
@@ -163,8 +159,7 @@ class Day(Kind):
     data_type = "date"
 
     def read(self, text: str) -> str:
-        pattern = "(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})" + _END
-        return f"try_cast({captured(text, pattern)} AS DATE)"
+        return f"try_cast(if({has_form(text, _DAY)}, {trimmed(text)}, NULL) AS DATE)"
 
     def readable(self, text: str) -> str:
         return f"{self.read(text)} IS NOT NULL"
@@ -193,10 +188,10 @@ class Clock(Kind):
     data_type = "string"
 
     def read(self, text: str) -> str:
-        return captured(text, f"((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]){_END}")
+        return f"if({self.readable(text)}, {trimmed(text)}, NULL)"
 
     def readable(self, text: str) -> str:
-        return f"{self.read(text)} IS NOT NULL"
+        return has_form(text, _CLOCK)
 
 
 SMALL = Whole("int", "smallint")

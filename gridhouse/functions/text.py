@@ -5,6 +5,13 @@ import re
 # The texts with which the source files say that a value is missing.
 MISSING_MARKERS = ("\\N", "None", "", "NULL", "NaN", "nan")
 
+# The characters with the Unicode property White_Space.
+_ASCII_SPACE = "\t\n\v\f\r "
+_OTHER_SPACE = (
+    "\u0085             "
+    "    　"
+)
+
 
 def quoted(name: str) -> str:
     """Return a column or table name as a SQL identifier."""
@@ -16,21 +23,25 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def captured(text: str, pattern: str) -> str:
-    """The first group of ``pattern``, matched after any leading white space; null if no match.
+def has_form(text: str, pattern: str) -> str:
+    """Whether the text, apart from Unicode white space at its ends, matches ``pattern``."""
+    return rf"(rlike({text}, r'(?sU)^\s*+(?:{pattern})\s*\z') IS TRUE)"
+
+
+def trimmed(text: str) -> str:
+    """Text without Unicode white space at its ends. Plain ASCII is spared the long list."""
+    is_ascii = f"octet_length({text}) = length({text})"
+    return f"btrim({text}, if({is_ascii}, '{_ASCII_SPACE}', '{_ASCII_SPACE}{_OTHER_SPACE}'))"
+
 
-    In the pattern, ``\\s`` is Unicode white space. Taking the head of the list of matches,
-    unlike ``nullif``, names the match once, so pushed-down filters do not multiply its cost.
-    The commonest marker, which fills half of all cells, is not matched at all.
-    """
-    matches = rf"regexp_extract_all({text}, r'(?sU)^\s*+{pattern}', 1)"
-    return f"if({text} = {literal(MISSING_MARKERS[0])}, NULL, get({matches}, 0))"
+def is_missing(text: str) -> str:
+    """Whether the text is null or, once trimmed, a missing marker."""
+    return f"({text} IS NULL OR {has_form(text, '|'.join(map(re.escape, MISSING_MARKERS)))})"
 
 
 def cleaned(text: str) -> str:
     """Text without Unicode white space at its ends; null if a missing marker remains."""
-    markers = "|".join(re.escape(marker) for marker in MISSING_MARKERS)
-    return captured(text, rf"(?!(?:{markers})\s*\z)(.*\S)")
+    return f"if({is_missing(text)}, NULL, {trimmed(text)})"
 
 
 def marker_to_null(text: str) -> str:

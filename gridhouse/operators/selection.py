@@ -1,5 +1,6 @@
 """Choosing rows: one per key, the first few overall, or a random sample."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,9 +25,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: str) -> DataFrame:
     # The key is picked like any other column. A later join on it then gets a shuffle of its
     # own, which is the only place where adaptive execution can split a hot key.
-    groups = {f"_key{index}": name for index, name in enumerate(key)}
+    groups = {f"_key{index}": quoted(name) for index, name in enumerate(key)}
     picked = [F.expr(f"{pick}({name}, {order}) AS {name}") for name in map(quoted, rows.columns)]
-    grouped = rows.groupBy(*(F.expr(f"{quoted(name)} AS {alias}") for alias, name in groups.items()))
+    grouped = rows.groupBy(*(F.expr(f"{name} AS {alias}") for alias, name in groups.items()))
     return grouped.agg(*picked).drop(*groups)
 
 
@@ -42,17 +43,23 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
 def sample(rows: DataFrame, size: int, *, key: str, copies: str, seed: int) -> DataFrame:
     """Draw ``size`` rows without replacement from a population with ``copies`` of each row.
 
-    Every copy waits an exponentially distributed time and the earliest are drawn. Only the rows
-    whose first copy is among the earliest can contribute, so only those are expanded. The times
-    come from a hash of the unique ``key``, which makes the sample independent of partitioning
-    and task retries.
+    Every copy waits an exponentially distributed time and the earliest are drawn. The times come
+    from a hash of the unique ``key``, which makes the sample independent of partitioning and task
+    retries. Only the rows whose first copy comes early can contribute, so only those leave their
+    task and are expanded. The rows are read twice, first to count them.
     """
 
     def gap(copy: str) -> str:
         uniform = f"(shiftrightunsigned(xxhash64({seed}, {key}, {copy}), 11) + 1) / pow(2, 53)"
         return f"-ln({uniform}) / ({copies} - {copy})"
 
-    candidates = rows.selectExpr("*", f"{gap('0L')} AS _first").orderBy("_first", key).limit(size)
+    timed = rows.selectExpr("*", f"{gap('0L')} AS _first")
+    population = rows.selectExpr(f"coalesce(sum({copies}), 0)").first()[0]
+    # With this many copies expected, the chance of fewer than ``size`` is below 1e-20.
+    expected = size + 10 * math.sqrt(size) + 100
+    if population > expected:
+        timed = timed.where(F.col("_first") <= -math.log1p(-expected / population))
+    candidates = timed.orderBy("_first", key).limit(size)
     return (
         candidates.selectExpr("*", f"explode(sequence(0L, least({copies}, {size}) - 1)) AS _copy")
         .selectExpr("*", f"sum({gap('_copy')}) OVER (PARTITION BY {key} ORDER BY _copy) AS _time")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.cleaning.rules import Cleaner, cleaner_for
-from gridhouse.functions.text import cleaned, quoted
+from gridhouse.functions.text import cleaned
 from gridhouse.model import DIM_RACE, SOURCED_TABLES, Table
 from gridhouse.operators.frames import aggregate, stacked
 from gridhouse.plans.rows import typed_rows
+from gridhouse.runtime.scratch import materialize
 from gridhouse.runtime.threads import in_parallel
 from gridhouse.sources.csv import LINE_NUMBER
 from gridhouse.sources.raw import RawArchive
@@ -41,27 +42,27 @@ def audit_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """List each key value that occurs more than once.
 
     ``versions`` counts its distinct rows once their text is cleaned: 1 means mere copies, more a
-    conflict.
+    conflict. The keys are counted first, so only the rows of repeated ones are cleaned and compared.
     """
     archive = RawArchive(spark, raw_dir)
-
-    def keyed_versions(dataset: str) -> DataFrame:
-        rows = Cleaner().tidy_text(archive.read_for_parsing(dataset).drop(LINE_NUMBER))
-        versions = aggregate(rows, [quoted(name) for name in rows.columns], _copies="count(*)")
-        keys = UNIQUE_KEYS[dataset]
-        values = ", ".join(f"'{key}', {_joined(key.split(','))}" for key in keys)
-        return versions.selectExpr(
+    in_parallel(spark, archive.read, UNIQUE_KEYS)
+
+    def audit(checked: tuple[str, str]) -> DataFrame:
+        dataset, key_columns = checked
+        rows, key = archive.read(dataset).drop(LINE_NUMBER), key_columns.split(",")
+        counts = aggregate(rows.dropna(subset=key), key, row_count="count(*)")
+        repeated = rows.join(materialize(counts.where("row_count > 1")), key)
+        versions = Cleaner().tidy_text(repeated).distinct()
+        return aggregate(versions, [*key, "row_count"], versions="count(*)").selectExpr(
             f"'raw_{dataset}' AS table_name",
-            f"stack({len(keys)}, {values}) AS (key_columns, key_value)",
-            "_copies",
+            f"'{key_columns}' AS key_columns",
+            f"concat_ws(',', {key_columns}) AS key_value",
+            "row_count",
+            "versions",
         )
 
-    return aggregate(
-        stacked(in_parallel(spark, keyed_versions, UNIQUE_KEYS)).where("key_value IS NOT NULL"),
-        ["table_name", "key_columns", "key_value"],
-        row_count="sum(_copies)",
-        versions="count(*)",
-    ).where("row_count > 1")
+    keys = [(dataset, key) for dataset, listed in UNIQUE_KEYS.items() for key in listed]
+    return stacked(in_parallel(spark, audit, keys))
 
 
 def audit_required_values(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -121,8 +122,3 @@ def audit_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
         .selectExpr(*key, "coalesce(state, 'unknown') AS reason", "row_count")
         .where("reason != 'found'")
     )
-
-
-def _joined(columns: list[str]) -> str:
-    """The values of the columns joined by commas; null if any of them is."""
-    return " || ',' || ".join(f"string({column})" for column in columns)

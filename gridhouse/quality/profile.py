@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.functions.text import cleaned, literal, quoted
+from gridhouse.functions.text import is_missing, literal, quoted
 from gridhouse.operators.frames import aggregate, stacked
 from gridhouse.runtime.threads import in_parallel
 from gridhouse.sources.csv import LINE_NUMBER
@@ -22,8 +22,8 @@ def profile(rows: DataFrame, columns_shown: int = 20) -> DataFrame:
     distinct = aggregate(rows, compared, _copies="count(*)", _unnumbered=unnumbered)
 
     def described(number: int, name: str, kind: str) -> str:
-        value = cleaned(quoted(name)) if kind == "string" else quoted(name)
-        nulls = "_unnumbered" if name == LINE_NUMBER else f"if({value} IS NULL, _copies, 0)"
+        missing = is_missing(quoted(name)) if kind == "string" else f"{quoted(name)} IS NULL"
+        nulls = "_unnumbered" if name == LINE_NUMBER else f"if({missing}, _copies, 0)"
         return (
             f"struct(-coalesce(sum({nulls}), 0) AS minus_nulls, {number} AS column_no, "
             f"{literal(name)} AS column_name, '{kind}' AS data_type)"
