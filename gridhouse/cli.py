@@ -148,14 +148,12 @@ def run_create(spark: SparkSession, warehouse: str, schema: str) -> None:
 
 def run_list(spark: SparkSession, warehouse: str, schema: str) -> DataFrame:
     """List the schema's tables and views with their row counts."""
-    run_create(spark, warehouse, schema)
-    return WarehouseSchema(Warehouse(spark, warehouse), schema).objects()
+    return _attached(Warehouse(spark, warehouse), schema).objects()
 
 
 def run_sql(spark: SparkSession, warehouse: str, schema: str, query: str) -> DataFrame:
     """Run a SQL query on the schema's tables and views."""
-    run_create(spark, warehouse, schema)
-    spark.catalog.setCurrentDatabase(schema)
+    spark.catalog.setCurrentDatabase(_attached(Warehouse(spark, warehouse), schema).name)
     return spark.sql(query)
 
 
@@ -239,7 +237,9 @@ def run_results(
     )
 
 
-def run_train(spark: SparkSession, source: str, model_dir: str, *, evaluate: bool = False):
+def run_train(
+    spark: SparkSession, source: str, model_dir: str, *, evaluate: bool = False
+) -> DataFrame | None:
     """Train and save the four podium models; with --evaluate, measure them too."""
     comparison.train_models(spark, source, model_dir)
     return run_evaluate(spark, model_dir) if evaluate else None
@@ -313,6 +313,14 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(flag, type=kind, choices=choices, default=parameter.default)
 
 
+def _attached(warehouse: Warehouse, name: str) -> WarehouseSchema:
+    """Return the schema of a loaded warehouse, which a catalog without a metastore forgets."""
+    warehouse.require_loaded(TABLES)
+    schema = WarehouseSchema(warehouse, name)
+    schema.create()
+    return schema
+
+
 def _kept(rows: DataFrame, name: str, output: str | None, csv: bool) -> DataFrame:
     if output is None:
         return rows

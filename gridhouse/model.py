@@ -151,11 +151,16 @@ class Table:
     def links(self) -> list[Link]:
         return [column for column in self.columns if isinstance(column, Link)]
 
+    @property
+    def linked(self) -> list[Table]:
+        """The dimensions in which the table looks up keys."""
+        return [link.dimension for link in self.links]
+
     @property
     def dimensions(self) -> list[Table]:
         """The dimensions whose keys the table holds."""
         dated = [DIM_DATE] if any(column.name == DIM_DATE.key for column in self.columns) else []
-        return dated + [link.dimension for link in self.links]
+        return dated + self.linked
 
     @property
     def types(self) -> dict[str, str]:

@@ -104,14 +104,10 @@ def spearman(
     """
     cells = aggregate(rows, [*group, f"{x} AS _x", f"{y} AS _y"], _size=f"sum({weight})")
     ranked = cells.selectExpr(
-        *group, "_size", f"{_centred_rank(group, '_x')} AS _u", f"{_centred_rank(group, '_y')} AS _v"
-    )
-    return aggregate(
-        ranked,
-        group,
-        row_count="sum(_size)",
-        spearman=correlation("sum(_u * _v * _size)", "sum(_u * _u * _size)", "sum(_v * _v * _size)"),
+        "*", f"{_centred_rank(group, '_x')} AS _u", f"{_centred_rank(group, '_y')} AS _v"
     )
+    sums = (f"sum({product} * _size)" for product in ("_u * _v", "_u * _u", "_v * _v"))
+    return aggregate(ranked, group, row_count="sum(_size)", spearman=correlation(*sums))
 
 
 def spearman_of_order(rows: DataFrame, group: Sequence[str], order: str, y: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.functions.text import quoted
@@ -31,13 +31,15 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: str) ->
     return grouped.agg(*picked).drop(*groups)
 
 
-def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """Return the first ``count`` rows in ``order``, numbered from 1 as ``place``.
+def top(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    """Return the first ``count`` rows by ascending expressions, numbered from 1 as ``place``.
 
     Each task keeps its own best rows, so only those meet in one place.
     """
-    best = rows.orderBy(*order).limit(count)
-    return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    best = rows.orderBy(*map(F.expr, order)).limit(count)
+    keyed = f"struct(struct({', '.join(order)}) AS key, struct(*) AS content)"
+    listed = best.selectExpr(f"sort_array(collect_list({keyed})) AS ranked")
+    return listed.selectExpr("posexplode(ranked)").selectExpr("col.content.*", "pos + 1 AS place")
 
 
 def sample(rows: DataFrame, size: int, *, key: str, copies: str, seed: int) -> DataFrame:

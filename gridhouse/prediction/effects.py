@@ -5,13 +5,11 @@ a linear system in the teams alone, which preconditioned conjugate gradients sol
 over the totals per driver and team. All vectors are tables; only sums reach the application.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.operators.frames import aggregate
 from gridhouse.plans.star import Source, open_star
-from gridhouse.runtime.scratch import materialize, workspace
+from gridhouse.runtime.scratch import Store, materialize, workspace
 
 _MAX_ITERATIONS = 500
 
@@ -45,9 +43,7 @@ def driver_constructor_effects(spark: SparkSession, source: Source) -> DataFrame
     return fit_effects(open_star(spark, source).entries().where("finish_position IS NOT NULL"))
 
 
-def _team_effects(
-    pairings: DataFrame, penalty: float, tolerance: float, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _team_effects(pairings: DataFrame, penalty: float, tolerance: float, store: Store) -> DataFrame:
     careers = aggregate(
         pairings, ["driver_id"], weight=f"sum(n) + {penalty}D", career_excess="sum(excess)"
     )

@@ -42,7 +42,7 @@ def audit_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """List each key value that occurs more than once.
 
     ``versions`` counts its distinct rows once their text is cleaned: 1 means mere copies, more a
-    conflict. The keys are counted first, so only the rows of repeated ones are cleaned and compared.
+    conflict. Keys are counted first, so only the rows of repeated ones are cleaned and compared.
     """
     archive = RawArchive(spark, raw_dir)
     in_parallel(spark, archive.read, UNIQUE_KEYS)

@@ -10,6 +10,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Return ``path`` with its file system, independent of any working directory."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is a file or a folder."""
     system, location = _locate(spark, path)
@@ -61,7 +67,8 @@ class OwnedFolder:
     """A new, uniquely named folder. It is the only kind of path the library ever deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = join(parent, f"{label}-{uuid4().hex}")
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = join(parent, self.name)
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 

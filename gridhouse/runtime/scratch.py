@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridhouse.runtime import files
 from gridhouse.runtime.session import runs_on_one_machine
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Return a new shared folder that lasts until the application ends."""
@@ -28,7 +30,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Store]:
     """Yield a function like ``materialize`` whose files are removed when the block ends."""
     folder = files.OwnedFolder(spark, _shared_root(spark), "work")
     try:

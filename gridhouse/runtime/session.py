@@ -3,27 +3,30 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A fact has one folder per season, too few to be worth a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
+    # The JVM does not compile larger methods, and code that is split up beats interpreted code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """Return a tuned session. Its web page is off unless ``settings`` turn it on."""
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    return tune(SparkSession.builder.appName(name).config(map=chosen).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply each recommended setting that the session leaves open. None changes a result."""
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -32,13 +35,16 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in this block RocksDB state, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings until the block ends. A stream that is started in it keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

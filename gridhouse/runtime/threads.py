@@ -27,3 +27,8 @@ def in_parallel(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Like ``in_parallel``, for a few different steps."""
+    return in_parallel(spark, lambda step: step(), steps)

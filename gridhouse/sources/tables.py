@@ -71,8 +71,8 @@ class StoredTable:
         any partition changes, so ``recover`` can finish the update after a stop.
         """
         staging = files.OwnedFolder(self.spark, self.path, "_staged")
-        staged = files.join(staging.path, "rows")
-        StoredTable(self.spark, staged).replace(rows)
+        staged = files.join(staging.name, "rows")
+        StoredTable(self.spark, files.join(self.path, staged)).replace(rows)
         self._leave_note(_PENDING, {"staged": staged, "partitions": list(partitions)})
         self.recover()
         staging.remove()
@@ -83,7 +83,7 @@ class StoredTable:
         if not pending:
             return
         column = self._manifest()["partition_by"]
-        rows = StoredTable(self.spark, pending["staged"]).read()
+        rows = StoredTable(self.spark, files.join(self.path, pending["staged"])).read()
         writer = _clustered(rows, column).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=column)
         filled = {row[0] for row in rows.select(column).distinct().collect()}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +31,18 @@ class Warehouse:
         """Return the warehouse at ``location``, or a new one in scratch space."""
         return cls(spark, location or scratch_folder(spark, "warehouse"))
 
-    def begin_load(self, stamp: str) -> None:
-        """Announce the load whose tables count from now on."""
-        files.write_text(self.spark, files.join(self.location, _CURRENT_LOAD), stamp)
+    def begin_load(self, origin: str = "") -> None:
+        """Announce the load whose tables count from now on.
+
+        If the latest load was given the same ``origin``, that one is resumed instead.
+        """
+        if not self.is_loaded_from(origin):
+            stamp = f"{origin}_{uuid4().hex}"
+            files.write_text(self.spark, files.join(self.location, _CURRENT_LOAD), stamp)
+
+    def is_loaded_from(self, origin: str) -> bool:
+        """Tell whether the latest load, finished or not, has that origin."""
+        return bool(origin) and (self.current_load() or "").rpartition("_")[0] == origin
 
     def current_load(self) -> str | None:
         """Return the stamp of the latest load, or None if the location holds no warehouse."""
@@ -51,9 +61,13 @@ class Warehouse:
         stamp = self.stored(table).stamp()
         return stamp is not None and stamp == self.current_load()
 
+    def missing(self, tables: Iterable[Table]) -> list[Table]:
+        """Return those of the tables that the latest load has not completed."""
+        return [table for table in tables if not self.is_loaded(table)]
+
     def require_loaded(self, tables: Iterable[Table]) -> None:
         """Fail unless the latest load has completed all these tables."""
-        if missing := ", ".join(table.name for table in tables if not self.is_loaded(table)):
+        if missing := ", ".join(table.name for table in self.missing(tables)):
             raise TableNotReady(f"The latest load of {self.location} has not stored {missing}.")
 
     def read(self, table: Table) -> DataFrame:
@@ -72,6 +86,14 @@ class Warehouse:
             rows, partition_by=table.partition_column, stamp=self.current_load()
         )
 
+    def copy_missing(self, source: "Warehouse", tables: Iterable[Table]) -> None:
+        """Complete the current load with copies of another warehouse's tables."""
+
+        def copy(table: Table) -> None:
+            self.stored(table).copy_from(source.stored(table), self.current_load())
+
+        in_parallel(self.spark, copy, self.missing(tables))
+
     def write_empty(self, table: Table) -> None:
         """Store a table without rows in the current load."""
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.types.items())

@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridhouse.runtime import files
-from gridhouse.runtime.scratch import workspace
+from gridhouse.runtime.scratch import Store, workspace
 from gridhouse.sources.raw import declared_schema
 from gridhouse.sources.tables import StoredTable
 from gridhouse.sources.warehouse import Warehouse
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def read_deliveries(
     spark: SparkSession, folder: str, dataset: str, files_per_batch: int = 1000
@@ -42,19 +40,18 @@ def start(
 ) -> StreamingQuery:
     """Run ``handle(rows, batch_id, store)`` on each batch, with its checkpoint in ``folder``.
 
-    A batch may be handled again after a stop, so ``handle`` must be idempotent. Its rows are
-    stored first: they can then be read twice, and belong to the caller's session, where adaptive
-    execution is on. The stream looks for input ``every`` interval, or else ends when it has
-    caught up.
+    A batch may be handled again after a stop, so ``handle`` must be idempotent. What it passes
+    to ``store`` is kept until the batch ends. The stream looks for input ``every`` interval, or
+    else ends when it has caught up.
     """
     spark = stream.sparkSession
 
-    def handle_stored(batch: DataFrame, batch_id: int) -> None:
+    def handle_in_workspace(batch: DataFrame, batch_id: int) -> None:
         with workspace(spark) as store:
-            handle(store(batch), batch_id, store)
+            handle(batch, batch_id, store)
 
     return (
-        stream.writeStream.foreachBatch(handle_stored)
+        stream.writeStream.foreachBatch(handle_in_workspace)
         .outputMode(output_mode)
         .option("checkpointLocation", files.join(folder, "checkpoint"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))

@@ -13,9 +13,10 @@ from gridhouse.model import DIM_CONSTRUCTOR, FACT_RESULTS
 from gridhouse.operators.frames import aggregate
 from gridhouse.operators.selection import last_per_key
 from gridhouse.runtime import files
+from gridhouse.runtime.scratch import Store
 from gridhouse.sources.tables import StoredTable, TableNotReady
 from gridhouse.sources.warehouse import Warehouse
-from gridhouse.streaming.batches import BatchLog, Store, start, stream_folder
+from gridhouse.streaming.batches import BatchLog, start, stream_folder
 from gridhouse.warehouse.incremental import VERSION, stored_versions
 from gridhouse.warehouse.validation import check
 
@@ -38,7 +39,7 @@ def start_season_totals(
 ) -> StreamingQuery:
     """Apply a stream of result updates to the season totals. Invalid updates are ignored."""
     spark, folder = warehouse.spark, stream_folder(warehouse, _NAME)
-    dimensions = warehouse.read_all(link.dimension for link in FACT_RESULTS.links)
+    dimensions = warehouse.read_all(FACT_RESULTS.linked)
     originals = warehouse.read(FACT_RESULTS).select(*_BOOKED)
     schema = ", ".join(f"{name} {FACT_RESULTS.types[name]}" for name in _BOOKED)
     ledger = BatchLog(spark, files.join(folder, "ledger"), f"{schema}, sign int")

@@ -10,24 +10,37 @@ from gridhouse.operators.selection import last_per_key
 from gridhouse.plans.relations import MEAN_PIT_DURATION
 from gridhouse.plans.rows import typed_rows
 from gridhouse.runtime import files
-from gridhouse.runtime.session import state_on_disk
+from gridhouse.runtime.scratch import Store
+from gridhouse.runtime.session import temporary_settings
 from gridhouse.sources.warehouse import Warehouse
-from gridhouse.streaming.batches import BatchLog, Store, start, stream_folder
+from gridhouse.streaming.batches import BatchLog, start, stream_folder
 
 _NAME = "pit_totals"
 _TOTALS = """race_id bigint, driver_id bigint, total_stops bigint, avg_duration_s double,
     total_pit_time_s decimal(18,4), min_stop_s decimal(8,4), max_stop_s decimal(8,4),
     last_lap int"""
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_pit_totals(
-    stops: DataFrame, warehouse: Warehouse, *, every: str | None = None
+    stops: DataFrame,
+    warehouse: Warehouse,
+    *,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the totals of each car with a dated race and a known driver current.
 
     Rows that are equal once cleaned count once, in whichever batches they come. A stop may be
-    late by any amount, so there is no watermark; the state is kept on disk instead. Each batch
-    stores the totals of just the cars it changed.
+    late by any amount, so there is no watermark; the state is kept on disk instead, in as many
+    ``state_partitions`` as the first start chose: by default the session's shuffle partitions.
+    Each batch stores the totals of just the cars it changed.
     """
     races = warehouse.read(DIM_RACE).where("date_key IS NOT NULL")
     drivers = warehouse.read(DIM_DRIVER)
@@ -44,11 +57,16 @@ def start_pit_totals(
         last_lap="max(lap_number)",
     )
 
-    def record(changed: DataFrame, batch_id: int, _: Store) -> None:
-        known = changed.join(races, "race_id", "left_semi").join(drivers, "driver_id", "left_semi")
-        _changes(warehouse).write(batch_id, known)
+    def record(changed: DataFrame, batch_id: int, store: Store) -> None:
+        # Stored rows leave the stateful query, in which no join could split a hot key.
+        dated = store(changed).join(races, "race_id", "left_semi")
+        _changes(warehouse).write(batch_id, dated.join(drivers, "driver_id", "left_semi"))
 
-    with state_on_disk(warehouse.spark):
+    spark = stops.sparkSession
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with temporary_settings(spark, settings):
         folder = stream_folder(warehouse, _NAME)
         return start(totals, folder, record, every=every, output_mode="update")
 

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gridhouse.model import FACT_RESULTS
 from gridhouse.plans.star import Star
 from gridhouse.runtime import files
+from gridhouse.runtime.scratch import Store
 from gridhouse.sources.raw import declared_schema
 from gridhouse.sources.warehouse import Warehouse
-from gridhouse.streaming.batches import BatchLog, Store, start, stream_folder
+from gridhouse.streaming.batches import BatchLog, start, stream_folder
 from gridhouse.warehouse.incremental import stored_versions
 from gridhouse.warehouse.validation import check
 
@@ -23,15 +24,15 @@ def start_results_load(
     A result whose id the fact holds is skipped. That keeps ids unique and makes a repeated batch
     harmless, even one that was half appended. No row is too late.
     """
-    dimensions = warehouse.read_all(link.dimension for link in FACT_RESULTS.links)
+    dimensions = warehouse.read_all(FACT_RESULTS.linked)
     fact = warehouse.stored(FACT_RESULTS)
     if not files.exists(warehouse.spark, fact.path):
         warehouse.write_empty(FACT_RESULTS)
 
     def append(batch: DataFrame, batch_id: int, store: Store) -> None:
-        checked = check(FACT_RESULTS, batch, dimensions)
+        checked = check(FACT_RESULTS, batch, dimensions).stored(store)
         rejected_results(warehouse).write(batch_id, checked.rejected())
-        ids = batch.selectExpr("resultid AS result_id")
+        ids = checked.rows.selectExpr("resultid AS result_id")
         low, high = ids.selectExpr("min(result_id)", "max(result_id)").first()
         if low is None:
             return

@@ -5,7 +5,6 @@ location load into scratch space.
 """
 
 from collections.abc import Callable, Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +15,7 @@ from gridhouse.model import DIM_DATE, FACTS, SOURCED_TABLES, TABLES, Table, wave
 from gridhouse.operators.frames import small_frame, stacked
 from gridhouse.plans.rows import calendar, require_columns
 from gridhouse.plans.star import Star
-from gridhouse.runtime.threads import in_parallel
+from gridhouse.runtime.threads import in_parallel, together
 from gridhouse.sources.raw import RawArchive
 from gridhouse.sources.warehouse import Warehouse
 from gridhouse.warehouse.validation import check
@@ -42,13 +41,13 @@ def load_tables(
     tables: Sequence[Table] = TABLES,
     *,
     strict: bool = False,
-    stamp: str | None = None,
+    origin: str = "",
 ) -> None:
     """Load ``tables``, which must include their dimensions, as many at a time as are ready.
 
-    Tables that are already stored under ``stamp`` are skipped, so a load that is given the same
-    stamp again carries on where it stopped. A ``strict`` load raises ``RejectedRows`` on any bad
-    row, before it changes a table.
+    ``origin`` identifies the input. A load with the same origin as the one before carries on
+    where that stopped. A ``strict`` load raises ``RejectedRows`` on any bad row, before it changes
+    a table.
     """
     spark = warehouse.spark
     sourced = [table for table in tables if table.dataset]
@@ -58,8 +57,8 @@ def load_tables(
     if strict:
         _refuse_bad_rows(offered)
 
-    warehouse.begin_load(stamp or uuid4().hex)
-    for wave in waves([table for table in tables if not warehouse.is_loaded(table)]):
+    warehouse.begin_load(origin)
+    for wave in waves(warehouse.missing(tables)):
         in_parallel(spark, lambda table: _load_table(warehouse, table, offered.get(table)), wave)
 
 
@@ -169,7 +168,7 @@ def quarantine_rejected_facts(
     qualifying row and pit stop, and list its reasons.
     """
     archive, warehouse = RawArchive(spark, raw_dir), Warehouse.at(spark, location)
-    dimensions = Star.from_raw(archive).tables([link.dimension for link in model.FACT_RESULTS.links])
+    dimensions = Star.from_raw(archive).tables(model.FACT_RESULTS.linked)
 
     def set_aside(fact: Table) -> DataFrame:
         quarantine = warehouse.quarantine(fact.name)
@@ -194,13 +193,16 @@ def _load_table(warehouse: Warehouse, table: Table, offered: DataFrame | None) -
     if table is DIM_DATE:
         warehouse.write(table, calendar(warehouse.spark))
         return
-    checked = check(table, offered, warehouse.read_all(link.dimension for link in table.links))
+    checked = check(table, offered, warehouse.read_all(table.linked))
+    quarantine = warehouse.quarantine(table.name)
     if table.is_fact:
         checked.rows.persist()
     try:
+        rows, _ = together(
+            warehouse.spark, checked.accepted, lambda: quarantine.replace(checked.rejected())
+        )
         # The table goes last: once it counts as loaded, its quarantine is complete too.
-        warehouse.quarantine(table.name).replace(checked.rejected())
-        warehouse.write(table, checked.accepted())
+        warehouse.write(table, rows)
     finally:
         checked.rows.unpersist()
 

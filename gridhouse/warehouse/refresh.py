@@ -37,7 +37,7 @@ def refresh(
     in_parallel(spark, lambda dataset: clean.write(archive, dataset, stamp), stale)
 
     tables = TABLES[: TABLES.index(stop_after) + 1]
-    load_tables(warehouse, clean.offered, tables, stamp=stamp)
+    load_tables(warehouse, clean.offered, tables, origin=stamp)
     sizes = in_parallel(spark, lambda table: warehouse.read(table).count(), tables)
     counts = {table.name: size for table, size in zip(tables, sizes)}
     log.info("Rows in %s: %s", warehouse.location, counts)

@@ -1,7 +1,7 @@
 """The constraints of the warehouse: required values, references and unique natural ids."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from gridhouse.model import DIM_RACE, FromRace, Table
 from gridhouse.operators.frames import aggregate
 from gridhouse.operators.running import running_totals
 from gridhouse.plans.rows import require_columns, typed_rows
+from gridhouse.runtime.scratch import Store
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,16 @@ class Checked:
     source_columns: list[str]
     rows: DataFrame
 
+    def stored(self, store: Store) -> "Checked":
+        """Do the lookups once, for a caller that needs both the valid and the invalid rows."""
+        return replace(self, rows=store(self.rows))
+
     def rejected(self) -> DataFrame:
         """Return the invalid rows with all their source columns and their reasons."""
         columns = [quoted(name) for name in self.source_columns]
-        return self.rows.where("reasons != ''").selectExpr(*columns, "reasons")
+        rows = self.rows.where("reasons != ''").selectExpr(*columns, "reasons")
+        # The few bad rows of each task of a large fact should not become a file each.
+        return rows.hint("rebalance") if self.table.is_fact else rows
 
     def accepted(self) -> DataFrame:
         """Return the valid rows as the table stores them.
@@ -86,7 +93,8 @@ def check(
         rows = rows.join(repeated, natural_id, "left")
         violations["repeated_id"] = "_rows IS NOT NULL"
     reasons = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in violations.items())
-    return Checked(table, offered.columns, rows.selectExpr("*", f"concat_ws(',', {reasons}) AS reasons"))
+    annotated = rows.selectExpr("*", f"concat_ws(',', {reasons}) AS reasons")
+    return Checked(table, offered.columns, annotated)
 
 
 def _from_race(table: Table) -> list[FromRace]:

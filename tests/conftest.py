@@ -2,11 +2,12 @@
 
 import os
 import shutil
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from gridhouse.runtime.session import build_session
+from gridhouse.runtime.session import build_session, temporary_settings
 from gridhouse.sources.warehouse import Warehouse
 from gridhouse.warehouse.load import load_from_raw
 from tests import archives
@@ -71,16 +72,5 @@ def copy_warehouse(spark, odd_warehouse, tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A function that changes settings of the session until the test ends."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(temporary_settings(spark, values))

@@ -13,7 +13,7 @@ class Stopped(Exception):
 def stopping(
     owner: type, method: str, when: Callable[..., bool], *, afterwards: bool = False
 ) -> Iterator[None]:
-    """Raise ``Stopped`` before, or after, each call of a method whose arguments satisfy ``when``."""
+    """Raise ``Stopped`` before, or after, each call whose arguments satisfy ``when``."""
     original = getattr(owner, method)
 
     def stop_or_call(*arguments, **options):

@@ -66,7 +66,7 @@ def test_limit_is_told_apart_from_unreadable_text(check):
     check(kinds.SMALL.readable("x"), {"99999": True, "3.0": True, "3.7": False, None: False})
     check(kinds.SMALL.over_limit("x"), {"99999": True, "3.0": False, "3.7": False, None: False})
     check(LAP_TIME.over_limit("x"), {"9" * 50 + ":00": True, "1:02:03": False, "1:02": False})
-    check(f"({kinds.Text(2).over_limit('x')}) IS TRUE", {"😀😀 ": False, "abc": True, "None": False})
+    check(kinds.Text(2).over_limit("x"), {"😀😀 ": False, "abc": True, "None": False})
 
 
 def test_decimals_round_once_and_half_away_from_zero(check):
@@ -102,7 +102,8 @@ def test_day_numbers_cover_only_the_calendar(check):
 
 
 def test_clock_times(check):
-    check(kinds.CLOCK.read("x"), {"23:59:59\n": "23:59:59", **nulls("24:00:00", "9:00:00", "14:05")})
+    unreadable = nulls("24:00:00", "9:00:00", "14:05")
+    check(kinds.CLOCK.read("x"), {"23:59:59\n": "23:59:59", **unreadable})
 
 
 def test_the_order_of_the_status_rules_decides(check):

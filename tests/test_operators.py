@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gridhouse.operators.correlation import pearson_pairs, spearman, spearman_of_order
 from gridhouse.operators.distribution import equal_width_histogram, exact_median
@@ -41,13 +40,13 @@ def by_group(rows) -> dict:
 
 def test_the_first_row_of_a_key_is_kept_whole_even_if_incomplete(spark):
     rows = [(1, 9, "late", 1), (1, 2, None, 2), (2, 5, "only", None)]
-    kept = first_per_key(small_frame(spark, rows, "id int, line int, a string, b int"), ["id"], "line")
-    assert_same_rows(kept.collect(), rows[1:])
+    frame = small_frame(spark, rows, "id int, line int, a string, b int")
+    assert_same_rows(first_per_key(frame, ["id"], "line").collect(), rows[1:])
 
 
 def test_top_rows_are_numbered_and_ties_go_to_the_lower_code_point(spark):
     rows = small_frame(spark, [("😀", 2), ("Ａ", 2), ("a", 1), ("z", 3)], "name string, wins int")
-    best = top(rows, 3, F.desc("wins"), "name")
+    best = top(rows, 3, "-wins", "name")
     assert_same_rows(best.collect(), [("z", 3, 1), ("Ａ", 2, 2), ("😀", 2, 3)])
 
 
@@ -123,7 +122,8 @@ def ranked_correlations(rows) -> list[tuple]:
 
 def test_spearman_gives_ties_their_mean_rank(spark, groups, chance):
     rows = [(group, chance.randrange(6), chance.randrange(9), 2) for group in groups]
-    frame = small_frame(spark, rows + [("flat", 1, 1, 1), ("flat", 1, 2, 1)], "g string, x int, y int, w int")
+    constant = [("flat", 1, 1, 1), ("flat", 1, 2, 1)]
+    frame = small_frame(spark, rows + constant, "g string, x int, y int, w int")
     expected = ranked_correlations([row[:3] for row in rows] * 2) + [("flat", 2, None)]
     assert_same_rows(spearman(frame, ["g"], "x", "y", weight="w").collect(), expected)
 

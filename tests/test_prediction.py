@@ -40,7 +40,7 @@ def test_each_model_is_about_as_good_as_the_grid_on_held_out_seasons(evaluated,
 @pytest.mark.parametrize("name", models.CLASSIFIERS)
 def test_metrics_equal_a_brute_force_count_over_the_stored_predictions(evaluated, name):
     metrics, cars = evaluated[0][name], evaluated[1].query("model == @name")
-    margins = np.subtract.outer(*(cars.score[cars.on_podium == side].values for side in (True, False)))
+    margins = cars.score[cars.on_podium].values[:, None] - cars.score[~cars.on_podium].values
     assert metrics.roc_auc == pytest.approx((np.sign(margins).mean() + 1) / 2)
 
     hits = (cars.on_podium & cars.predicted_podium).sum()
@@ -67,9 +67,9 @@ def test_outcomes_of_the_last_race_day_influence_no_score(spark, odd_dir, tmp_pa
     archive = archives.odd()
     sql = f"SELECT result_id {TEST_RESULTS} AND race_date = DATE '2024-12-31'"
     last_day = {key for (key,) in expected_rows(odd_dir, sql)}
-    archive["results"] = [
-        dict(row, position="1") if row["resultid"] in last_day else row for row in archive["results"]
-    ]
+    for row in archive["results"]:
+        if row["resultid"] in last_day:
+            row["position"] = "1"
     scores = [
         models.podium_logistic(spark, source).select("result_id", "probability").collect()
         for source in (odd_dir, archives.write(tmp_path, archive))
@@ -92,7 +92,8 @@ def test_predicted_and_actual_podiums_side_by_side(spark, odd_dir):
     expected = []
     for race, year, race_name in {row[:3] for row in results}:
         for place in (1, 2, 3):
-            actual, (tip, chance) = placed.get((race, place)), predicted.get((race, place), [None] * 2)
+            actual = placed.get((race, place))
+            tip, chance = predicted.get((race, place), (None, None))
             sides = (actual, names.get(actual), tip, names.get(tip), chance)
             expected.append((race, place, year, race_name, *sides, (race, tip) in on_podium))
     assert_same_rows(predicted_vs_actual_podium(spark, odd_dir).collect(), expected)
@@ -123,9 +124,8 @@ def test_evaluation_needs_a_finished_training(spark, tmp_path):
 def assert_solves_the_ridge_problem(effects, results: list[tuple]) -> None:
     rows = pd.DataFrame(results, columns=["driver", "constructor", "finish"])
     design = pd.get_dummies(rows[["driver", "constructor"]].astype(str), dtype=float)
-    exact = np.linalg.solve(
-        design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (rows.finish - rows.finish.mean())
-    )
+    system = design.T @ design + 10 * np.eye(design.shape[1])
+    exact = np.linalg.solve(system, design.T @ (rows.finish - rows.finish.mean()))
     found = {f"{row.kind}_{row.id}": row for row in effects.collect()}
     assert {name: row.results for name, row in found.items()} == design.sum().to_dict()
     assert [found[name].effect for name in design] == pytest.approx(exact, abs=0.005)
@@ -142,7 +142,7 @@ def test_effects_match_a_dense_solution(spark, request, source):
 def test_effects_settle_where_drivers_hardly_ever_change_teams(spark):
     loyal = [(n, n, 1 + 3 * n) for n in range(6)] * 4000
     results = loyal + [(n, n + 1, 20) for n in range(5)] * 30
-    rows = small_frame(spark, results, "driver_id bigint, constructor_id bigint, finish_position int")
+    rows = small_frame(spark, results, "driver_id long, constructor_id long, finish_position int")
     assert_solves_the_ridge_problem(fit_effects(rows), results)
 
 

@@ -94,7 +94,8 @@ def test_the_summary_holds_the_figures_of_the_reports_in_aligned_lines(spark, od
     sql = """
         SELECT [format('{:,}', total_rows), format('{} ({}–{})', seasons, first_year, last_year),
                 circuits::VARCHAR, drivers::VARCHAR, constructors::VARCHAR, races::VARCHAR,
-                format('{:,} ({:.1f}%)', podium_rows, podium_pct), format('{:,}', rows_with_pit_data)]
+                format('{:,} ({:.1f}%)', podium_rows, podium_pct),
+                format('{:,}', rows_with_pit_data)]
                || (SELECT list(format('{:,} ({:.1f}%)', null_count, null_pct) ORDER BY column_no)
                    FROM key_column_nulls)
                || (SELECT [format('{:,}', s.races), format('{:.3f}', median_spearman),

@@ -48,7 +48,11 @@ def test_a_csv_folder_is_cleaned_by_name_and_in_file_order(spark, csv_dir, tmp_p
         )
     assert_same_rows(
         clean.read("drivers").drop("full_name").collect(),
-        [(7, "Ana", 'O\'Neil, "Jo"', 1), (3, None, "back\\slash", 2), (None, "two\nlines", "null", 4)],
+        [
+            (7, "Ana", 'O\'Neil, "Jo"', 1),
+            (3, None, "back\\slash", 2),
+            (None, "two\nlines", "null", 4),
+        ],
     )
     export_clean_csv(spark, clean.folder, str(tmp_path / "out"))
     exported = RawArchive(spark, str(tmp_path / "out")).read("driver_standings_clean")

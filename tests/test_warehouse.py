@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from gridhouse import model
 from gridhouse.cleaning.jobs import CleanFolder
@@ -74,8 +75,9 @@ def test_bad_rows_are_quarantined_with_all_their_reasons_and_columns(spark, tmp_
     warehouse = load_from_raw(spark, raw_dir, tables=[FACT_RESULTS])
     loaded = warehouse.read(FACT_RESULTS).select("result_id", "grid_position", "is_winner")
     assert_same_rows(loaded.collect(), [(1, None, True)])
+    quarantine = warehouse.quarantine("fact_results").read()
     assert_same_rows(
-        warehouse.quarantine("fact_results").read().select("resultid", "points", "reasons").collect(),
+        quarantine.select("resultid", "points", "reasons").collect(),
         [(2, "10", "repeated_id")] * 2 + [(None, "10", "resultid"), (3, "10", "race,status")],
     )
 
@@ -111,7 +113,7 @@ def test_a_stopped_refresh_ends_like_an_uninterrupted_load(
         with pytest.raises(Stopped):
             refresh(*job)
     assert list(path.rglob("*.parquet")) and not warehouse.is_loaded(FACT_PIT_STOPS)
-    finished = {table: data_files(warehouse, table) for table in TABLES if warehouse.is_loaded(table)}
+    finished = {t: data_files(warehouse, t) for t in TABLES if warehouse.is_loaded(t)}
     assert bool(finished) != failing.endswith("_clean")
 
     counts = refresh(*job)
@@ -162,7 +164,7 @@ def test_a_schema_of_someone_else_is_never_dropped(spark, tmp_path):
     assert spark.catalog.databaseExists("accounts")
 
 
-def test_backups_are_never_overwritten_and_a_stopped_restore_resumes(spark, odd_warehouse, tmp_path):
+def test_no_backup_is_overwritten_and_a_stopped_restore_resumes(spark, odd_warehouse, tmp_path):
     moment = datetime(2024, 5, 6, 7, 8, 9)
     backup = back_up(odd_warehouse, str(tmp_path), moment)
     assert "20240506_070809" in backup.location
@@ -183,7 +185,7 @@ def test_backups_are_never_overwritten_and_a_stopped_restore_resumes(spark, odd_
 
     schema.warehouse.stored(FACT_RESULTS).append(backup.read(FACT_RESULTS).limit(2))
     report = verify_restore(odd_warehouse, backup, schema.warehouse).where("rows_differing > 0")
-    assert [(row.table_name, row.rows_differing) for row in report.collect()] == [("fact_results", 2)]
+    assert dict(report.select("table_name", "rows_differing").collect()) == {"fact_results": 2}
 
 
 def test_the_database_takes_each_row_once_and_refuses_broken_ones(spark, odd_warehouse):
@@ -195,8 +197,8 @@ def test_the_database_takes_each_row_once_and_refuses_broken_ones(spark, odd_war
         assert verify_export(odd_warehouse, database).where("rows_differing > 0").isEmpty()
 
         row = odd_warehouse.read(FACT_RESULTS).limit(1)
-        same_id = row.selectExpr("-1L AS result_key", "* EXCEPT (result_key)")
-        orphan = same_id.selectExpr("-1L AS result_id", "-1L AS race_key", "* EXCEPT (result_id, race_key)")
+        same_id = row.withColumn("result_key", F.lit(-1))
+        orphan = same_id.withColumns({"result_id": F.lit(-1), "race_key": F.lit(-1)})
         for broken, complaint in ((same_id, "duplicate key"), (orphan, "foreign key")):
             with pytest.raises(Py4JJavaError, match=complaint):
                 database.append("fact_results", broken)
