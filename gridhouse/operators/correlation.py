@@ -1,14 +1,14 @@
 """Linear and rank correlation over weighted rows."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from gridhouse.functions.statistics import correlation
 from gridhouse.operators.frames import aggregate
-from gridhouse.operators.running import over, running_totals
+from gridhouse.operators.running import running_totals
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class Pooled:
 
     low: str
     high: str
-    products: Mapping[str, str] = field(default_factory=dict)
+    products: Mapping[str, str]
 
 
 def pearson_pairs(
@@ -126,5 +126,10 @@ def spearman_of_order(rows: DataFrame, group: Sequence[str], order: str, y: str)
 
 def _centred_rank(group: Sequence[str], value: str) -> str:
     """The mean rank of ``value`` among cells of ``_size`` rows, less the group's mean rank."""
-    up_to, equal = over(group, [value]), over([*group, value])
-    return f"(2 * sum(_size) {up_to} - sum(_size) {equal} - sum(_size) {over(group)}) / 2"
+
+    def rows(start: str, end: str) -> str:
+        frame = f"ORDER BY {value} RANGE BETWEEN {start} AND {end}"
+        return f"sum(_size) OVER (PARTITION BY {', '.join(group)} {frame})"
+
+    first, this, last = "UNBOUNDED PRECEDING", "CURRENT ROW", "UNBOUNDED FOLLOWING"
+    return f"(2 * {rows(first, this)} - {rows(this, this)} - {rows(first, last)}) / 2"

@@ -1,6 +1,7 @@
 """The star schema as lazy DataFrames, over the stored warehouse or straight over raw files."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,7 @@ class Star:
         self._open_table = open_table
         self._race_columns = race_columns
         self._opened: dict[Table, DataFrame] = {}
+        self._opening = Lock()
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> "Star":
@@ -46,8 +48,9 @@ class Star:
 
     def tables(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
         """Return the rows of the given tables."""
-        unopened = [table for table in dict.fromkeys(tables) if table not in self._opened]
-        self._opened.update(zip(unopened, in_parallel(self.spark, self._open_table, unopened)))
+        with self._opening:
+            unopened = [table for table in dict.fromkeys(tables) if table not in self._opened]
+            self._opened.update(zip(unopened, in_parallel(self.spark, self._open_table, unopened)))
         return {table: self._opened[table] for table in tables}
 
     def sql(self, query: str) -> DataFrame:

@@ -107,9 +107,14 @@ def load_report(clean: CleanFolder, warehouse: Warehouse) -> DataFrame:
 def load_from_raw(
     spark: SparkSession, raw_dir: str, location: str | None = None, tables: Sequence[Table] = TABLES
 ) -> Warehouse:
-    """Load some tables, and the dimensions they need, straight from a raw folder."""
-    warehouse = Warehouse.at(spark, location)
-    load_tables(warehouse, raw_offers(RawArchive(spark, raw_dir)), with_dimensions(tables))
+    """Load some tables, and the dimensions they need, straight from a raw folder.
+
+    While the raw files stay the same, calls for one location add up: each loads only the tables
+    that the earlier ones have not.
+    """
+    archive, warehouse = RawArchive(spark, raw_dir), Warehouse.at(spark, location)
+    origin = archive.fingerprint() if location else ""
+    load_tables(warehouse, raw_offers(archive), with_dimensions(tables), origin=origin)
     return warehouse
 
 

@@ -2,12 +2,14 @@
 
 import re
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
+from threading import get_ident
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from gridhouse import cli
+from gridhouse import cli, crosscheck
 from gridhouse.dashboard.seasons import filtered_results
 from gridhouse.plans import views
 from gridhouse.reports import grid, overview, podiums, ranking
@@ -15,13 +17,6 @@ from gridhouse.runtime.threads import in_parallel
 from tests import archives
 from tests.comparing import assert_same_rows
 
-LAZY_REPORTS = """
-    race_analysis driver_season constructor_season qualifying_vs_race pitstop_strategy
-    pit_aggregates ranking_set dataset_overview key_column_nulls points_histogram
-    top_constructor_points_by_season grid_finish_sample pit_stop_density_by_era
-    pit_duration_by_year correlation_matrix spearman_by_race spearman_summary predictable_races
-    approx_overview_counts circuit_analysis""".split()
-
 
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return its plan as adaptive execution left it."""
@@ -34,14 +29,31 @@ def whole_plan_text(settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
 
 
-def test_reports_stay_in_the_jvm_and_read_each_fact_once(spark, odd_dir):
-    def assert_sound(name: str) -> None:
-        plan = final_plan(cli.REPORTS[name](spark, odd_dir))
-        assert not re.search("Python|CartesianProduct|NestedLoopJoin", plan), name
-        scans = Counter(re.findall(r"FileScan.*raw_(results|qualifying|pit_stops)\.parquet", plan))
-        assert set(scans.values()) == {1}, (name, scans)
+@pytest.fixture
+def stored_plans():
+    """Collects, per thread, the plan of everything that is written as Parquet."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans[get_ident()].append(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
 
-    in_parallel(spark, assert_sound, LAZY_REPORTS)
+
+def test_stored_and_returned_plans_stay_in_the_jvm_and_read_each_fact_once(
+    spark, odd_dir, stored_plans
+):
+    def assert_sound(name: str) -> None:
+        last = final_plan(cli.REPORTS[name](spark, odd_dir))
+        plans = "".join([*stored_plans.pop(get_ident(), []), last])
+        assert not re.search("Python|CartesianProduct|NestedLoopJoin", plans), name
+        scans = Counter(re.findall(r"FileScan.*raw_(results|qualifying|pit_stops)\.parquet", plans))
+        assert max(scans.values()) == 1, (name, scans)
+
+    inexact = ["grid_finish_sample", "grid_finish_sample_by_era", "approx_overview_counts"]
+    in_parallel(spark, assert_sound, [*(cli.REPORTS.keys() & crosscheck.STATEMENTS), *inexact])
 
 
 def test_a_report_reads_only_the_raw_columns_it_needs(spark, odd_dir):

@@ -82,6 +82,20 @@ def test_bad_rows_are_quarantined_with_all_their_reasons_and_columns(spark, tmp_
     )
 
 
+def test_tables_loaded_one_by_one_form_one_warehouse(spark, odd_dir, odd_warehouse, tmp_path):
+    for fact in model.FACTS:
+        warehouse = load_from_raw(spark, odd_dir, str(tmp_path), [fact])
+    assert_same_content(warehouse, odd_warehouse)
+
+
+def test_only_the_latest_load_can_be_resumed(spark, tmp_path):
+    warehouse, stamps = Warehouse(spark, str(tmp_path)), []
+    for origin in ("march", "march", "", "", "march"):
+        warehouse.begin_load(origin)
+        stamps.append(warehouse.current_load())
+    assert stamps[0] == stamps[1] and len(set(stamps)) == 4
+
+
 def test_a_missing_source_column_fails_before_anything_is_written(spark, tmp_path):
     raw_dir = archives.write(tmp_path / "raw", archives.tiny())
     drop_columns(raw_dir, "circuits", "lat")
