@@ -8,8 +8,8 @@ MISSING_MARKERS = ("\\N", "None", "", "NULL", "NaN", "nan")
 # The characters with the Unicode property White_Space.
 _ASCII_SPACE = "\t\n\v\f\r "
 _OTHER_SPACE = (
-    "\u0085             "
-    "    　"
+    "\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 

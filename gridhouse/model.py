@@ -126,12 +126,13 @@ class Derived:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A warehouse table, loaded from the raw ``dataset``.
+    """A warehouse table, loaded from the raw ``dataset``. The ``grain`` says what one row is.
 
     A dimension numbers its rows in the order of the source column ``key_order``.
     """
 
     name: str
+    grain: str
     key: str
     dataset: str | None
     natural_id: Field | None
@@ -185,6 +186,7 @@ class Table:
 
 DIM_DATE = Table(
     name="dim_date",
+    grain="One day of the calendar",
     key="date_key",
     dataset=None,
     natural_id=None,
@@ -202,6 +204,7 @@ DIM_DATE = Table(
 
 DIM_CIRCUIT = Table(
     name="dim_circuit",
+    grain="One circuit",
     key="circuit_key",
     key_order="line_no",
     dataset="circuits",
@@ -220,6 +223,7 @@ DIM_CIRCUIT = Table(
 
 DIM_DRIVER = Table(
     name="dim_driver",
+    grain="One racing driver",
     key="driver_key",
     key_order="line_no",
     dataset="drivers",
@@ -237,6 +241,7 @@ DIM_DRIVER = Table(
 
 DIM_CONSTRUCTOR = Table(
     name="dim_constructor",
+    grain="One team",
     key="constructor_key",
     key_order="line_no",
     dataset="constructors",
@@ -251,6 +256,7 @@ DIM_CONSTRUCTOR = Table(
 
 DIM_STATUS = Table(
     name="dim_status",
+    grain="One way in which a car's race can end",
     key="status_key",
     key_order="statusid",
     dataset="status",
@@ -263,6 +269,7 @@ DIM_STATUS = Table(
 
 DIM_RACE = Table(
     name="dim_race",
+    grain="One race, with its day and circuit where those are known",
     key="race_key",
     key_order="raceid",
     dataset="races",
@@ -283,6 +290,7 @@ DIM_RACE = Table(
 
 FACT_RESULTS = Table(
     name="fact_results",
+    grain="One car's outcome in a race; a race and driver may have several",
     key="result_key",
     dataset="results",
     natural_id=Field("result_id", "resultid", ID, required=True),
@@ -318,6 +326,7 @@ FACT_RESULTS = Table(
 
 FACT_QUALIFYING = Table(
     name="fact_qualifying",
+    grain="One car's qualifying for a race; a race and driver may have several",
     key="qualify_key",
     dataset="qualifying",
     natural_id=Field("qualify_id", "qualifyid", ID, required=True),
@@ -341,6 +350,7 @@ FACT_QUALIFYING = Table(
 
 FACT_PIT_STOPS = Table(
     name="fact_pit_stops",
+    grain="One stop of a car in a race",
     key="pitstop_key",
     dataset="pit_stops",
     natural_id=None,
@@ -363,6 +373,7 @@ FACTS = (FACT_RESULTS, FACT_QUALIFYING, FACT_PIT_STOPS)
 # In load order: every table comes after those it refers to.
 TABLES = (*DIMENSIONS, *FACTS)
 SOURCED_TABLES = tuple(table for table in TABLES if table.dataset)
+LOADED_DATASETS = tuple(table.dataset for table in SOURCED_TABLES)
 
 
 def with_dimensions(tables: Sequence[Table]) -> list[Table]:

@@ -1,6 +1,6 @@
 """Linear and rank correlation over weighted rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -38,54 +38,18 @@ def pearson_pairs(
     are summed per pattern of missing values, and each pair then adds up the patterns in which
     it is complete. A column that is constant on those rows gives a null correlation.
     """
-    pooled = pooled or {}
-    pairs = list(combinations(range(len(variables)), 2))
-
-    def product(a: str, b: str) -> str:
-        term = pooled[a].products[b] if a in pooled and b in pooled else f"{a} * {b}"
-        return f"sum({term} * {weight})"
-
-    def listed(terms) -> str:
-        return f"array({', '.join(terms)})"
-
-    numeric = rows.selectExpr(
-        f"* EXCEPT ({', '.join(variables)})", *(f"double({name}) AS {name}" for name in variables)
-    )
-    missing = " + ".join(f"if({name} IS NULL, {1 << i}L, 0)" for i, name in enumerate(variables))
-    patterns = aggregate(
-        numeric,
-        [*group, f"{missing} AS _pattern"],
-        _n=f"sum({weight})",
-        _sum=listed(f"sum({name} * {weight})" for name in variables),
-        _square=listed(product(name, name) for name in variables),
-        _product=listed(product(variables[a], variables[b]) for a, b in pairs),
-        _low=listed(f"min({pooled[n].low if n in pooled else n})" for n in variables),
-        _high=listed(f"max({pooled[n].high if n in pooled else n})" for n in variables),
-    )
+    patterns = _moments_per_pattern(rows, group, variables, weight, pooled or {})
     if not group:
         # Keeps every pair in the result when there are no rows at all.
         placeholder = rows.sparkSession.sql("SELECT 0L AS _n")
         patterns = patterns.unionByName(placeholder, allowMissingColumns=True)
-    per_pair = patterns.selectExpr(
-        "*", f"inline({listed(f'({k}, {a}, {b})' for k, (a, b) in enumerate(pairs))}) AS (k, a, b)"
-    )
-    moments = {
-        "n": "sum(_n)",
-        "xy": "sum(_product[k])",
-        **{f"sum_{side}": f"sum(_sum[{side}])" for side in "ab"},
-        **{f"square_{side}": f"sum(_square[{side}])" for side in "ab"},
-        **{f"low_{side}": f"min(_low[{side}])" for side in "ab"},
-        **{f"high_{side}": f"max(_high[{side}])" for side in "ab"},
-    }
-    complete = "FILTER (WHERE _product[k] IS NOT NULL)"
-    totals = aggregate(
-        per_pair, [*group, "a", "b"], **{n: f"{moment} {complete}" for n, moment in moments.items()}
-    )
     pearson = correlation(
-        "xy - sum_a * sum_b / n", "square_a - sum_a * sum_a / n", "square_b - sum_b * sum_b / n"
+        "product - sum_a * sum_b / n",
+        "square_a - sum_a * sum_a / n",
+        "square_b - sum_b * sum_b / n",
     )
-    names = listed(f"'{name}'" for name in variables)
-    return totals.selectExpr(
+    names = _array(f"'{name}'" for name in variables)
+    return _moments_per_pair(patterns, group, len(variables)).selectExpr(
         *group,
         f"{names}[a] AS variable_a",
         f"{names}[b] AS variable_b",
@@ -124,6 +88,57 @@ def spearman_of_order(rows: DataFrame, group: Sequence[str], order: str, y: str)
     )
 
 
+def _moments_per_pattern(
+    rows: DataFrame,
+    group: Sequence[str],
+    variables: Sequence[str],
+    weight: str,
+    pooled: Mapping[str, Pooled],
+) -> DataFrame:
+    """Sum up rows that lack the same variables. The arrays run over variables or their pairs."""
+
+    def product(a: str, b: str) -> str:
+        term = pooled[a].products[b] if a in pooled and b in pooled else f"{a} * {b}"
+        return f"sum({term} * {weight})"
+
+    numeric = rows.selectExpr(
+        f"* EXCEPT ({', '.join(variables)})", *(f"double({name}) AS {name}" for name in variables)
+    )
+    missing = " + ".join(f"if({name} IS NULL, {1 << i}L, 0)" for i, name in enumerate(variables))
+    return aggregate(
+        numeric,
+        [*group, f"{missing} AS _pattern"],
+        _n=f"sum({weight})",
+        _sum=_array(f"sum({name} * {weight})" for name in variables),
+        _square=_array(product(name, name) for name in variables),
+        _product=_array(product(a, b) for a, b in combinations(variables, 2)),
+        _low=_array(f"min({pooled[name].low if name in pooled else name})" for name in variables),
+        _high=_array(f"max({pooled[name].high if name in pooled else name})" for name in variables),
+    )
+
+
+def _moments_per_pair(patterns: DataFrame, group: Sequence[str], variable_count: int) -> DataFrame:
+    """Merge, for the variables at positions ``a`` and ``b``, the patterns that have both."""
+    pairs = enumerate(combinations(range(variable_count), 2))
+    numbered = _array(f"({pair}, {a}, {b})" for pair, (a, b) in pairs)
+    merges = {"n": "sum(_n)", "product": "sum(_product[pair])"}
+    for side in ("a", "b"):
+        merges[f"sum_{side}"] = f"sum(_sum[{side}])"
+        merges[f"square_{side}"] = f"sum(_square[{side}])"
+        merges[f"low_{side}"] = f"min(_low[{side}])"
+        merges[f"high_{side}"] = f"max(_high[{side}])"
+    complete = "FILTER (WHERE _product[pair] IS NOT NULL)"
+    return aggregate(
+        patterns.selectExpr("*", f"inline({numbered}) AS (pair, a, b)"),
+        [*group, "a", "b"],
+        **{name: f"{merge} {complete}" for name, merge in merges.items()},
+    )
+
+
+def _array(terms: Iterable[str]) -> str:
+    return f"array({', '.join(terms)})"
+
+
 def _centred_rank(group: Sequence[str], value: str) -> str:
     """The mean rank of ``value`` among cells of ``_size`` rows, less the group's mean rank."""
 

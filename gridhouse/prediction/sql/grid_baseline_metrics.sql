@@ -1,7 +1,8 @@
 -- The area under the curve by the rank-sum formula of Mann and Whitney.
 WITH cars AS (
     SELECT if(year <= 2021, 'train', 'test') AS split, race_id, finish_position,
-           coalesce(is_podium, false) AS positive, if(grid_position >= 1, grid_position, 1e6) AS slot
+           coalesce(is_podium, false) AS positive,
+           if(grid_position >= 1, grid_position, 1e6) AS slot
     FROM valid_results WHERE year <= 2024
 ), classes AS (
     SELECT split, count(*) AS row_count, count(*) FILTER (positive) AS p,

@@ -2,7 +2,8 @@ SELECT result_id, race_id, driver_id, constructor_id, circuit_id, year,
        CASE WHEN year <= 2021 THEN 'train' WHEN year <= 2024 THEN 'test' ELSE 'unused' END AS split,
        grid_position,
        count(*) OVER by_driver AS driver_starts, count(podium) OVER by_driver AS driver_podiums,
-       count(*) OVER by_team AS constructor_starts, count(podium) OVER by_team AS constructor_podiums,
+       count(*) OVER by_team AS constructor_starts,
+       count(podium) OVER by_team AS constructor_podiums,
        count(circuit_id) OVER by_circuit AS circuit_starts,
        count(podium * circuit_id) OVER by_circuit AS circuit_podiums,
        podium IS NOT NULL AS on_podium

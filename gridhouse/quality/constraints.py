@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.cleaning.rules import Cleaner, cleaner_for
 from gridhouse.functions.text import cleaned
-from gridhouse.model import DIM_RACE, SOURCED_TABLES, Table
+from gridhouse.model import DIM_RACE, LOADED_DATASETS, SOURCED_TABLES, Table
 from gridhouse.operators.frames import aggregate, stacked
 from gridhouse.plans.rows import typed_rows
 from gridhouse.runtime.scratch import materialize
@@ -112,7 +112,7 @@ def audit_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
             f"if({table.is_complete}, {if_valid}, 'rejected') AS state",
         )
 
-    in_parallel(spark, archive.read, [table.dataset for table in SOURCED_TABLES])
+    in_parallel(spark, archive.read, LOADED_DATASETS)
     referring = stacked(references(table) for table in SOURCED_TABLES if table.links)
     known = stacked(targets(table) for table in SOURCED_TABLES if not table.is_fact)
     key = ["table_name", "column_name", "ref_id"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridhouse.functions.statistics import correlation_p_value, percent
 from gridhouse.operators.correlation import Pooled, spearman
 from gridhouse.plans.extracts import RANKED
-from gridhouse.plans.relations import CAR
+from gridhouse.plans.relations import CAR, MEAN_PIT_DURATION
 from gridhouse.plans.star import Source, Star, open_star
 from gridhouse.runtime.scratch import materialize
 from gridhouse.runtime.threads import in_parallel
@@ -68,10 +68,22 @@ class ReportData:
 
     @cached_property
     def entries_with_stops(self) -> DataFrame:
-        """``entries`` with the number and the mean duration of each car's pit stops."""
+        """``entries`` with the number and the mean duration of each car's pit stops.
+
+        Qualifying rows and stops are totalled together, which saves a shuffle and a join.
+        """
         return self._star.sql(f"""
             SELECT {_COLUMNS}, total_pit_stops, avg_pit_duration_s
-            FROM {{circuit_entries}} {_WITH_QUALIFYING_ROWS} {_WITH_PIT_TOTALS}""")
+            FROM {{circuit_entries}}
+            LEFT JOIN (
+                SELECT {CAR}, sum(qualified) AS qualifying_rows, sum(stopped) AS total_pit_stops,
+                       {MEAN_PIT_DURATION} AS avg_pit_duration_s
+                FROM (SELECT {{race}}, driver_key, NULL AS qualified, 1 AS stopped, pit_duration_s
+                      FROM {{fact_pit_stops}}
+                      UNION ALL
+                      SELECT {{race}}, driver_key, 1, NULL, NULL FROM {{qualifying}})
+                GROUP BY {{race}}, driver_key
+            ) USING ({{race}}, driver_key)""")
 
     @cached_property
     def measures(self) -> DataFrame:

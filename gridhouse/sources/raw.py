@@ -1,6 +1,7 @@
 """The raw archive: a folder with one CSV or Parquet dataset per kind of record."""
 
 import re
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,12 +109,11 @@ class RawArchive:
         cores = self.spark.sparkContext.defaultParallelism
         return rows.repartition(min(cores, size // _BYTES_PER_TASK))
 
-    def fingerprint(self) -> str:
-        """Return a token that changes with the name, size or time of any file in the archive."""
-        listing = self.spark.read.load(
-            list(self.paths.values()), format="binaryFile", recursiveFileLookup=True
-        )
-        token = "concat(count(*), '-', hex(bit_xor(xxhash64(path, length, modificationTime))))"
+    def fingerprint(self, datasets: Collection[str]) -> str:
+        """Return a token that changes with the name, size or time of any file of the datasets."""
+        paths = [path for dataset, path in self.paths.items() if dataset in datasets]
+        listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        token = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
         return listing.selectExpr(token).first()[0]
 
     def _open(self, dataset: str) -> DataFrame:

@@ -22,12 +22,11 @@ def start_results_load(
     """Validate a stream of raw results, append the valid ones and quarantine the others.
 
     A result whose id the fact holds is skipped. That keeps ids unique and makes a repeated batch
-    harmless, even one that was half appended. No row is too late.
+    harmless, even one that was half appended. No row is too late. The fact must have been loaded,
+    if only empty.
     """
-    dimensions = warehouse.read_all(FACT_RESULTS.linked)
-    fact = warehouse.stored(FACT_RESULTS)
-    if not files.exists(warehouse.spark, fact.path):
-        warehouse.write_empty(FACT_RESULTS)
+    warehouse.require_loaded([FACT_RESULTS])
+    dimensions, fact = warehouse.read_all(FACT_RESULTS.linked), warehouse.stored(FACT_RESULTS)
 
     def append(batch: DataFrame, batch_id: int, store: Store) -> None:
         checked = check(FACT_RESULTS, batch, dimensions).stored(store)

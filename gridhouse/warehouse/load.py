@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridhouse import model
 from gridhouse.cleaning.jobs import CleanFolder
 from gridhouse.cleaning.rules import cleaner_for
-from gridhouse.model import DIM_DATE, FACTS, SOURCED_TABLES, TABLES, Table, waves, with_dimensions
+from gridhouse.model import DIM_DATE, FACTS, LOADED_DATASETS, TABLES, Table, waves, with_dimensions
 from gridhouse.operators.frames import small_frame, stacked
 from gridhouse.plans.rows import calendar, require_columns
 from gridhouse.plans.star import Star
@@ -80,8 +80,7 @@ def clean_and_load_warehouse(
 ) -> DataFrame:
     """Store the clean tables that the warehouse needs, then run ``load_warehouse`` on them."""
     archive, clean = RawArchive(spark, raw_dir), CleanFolder.at(spark, clean_dir)
-    datasets = [table.dataset for table in SOURCED_TABLES]
-    in_parallel(spark, lambda dataset: clean.write(archive, dataset), datasets)
+    in_parallel(spark, lambda dataset: clean.write(archive, dataset), LOADED_DATASETS)
     return load_warehouse(spark, clean.folder, location)
 
 
@@ -113,7 +112,7 @@ def load_from_raw(
     that the earlier ones have not.
     """
     archive, warehouse = RawArchive(spark, raw_dir), Warehouse.at(spark, location)
-    origin = archive.fingerprint() if location else ""
+    origin = archive.fingerprint(LOADED_DATASETS) if location else ""
     load_tables(warehouse, raw_offers(archive), with_dimensions(tables), origin=origin)
     return warehouse
 

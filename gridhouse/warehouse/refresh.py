@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.cleaning.jobs import CleanFolder
-from gridhouse.model import FACT_QUALIFYING, SOURCED_TABLES, TABLES, Table
+from gridhouse.model import FACT_QUALIFYING, LOADED_DATASETS, TABLES, Table
 from gridhouse.plans.star import Star
 from gridhouse.runtime.threads import in_parallel
 from gridhouse.sources.raw import RawArchive
@@ -32,8 +32,8 @@ def refresh(
     spread a refresh over several maintenance windows. Returns the row count of each table.
     """
     spark = warehouse.spark
-    stamp = uuid4().hex if rebuild else archive.fingerprint()
-    stale = [t.dataset for t in SOURCED_TABLES if clean.table(t.dataset).stamp() != stamp]
+    stamp = uuid4().hex if rebuild else archive.fingerprint(LOADED_DATASETS)
+    stale = [dataset for dataset in LOADED_DATASETS if clean.table(dataset).stamp() != stamp]
     in_parallel(spark, lambda dataset: clean.write(archive, dataset, stamp), stale)
 
     tables = TABLES[: TABLES.index(stop_after) + 1]

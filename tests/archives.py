@@ -19,7 +19,7 @@ _ARROW_TYPES = {
 }
 
 _BIG = 2**40
-_PADDING = [" ", "\t", " ", "  ", "　", "\n"]
+_PADDING = [" ", "\t", "\u00a0", "\u2003 ", "\u3000", "\n"]
 _MISSING = [None, "\\N", "None", "", "NULL", "NaN", "nan", "  ", " \\N "]
 _ODD_NUMBERS = ["3.0", "3.7", "+2", "-1", "007", "12th", "4,5", "1e2", "32768", "Nan", "٣", ".5"]
 _ODD_DURATIONS = ["1:02:03.400", "1:", "83.25", "1:21.23455", "9999999.0", "-0:01.5", "x:1:2"]
@@ -116,7 +116,7 @@ class _OddArchive:
 
     def lists(self) -> Archive:
         # The two last names sort one way by code point and the other way in UTF-16.
-        names = ["Alba", "alba", "Éon", "Éon", 'O\'Neil, "Jo"', "N" * 120, "Ａ", "😀"]
+        names = ["Alba", "alba", "Éon", "E\u0301on", 'O\'Neil, "Jo"', "N" * 120, "Ａ", "😀"]
         nations = ["Norlish", "norlish", "Sudian", "null"]
         urls = ["https://archive.example/a\\b", "https://archive.example/" + "x" * 300]
         statuses = ["Finished", "UNFINISHED repair", "Disqualified after collision", "+1 Lap"]

@@ -45,7 +45,8 @@ def test_the_first_row_of_a_key_is_kept_whole_even_if_incomplete(spark):
 
 
 def test_top_rows_are_numbered_and_ties_go_to_the_lower_code_point(spark):
-    rows = small_frame(spark, [("😀", 2), ("Ａ", 2), ("a", 1), ("z", 3)], "name string, wins int")
+    wins = [("😀", 2), ("Ａ", 2), ("a", 1), ("z", 3)]
+    rows = small_frame(spark, wins, "name string, wins int")
     best = top(rows, 3, "-wins", "name")
     assert_same_rows(best.collect(), [("z", 3, 1), ("Ａ", 2, 2), ("😀", 2, 3)])
 

@@ -1,6 +1,7 @@
 """What the plans must look like for the queries to scale."""
 
 import re
+import shutil
 import statistics
 from collections import Counter, defaultdict
 from threading import get_ident
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from gridhouse import cli, crosscheck
 from gridhouse.dashboard.seasons import filtered_results
 from gridhouse.plans import views
-from gridhouse.reports import grid, overview, podiums, ranking
+from gridhouse.reports import grid, overview, pit_stops, podiums, ranking
 from gridhouse.runtime.threads import in_parallel
 from tests import archives
 from tests.comparing import assert_same_rows
@@ -97,23 +98,24 @@ def test_ten_billion_rows_of_the_main_view_are_reported_without_being_formed(spa
     assert matrix["grid_position", "quali_position"] == pytest.approx((10**10, 0), abs=1e-9)
 
 
-def test_every_join_on_a_hot_key_is_split_when_nothing_can_be_broadcast(
-    spark, hot_car_dir, settings, tmp_path
+@pytest.mark.parametrize("query", [views.pitstop_strategy, pit_stops.finish_by_pit_stops])
+def test_all_six_joins_of_hot_results_are_split_when_nothing_can_be_broadcast(
+    spark, hot_car_dir, settings, tmp_path, query
 ):
-    for dataset in ("circuits", "drivers", "constructors", "status", "races", "pit_stops"):
-        rows = spark.read.parquet(f"{hot_car_dir}/raw_{dataset}.parquet")
-        rows.write.parquet(f"{tmp_path}/{dataset}.parquet")
+    raw_dir = shutil.copytree(
+        hot_car_dir, f"{tmp_path}/raw", ignore=shutil.ignore_patterns("raw_results.parquet")
+    )
     results = spark.read.parquet(f"{hot_car_dir}/raw_results.parquet")
-    results.repartition(8).write.parquet(f"{tmp_path}/results.parquet")
-    expected = views.pitstop_strategy(spark, hot_car_dir).collect()
+    results.repartition(8).write.parquet(f"{raw_dir}/raw_results.parquet")
+    expected = query(spark, hot_car_dir).collect()
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
         }
     )
-    strategy = views.pitstop_strategy(spark, str(tmp_path))
-    joins = re.findall(r"(?:SortMerge|ShuffledHash)Join(\(skew=true\))?", final_plan(strategy))
-    assert len(joins) == 6 and all(joins)
-    assert_same_rows(strategy.collect(), expected)
+    rows = query(spark, raw_dir)
+    assert final_plan(rows).count("Join(skew=true)") == 6
+    assert_same_rows(rows.collect(), expected)

@@ -59,6 +59,13 @@ def test_a_csv_folder_is_cleaned_by_name_and_in_file_order(spark, csv_dir, tmp_p
     assert_same_rows(exported.collect(), [(1, "2", None)] * 2)
 
 
+def test_awkward_text_survives_a_round_trip_through_csv(spark, tmp_path):
+    texts = [" a ", "\tb\r", "c\r\nd", "\n", "  ", '"', '""', ' "e", ', "f\\", '\\"', "#g", "😀"]
+    rows = [(text, number) for number, text in enumerate([*texts, None])]
+    write_csv(small_frame(spark, rows, "note string, id bigint"), f"{tmp_path}/notes.csv")
+    assert_same_rows(RawArchive(spark, str(tmp_path)).read("notes").collect(), rows)
+
+
 def test_lines_are_numbered_in_order_when_a_file_is_split(spark, tmp_path, settings):
     (tmp_path / "circuits.csv").write_text("circuitId\n" + "".join(f"{n}\n" for n in range(1, 900)))
     settings({"spark.sql.files.maxPartitionBytes": "500"})
@@ -81,6 +88,15 @@ def test_missing_and_ambiguous_datasets_are_reported(spark, csv_dir):
         RawArchive(spark, csv_dir).read("drivers")
 
 
+def test_the_fingerprint_follows_only_the_datasets_asked_for(spark, csv_dir):
+    def after_changing(name: str) -> str:
+        Path(csv_dir, name).write_text("id\n1\n")
+        return RawArchive(spark, csv_dir).fingerprint(["drivers"])
+
+    before = after_changing("notes.txt")
+    assert before == after_changing("driver_standings.csv") != after_changing("Drivers.CSV")
+
+
 def test_cleaning_twice_changes_nothing(spark, odd_dir):
     cleaner = cleaner_for("sprint_results")
     once = cleaner.clean(RawArchive(spark, odd_dir).read("sprint_results"))

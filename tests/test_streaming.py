@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from gridhouse.model import FACT_RESULTS
 from gridhouse.plans.extracts import pit_aggregates
 from gridhouse.sources.raw import UPDATES
-from gridhouse.sources.tables import StoredTable
+from gridhouse.sources.tables import StoredTable, TableNotReady
 from gridhouse.streaming.batches import BatchLog, read_deliveries
 from gridhouse.streaming.corrections import current_season_totals, start_season_totals
 from gridhouse.streaming.pit_stops import current_pit_totals, start_pit_totals
@@ -49,6 +49,15 @@ def test_results_are_stored_once_although_a_batch_is_repeated(
     )
 
 
+def test_a_stream_does_not_take_over_a_fact_that_a_load_has_yet_to_write(
+    spark, copy_warehouse, tmp_path
+):
+    warehouse = copy_warehouse()
+    warehouse.begin_load()
+    with pytest.raises(TableNotReady, match="fact_results"):
+        start_results_load(read_deliveries(spark, str(tmp_path), "results"), warehouse)
+
+
 def test_pit_totals_count_copies_in_different_batches_once(
     spark, run_with_a_stop, copy_warehouse, odd_dir
 ):
