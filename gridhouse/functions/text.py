@@ -4,6 +4,7 @@ import re
 
 # The texts with which the source files say that a value is missing.
 MISSING_MARKERS = ("\\N", "None", "", "NULL", "NaN", "nan")
+_ANY_MARKER = "|".join(map(re.escape, MISSING_MARKERS))
 
 # The characters with the Unicode property White_Space.
 _ASCII_SPACE = "\t\n\v\f\r "
@@ -36,12 +37,12 @@ def trimmed(text: str) -> str:
 
 def is_missing(text: str) -> str:
     """Whether the text is null or, once trimmed, a missing marker."""
-    return f"({text} IS NULL OR {has_form(text, '|'.join(map(re.escape, MISSING_MARKERS)))})"
+    return f"({text} IS NULL OR {has_form(text, _ANY_MARKER)})"
 
 
 def cleaned(text: str) -> str:
     """Text without Unicode white space at its ends; null if a missing marker remains."""
-    return f"if({is_missing(text)}, NULL, {trimmed(text)})"
+    return f"if({has_form(text, _ANY_MARKER)}, NULL, {trimmed(text)})"
 
 
 def marker_to_null(text: str) -> str:
