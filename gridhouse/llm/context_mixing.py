@@ -36,7 +36,8 @@ _PRIOR_COUNT = 0.3
 
 _LEAD_IN = b" " * 7
 _STEP_BYTES = 256
-_LANES = 24
+_LANES = 32
+_SCORED_BYTES = 2**24
 _BLOCK_CELLS = 2**14
 _WARM_UP_TEXT_BYTES = 2**14
 
@@ -59,7 +60,7 @@ class ContextMixer:
         Texts are scored whole, a null or empty one as the end alone. Equal texts score equally.
         """
         model = spark.sparkContext.broadcast(self)
-        return measure_texts(spark, lambda texts: model.value.measure(texts), _SCORE)
+        return measure_texts(spark, lambda texts: model.value.measure(texts), _SCORE, _SCORED_BYTES)
 
     def measure(self, texts: pa.Array) -> Columns:
         """Score a batch. Texts of similar length run side by side, each with its own mixer."""
@@ -91,7 +92,7 @@ class ContextMixer:
     def _step(self, grams: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
         """Return the cost by lane, byte and bit, and then move weights and bends downhill."""
         cells, depth = _cells(grams, self.log_odds.shape[1])
-        packed = self.log_odds.view(np.uint32).reshape(-1).take(cells)
+        packed = self.log_odds.view(np.uint32).reshape(-1).take(cells, mode="wrap")
         inputs = packed.view(np.int8).astype(np.float32)
         gates = np.eye(_GATES, dtype=np.float32).take(depth, axis=0) / _UNITS_PER_LOGIT
 

@@ -53,7 +53,10 @@ def slices(values: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def measure_texts(
-    spark: SparkSession, measure: Callable[[pa.Array], Columns], schema: str
+    spark: SparkSession,
+    measure: Callable[[pa.Array], Columns],
+    schema: str,
+    max_bytes: int = BATCH_BYTES,
 ) -> Column:
     """Return a struct of what ``measure`` finds in each value of the column ``text``."""
     ship_library(spark)
@@ -62,7 +65,7 @@ def measure_texts(
 
     @F.arrow_udf(struct)
     def measured(texts: pa.Array) -> pa.Array:
-        parts = [_batch(measure(texts[part]), layout) for part in slices(texts)]
+        parts = [_batch(measure(texts[part]), layout) for part in slices(texts, max_bytes)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     return measured(readable_text())
