@@ -8,13 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.cleaning.rules import cleaner_for
+from gridhouse.cleaning.rules import cleaner_for, without_tool_markers
 from gridhouse.functions.text import quoted
 from gridhouse.operators.frames import small_frame, stacked
 from gridhouse.runtime import files
 from gridhouse.runtime.scratch import scratch_folder
 from gridhouse.runtime.threads import in_parallel
-from gridhouse.sources.csv import write_csv
+from gridhouse.sources.csv import CsvDataset, write_csv
 from gridhouse.sources.raw import RawArchive
 from gridhouse.sources.tables import StoredTable
 
@@ -42,9 +42,13 @@ class CleanFolder:
         """Return the place where a dataset's clean table is stored."""
         return StoredTable(self.spark, files.join(self.folder, dataset + _SUFFIX))
 
+    def quarantine(self, dataset: str) -> StoredTable:
+        """Return the place for the malformed lines of a dataset."""
+        return StoredTable(self.spark, files.join(self.folder, "quarantine", dataset))
+
     def write(self, archive: RawArchive, dataset: str, stamp: str = "") -> None:
         """Clean a dataset of the archive and store it."""
-        rows = cleaner_for(dataset).clean(archive.read_for_parsing(dataset))
+        rows = cleaner_for(dataset).clean(archive.read(dataset))
         self.table(dataset).replace(rows, stamp=stamp)
 
     def read(self, dataset: str) -> DataFrame:
@@ -57,23 +61,40 @@ class CleanFolder:
 
 
 def clean_raw_folder(
-    spark: SparkSession, raw_dir: str, clean_dir: str | None = None, *, multiline_csv: bool = True
+    spark: SparkSession,
+    raw_dir: str,
+    clean_dir: str | None = None,
+    *,
+    prefix: str = "",
+    multiline_csv: bool | None = None,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Clean every dataset of a raw folder with the cleaner that its name selects.
 
+    A malformed CSV line raises ``MalformedCsv`` before anything is stored. With ``quarantine``, it
+    is set aside in ``quarantine/<dataset>`` instead, with its file and fault.
+
     Returns one row per dataset: the rows read and written, the normalised names of its source
     columns, and the number of null cells in those columns afterwards.
     """
-    archive = RawArchive(spark, raw_dir, multiline_csv=multiline_csv)
+    archive = RawArchive(
+        spark, raw_dir, prefix=prefix, multiline_csv=multiline_csv, skip_malformed=quarantine
+    )
     target = CleanFolder.at(spark, clean_dir)
+    by_line = {dataset: csv for dataset, csv in archive.csv.items() if not csv.multiline}
+    if not quarantine:
+        in_parallel(spark, CsvDataset.require_well_formed, by_line.values())
 
     def clean_and_measure(dataset: str) -> tuple:
-        raw = archive.read(dataset)
         target.write(archive, dataset)
-        null_cells = " + ".join(f"count_if({quoted(name)} IS NULL)" for name in raw.columns)
+        header = archive.header(dataset)
+        null_cells = " + ".join(f"count_if({quoted(name)} IS NULL)" for name in header)
         written, nulls = target.read(dataset).selectExpr("count(*)", null_cells).first()
-        read = raw.count() if cleaner_for(dataset).drops_rows else written
-        return dataset, read, written, ",".join(raw.columns), nulls
+        read = archive.read(dataset).count() if cleaner_for(dataset).drops_rows else written
+        if quarantine and dataset in by_line:
+            target.quarantine(dataset).replace(by_line[dataset].malformed())
+            read += target.quarantine(dataset).read().count()
+        return dataset, read, written, ",".join(header), nulls
 
     return small_frame(
         spark,
@@ -147,8 +168,14 @@ def clean_qualifying(spark: SparkSession, raw_dir: str, clean_dir: str | None =
 def clean_unlisted_dataset(
     spark: SparkSession, raw_dir: str, clean_dir: str | None = None, dataset: str = "sprint_results"
 ) -> DataFrame:
-    """Clean a dataset without rules of its own, whatever its columns: only its text changes."""
-    return clean_dataset(spark, raw_dir, dataset, clean_dir)
+    """Clean a dataset without rules of its own, whatever its columns: only its text changes.
+
+    Nothing is known of the tool that wrote it, so the ``TOOL_MARKERS`` count as missing too.
+    """
+    raw = without_tool_markers(RawArchive(spark, raw_dir).read(dataset))
+    target = CleanFolder.at(spark, clean_dir)
+    target.table(dataset).replace(cleaner_for(dataset).clean(raw))
+    return target.read(dataset)
 
 
 def clean_lookup_lists(

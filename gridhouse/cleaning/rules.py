@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from gridhouse.functions.kinds import CLOCK, DAY, number, seconds
-from gridhouse.functions.text import cleaned, marker_to_null, quoted
+from gridhouse.functions.text import TOOL_MARKERS, cleaned, marker_to_null, quoted
 from gridhouse.operators.selection import first_per_key
 from gridhouse.sources.csv import LINE_NUMBER
 
@@ -82,6 +82,12 @@ class Cleaner:
         return restored.drop(*self.source_text_columns, *(column.name for column in self.added))
 
 
+def without_tool_markers(rows: DataFrame) -> DataFrame:
+    """Make null all text that is exactly, without padding, one of the ``TOOL_MARKERS``."""
+    text = [name for name, kind in rows.dtypes if kind == "string"]
+    return _replaced(rows, {name: marker_to_null(quoted(name), TOOL_MARKERS) for name in text})
+
+
 def _replaced(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Give new values to those of the named columns that the rows have."""
     return rows.selectExpr(*(f"{values.get(n, quoted(n))} AS {quoted(n)}" for n in rows.columns))

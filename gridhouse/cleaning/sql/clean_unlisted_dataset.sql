@@ -1,7 +1,7 @@
-SELECT resultid, raceid, driverid, constructorid, $cleaned(number) AS number,
-       $cleaned(grid) AS grid, $cleaned(position) AS position,
-       $cleaned(positiontext) AS positiontext, $cleaned(positionorder) AS positionorder,
-       $cleaned(points) AS points, $cleaned(laps) AS laps, $cleaned(time) AS time,
-       $cleaned(s.milliseconds) AS milliseconds, $cleaned(fastestlap) AS fastestlap,
-       $cleaned(fastestlaptime) AS fastestlaptime, statusid
+SELECT resultid, raceid, driverid, constructorid, $foreign(number) AS number,
+       $foreign(grid) AS grid, $foreign(position) AS position,
+       $foreign(positiontext) AS positiontext, $foreign(positionorder) AS positionorder,
+       $foreign(points) AS points, $foreign(laps) AS laps, $foreign(time) AS time,
+       $foreign(s.milliseconds) AS milliseconds, $foreign(fastestlap) AS fastestlap,
+       $foreign(fastestlaptime) AS fastestlaptime, statusid
 FROM raw_sprint_results s

@@ -39,6 +39,7 @@ def _by_name(*functions: Callable) -> dict[str, Callable]:
 
 
 AUDITS = _by_name(
+    profile.profile_folder,
     profile.profile_raw_tables,
     constraints.audit_unique_keys,
     constraints.audit_required_values,
@@ -101,10 +102,13 @@ def run_clean(
     clean_dir: str,
     *,
     csv_dir: str | None = None,
-    single_line_csv: bool = False,
+    prefix: str = "",
+    quarantine: bool = False,
 ) -> DataFrame:
-    """Clean every dataset of a raw folder; with --csv-dir, also write the result as CSV."""
-    report = cleaning.clean_raw_folder(spark, raw_dir, clean_dir, multiline_csv=not single_line_csv)
+    """Clean every dataset of a raw folder; --quarantine sets malformed CSV lines aside."""
+    report = cleaning.clean_raw_folder(
+        spark, raw_dir, clean_dir, prefix=prefix, quarantine=quarantine
+    )
     if csv_dir:
         cleaning.export_clean_csv(spark, clean_dir, csv_dir)
     return report

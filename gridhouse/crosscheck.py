@@ -17,6 +17,9 @@ _MACROS = {
     "unmarked": r"CASE WHEN @ NOT IN ('\N', 'None', '', 'NULL', 'NaN', 'nan') THEN @ END",
     "cleaned": r"""CASE WHEN $trimmed(@) NOT IN ('\N', 'None', '', 'NULL', 'NaN', 'nan')
                         THEN $trimmed(@) END""",
+    "foreign": """CASE WHEN @ NOT IN ('null', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A',
+                                      '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
+                       THEN $cleaned(@) END""",
     "number": f"CASE WHEN regexp_full_match($trimmed(@), '{_NUMBER}') THEN $trimmed(@) END",
     "whole": r"""CASE WHEN regexp_full_match($trimmed(@), '[+-]?[0-9]+(\.0+)?')
                       THEN split_part($trimmed(@), '.', 1) END""",

@@ -6,6 +6,24 @@ import re
 MISSING_MARKERS = ("\\N", "None", "", "NULL", "NaN", "nan")
 _ANY_MARKER = "|".join(map(re.escape, MISSING_MARKERS))
 
+# What spreadsheets and numeric libraries also write for a missing value.
+TOOL_MARKERS = (
+    "null",
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
 # The characters with the Unicode property White_Space.
 _ASCII_SPACE = "\t\n\v\f\r "
 _OTHER_SPACE = (
@@ -45,10 +63,9 @@ def cleaned(text: str) -> str:
     return f"if({has_form(text, _ANY_MARKER)}, NULL, {trimmed(text)})"
 
 
-def marker_to_null(text: str) -> str:
-    """Text with its padding kept; null if it is exactly a missing marker."""
-    markers = ", ".join(literal(marker) for marker in MISSING_MARKERS)
-    return f"CASE WHEN {text} NOT IN ({markers}) THEN {text} END"
+def marker_to_null(text: str, markers: tuple[str, ...] = MISSING_MARKERS) -> str:
+    """Text with its padding kept; null if it is exactly one of the markers."""
+    return f"CASE WHEN {text} NOT IN ({', '.join(map(literal, markers))}) THEN {text} END"
 
 
 def normalised_name(header: str) -> str:

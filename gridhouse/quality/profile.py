@@ -8,7 +8,7 @@ from gridhouse.functions.text import is_missing, literal, quoted
 from gridhouse.operators.frames import aggregate, stacked
 from gridhouse.runtime.threads import in_parallel
 from gridhouse.sources.csv import LINE_NUMBER
-from gridhouse.sources.raw import UPDATES, RawArchive
+from gridhouse.sources.raw import DATASETS, UPDATES, RawArchive
 
 
 def profile(rows: DataFrame, columns_shown: int = 20) -> DataFrame:
@@ -48,15 +48,21 @@ def profile(rows: DataFrame, columns_shown: int = 20) -> DataFrame:
     )
 
 
-def profile_raw_tables(
-    spark: SparkSession, raw_dir: str, datasets: Sequence[str] | None = None
-) -> DataFrame:
-    """Profile the given datasets of a raw folder; by default, all but the later deliveries."""
+def profile_folder(spark: SparkSession, raw_dir: str, prefix: str = "") -> DataFrame:
+    """Profile every dataset of a folder whose file name begins with ``prefix``."""
+    archive = RawArchive(spark, raw_dir, prefix=prefix)
+    return _profiles(archive, list(archive.paths))
+
+
+def profile_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Profile those of the known racing datasets that a folder has, except the later deliveries."""
     archive = RawArchive(spark, raw_dir)
+    return _profiles(archive, [n for n in DATASETS if n in archive.paths and n != UPDATES])
+
 
+def _profiles(archive: RawArchive, datasets: Sequence[str]) -> DataFrame:
     def profiled(dataset: str) -> DataFrame:
         name = f"{literal('raw_' + dataset)} AS table_name"
         return profile(archive.read(dataset)).selectExpr(name, "*")
 
-    datasets = datasets or [dataset for dataset in archive.paths if dataset != UPDATES]
-    return stacked(in_parallel(spark, profiled, datasets))
+    return stacked(in_parallel(archive.spark, profiled, datasets))

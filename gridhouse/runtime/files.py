@@ -22,13 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """Return the number of bytes in a file, or None if ``path`` is a folder."""
-    system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names of the entries directly inside ``folder``."""
     system, location = _locate(spark, folder)

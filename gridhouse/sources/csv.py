@@ -1,15 +1,17 @@
-"""CSV datasets with a header, quoted as in RFC 4180."""
+"""CSV datasets with a header, quoted as in RFC 4180. No record is ever lost or altered silently."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gridhouse.functions.kinds import plain_integer
 from gridhouse.functions.text import normalised_name, quoted
+from gridhouse.operators.frames import aggregate
 from gridhouse.operators.running import running_totals
 
 LINE_NUMBER = "line_no"
+MULTILINE_SETTING = "spark.gridhouse.csv.multiline"
 
 # A quote is escaped by doubling it, so backslashes are ordinary text. Padding is kept.
 _DIALECT = {
@@ -18,51 +20,127 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With no quoting and a separator that no text holds, Spark hands over each line as it stands.
+_WHOLE_LINES = {**_DIALECT, "sep": chr(0xFDD0), "quote": "", "escape": ""}
+_WHOLE_FILES = {
+    **_DIALECT,
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+
+_QUOTED = '"((?:[^"]++|"")*+)"'
+_FIELDS = rf"""
+    if(contains(line, '"'),
+       regexp_extract_all(',' || line, r'\G,((?:{_QUOTED}|(?!"))[^,]*+)', 1),
+       split(line, ','))"""
+_QUOTES = """(octet_length(line) - octet_length(replace(line, '"')))"""
+_POSITION = {
+    "_file": "_metadata.file_path",
+    "_offset": "_metadata.file_block_start",
+    "_row": "monotonically_increasing_id()",
+}
+
+
+class MalformedCsv(ValueError):
+    """A CSV file holds a record that cannot be read as it was meant."""
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    type_of: Callable[[str], str],
-    *,
-    numbered: bool = False,
-    multiline: bool = True,
-) -> DataFrame:
-    """Read a CSV file or folder with normalised column names and the types ``type_of`` declares.
-
-    Only the header is looked at in advance; no type is inferred. A value that does not fit its
-    declared type reads as null. If ``numbered``, a dataset without a ``line_no`` column gets one
-    that counts its rows by file name and position. ``multiline`` allows line breaks inside
-    quotes; turn it off to let several tasks share one very large file.
+@dataclass(frozen=True)
+class CsvDataset:
+    """A CSV file or a folder of them.
+
+    By default each line is a record, so any number of tasks can share a file and a damaged line
+    cannot affect another. A line is malformed if it has an ``open_quote``, as the first and last
+    line of a value with line breaks do, or ``surplus_fields``. Missing last fields are null.
+
+    With ``multiline``, quoted values may hold line breaks. A file is then read by one task, and
+    any fault fails the job, because nothing tells where the next record begins.
     """
-    options = {**_DIALECT, "multiLine": multiline}
-    headers = spark.read.options(**options).csv(path).columns
-    as_text = StructType([StructField(header, StringType()) for header in headers])
-    rows = spark.read.options(**options, enforceSchema=False).schema(as_text).csv(path)
-    names = [normalised_name(header) for header in headers]
-    columns = [
-        f"{_typed(quoted(header), type_of(name))} AS {quoted(name)}"
-        for header, name in zip(headers, names)
-    ]
-    if not numbered or LINE_NUMBER in names:
-        return rows.selectExpr(*columns)
-    position = {
-        "_file": "_metadata.file_path",
-        "_offset": "_metadata.file_block_start",
-        "_row": "monotonically_increasing_id()",
-    }
-    placed = rows.selectExpr(*columns, *(f"{value} AS {name}" for name, value in position.items()))
-    return running_totals(placed, [], list(position), **{LINE_NUMBER: "1"}).drop(*position)
+
+    spark: SparkSession
+    path: str
+    multiline: bool = False
+
+    @cached_property
+    def columns(self) -> list[str]:
+        """The normalised names in the header."""
+        return [normalised_name(header) for header in self._header(_DIALECT)]
+
+    def rows(self, *, numbered: bool = False, skip_malformed: bool = False) -> DataFrame:
+        """Return the records as text. A malformed one fails the job unless it is skipped.
+
+        If ``numbered``, a dataset without a ``line_no`` column gets one that counts its records
+        by file name and position.
+        """
+        position = _POSITION if numbered and LINE_NUMBER not in self.columns else {}
+        placed = [f"{value} AS {name}" for name, value in position.items()]
+        if self.multiline:
+            self.require_well_formed()
+            records = self._read(_WHOLE_FILES).selectExpr("*", *placed)
+        else:
+            records = self._accepted(placed, skip_malformed).selectExpr(
+                *(_unquoted(f"get(accepted, {n})") for n in range(len(self.columns))), *position
+            )
+        rows = records.toDF(*self.columns, *position)
+        if not position:
+            return rows
+        return running_totals(rows, [], list(position), **{LINE_NUMBER: "1"}).drop(*position)
+
+    def malformed(self) -> DataFrame:
+        """Return the ``file``, the ``line`` as it stands and the ``fault`` of each bad line."""
+        return self._lines([]).where("fault IS NOT NULL").select("file", "line", "fault")
+
+    def require_well_formed(self) -> None:
+        """Raise ``MalformedCsv`` for a malformed line or, if ``multiline``, an unpaired quote."""
+        if self.multiline:
+            lines = self.spark.read.text(self.path).selectExpr(
+                "_metadata.file_path AS file", "value AS line"
+            )
+            quotes = aggregate(lines, ["file"], quotes=f"sum({_QUOTES})")
+            faults = quotes.where("quotes % 2 = 1").selectExpr("file", "'open_quote' AS fault")
+        else:
+            faults = self.malformed()
+        if found := faults.first():
+            raise MalformedCsv(f"{found.fault} in {found.file}")
+
+    def _header(self, options: dict) -> list[str]:
+        return self.spark.read.options(**options).csv(self.path).columns
+
+    def _read(self, options: dict) -> DataFrame:
+        as_text = StructType([StructField(name, StringType()) for name in self._header(options)])
+        return self.spark.read.options(**options, enforceSchema=False).csv(self.path, as_text)
+
+    def _lines(self, carried: list[str]) -> DataFrame:
+        """Return each ``line`` with its ``fields``, which a generator computes just once."""
+        whole = self._read(_WHOLE_LINES)
+        line = f"{quoted(whole.columns[0])} AS line"
+        fault = f"""
+            CASE WHEN contains(line, '"') AND ({_QUOTES} % 2 = 1 OR array_join(fields, ',') != line)
+                 THEN 'open_quote'
+                 WHEN size(fields) > {len(self.columns)} THEN 'surplus_fields' END"""
+        return (
+            whole.selectExpr(line, "_metadata.file_path AS file", *carried)
+            .selectExpr("*", f"explode_outer(array({_FIELDS})) AS fields")
+            .selectExpr("*", f"{fault} AS fault")
+        )
+
+    def _accepted(self, carried: list[str], skip_malformed: bool) -> DataFrame:
+        lines = self._lines(carried)
+        if skip_malformed:
+            return lines.where("fault IS NULL").withColumnRenamed("fields", "accepted")
+        advice = f"If values hold line breaks, set {MULTILINE_SETTING}=true."
+        refusal = f"raise_error(fault || ' in ' || file || ': ' || left(line, 200) || '. {advice}')"
+        # Inside a generator, the check is safe from being pruned or overtaken by a later filter.
+        checked = f"explode_outer(array(if(fault IS NULL, fields, {refusal})))"
+        return lines.selectExpr("*", f"{checked} AS accepted")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as a folder of CSV files that ``read_csv`` reads, replacing an earlier one."""
+    """Write rows as a folder of CSV files that ``CsvDataset`` reads, replacing an earlier one."""
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def _typed(text: str, data_type: str) -> str:
-    if data_type == "string":
-        return text
-    if data_type in ("int", "bigint"):
-        return plain_integer(text, data_type)
-    return f"try_cast({text} AS {data_type})"
+def _unquoted(field: str) -> str:
+    inner = f"""replace(regexp_replace({field}, '^{_QUOTED}', '$1'), '""', '"')"""
+    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""

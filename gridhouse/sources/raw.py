@@ -6,8 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridhouse.functions.kinds import plain_integer
+from gridhouse.functions.text import quoted
 from gridhouse.runtime import files
-from gridhouse.sources.csv import LINE_NUMBER, read_csv
+from gridhouse.sources.csv import LINE_NUMBER, MULTILINE_SETTING, CsvDataset
 
 UPDATES = "result_updates"
 
@@ -42,11 +44,7 @@ _OTHER_TYPES = {
     "seasons": {"year": "bigint"},
 }
 
-_DATASET_ENTRY = re.compile(r"(?P<prefix>raw_)?(?P<dataset>[^._].*)\.(csv|parquet)", re.IGNORECASE)
-
-_BYTES_PER_TASK = 256 * 1024
-_WORTH_DEALING_OUT = 2 * 1024 * 1024
-_SPLIT_BY_SPARK = 16 * 1024 * 1024
+_DATASET_ENTRY = re.compile(r"(raw_)?(?P<dataset>[^._].*)\.(csv|parquet)", re.IGNORECASE)
 
 
 def column_type(dataset: str, column: str) -> str:
@@ -65,49 +63,67 @@ def declared_schema(dataset: str) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in declared_columns(dataset).items())
 
 
+def is_numbered(dataset: str) -> bool:
+    """Tell whether the order of a dataset's lines matters."""
+    return LINE_NUMBER in _LAYOUTS.get(dataset, "")
+
+
 class RawArchive:
     """The datasets of a folder, each a file or folder ``<name>.csv`` or ``<name>.parquet``.
 
-    In a folder shared with other data, name them ``raw_<name>``; the rest is then ignored.
+    A leading ``raw_`` is not part of the name. In a folder shared with other data, ``prefix`` says
+    how the entries that count begin. Unless ``multiline_csv`` is given, the session's setting
+    ``spark.gridhouse.csv.multiline`` says whether CSV values may hold line breaks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, multiline_csv: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        prefix: str = "",
+        multiline_csv: bool | None = None,
+        skip_malformed: bool = False,
+    ):
+        if multiline_csv is None:
+            multiline_csv = spark.conf.get(MULTILINE_SETTING, "false").lower() == "true"
         self.spark = spark
         self.folder = folder
+        self._prefix = prefix
         self._multiline_csv = multiline_csv
+        self._skip_malformed = skip_malformed
         self._opened: dict[str, DataFrame] = {}
 
     @cached_property
     def paths(self) -> dict[str, str]:
         """The path of each dataset, by its lower-cased name."""
-        entries = files.names_in(self.spark, self.folder)
-        matches = [match for match in map(_DATASET_ENTRY.fullmatch, entries) if match]
+        entries = [n for n in files.names_in(self.spark, self.folder) if n.startswith(self._prefix)]
         paths = {}
-        for match in [match for match in matches if match["prefix"]] or matches:
+        for match in filter(None, map(_DATASET_ENTRY.fullmatch, entries)):
             dataset = match["dataset"].lower()
             if dataset in paths:
                 raise ValueError(f"{self.folder} holds the dataset {dataset} twice.")
             paths[dataset] = files.join(self.folder, match.string)
         return paths
 
+    @cached_property
+    def csv(self) -> dict[str, CsvDataset]:
+        """The datasets that are delivered as CSV."""
+        return {
+            dataset: CsvDataset(self.spark, path, self._multiline_csv)
+            for dataset, path in self.paths.items()
+            if path.lower().endswith(".csv")
+        }
+
     def read(self, dataset: str) -> DataFrame:
-        """Return a dataset as it was delivered, with the columns it really has."""
+        """Return a dataset as it was delivered. CSV gets line numbers where they matter."""
         if dataset not in self._opened:
             self._opened[dataset] = self._open(dataset)
         return self._opened[dataset]
 
-    def read_for_parsing(self, dataset: str) -> DataFrame:
-        """Like ``read``, for jobs that parse every column.
-
-        A single file too small for Spark to split is dealt out over the cores first, because
-        parsing it costs more than that shuffle. Anything larger is left as it is.
-        """
-        rows = self.read(dataset)
-        size = files.file_size(self.spark, self.paths[dataset])
-        if size is None or not _WORTH_DEALING_OUT <= size < _SPLIT_BY_SPARK:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(min(cores, size // _BYTES_PER_TASK))
+    def header(self, dataset: str) -> list[str]:
+        """Return the names of the columns that a dataset's own files have."""
+        return (self.csv[dataset] if dataset in self.csv else self.read(dataset)).columns
 
     def fingerprint(self, datasets: Collection[str]) -> str:
         """Return a token that changes with the name, size or time of any file of the datasets."""
@@ -119,13 +135,16 @@ class RawArchive:
     def _open(self, dataset: str) -> DataFrame:
         if dataset not in self.paths:
             raise FileNotFoundError(f"{self.folder} holds no dataset named {dataset}.")
-        path = self.paths[dataset]
-        if path.lower().endswith(".parquet"):
-            return self.spark.read.parquet(path)
-        return read_csv(
-            self.spark,
-            path,
-            lambda column: column_type(dataset, column),
-            numbered=LINE_NUMBER in _LAYOUTS.get(dataset, ""),
-            multiline=self._multiline_csv,
-        )
+        if dataset not in self.csv:
+            return self.spark.read.parquet(self.paths[dataset])
+        csv = self.csv[dataset]
+        text = csv.rows(numbered=is_numbered(dataset), skip_malformed=self._skip_malformed)
+        typed = [f"{_typed(n, column_type(dataset, n))} AS {quoted(n)}" for n in csv.columns]
+        return text.selectExpr(*typed, *text.columns[len(typed) :])
+
+
+def _typed(column: str, data_type: str) -> str:
+    """A CSV column in its declared type. A value that does not fit reads as null."""
+    if data_type in ("int", "bigint"):
+        return plain_integer(quoted(column), data_type)
+    return f"try_cast({quoted(column)} AS {data_type})"

@@ -32,7 +32,7 @@ class RejectedRows(ValueError):
 
 def raw_offers(archive: RawArchive) -> Offers:
     """Return the rows that a raw archive offers per dataset, without storing clean tables."""
-    return lambda dataset: cleaner_for(dataset).kept_rows(archive.read_for_parsing(dataset))
+    return lambda dataset: cleaner_for(dataset).kept_rows(archive.read(dataset))
 
 
 def load_tables(

@@ -12,7 +12,7 @@ from gridhouse.operators.frames import small_frame
 from gridhouse.plans.views import race_analysis
 from gridhouse.runtime.scratch import materialize, scratch_folder, workspace
 from gridhouse.runtime.threads import in_parallel
-from gridhouse.sources.csv import write_csv
+from gridhouse.sources.csv import MULTILINE_SETTING, MalformedCsv, write_csv
 from gridhouse.sources.raw import RawArchive
 from gridhouse.sources.tables import StoredTable, TableNotReady
 from tests.comparing import assert_same_rows
@@ -40,10 +40,10 @@ def test_a_csv_folder_is_cleaned_by_name_and_in_file_order(spark, csv_dir, tmp_p
     clean = CleanFolder(spark, str(tmp_path / "clean"))
     for _ in range(2):
         assert_same_rows(
-            clean_raw_folder(spark, csv_dir, clean.folder).collect(),
+            clean_raw_folder(spark, csv_dir, clean.folder, multiline_csv=True).collect(),
             [
                 ("driver_standings", 2, 2, "raceid,grid,a.b_x", 2),
-                ("drivers", 4, 3, "driverid,forename,surname,line_no", 2),
+                ("drivers", 4, 3, "driverid,forename,surname", 2),
             ],
         )
     assert_same_rows(
@@ -59,21 +59,60 @@ def test_a_csv_folder_is_cleaned_by_name_and_in_file_order(spark, csv_dir, tmp_p
     assert_same_rows(exported.collect(), [(1, "2", None)] * 2)
 
 
-def test_awkward_text_survives_a_round_trip_through_csv(spark, tmp_path):
-    texts = [" a ", "\tb\r", "c\r\nd", "\n", "  ", '"', '""', ' "e", ', "f\\", '\\"', "#g", "😀"]
+@pytest.mark.parametrize("breaks", [[], ["\tb\r", "c\r\nd", "\n"]], ids=["lines", "multiline"])
+def test_awkward_text_survives_a_round_trip_through_csv(spark, tmp_path, breaks):
+    texts = [" a ", *breaks, "  ", '"', '""', ' "e", ', ",", "f\\", '\\"', "#g", "$1", "😀"]
     rows = [(text, number) for number, text in enumerate([*texts, None])]
     write_csv(small_frame(spark, rows, "note string, id bigint"), f"{tmp_path}/notes.csv")
-    assert_same_rows(RawArchive(spark, str(tmp_path)).read("notes").collect(), rows)
+    archive = RawArchive(spark, str(tmp_path), multiline_csv=bool(breaks))
+    assert_same_rows(archive.read("notes").collect(), rows)
+
+
+def test_every_dataset_counts_unless_a_prefix_is_asked_for(spark, csv_dir):
+    Path(csv_dir, "raw_notes.csv").write_text("note\na\n")
+    assert set(RawArchive(spark, csv_dir).paths) == {"drivers", "driver_standings", "notes"}
+    assert set(RawArchive(spark, csv_dir, prefix="raw_").paths) == {"notes"}
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("damaged", ['1951,"open', "1951,a,b,c"])
+def test_a_malformed_record_fails_even_a_count(spark, tmp_path, damaged, multiline):
+    (tmp_path / "seasons.csv").write_text(f"year,url\n1950,a\n{damaged}\n1952,c\n")
+    with pytest.raises(Exception, match="seasons.csv"):
+        RawArchive(spark, str(tmp_path), multiline_csv=multiline).read("seasons").count()
+
+
+def test_a_quoted_line_break_is_refused_by_default_and_nothing_is_stored(spark, csv_dir, tmp_path):
+    with pytest.raises(MalformedCsv, match="open_quote in .*Drivers.CSV"):
+        clean_raw_folder(spark, csv_dir, str(tmp_path / "clean"))
+    assert not (tmp_path / "clean").exists()
+
+
+def test_malformed_lines_can_be_set_aside_without_touching_the_others(spark, csv_dir):
+    Path(csv_dir, "Drivers.CSV").write_bytes(f"{DRIVERS_CSV}8,a,b,c\r\n9,Short\r\n".encode())
+    clean = CleanFolder.at(spark, None)
+    report = clean_raw_folder(spark, csv_dir, clean.folder, quarantine=True)
+    assert report.where("dataset = 'drivers'").first()[1:3] == (7, 3)
+    kept = clean.read("drivers").select("driverid", "surname").collect()
+    assert dict(kept) == {7: 'O\'Neil, "Jo"', 3: "back\\slash", 9: None}
+    aside = clean.quarantine("drivers").read().where("endswith(file, 'Drivers.CSV')")
+    assert dict(aside.select("line", "fault").collect()) == {
+        '4.0,"two': "open_quote",
+        'lines",null': "open_quote",
+        "8,a,b,c": "surplus_fields",
+    }
 
 
 def test_lines_are_numbered_in_order_when_a_file_is_split(spark, tmp_path, settings):
     (tmp_path / "circuits.csv").write_text("circuitId\n" + "".join(f"{n}\n" for n in range(1, 900)))
     settings({"spark.sql.files.maxPartitionBytes": "500"})
-    rows = RawArchive(spark, str(tmp_path), multiline_csv=False).read("circuits")
-    assert_same_rows(rows.collect(), [(n, n) for n in range(1, 900)])
+    archive = RawArchive(spark, str(tmp_path))
+    assert archive.csv["circuits"].rows().rdd.getNumPartitions() > 5
+    assert_same_rows(archive.read("circuits").collect(), [(n, n) for n in range(1, 900)])
 
 
-def test_csv_and_parquet_archives_give_the_same_view(spark, odd_dir, tmp_path):
+def test_csv_and_parquet_archives_give_the_same_view(spark, odd_dir, tmp_path, settings):
+    settings({MULTILINE_SETTING: "true"})
     archive = RawArchive(spark, odd_dir)
     in_parallel(spark, lambda n: write_csv(archive.read(n), f"{tmp_path}/{n}.csv"), archive.paths)
     from_csv = race_analysis(spark, str(tmp_path))
