@@ -8,7 +8,7 @@ fails on null values, repeated rows or an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridhouse.llm import curriculum, queries, secret_scan, simhash
+from gridhouse.llm import curriculum, packing, queries, secret_scan, simhash
 from gridhouse.llm.corpus import checkpoint, read_table
 
 
@@ -39,8 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences, so twice for a document that is used twice."""
-    return queries.packing_layout(docs)
+    """Return the token ids of every row in pieces, each with its sequence and offset there.
+
+    A document that the mix uses twice is packed twice, and a null text is the end token alone.
+    """
+    return packing.pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
 STAGES = [

@@ -69,7 +69,8 @@ def text_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
     ``word_chars`` counts code points in words, ``n_lines`` lines with a word, ``n_dup_lines``
     those equal to an earlier one, and ``n_repeat_words`` the words in windows of eight that occur
-    more than once. All counts cover the whole text, and are 0 for a null or empty one.
+    more than once. All counts cover the whole text, and are 0 for a null or empty one. Repeated
+    rows are counted each, other columns are ignored, and an empty table gives no rows.
     """
     measured = docs.select(
         "doc_id",

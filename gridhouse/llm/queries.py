@@ -78,7 +78,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     parts = F.array(chat.content_part("text", text=F.col("text")))
     segments = chat.format_chats(conversations.withColumn("parts", parts), visitor)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read_back = segments.withColumn("turns", visitor.template.parse(F.col("formatted"))).withColumns(
+    parsed = segments.withColumn("turns", visitor.template.parse(F.col("formatted")))
+    read_back = parsed.withColumns(
         {"lines": F.array_join(lines, ""), "loss": chat.loss_text(visitor.template)}
     )
     in_order = "WITHIN GROUP (ORDER BY segment NULLS LAST)"
@@ -114,17 +115,17 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence, each with a checksum."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_documents(docs, path, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(summed, SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``packing_layout`` of all documents."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies in the sequences, with the checksum of its ids."""
+    pieces = token_pieces(read_table(spark, folder, "documents"))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
 def filter_quality(spark: SparkSession, folder: str) -> DataFrame:
