@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 
 from gridhouse.functions.statistics import correlation
 from gridhouse.operators.frames import aggregate
-from gridhouse.operators.running import running_totals
+from gridhouse.operators.running import over, running_totals
 
 
 @dataclass(frozen=True)
 class Pooled:
     """A variable whose column holds the mean over the observations that a row stands for.
 
-    The other members name the columns with their minimum, their maximum and their mean
-    product with each pooled variable, itself included.
+    The other members name the columns with their minimum, their maximum and their
+    covariance with each pooled variable, itself included.
     """
 
     low: str
     high: str
-    products: Mapping[str, str]
+    covariances: Mapping[str, str]
 
 
 def pearson_pairs(
@@ -34,20 +34,17 @@ def pearson_pairs(
 ) -> DataFrame:
     """Correlate every two columns over the rows where both are present, in one pass.
 
-    Returns ``variable_a``, ``variable_b``, ``row_count`` and ``pearson`` per group. The moments
-    are summed per pattern of missing values, and each pair then adds up the patterns in which
-    it is complete. A column that is constant on those rows gives a null correlation.
+    Returns ``variable_a``, ``variable_b``, ``row_count`` and ``pearson`` per group. Means and
+    centred moments are taken per weight and pattern of missing values. Each pair then merges the
+    patterns in which it is complete, adding the spread between their means, so a small spread
+    around a large value loses no digits. A constant column gives a null correlation.
     """
     patterns = _moments_per_pattern(rows, group, variables, weight, pooled or {})
     if not group:
         # Keeps every pair in the result when there are no rows at all.
         placeholder = rows.sparkSession.sql("SELECT 0L AS _n")
         patterns = patterns.unionByName(placeholder, allowMissingColumns=True)
-    pearson = correlation(
-        "product - sum_a * sum_b / n",
-        "square_a - sum_a * sum_a / n",
-        "square_b - sum_b * sum_b / n",
-    )
+    pearson = correlation("joint_spread", "spread_a", "spread_b")
     names = _array(f"'{name}'" for name in variables)
     return _moments_per_pair(patterns, group, len(variables)).selectExpr(
         *group,
@@ -95,11 +92,11 @@ def _moments_per_pattern(
     weight: str,
     pooled: Mapping[str, Pooled],
 ) -> DataFrame:
-    """Sum up rows that lack the same variables. The arrays run over variables or their pairs."""
+    """Describe rows that lack the same variables. The arrays run over variables or their pairs."""
 
-    def product(a: str, b: str) -> str:
-        term = pooled[a].products[b] if a in pooled and b in pooled else f"{a} * {b}"
-        return f"sum({term} * {weight})"
+    def covariance(a: str, b: str) -> str:
+        within_rows = f" + avg({pooled[a].covariances[b]})" if a in pooled and b in pooled else ""
+        return f"covar_pop({a}, {b}){within_rows}"
 
     numeric = rows.selectExpr(
         f"* EXCEPT ({', '.join(variables)})", *(f"double({name}) AS {name}" for name in variables)
@@ -107,11 +104,11 @@ def _moments_per_pattern(
     missing = " + ".join(f"if({name} IS NULL, {1 << i}L, 0)" for i, name in enumerate(variables))
     return aggregate(
         numeric,
-        [*group, f"{missing} AS _pattern"],
+        [*group, f"{missing} AS _pattern", f"bigint({weight}) AS _weight"],
         _n=f"sum({weight})",
-        _sum=_array(f"sum({name} * {weight})" for name in variables),
-        _square=_array(product(name, name) for name in variables),
-        _product=_array(product(a, b) for a, b in combinations(variables, 2)),
+        _mean=_array(f"avg({name})" for name in variables),
+        _variance=_array(covariance(name, name) for name in variables),
+        _covariance=_array(covariance(a, b) for a, b in combinations(variables, 2)),
         _low=_array(f"min({pooled[name].low if name in pooled else name})" for name in variables),
         _high=_array(f"max({pooled[name].high if name in pooled else name})" for name in variables),
     )
@@ -121,18 +118,19 @@ def _moments_per_pair(patterns: DataFrame, group: Sequence[str], variable_count:
     """Merge, for the variables at positions ``a`` and ``b``, the patterns that have both."""
     pairs = enumerate(combinations(range(variable_count), 2))
     numbered = _array(f"({pair}, {a}, {b})" for pair, (a, b) in pairs)
-    merges = {"n": "sum(_n)", "product": "sum(_product[pair])"}
-    for side in ("a", "b"):
-        merges[f"sum_{side}"] = f"sum(_sum[{side}])"
-        merges[f"square_{side}"] = f"sum(_square[{side}])"
-        merges[f"low_{side}"] = f"min(_low[{side}])"
-        merges[f"high_{side}"] = f"max(_high[{side}])"
-    complete = "FILTER (WHERE _product[pair] IS NOT NULL)"
-    return aggregate(
-        patterns.selectExpr("*", f"inline({numbered}) AS (pair, a, b)"),
-        [*group, "a", "b"],
-        **{name: f"{merge} {complete}" for name, merge in merges.items()},
+    pair = [*group, "a", "b"]
+    weighted = patterns.selectExpr("*", f"inline({numbered}) AS (pair, a, b)").selectExpr(
+        "*", "if(_covariance[pair] IS NULL, NULL, _n) AS _size"
     )
+    merges = {"n": "sum(_size)", "joint_spread": "sum(_size * (_covariance[pair] + _a * _b))"}
+    deviations = []
+    for side in ("a", "b"):
+        overall = f"sum(_size * _mean[{side}]) {over(pair)} / sum(_size) {over(pair)}"
+        deviations.append(f"_mean[{side}] - {overall} AS _{side}")
+        merges[f"spread_{side}"] = f"sum(_size * (_variance[{side}] + _{side} * _{side}))"
+        merges[f"low_{side}"] = f"min(_low[{side}]) FILTER (WHERE _size > 0)"
+        merges[f"high_{side}"] = f"max(_high[{side}]) FILTER (WHERE _size > 0)"
+    return aggregate(weighted.selectExpr("*", *deviations), pair, **merges)
 
 
 def _array(terms: Iterable[str]) -> str:

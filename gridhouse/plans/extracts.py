@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridhouse.plans.relations import WITH_EACH_QUALIFYING_ROW
 from gridhouse.plans.star import Source, open_star
 from gridhouse.plans.views import RACE_ANALYSIS_WITH_PIT_TOTALS
 from gridhouse.sources.tables import publish
@@ -34,8 +35,8 @@ def ranking_set(spark: SparkSession, source: Source) -> DataFrame:
     return open_star(spark, source).sql(f"""
         SELECT race_id, year, round, race_name, driver_name, constructor_name, quali_position,
                grid_position, finish_position, position_order, is_podium, points
-        FROM {{entries}} LEFT JOIN {{qualifying}} USING ({{race}}, driver_key)
-        WHERE {RANKED}""")
+        FROM {{entries}} LEFT JOIN {{qualifying_totals}} USING ({{race}}, driver_key)
+        {WITH_EACH_QUALIFYING_ROW} AND {RANKED}""")
 
 
 def export_analysis_table(

@@ -7,15 +7,14 @@ identify a race in a fact; in the stored warehouse they include the season, so a
 
 The relations hold valid rows only, even over facts whose references were never checked,
 because their inner joins are the check. A qualifying row or pit stop that is joined to a valid
-result shares its race and driver, and so needs no lookup of its own for them.
+result shares its race and driver, and so needs no lookup of its own for them. A load has checked
+the references already, so over its tables a query reads only the dimensions that it uses.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from string import Formatter
 
-from gridhouse.model import FIRST_DAY
-
-STORED_RACE_COLUMNS = ("year", "race_key")
+from gridhouse.model import DIM_CONSTRUCTOR, DIM_DRIVER, DIM_STATUS, FIRST_DAY, Table
 
 # Selecting the key of a per-car aggregate through max() gives the join that follows a shuffle
 # of its own, which is the only place where adaptive execution can split a hot key.
@@ -33,39 +32,87 @@ RELATIONS = {
     "entries": """
         SELECT race_key, driver_key, circuit_key, result_id, race_id, driver_id, constructor_id,
                status_id, year, round, race_name, race_date, full_name AS driver_name,
-               d.nationality AS driver_nationality, constructor_name,
-               c.nationality AS constructor_nationality, status, status_group, grid_position,
+               dim_driver.nationality AS driver_nationality, constructor_name,
+               dim_constructor.nationality AS constructor_nationality,
+               status, status_group, grid_position,
                finish_position, position_order, points, laps_completed, race_time_ms,
                fastest_lap_time_s, fastest_lap_speed, is_podium, is_winner, is_points_finish,
                finished_race, update_id, added_later
         FROM {fact_results}
         JOIN {dated_races} USING ({race})
-        JOIN {dim_driver} d USING (driver_key)
-        JOIN {dim_constructor} c USING (constructor_key)
-        JOIN {dim_status} USING (status_key)""",
+        {lookups}""",
     "circuit_entries": """
         SELECT e.*, circuit_id, circuit_name, country AS circuit_country
         FROM {entries} e JOIN {dim_circuit} c ON c.circuit_key = e.circuit_key""",
     "qualifying": """
         SELECT {race}, driver_key, quali_position, best_quali_time_s
-        FROM {fact_qualifying} LEFT SEMI JOIN {dim_constructor} USING (constructor_key)""",
+        FROM {fact_qualifying} {known_team}""",
     "pit_totals": f"""
         SELECT {CAR}, count(*) AS total_pit_stops, count(pit_duration_s) AS timed_stops,
                {MEAN_PIT_DURATION} AS avg_pit_duration_s, sum(pit_duration_s) AS total_pit_time_s,
                min(pit_duration_s) AS min_stop_s, max(pit_duration_s) AS max_stop_s
         FROM {{fact_pit_stops}}
         GROUP BY {{race}}, driver_key""",
+    "car_totals": f"""
+        SELECT {CAR}, sum(qualified) AS qualifying_rows, sum(stopped) AS total_pit_stops,
+               {MEAN_PIT_DURATION} AS avg_pit_duration_s, sum(pit_duration_s) AS total_pit_time_s,
+               min(pit_duration_s) AS min_stop_s, max(pit_duration_s) AS max_stop_s
+        FROM {{stops_and_qualifying}}
+        GROUP BY {{race}}, driver_key""",
+    "qualifying_totals": f"""
+        SELECT {CAR}, count(*) AS qualifying_rows
+        FROM {{qualifying}}
+        GROUP BY {{race}}, driver_key""",
+    "stops_and_qualifying": """
+        SELECT {race}, driver_key, 1 AS stopped, pit_duration_s,
+               NULL AS qualified, NULL AS quali_position, NULL AS best_quali_time_s
+        FROM {fact_pit_stops}
+        UNION ALL
+        SELECT {race}, driver_key, NULL, NULL, 1, quali_position, best_quali_time_s
+        FROM {qualifying}""",
+    "qualifying_or_blank": """
+        SELECT {race}, driver_key AS qualifier_key, quali_position, best_quali_time_s
+        FROM {qualifying} WHERE driver_key IS NOT NULL
+        UNION ALL
+        SELECT {race}, NULL, NULL, NULL FROM {dated_races}""",
+}
+
+# Acts as a left join to the qualifying rows, for results that know their ``qualifying_rows``: a
+# car without any meets its race's blank row. Only an inner join can be split on its right side.
+WITH_EACH_QUALIFYING_ROW = """
+    JOIN {qualifying_or_blank} USING ({race})
+    WHERE qualifier_key <=> if(qualifying_rows > 0, driver_key, NULL)"""
+
+
+def _optional_lookup(dimension: Table) -> str:
+    """A join that Spark leaves out if it adds no needed column: the grouping proves it unique."""
+    columns = ", ".join(f"max({column.name}) AS {column.name}" for column in dimension.columns)
+    rows = f"SELECT {dimension.key}, {columns} FROM {{{dimension.name}}} GROUP BY {dimension.key}"
+    return f"LEFT JOIN ({rows}) {dimension.name} USING ({dimension.key})"
+
+
+_LOOKED_UP = (DIM_DRIVER, DIM_CONSTRUCTOR, DIM_STATUS)
+_OVER_RAW_ROWS = {
+    "race": "race_key",
+    "lookups": " ".join(f"JOIN {{{d.name}}} {d.name} USING ({d.key})" for d in _LOOKED_UP),
+    "known_team": "LEFT SEMI JOIN {dim_constructor} USING (constructor_key)",
+}
+_OVER_LOADED_ROWS = {
+    "race": "year, race_key",
+    "lookups": " ".join(map(_optional_lookup, _LOOKED_UP)),
+    "known_team": "",
 }
 
 
-def expand(query: str, table_name: Callable[[str], str], race_columns: Sequence[str]) -> str:
+def expand(query: str, table_name: Callable[[str], str], *, loaded: bool) -> str:
     """Return plain SQL, with relations written out and tables named by ``table_name``."""
+    clauses = _OVER_LOADED_ROWS if loaded else _OVER_RAW_ROWS
 
     def text_of(name: str) -> str:
-        if name == "race":
-            return ", ".join(race_columns)
+        if name in clauses:
+            return expand(clauses[name], table_name, loaded=loaded)
         if name in RELATIONS:
-            return f"({expand(RELATIONS[name], table_name, race_columns)})"
+            return f"({expand(RELATIONS[name], table_name, loaded=loaded)})"
         return table_name(name)
 
     names = {name for _, name, _, _ in Formatter().parse(query) if name}

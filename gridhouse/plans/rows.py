@@ -1,6 +1,6 @@
 """From source rows to the typed columns of a warehouse table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +20,17 @@ def require_columns(table: Table, rows: DataFrame) -> None:
         raise MissingColumns(f"{table.name} needs {', '.join(absent)} in {table.dataset}.")
 
 
-def typed_rows(table: Table, rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+def typed_rows(
+    table: Table, rows: DataFrame, keys: Mapping[str, str], carried: Sequence[str] = ()
+) -> DataFrame:
     """Read the fields of ``table`` from source rows and compute its derived columns.
 
     ``keys`` holds an expression for each column that comes from elsewhere: the surrogate key,
-    the links, and what a fact copies from its race. Those it does not name are left out.
+    the links, and what a fact copies from its race. Those it does not name are left out. The
+    ``carried`` columns follow as they are.
     """
     require_columns(table, rows)
-    values = dict(keys)
+    values = {**keys, **{name: name for name in carried}}
     for field in table.fields:
         present = set(field.inputs) <= set(rows.columns)
         values[field.name] = field.value if present else f"CAST(NULL AS {field.data_type})"
@@ -35,7 +38,7 @@ def typed_rows(table: Table, rows: DataFrame, keys: Mapping[str, str]) -> DataFr
     return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items())).selectExpr(
         *(
             f"{derived[name]} AS `{name}`" if name in derived else f"`{name}`"
-            for name in table.types
+            for name in (*table.types, *carried)
             if name in derived or name in values
         )
     )

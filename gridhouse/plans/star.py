@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.cleaning.rules import cleaner_for
 from gridhouse.model import DIM_DATE, FACT_QUALIFYING, TABLES, Table
-from gridhouse.plans.relations import STORED_RACE_COLUMNS, expand
+from gridhouse.plans.relations import expand
 from gridhouse.plans.rows import calendar, typed_rows
 from gridhouse.runtime.threads import in_parallel
 from gridhouse.sources.raw import RawArchive
@@ -19,22 +19,17 @@ _TABLES_BY_NAME = {table.name: table for table in TABLES}
 class Star:
     """The tables of the star, each opened once, when a query first needs it."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        open_table: Callable[[Table], DataFrame],
-        race_columns: Sequence[str],
-    ):
+    def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame], loaded: bool):
         self.spark = spark
         self._open_table = open_table
-        self._race_columns = race_columns
+        self._loaded = loaded
         self._opened: dict[Table, DataFrame] = {}
         self._opening = Lock()
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> "Star":
         """Return the star that a load has stored."""
-        return cls(warehouse.spark, warehouse.read, STORED_RACE_COLUMNS)
+        return cls(warehouse.spark, warehouse.read, loaded=True)
 
     @classmethod
     def from_raw(cls, archive: RawArchive) -> "Star":
@@ -44,7 +39,7 @@ class Star:
         would verify. Its facts still hold rows with broken references; the relations of
         ``gridhouse.plans.relations`` leave those out.
         """
-        return cls(archive.spark, lambda table: _unloaded(archive, table), ["race_key"])
+        return cls(archive.spark, lambda table: _unloaded(archive, table), loaded=False)
 
     def tables(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
         """Return the rows of the given tables."""
@@ -61,7 +56,7 @@ class Star:
             used.append(_TABLES_BY_NAME[name])
             return f"{{{name}}}"
 
-        text = expand(query, placeholder, self._race_columns)
+        text = expand(query, placeholder, loaded=self._loaded)
         frames = {table.name: rows for table, rows in self.tables(used).items()}
         return self.spark.sql(text, **frames)
 

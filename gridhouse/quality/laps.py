@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridhouse.model import LAP_TIME
 from gridhouse.operators.distribution import exact_median
 from gridhouse.operators.frames import aggregate
+from gridhouse.runtime.scratch import materialize
 from gridhouse.sources.raw import RawArchive
 
 _CAR = ["raceid", "driverid"]
@@ -21,9 +22,10 @@ def fastest_lap_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
         archive.read("lap_times"), [*_CAR, "lap"], lap_s=f"min({LAP_TIME.read('time')})"
     )
     timed = exact_median(laps, _CAR, "lap_s", band_width=10, sums={"laps": "1"})
-    reported = aggregate(
-        archive.read("results"), _CAR, reported_best_s=f"min({LAP_TIME.read('fastestlaptime')})"
-    )
+    # Few races are timed, so only their results are parsed and totalled.
+    races = materialize(archive.read("lap_times").select("raceid").distinct())
+    results = archive.read("results").join(races, "raceid", "left_semi")
+    reported = aggregate(results, _CAR, reported_best_s=f"min({LAP_TIME.read('fastestlaptime')})")
     return timed.join(reported, _CAR, "left").selectExpr(
         *_CAR,
         "laps",

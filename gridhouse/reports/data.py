@@ -37,22 +37,37 @@ POOLED_QUALIFYING = {
     "quali_position": Pooled(
         low="position_low",
         high="position_high",
-        products={"quali_position": "position_square", "best_quali_time_s": "position_time"},
+        covariances={"quali_position": "position_spread", "best_quali_time_s": "joint_spread"},
     ),
     "best_quali_time_s": Pooled(
         low="time_low",
         high="time_high",
-        products={"quali_position": "position_time", "best_quali_time_s": "time_square"},
+        covariances={"quali_position": "joint_spread", "best_quali_time_s": "time_spread"},
     ),
 }
 
 _COPIES = "coalesce(qualifying_rows, 1) AS copies"
 _COLUMNS = f"""result_id, race_id, year, round, circuit_name, driver_name, driver_nationality,
     constructor_name, grid_position, finish_position, points, is_podium, {_COPIES}"""
-_WITH_PIT_TOTALS = "LEFT JOIN {pit_totals} USING ({race}, driver_key)"
-_WITH_QUALIFYING_ROWS = f"""
-    LEFT JOIN (SELECT {CAR}, count(*) AS qualifying_rows
-               FROM {{qualifying}} GROUP BY {{race}}, driver_key) USING ({{race}}, driver_key)"""
+_WITH_QUALIFYING_ROWS = "LEFT JOIN {qualifying_totals} USING ({race}, driver_key)"
+
+_POOLED_MOMENTS = {
+    "qualifying_rows": "sum(qualified)",
+    "quali_position": "avg(p)",
+    "position_low": "min(p)",
+    "position_high": "max(p)",
+    "position_spread": "var_pop(p)",
+    "best_quali_time_s": "avg(t)",
+    "time_low": "min(t)",
+    "time_high": "max(t)",
+    "time_spread": "var_pop(t)",
+    "joint_spread": "covar_pop(p, t)",
+}
+
+
+def _pool(condition: str) -> str:
+    moments = (f"{value} FILTER (WHERE {condition}) AS {n}" for n, value in _POOLED_MOMENTS.items())
+    return f"struct({', '.join(moments)})"
 
 
 class ReportData:
@@ -74,16 +89,7 @@ class ReportData:
         """
         return self._star.sql(f"""
             SELECT {_COLUMNS}, total_pit_stops, avg_pit_duration_s
-            FROM {{circuit_entries}}
-            LEFT JOIN (
-                SELECT {CAR}, sum(qualified) AS qualifying_rows, sum(stopped) AS total_pit_stops,
-                       {MEAN_PIT_DURATION} AS avg_pit_duration_s
-                FROM (SELECT {{race}}, driver_key, NULL AS qualified, 1 AS stopped, pit_duration_s
-                      FROM {{fact_pit_stops}}
-                      UNION ALL
-                      SELECT {{race}}, driver_key, 1, NULL, NULL FROM {{qualifying}})
-                GROUP BY {{race}}, driver_key
-            ) USING ({{race}}, driver_key)""")
+            FROM {{circuit_entries}} LEFT JOIN {{car_totals}} USING ({{race}}, driver_key)""")
 
     @cached_property
     def measures(self) -> DataFrame:
@@ -94,19 +100,18 @@ class ReportData:
         """
         return self._star.sql(f"""
             SELECT grid_position, finish_position, points, laps_completed, fastest_lap_time_s,
-                   fastest_lap_speed, total_pit_stops AS total_stops, avg_pit_duration_s,
-                   pooled.*, {_COPIES}
-            FROM {{circuit_entries}} {_WITH_PIT_TOTALS}
+                   fastest_lap_speed, total_stops, avg_pit_duration_s, pooled.*, {_COPIES}
+            FROM {{circuit_entries}}
             LEFT JOIN (
-                SELECT {CAR}, count(*) AS qualifying_rows,
-                       struct(avg(p) AS quali_position, min(p) AS position_low,
-                              max(p) AS position_high, avg(p * p) AS position_square,
-                              avg(t) AS best_quali_time_s, min(t) AS time_low, max(t) AS time_high,
-                              avg(t * t) AS time_square, avg(p * t) AS position_time) AS pooled
+                SELECT {CAR}, sum(stopped) AS total_stops,
+                       {MEAN_PIT_DURATION} AS avg_pit_duration_s,
+                       filter(array({_pool("p IS NOT NULL")}, {_pool("p IS NULL")}),
+                              pool -> pool.qualifying_rows > 0) AS pools
                 FROM (SELECT *, double(quali_position) AS p, double(best_quali_time_s) AS t
-                      FROM {{qualifying}})
-                GROUP BY {{race}}, driver_key, p IS NULL
-            ) USING ({{race}}, driver_key)""")
+                      FROM {{stops_and_qualifying}})
+                GROUP BY {{race}}, driver_key
+            ) USING ({{race}}, driver_key)
+            LATERAL VIEW OUTER inline(pools) pooled""")
 
     @cached_property
     def race_correlations(self) -> DataFrame:

@@ -5,14 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.operators.frames import small_frame
-from gridhouse.plans.star import Star
+from gridhouse.plans.star import Source, open_star
 from gridhouse.reports import dominance, grid, overview, pit_stops, podiums, ranking
 from gridhouse.reports.data import ReportData
 from gridhouse.reports.summary import summary_text_report
 from gridhouse.runtime.scratch import scratch_folder
 from gridhouse.runtime.threads import in_parallel
 from gridhouse.sources.tables import publish
-from gridhouse.sources.warehouse import Warehouse
 from gridhouse.warehouse.load import load_from_raw
 
 # The reports behind the charts, in reading order. Each is stored under its function's name.
@@ -41,13 +40,18 @@ CHARTS = (
 )
 
 
-def explore_warehouse(spark: SparkSession, location: str, output_dir: str) -> DataFrame:
+def explore_warehouse(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Store the data behind every chart, and the text summary, replacing earlier output.
 
     The warehouse's files are listed once and joined into a snapshot that all reports read, so
     they describe the same state. Returns each dataset with its number of rows.
     """
-    data = ReportData(Star.from_warehouse(Warehouse(spark, location)))
+    return explore(spark, source, output_dir)[0]
+
+
+def explore(spark: SparkSession, source: Source, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Like ``explore_warehouse``, but also return the figure lines of the summary."""
+    data = ReportData(open_star(spark, source))
     data.store()
 
     def write(chart: Callable[..., DataFrame]) -> tuple:
@@ -57,8 +61,8 @@ def explore_warehouse(spark: SparkSession, location: str, output_dir: str) -> Da
         return chart.__name__, CHARTS.index(chart) + 1, stored.count()
 
     written = in_parallel(spark, write, CHARTS)
-    summary_text_report(spark, data, output_dir)
-    return small_frame(spark, written, "dataset string, dataset_no int, row_count bigint")
+    datasets = small_frame(spark, written, "dataset string, dataset_no int, row_count bigint")
+    return datasets, summary_text_report(spark, data, output_dir)
 
 
 def exploratory_report(

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS_PREFIX = "spark.gridhouse.jdbc."
 
+_DERBY_VARCHAR_LIMIT = 32672
+
 
 @dataclass(frozen=True)
 class Database:
@@ -48,9 +50,13 @@ class Database:
 
     def column_type(self, spark_type: str) -> str:
         """Return the SQL type for a Spark type. Text gets one without a length limit."""
-        text = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+        text = "CLOB" if self._is_derby else "TEXT"
         return {"string": text, "timestamp_ntz": "TIMESTAMP"}.get(spark_type, spark_type.upper())
 
+    def comparable(self, text: str) -> str:
+        """Return a text column in a form that the database can group by."""
+        return f"CAST({text} AS VARCHAR({_DERBY_VARCHAR_LIMIT}))" if self._is_derby else text
+
     def create_missing(self, tables: Mapping[str, str]) -> None:
         """Create the schema and, in order, each table that it lacks, from its definition."""
         with closing(self._connect()) as connection:
@@ -61,6 +67,24 @@ class Database:
                 if not _has_rows(catalog.getTables(None, self.schema, name, None)):
                     statement.execute(f"CREATE TABLE {self.qualified(name)} ({definition})")
 
+    def replace_views(self, views: Mapping[str, str]) -> None:
+        """Create views from their queries, in place of earlier ones, in one transaction."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            catalog, statement = connection.getMetaData(), connection.createStatement()
+            try:
+                for name, query in views.items():
+                    if _has_rows(catalog.getTables(None, self.schema, name, None)):
+                        statement.execute(f"DROP VIEW {self.qualified(name)}")
+                    statement.execute(f"CREATE VIEW {self.qualified(name)} AS {query}")
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def count(self, name: str) -> int:
+        """Have the database count the rows of a table or view."""
+        return self._read(f"(SELECT count(*) AS total FROM {self.qualified(name)}) t").first()[0]
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows in batches, one transaction per task. A refused row fails the job."""
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
@@ -76,6 +100,10 @@ class Database:
         ranges = {"lowerBound": low, "upperBound": high + 1, "numPartitions": self.connections}
         return self._read(name, partitionColumn=split_by, **ranges)
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def _read(self, relation: str, **options) -> DataFrame:
         reader = self.spark.read.options(
             fetchsize=self.batch_size, preferTimestampNTZ=True, **options

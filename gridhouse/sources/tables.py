@@ -4,6 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from secrets import randbelow
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +12,11 @@ from pyspark.sql.types import StructType
 from gridhouse.runtime import files
 from gridhouse.runtime.scratch import scratch_folder
 
+# The last part of the path of a table that is written together with its rejected rows.
+ACCEPTED = "accepted=true"
+
 _MANIFEST = "_manifest.json"
+_REVISION = "_revision.json"
 _PENDING = "_pending.json"
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
@@ -35,6 +40,14 @@ class StoredTable:
         manifest = self._note(_MANIFEST)
         return manifest and manifest["stamp"]
 
+    def restamp(self, stamp: str) -> None:
+        """Change the stamp of a complete table."""
+        self._leave_note(_MANIFEST, {**self._manifest(), "stamp": stamp})
+
+    def revision(self) -> str:
+        """Return a token that changes before any rows are appended or replaced in part."""
+        return (self._note(_REVISION) or {}).get("token", "")
+
     def exists(self) -> bool:
         """Tell whether the table was written completely."""
         return self.stamp() is not None
@@ -52,15 +65,34 @@ class StoredTable:
         """Make ``rows`` the whole table. The ``stamp`` tells which run or input it came from."""
         self._overwrite(_clustered(rows, partition_by), partition_by, stamp)
 
-    def copy_from(self, other: "StoredTable", stamp: str) -> None:
+    def replace_and_set_aside(self, rows: DataFrame, *, partition_by: str) -> None:
+        """Like ``replace``, but a row with a struct ``rejected`` goes to ``rejects`` as that.
+
+        The rows are computed and written once, partitioned by their fate, and so the table's path
+        must end in ``ACCEPTED``. Only the rejected ones are read again.
+        """
+        folder = self.path.removesuffix(ACCEPTED)
+        fated = rows.selectExpr("*", "rejected IS NULL AS accepted")
+        writer = _clustered(fated, partition_by).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=["accepted", partition_by])
+        written = self.spark.read.schema(fated.schema).parquet(folder)
+        self.rejects().replace(written.where("NOT accepted").select("rejected.*"))
+        self._complete(rows.drop("rejected"), partition_by, "")
+
+    def rejects(self) -> "StoredTable":
+        """Return the table beside this one that holds the rows it refused."""
+        return StoredTable(self.spark, self.path.removesuffix(ACCEPTED) + "quarantine")
+
+    def copy_from(self, other: "StoredTable") -> None:
         """Make this table a copy of another, without shuffling its rows."""
-        self._overwrite(other.read(), other._manifest()["partition_by"], stamp)
+        self._overwrite(other.read(), other._manifest()["partition_by"], other.stamp())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have the table's columns."""
         # Under an attempt id of its own, the commit ignores task output left by a killed job.
         attempt = 1 + randbelow(2**31 - 1)
         column = self._manifest()["partition_by"]
+        self._leave_note(_REVISION, {"token": uuid4().hex})
         writer = _clustered(rows, column).write.option(_ATTEMPT_ID, attempt)
         writer.parquet(self.path, mode="append", partitionBy=column)
 
@@ -73,15 +105,16 @@ class StoredTable:
         staging = files.OwnedFolder(self.spark, self.path, "_staged")
         staged = files.join(staging.name, "rows")
         StoredTable(self.spark, files.join(self.path, staged)).replace(rows)
+        self._leave_note(_REVISION, {"token": uuid4().hex})
         self._leave_note(_PENDING, {"staged": staged, "partitions": list(partitions)})
         self.recover()
         staging.remove()
 
-    def recover(self) -> None:
-        """Finish a pending ``replace_partitions``, if there is one."""
+    def recover(self) -> bool:
+        """Finish a pending ``replace_partitions``, and tell whether there was one."""
         pending = self._note(_PENDING)
         if not pending:
-            return
+            return False
         column = self._manifest()["partition_by"]
         rows = StoredTable(self.spark, files.join(self.path, pending["staged"])).read()
         writer = _clustered(rows, column).write.option("partitionOverwriteMode", "dynamic")
@@ -91,10 +124,14 @@ class StoredTable:
             folder = files.join(self.path, f"{column}={emptied}")
             rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
         self._leave_note(_PENDING, None)
+        return True
 
     def _overwrite(self, rows: DataFrame, partition_by: str | None, stamp: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite", partitionBy=partition_by)
+        self._complete(rows, partition_by, stamp)
+
+    def _complete(self, rows: DataFrame, partition_by: str | None, stamp: str) -> None:
         manifest = {"stamp": stamp, "partition_by": partition_by, "schema": rows.schema.jsonValue()}
         self._leave_note(_MANIFEST, manifest)
 

@@ -1,78 +1,104 @@
 """The stored warehouse: a folder with the nine tables of the star and their quarantine."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.model import Table
+from gridhouse.model import TABLES, Table
 from gridhouse.runtime import files
 from gridhouse.runtime.scratch import scratch_folder
 from gridhouse.runtime.threads import in_parallel
-from gridhouse.sources.tables import StoredTable, TableNotReady
+from gridhouse.sources.schemas import attach_table, attached_schemas, refresh_table
+from gridhouse.sources.tables import ACCEPTED, StoredTable, TableNotReady
 
-_CURRENT_LOAD = "_current_load"
+_LOADS = "loads"
+_PUBLISHED = "published"
+
+
+class KeysChanged(ValueError):
+    """A load of some tables would change the meaning of keys that other tables hold."""
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under one location.
 
-    Surrogate keys only mean something within one load. Each load therefore announces a stamp
-    and writes its tables with it, and a table left from an earlier load is refused.
+    Every load writes into a folder of its own. Only when it is complete does it publish a record
+    of which load holds each table, so readers see the earlier state until then, and also if it
+    fails. With ``staged``, this is the view of the load in progress, whose finished tables stand
+    in for the published ones. A warehouse takes one writer at a time.
     """
 
     spark: SparkSession
     location: str
+    staged: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> "Warehouse":
         """Return the warehouse at ``location``, or a new one in scratch space."""
         return cls(spark, location or scratch_folder(spark, "warehouse"))
 
-    def begin_load(self, origin: str = "") -> None:
-        """Announce the load whose tables count from now on.
-
-        If the latest load was given the same ``origin``, that one is resumed instead.
-        """
-        if not self.is_loaded_from(origin):
-            stamp = f"{origin}_{uuid4().hex}"
-            files.write_text(self.spark, files.join(self.location, _CURRENT_LOAD), stamp)
-
-    def is_loaded_from(self, origin: str) -> bool:
-        """Tell whether the latest load, finished or not, has that origin."""
-        return bool(origin) and (self.current_load() or "").rpartition("_")[0] == origin
+    def begin_load(self, origin: str = "") -> "Warehouse":
+        """Return the view of a new load, or of the unfinished latest one if it has that origin."""
+        loads = self._listed(_LOADS)
+        if origin and loads and _origin(loads[-1]) == origin and loads[-1] != self.current_load():
+            return replace(self, staged=loads[-1])
+        load = f"{int(loads[-1].partition('_')[0]) + 1 if loads else 1:06}_{origin or uuid4().hex}"
+        files.make_folder(self.spark, files.join(self.location, _LOADS, load))
+        return replace(self, staged=load)
+
+    def publish(self) -> None:
+        """Make the staged load the current state, beside the earlier tables it did not write."""
+        holders = {table: load for table in TABLES if (load := self._holder(table))}
+        written = [table for table, load in holders.items() if load == self.staged]
+        for table in holders.keys() - written:
+            for dimension in set(table.linked).intersection(written):
+                self._require_same_keys(table, dimension)
+        record = json.dumps({table.name: load for table, load in holders.items()})
+        files.write_text(self.spark, files.join(self.location, _PUBLISHED, self.staged), record)
+        for schema in attached_schemas(self.spark, self.location):
+            self.attach(schema, written)
 
     def current_load(self) -> str | None:
-        """Return the stamp of the latest load, or None if the location holds no warehouse."""
-        return files.read_text(self.spark, files.join(self.location, _CURRENT_LOAD))
+        """Return the name of the latest published load, or None if there is none."""
+        return self._published()[0]
+
+    def superseded_loads(self) -> list[str]:
+        """Return the folders of earlier loads that hold no current table and may be deleted."""
+        current, holders = self._published()
+        earlier = [load for load in self._listed(_LOADS) if load < (current or "")]
+        return [files.join(self.location, _LOADS, n) for n in earlier if n not in holders.values()]
 
     def stored(self, table: Table) -> StoredTable:
-        """Return the place where a table is stored."""
-        return StoredTable(self.spark, files.join(self.location, table.name))
+        """Return the place where a loaded table is stored."""
+        if not (load := self._holder(table)):
+            raise TableNotReady(f"No load of {self.location} has stored {table.name}.")
+        return self._in_load(load, table)
 
     def quarantine(self, name: str) -> StoredTable:
-        """Return the rejected rows of the table or delivery with that name."""
+        """Return the rejected rows of the delivery or audit with that name."""
         return StoredTable(self.spark, files.join(self.location, "quarantine", name))
 
-    def is_loaded(self, table: Table) -> bool:
-        """Tell whether the latest load has completed a table."""
-        stamp = self.stored(table).stamp()
-        return stamp is not None and stamp == self.current_load()
+    def rejected(self, table: Table) -> DataFrame:
+        """Return the rows that the load of a table set aside, with their reasons."""
+        return self.stored(table).rejects().read()
 
-    def missing(self, tables: Iterable[Table]) -> list[Table]:
-        """Return those of the tables that the latest load has not completed."""
-        return [table for table in tables if not self.is_loaded(table)]
+    def missing(self, tables: Iterable[Table], origin: str | None = None) -> list[Table]:
+        """Return those of the tables that are not loaded, or not from the given ``origin``."""
+        holders = {table: self._holder(table) for table in tables}
+        return [t for t, load in holders.items() if not load or origin not in (None, _origin(load))]
 
     def require_loaded(self, tables: Iterable[Table]) -> None:
-        """Fail unless the latest load has completed all these tables."""
+        """Fail unless all these tables are loaded."""
         if missing := ", ".join(table.name for table in self.missing(tables)):
-            raise TableNotReady(f"The latest load of {self.location} has not stored {missing}.")
+            raise TableNotReady(f"No load of {self.location} has stored {missing}.")
 
     def read(self, table: Table) -> DataFrame:
-        """Return the rows of a table that the latest load has completed."""
-        self.require_loaded([table])
+        """Return the rows of a loaded table."""
         return self.stored(table).read()
 
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
@@ -80,21 +106,83 @@ class Warehouse:
         tables = list(tables)
         return dict(zip(tables, in_parallel(self.spark, self.read, tables)))
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the content of a table in the current load."""
-        self.stored(table).replace(
-            rows, partition_by=table.partition_column, stamp=self.current_load()
-        )
-
-    def copy_missing(self, source: "Warehouse", tables: Iterable[Table]) -> None:
-        """Complete the current load with copies of another warehouse's tables."""
-
-        def copy(table: Table) -> None:
-            self.stored(table).copy_from(source.stored(table), self.current_load())
-
-        in_parallel(self.spark, copy, self.missing(tables))
-
-    def write_empty(self, table: Table) -> None:
-        """Store a table without rows in the current load."""
-        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.types.items())
-        self.write(table, self.spark.range(0).selectExpr(*nulls).limit(0))
+    def target(self, table: Table) -> StoredTable:
+        """Return the place where the staged load writes a table."""
+        if not self.staged:
+            raise ValueError("Tables are written within a load; call begin_load first.")
+        return self._in_load(self.staged, table)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table."""
+        self.stored(table).append(rows.select(*table.types))
+        self._show_changes(table)
+
+    def replace_seasons(self, table: Table, rows: DataFrame, seasons: Sequence[int]) -> None:
+        """Make ``rows`` the content of some seasons of a fact."""
+        self.stored(table).replace_partitions(rows, seasons)
+        self._show_changes(table)
+
+    def recover(self, table: Table) -> None:
+        """Finish a ``replace_seasons`` that was stopped."""
+        if self.stored(table).recover():
+            self._show_changes(table)
+
+    def load_copy(self, source: "Warehouse", origin: str = "") -> None:
+        """Load all tables of another warehouse. A stopped copy of that origin is carried on."""
+        source.require_loaded(TABLES)
+        load = self.begin_load(origin)
+        unwritten = [table for table in TABLES if not load.target(table).exists()]
+        in_parallel(self.spark, lambda t: load.target(t).copy_from(source.stored(t)), unwritten)
+        load.publish()
+
+    def load_empty(self, tables: Sequence[Table]) -> None:
+        """Load tables without rows."""
+        load = self.begin_load()
+
+        def write(table: Table) -> None:
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.types.items())
+            rows = self.spark.range(0).selectExpr(*nulls).limit(0)
+            load.target(table).replace(rows, partition_by=table.partition_column)
+
+        in_parallel(self.spark, write, tables)
+        load.publish()
+
+    def attach(self, schema: str, tables: Sequence[Table]) -> None:
+        """Point the tables of a catalog schema to where they are stored now."""
+        in_parallel(self.spark, lambda t: attach_table(self.stored(t), schema, t), tables)
+
+    def _show_changes(self, table: Table) -> None:
+        for schema in attached_schemas(self.spark, self.location):
+            refresh_table(self.spark, schema, table)
+
+    def _require_same_keys(self, table: Table, dimension: Table) -> None:
+        before = replace(self, staged=None).read(dimension)
+        meaning = [dimension.key, dimension.natural_id.name]
+        changed = before.join(self.read(dimension), meaning, "left_anti")
+        if not self.read(table).join(changed, dimension.key, "left_semi").isEmpty():
+            raise KeysChanged(f"The keys of {dimension.name} changed; load {table.name} with it.")
+
+    def _holder(self, table: Table) -> str | None:
+        if self.staged and self.target(table).exists():
+            return self.staged
+        return self._published()[1].get(table.name)
+
+    def _published(self) -> tuple[str | None, dict[str, str]]:
+        """Return the latest load with a complete record, and that record."""
+        for load in reversed(self._listed(_PUBLISHED)):
+            with suppress(json.JSONDecodeError):
+                path = files.join(self.location, _PUBLISHED, load)
+                return load, json.loads(files.read_text(self.spark, path))
+        return None, {}
+
+    def _in_load(self, load: str, table: Table) -> StoredTable:
+        path = files.join(self.location, _LOADS, load, table.name, ACCEPTED)
+        return StoredTable(self.spark, path)
+
+    def _listed(self, name: str) -> list[str]:
+        folder = files.join(self.location, name)
+        return files.names_in(self.spark, folder) if files.exists(self.spark, folder) else []
+
+
+def _origin(load: str) -> str:
+    return load.partition("_")[2]

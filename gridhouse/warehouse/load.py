@@ -4,7 +4,7 @@ A load replaces its tables, so running it again adds nothing. Jobs that are give
 location load into scratch space.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from gridhouse.plans.star import Star
 from gridhouse.runtime.threads import in_parallel, together
 from gridhouse.sources.raw import RawArchive
 from gridhouse.sources.warehouse import Warehouse
-from gridhouse.warehouse.validation import check
+from gridhouse.warehouse.validation import blamed_column, check
 
 Offers = Callable[[str], DataFrame]
 
@@ -27,7 +27,13 @@ _BOOKKEEPING = ("year", "update_id", "issued_at", "added_later")
 
 
 class RejectedRows(ValueError):
-    """A strict load met rows that the warehouse cannot hold."""
+    """A strict load met rows that the warehouse cannot hold. Its ``report`` says which."""
+
+    def __init__(self, report: DataFrame):
+        bad = [row for row in report.collect() if row.bad_rows]
+        found = "; ".join(f"{r.bad_rows} in {r.table_name} for {r.bad_columns}" for r in bad)
+        super().__init__(f"The load would reject rows: {found}.")
+        self.report = report
 
 
 def raw_offers(archive: RawArchive) -> Offers:
@@ -42,24 +48,64 @@ def load_tables(
     *,
     strict: bool = False,
     origin: str = "",
-) -> None:
-    """Load ``tables``, which must include their dimensions, as many at a time as are ready.
+    publish: bool = True,
+) -> Warehouse:
+    """Load ``tables``, which must include their dimensions, and return the state after that.
 
-    ``origin`` identifies the input. A load with the same origin as the one before carries on
-    where that stopped. A ``strict`` load raises ``RejectedRows`` on any bad row, before it changes
-    a table.
+    ``origin`` identifies the input; tables that came from it are not loaded again, so a stopped
+    load carries on. Other tables stay as they are, or the load raises ``KeysChanged`` if they
+    cannot. A ``strict`` load raises ``RejectedRows`` on any bad row. Readers see nothing of a load
+    that fails, or that is told not to ``publish`` yet.
     """
     spark = warehouse.spark
     sourced = [table for table in tables if table.dataset]
     offered = dict(zip(sourced, in_parallel(spark, lambda table: offers(table.dataset), sourced)))
     for table, rows in offered.items():
         require_columns(table, rows)
-    if strict:
-        _refuse_bad_rows(offered)
+    if strict and not (report := strict_report(offered)).where("bad_rows > 0").isEmpty():
+        raise RejectedRows(report)
+    if not warehouse.missing(tables, origin):
+        return warehouse
+
+    load = warehouse.begin_load(origin)
+    for wave in waves(load.missing(tables, origin)):
+        in_parallel(spark, lambda table: _load_table(load, table, offered.get(table)), wave)
+    if publish:
+        load.publish()
+    return load
+
+
+def strict_report(offered: Mapping[Table, DataFrame]) -> DataFrame:
+    """Check every offered row of every table, and say what a strict load makes of them.
+
+    The ``outcome`` is passed, refused for the first table with a bad row, and blocked for all
+    later ones. ``bad_rows``, ``first_bad_id`` and ``bad_columns`` tell what needs mending.
+    """
+    spark, dimensions, faults = next(iter(offered.values())).sparkSession, {}, {}
+
+    def examine(table: Table) -> None:
+        checked = check(table, offered[table], dimensions)
+        source_id = (table.natural_id or model.DIM_RACE.natural_id).source
+        summary = "count(*)", f"min({source_id})", "flatten(collect_set(split(reasons, ',')))"
+        count, first, reasons = checked.rejected().selectExpr(*summary).first()
+        columns = sorted({blamed_column(table, reason) for reason in reasons})
+        faults[table] = count, first, ",".join(columns) or None
+        if not table.is_fact:
+            dimensions[table] = checked.accepted()
 
-    warehouse.begin_load(origin)
-    for wave in waves(warehouse.missing(tables)):
-        in_parallel(spark, lambda table: _load_table(warehouse, table, offered.get(table)), wave)
+    for wave in waves(list(offered)):
+        in_parallel(spark, examine, wave)
+    rows, outcome = [], "passed"
+    for table in with_dimensions(list(offered)):
+        found = faults.get(table, (0, None, None))
+        outcome = "blocked" if outcome != "passed" else "refused" if found[0] else "passed"
+        rows.append((table.name, TABLES.index(table) + 1, outcome, *found))
+    return small_frame(
+        spark,
+        rows,
+        "table_name string, load_order int, outcome string, bad_rows bigint, first_bad_id bigint, "
+        "bad_columns string",
+    )
 
 
 def load_warehouse(
@@ -84,6 +130,25 @@ def clean_and_load_warehouse(
     return load_warehouse(spark, clean.folder, location)
 
 
+def load_warehouse_strict(
+    spark: SparkSession, raw_dir: str, location: str | None = None
+) -> DataFrame:
+    """Rehearse a strict reload: load a raw folder, then offer it again without any tolerance.
+
+    Returns the ``strict_report`` with the rows that each table holds afterwards.
+    """
+    warehouse = load_from_raw(spark, raw_dir, location)
+    offers = raw_offers(RawArchive(spark, raw_dir))
+    try:
+        load_tables(warehouse, offers, strict=True)
+        report = strict_report({table: offers(table.dataset) for table in model.SOURCED_TABLES})
+    except RejectedRows as refusal:
+        report = refusal.report
+    counts = in_parallel(spark, lambda table: (table.name, warehouse.read(table).count()), TABLES)
+    stored = small_frame(spark, counts, "table_name string, rows_stored bigint")
+    return report.join(stored, "table_name")
+
+
 def load_report(clean: CleanFolder, warehouse: Warehouse) -> DataFrame:
     """Count, for each table, the rows offered, loaded and rejected."""
 
@@ -92,7 +157,7 @@ def load_report(clean: CleanFolder, warehouse: Warehouse) -> DataFrame:
             offered, rejected = calendar(warehouse.spark).count(), 0
         else:
             offered = clean.table(table.dataset).read().count()
-            rejected = warehouse.quarantine(table.name).read().count()
+            rejected = warehouse.rejected(table).count()
         return table.name, TABLES.index(table) + 1, offered, warehouse.read(table).count(), rejected
 
     return small_frame(
@@ -117,6 +182,16 @@ def load_from_raw(
     return warehouse
 
 
+def load_dim_date(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Load the days from 1950 to 2024, and return them with the number of ``races`` on each."""
+    archive, warehouse = RawArchive(spark, raw_dir), Warehouse.at(spark, location)
+    days = load_tables(warehouse, raw_offers(archive), [DIM_DATE]).read(DIM_DATE)
+    held = Star.from_raw(archive).sql(
+        "SELECT date_key, count(*) AS races FROM {dated_races} GROUP BY date_key"
+    )
+    return days.join(held, "date_key", "left").fillna({"races": 0})
+
+
 def load_dim_circuit(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Load the circuits, with typed coordinates and keys in file order."""
     return _loaded(spark, raw_dir, location, model.DIM_CIRCUIT)
@@ -193,35 +268,22 @@ def quarantine_rejected_facts(
     return stacked(in_parallel(spark, set_aside, FACTS))
 
 
-def _load_table(warehouse: Warehouse, table: Table, offered: DataFrame | None) -> None:
+def _load_table(load: Warehouse, table: Table, offered: DataFrame | None) -> None:
+    target = load.target(table)
     if table is DIM_DATE:
-        warehouse.write(table, calendar(warehouse.spark))
+        target.replace(calendar(load.spark))
         return
-    checked = check(table, offered, warehouse.read_all(table.linked))
-    quarantine = warehouse.quarantine(table.name)
+    checked = check(table, offered, load.read_all(table.linked))
     if table.is_fact:
-        checked.rows.persist()
-    try:
-        rows, _ = together(
-            warehouse.spark, checked.accepted, lambda: quarantine.replace(checked.rejected())
-        )
-        # The table goes last: once it counts as loaded, its quarantine is complete too.
-        warehouse.write(table, rows)
-    finally:
-        checked.rows.unpersist()
+        target.replace_and_set_aside(checked.judged(), partition_by=table.partition_column)
+        return
+    rows, _ = together(
+        load.spark, checked.accepted, lambda: target.rejects().replace(checked.rejected())
+    )
+    # The table goes last: once it counts as loaded, its quarantine is complete too.
+    target.replace(rows)
 
 
 def _loaded(spark: SparkSession, raw_dir: str, location: str | None, table: Table) -> DataFrame:
     rows = load_from_raw(spark, raw_dir, location, [table]).read(table)
     return rows.drop(table.key, *_BOOKKEEPING) if table.is_fact else rows
-
-
-def _refuse_bad_rows(offered: dict[Table, DataFrame]) -> None:
-    dimensions = {}
-    for table, rows in offered.items():
-        checked = check(table, rows, dimensions)
-        if counts := checked.rejected().groupBy("reasons").count().collect():
-            found = "; ".join(f"{count} for {reasons}" for reasons, count in sorted(counts))
-            raise RejectedRows(f"{table.name} would reject rows: {found}.")
-        if not table.is_fact:
-            dimensions[table] = checked.accepted()

@@ -29,7 +29,8 @@ def refresh(
     Every table is stamped with the archive's fingerprint once it is complete. A run skips the
     tables that carry it, so after a stop it does just what is missing, and after a change to the
     raw files everything. ``rebuild`` ignores earlier runs. ``stop_after`` ends the run early, to
-    spread a refresh over several maintenance windows. Returns the row count of each table.
+    spread a refresh over several maintenance windows; readers keep the earlier state meanwhile.
+    Returns the row count of each table.
     """
     spark = warehouse.spark
     stamp = uuid4().hex if rebuild else archive.fingerprint(LOADED_DATASETS)
@@ -37,8 +38,8 @@ def refresh(
     in_parallel(spark, lambda dataset: clean.write(archive, dataset, stamp), stale)
 
     tables = TABLES[: TABLES.index(stop_after) + 1]
-    load_tables(warehouse, clean.offered, tables, origin=stamp)
-    sizes = in_parallel(spark, lambda table: warehouse.read(table).count(), tables)
+    load = load_tables(warehouse, clean.offered, tables, origin=stamp, publish=tables == TABLES)
+    sizes = in_parallel(spark, lambda table: load.read(table).count(), tables)
     counts = {table.name: size for table, size in zip(tables, sizes)}
     log.info("Rows in %s: %s", warehouse.location, counts)
     return counts

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridhouse.cleaning.rules import cleaner_for
 from gridhouse.functions.text import quoted
@@ -11,7 +12,7 @@ from gridhouse.model import DIM_RACE, FromRace, Table
 from gridhouse.operators.frames import aggregate
 from gridhouse.operators.running import running_totals
 from gridhouse.plans.rows import require_columns, typed_rows
-from gridhouse.runtime.scratch import Store
+from gridhouse.runtime.scratch import Store, materialize
 
 
 @dataclass(frozen=True)
@@ -38,24 +39,38 @@ class Checked:
         # The few bad rows of each task of a large fact should not become a file each.
         return rows.hint("rebalance") if self.table.is_fact else rows
 
-    def accepted(self) -> DataFrame:
+    def accepted(self, last_key: int = 0) -> DataFrame:
         """Return the valid rows as the table stores them.
 
-        Dimensions are numbered from 1 without gaps. A fact's key is its natural id or, failing
-        that, a digest of its source row. Such keys need no coordination between tasks and come
-        out the same in every load, append and stream.
+        Dimensions are numbered on from ``last_key`` without gaps. A fact's key is its natural id
+        or, failing that, a digest of its source row. Such keys need no coordination between tasks
+        and come out the same in every load, append and stream.
         """
         table, rows = self.table, self.rows.where("reasons = ''")
-        if table.key_order:
-            rows = running_totals(rows, [], [table.key_order, table.natural_id.source], _key="1")
-            key = "_key"
-        elif table.natural_id:
-            key = table.natural_id.value
-        else:
-            key = f"md5(to_json(struct({', '.join(map(quoted, self.source_columns))})))"
-        looked_up = [*table.links, *_from_race(table)]
+        if not table.key_order:
+            return self._typed(rows, self._fact_key)
+        numbered = running_totals(rows, [], [table.key_order, table.natural_id.source], _key="1")
+        return self._typed(numbered, f"_key + {last_key}")
+
+    def judged(self) -> DataFrame:
+        """Return all rows of a fact, typed. An invalid one has no season, but is ``rejected``."""
+        rejected = f"if(reasons = '', NULL, struct({self._source_row}, reasons)) AS rejected"
+        rows = self.rows.withColumn("_year", F.expr("if(reasons = '', _year, NULL)"))
+        return self._typed(rows.selectExpr("*", rejected), self._fact_key, "rejected")
+
+    @property
+    def _source_row(self) -> str:
+        return ", ".join(map(quoted, self.source_columns))
+
+    @property
+    def _fact_key(self) -> str:
+        natural_id = self.table.natural_id
+        return natural_id.value if natural_id else f"md5(to_json(struct({self._source_row})))"
+
+    def _typed(self, rows: DataFrame, key: str, *carried: str) -> DataFrame:
+        looked_up = [*self.table.links, *_from_race(self.table)]
         keys = {column.name: f"_{column.name}" for column in looked_up}
-        return typed_rows(table, rows, {table.key: key, **keys})
+        return typed_rows(self.table, rows, {self.table.key: key, **keys}, carried)
 
 
 def check(
@@ -64,11 +79,13 @@ def check(
     dimensions: Mapping[Table, DataFrame],
     *,
     unique_ids: bool = True,
+    store: Store = materialize,
 ) -> Checked:
     """Look up the keys of the offered rows in ``dimensions`` and note what each row violates.
 
     With ``unique_ids``, all rows that share a natural id are rejected, as nothing tells which
-    of them is right. Deliveries that carry several versions of a row turn it off.
+    of them is right. Deliveries that carry several versions of a row turn it off. The repeated
+    ids are stored first: Spark then knows that they are few, and shuffles no row to find them.
     """
     require_columns(table, offered)
     rows, violations = offered, {}
@@ -90,12 +107,20 @@ def check(
     if unique_ids and table.natural_id and not cleaner_for(table.dataset).first_line_per:
         natural_id = table.natural_id.source
         repeated = aggregate(offered, [natural_id], _rows="count(*)").where("_rows > 1")
-        rows = rows.join(repeated, natural_id, "left")
+        rows = rows.join(store(repeated), natural_id, "left")
         violations["repeated_id"] = "_rows IS NOT NULL"
     reasons = ", ".join(f"if({broken}, '{name}', NULL)" for name, broken in violations.items())
     annotated = rows.selectExpr("*", f"concat_ws(',', {reasons}) AS reasons")
     return Checked(table, offered.columns, annotated)
 
 
+def blamed_column(table: Table, reason: str) -> str:
+    """Return the source column that is at fault when a row is rejected for that reason."""
+    columns = {link.dimension.name.removeprefix("dim_"): link.source for link in table.links}
+    if reason == "repeated_id":
+        return table.natural_id.source
+    return columns.get("race" if reason == "date" else reason, reason)
+
+
 def _from_race(table: Table) -> list[FromRace]:
     return [column for column in table.columns if isinstance(column, FromRace)]

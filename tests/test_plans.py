@@ -12,12 +12,23 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from gridhouse import cli, crosscheck
 from gridhouse.dashboard.seasons import filtered_results
-from gridhouse.plans import views
+from gridhouse.model import FACT_RESULTS
+from gridhouse.plans import extracts, views
 from gridhouse.reports import grid, overview, pit_stops, podiums, ranking
 from gridhouse.runtime.threads import in_parallel
+from gridhouse.sources.raw import RawArchive
+from gridhouse.warehouse.validation import check
 from tests import archives
 from tests.comparing import assert_same_rows
 
+UNTUNED_WITHOUT_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
+}
+
 
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return its plan as adaptive execution left it."""
@@ -51,6 +62,8 @@ def test_stored_and_returned_plans_stay_in_the_jvm_and_read_each_fact_once(
         plans = "".join([*stored_plans.pop(get_ident(), []), last])
         assert not re.search("Python|CartesianProduct|NestedLoopJoin", plans), name
         scans = Counter(re.findall(r"FileScan.*raw_(results|qualifying|pit_stops)\.parquet", plans))
+        # A view that lists every qualifying row also counts them, from their ids alone.
+        scans["qualifying"] -= "qualifier_key" in plans
         assert max(scans.values()) == 1, (name, scans)
 
     inexact = ["grid_finish_sample", "grid_finish_sample_by_era", "approx_overview_counts"]
@@ -70,8 +83,20 @@ def test_a_report_reads_only_the_raw_columns_it_needs(spark, odd_dir):
 
 def test_a_season_filter_prunes_all_three_facts(spark, odd_warehouse):
     plan = final_plan(filtered_results(spark, odd_warehouse.location, year=2011))
-    pruned = re.findall(r"/(fact_\w+)\], PartitionFilters: \[[^\]]*= 2011", plan)
-    assert sorted(pruned) == ["fact_pit_stops", "fact_qualifying", "fact_results"]
+    pruned = re.findall(r"/(fact_\w+)/accepted=true\], PartitionFilters: \[[^\]]*= 2011", plan)
+    assert sorted(pruned) == sorted(re.findall(r"/(fact_\w+)/accepted", plan))
+    assert set(pruned) == {"fact_pit_stops", "fact_qualifying", "fact_results"}
+
+
+def test_a_report_on_the_stored_warehouse_reads_no_dimension_it_does_not_use(spark, odd_warehouse):
+    plan = final_plan(podiums.podium_by_grid_bin(spark, odd_warehouse.location))
+    assert set(re.findall(r"/(dim_\w+)/", plan)) == {"dim_race", "dim_circuit"}
+
+
+def test_a_fact_load_shuffles_no_rows_by_their_id(spark, odd_dir, odd_warehouse):
+    results, dimensions = RawArchive(spark, odd_dir).read("results"), FACT_RESULTS.linked
+    plan = final_plan(check(FACT_RESULTS, results, odd_warehouse.read_all(dimensions)).judged())
+    assert "hashpartitioning" not in plan and "InMemoryTableScan" not in plan
 
 
 @pytest.fixture(scope="module")
@@ -108,14 +133,36 @@ def test_all_six_joins_of_hot_results_are_split_when_nothing_can_be_broadcast(
     results = spark.read.parquet(f"{hot_car_dir}/raw_results.parquet")
     results.repartition(8).write.parquet(f"{raw_dir}/raw_results.parquet")
     expected = query(spark, hot_car_dir).collect()
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
-        }
-    )
+    settings(UNTUNED_WITHOUT_BROADCASTS)
     rows = query(spark, raw_dir)
     assert final_plan(rows).count("Join(skew=true)") == 6
     assert_same_rows(rows.collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "query, hot",
+    [
+        (views.race_analysis, "results"),
+        (views.race_analysis, "qualifying"),
+        (extracts.ranking_set, "results"),
+        (extracts.ranking_set, "qualifying"),
+        (overview.key_column_nulls, "results"),
+        (overview.correlation_matrix, "results"),
+    ],
+)
+def test_a_hot_race_and_driver_is_split_on_either_side(
+    spark, hot_car_dir, settings, tmp_path, query, hot
+):
+    one_each = archives.tiny(
+        results=[archives.result(1)],
+        qualifying=[dict(qualifyid=1, raceid=1, driverid=1, constructorid=1)],
+    )
+    ignored = shutil.ignore_patterns(f"raw_{hot}.parquet")
+    raw_dir = shutil.copytree(archives.write(tmp_path, one_each), f"{tmp_path}/raw", ignore=ignored)
+    many = spark.read.parquet(f"{hot_car_dir}/raw_{hot}.parquet").limit(20_000)
+    many.repartition(8).write.parquet(f"{raw_dir}/raw_{hot}.parquet")
+    settings(UNTUNED_WITHOUT_BROADCASTS)
+    joins = re.findall(r"SortMergeJoin(\S*) \[.*", final_plan(query(spark, raw_dir)))
+    # The first is the last to run, and the only one that hot qualifying rows enter unreduced.
+    path = {views.race_analysis: 7}.get(query, 6) if hot == "results" else 1
+    assert joins[:path] == ["(skew=true)"] * path
