@@ -15,10 +15,10 @@ _NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-# Durations are added up with this many decimals, with which the sum still fits a machine word.
+# Exact durations keep as many decimals as leave room for minutes * 60 + seconds in 38 digits.
 # Further digits are cut off, so that rounding to a column's scale happens only once.
-_EXACT_SCALE = 12
-_DURATION_PART = rf"({_INTEGER}(?:\.[0-9]{{1,{_EXACT_SCALE}}})?)[0-9]*+"
+_EXACT_DIGITS, _EXACT_SCALE = 34, 26
+_EXACT_PART = rf"({_INTEGER}(?:\.[0-9]{{1,{_EXACT_SCALE}}})?)[0-9]*+"
 
 
 def number(text: str) -> str:
@@ -36,12 +36,12 @@ def seconds(text: str, *, lenient: bool) -> str:
 
     Text with more colons is null, or if ``lenient`` the number before the first colon.
     """
-    return _duration(text, lenient, "DOUBLE")
+    return _duration(text, lenient, "DOUBLE", f"({_NUMBER})")
 
 
 def exact_seconds(text: str, *, lenient: bool) -> str:
     """Like ``seconds``, in decimal arithmetic."""
-    return _duration(text, lenient, f"DECIMAL(30, {_EXACT_SCALE})")
+    return _duration(text, lenient, f"DECIMAL({_EXACT_DIGITS}, {_EXACT_SCALE})", _EXACT_PART)
 
 
 def _numeral(text: str, pattern: str, tidied: str) -> str:
@@ -50,13 +50,13 @@ def _numeral(text: str, pattern: str, tidied: str) -> str:
     return f"if({all_digits}, {text}, if({has_form(text, pattern)}, {tidied}, NULL))"
 
 
-def _duration(text: str, lenient: bool, data_type: str) -> str:
+def _duration(text: str, lenient: bool, data_type: str, part: str) -> str:
     def captured(pattern: str) -> str:
         return rf"get(regexp_extract_all({text}, r'(?sU)^\s*+{pattern}', 1), 0)"
 
-    minutes = captured(rf"{_DURATION_PART}:[^:]*+\z")
+    minutes = captured(rf"{part}:[^:]*+\z")
     end = r"(?:\s*\z|:.*:)" if lenient else r"\s*\z"
-    rest = captured(f"(?:{_NUMBER}:(?!.*:))?{_DURATION_PART}{end}")
+    rest = captured(f"(?:{_NUMBER}:(?!.*:))?{part}{end}")
     return (
         f"(try_cast({rest} AS {data_type})"
         f" + try_cast(coalesce({minutes}, '0') AS {data_type}) * 60BD)"
