@@ -2,8 +2,9 @@
 
 The totals open from the stored fact, which must not change while the stream is in use. Each
 correction then becomes two lines of a ledger: one takes back the version it supersedes, perhaps
-under another season or team, and one books the new version. A batch writes only its own lines and
-the small table of totals, never the fact.
+under another season or team, and one books the new version. A batch reads the current versions of
+only its own buckets of results. It writes those, its lines and the small table of totals, each in
+place of an earlier state, and never the fact.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from gridhouse.runtime import files
 from gridhouse.runtime.scratch import Store
 from gridhouse.sources.tables import StoredTable, TableNotReady
 from gridhouse.sources.warehouse import Warehouse
-from gridhouse.streaming.batches import BatchLog, start, stream_folder
+from gridhouse.streaming.batches import start, stream_folder
+from gridhouse.streaming.buckets import DEFAULT_BUCKETS, Buckets
 from gridhouse.warehouse.incremental import VERSION, stored_versions
 from gridhouse.warehouse.validation import check
 
@@ -35,44 +37,52 @@ _CONTRIBUTIONS = {
 
 
 def start_season_totals(
-    updates: DataFrame, warehouse: Warehouse, *, every: str | None = None
+    updates: DataFrame,
+    warehouse: Warehouse,
+    *,
+    every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Apply a stream of result updates to the season totals. Invalid updates are ignored."""
     spark, folder = warehouse.spark, stream_folder(warehouse, _NAME)
     dimensions = warehouse.read_all(FACT_RESULTS.linked)
-    originals = warehouse.read(FACT_RESULTS).select(*_BOOKED)
-    schema = ", ".join(f"{name} {FACT_RESULTS.types[name]}" for name in _BOOKED)
-    ledger = BatchLog(spark, files.join(folder, "ledger"), f"{schema}, sign int")
-    if not _totals_after(warehouse, 0).exists():
+    versions = Buckets(StoredTable(spark, files.join(folder, "versions")), ("result_id",), buckets)
+    ledger = StoredTable(spark, files.join(folder, "ledger"))
+    if not versions.table.exists():
+        originals = warehouse.read(FACT_RESULTS).select(*_BOOKED)
         opening = _contributions(originals.selectExpr("*", "1 AS sign"))
-        _totals_after(warehouse, 0).replace(_added_up(opening))
+        _totals_after(warehouse, 0).replace(_added_up(opening), stamp="0")
+        versions.fill(originals)
 
     def book(batch: DataFrame, batch_id: int, store: Store) -> None:
-        valid = check(FACT_RESULTS, batch, dimensions, unique_ids=False).accepted()
-        offered = store(_latest(valid.select(*_BOOKED)))
-        booked = ledger.read().where(f"batch < {batch_id} AND sign = 1").select(*_BOOKED)
-        current = _latest(stored_versions(originals.union(booked), offered))
-        ledger.write(batch_id, _ledger_lines(offered, current))
-
-        changes = _contributions(ledger.read().where(f"batch = {batch_id}"))
-        totals = _added_up(_totals_after(warehouse, batch_id).read().unionByName(changes))
-        _totals_after(warehouse, batch_id + 1).replace(totals)
+        # A repeated batch keeps its lines, as the versions they came from may be replaced by now.
+        if ledger.stamp() != str(batch_id):
+            valid = check(FACT_RESULTS, batch, dimensions, unique_ids=False).accepted()
+            offered = store(_latest(valid.select(*_BOOKED)))
+            current = stored_versions(versions.read(versions.touched_by(offered)), offered)
+            ledger.replace(_ledger_lines(offered, current), stamp=str(batch_id))
+
+        lines, before = ledger.read(), _totals_after(warehouse, batch_id).read()
+        totals = _added_up(before.unionByName(_contributions(lines)))
+        _totals_after(warehouse, batch_id + 1).replace(totals, stamp=str(batch_id + 1))
+        versions.upsert(lines.where("sign = 1").drop("sign"), versions.touched_by(lines))
 
     return start(updates, folder, book, every=every)
 
 
 def current_season_totals(warehouse: Warehouse) -> DataFrame:
     """Return entries, wins, podiums, corrected results and points per season and team."""
-    folder = files.join(stream_folder(warehouse, _NAME), "totals")
-    for batches in sorted(map(int, files.names_in(warehouse.spark, folder)), reverse=True):
-        if (totals := _totals_after(warehouse, batches)).exists():
-            named = totals.read().join(warehouse.read(DIM_CONSTRUCTOR), "constructor_key")
-            return named.select("year", "constructor_id", *_CONTRIBUTIONS)
-    raise TableNotReady(f"There are no season totals in {folder} yet.")
+    complete = [totals for turn in (0, 1) if (totals := _totals_after(warehouse, turn)).exists()]
+    if not complete:
+        raise TableNotReady(f"There are no season totals in {warehouse.location} yet.")
+    latest = max(complete, key=lambda totals: int(totals.stamp()))
+    named = latest.read().join(warehouse.read(DIM_CONSTRUCTOR), "constructor_key")
+    return named.select("year", "constructor_id", *_CONTRIBUTIONS)
 
 
 def _totals_after(warehouse: Warehouse, batches: int) -> StoredTable:
-    path = files.join(stream_folder(warehouse, _NAME), "totals", str(batches))
+    """Two tables take turns, so that a repeated batch still finds the totals before it."""
+    path = files.join(stream_folder(warehouse, _NAME), "totals", str(batches % 2))
     return StoredTable(warehouse.spark, path)
 
 

@@ -5,17 +5,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridhouse.cleaning.rules import cleaner_for
 from gridhouse.model import DIM_DRIVER, DIM_RACE, FACT_PIT_STOPS
-from gridhouse.operators.frames import aggregate
-from gridhouse.operators.selection import last_per_key
+from gridhouse.operators.frames import aggregate, small_frame
 from gridhouse.plans.relations import MEAN_PIT_DURATION
 from gridhouse.plans.rows import typed_rows
 from gridhouse.runtime import files
 from gridhouse.runtime.scratch import Store
 from gridhouse.runtime.session import temporary_settings
+from gridhouse.sources.tables import StoredTable
 from gridhouse.sources.warehouse import Warehouse
-from gridhouse.streaming.batches import BatchLog, start, stream_folder
+from gridhouse.streaming.batches import start, stream_folder
+from gridhouse.streaming.buckets import DEFAULT_BUCKETS, Buckets
 
 _NAME = "pit_totals"
+_CAR = ("race_id", "driver_id")
 _TOTALS = """race_id bigint, driver_id bigint, total_stops bigint, avg_duration_s double,
     total_pit_time_s decimal(18,4), min_stop_s decimal(8,4), max_stop_s decimal(8,4),
     last_lap int"""
@@ -34,14 +36,18 @@ def start_pit_totals(
     *,
     every: str | None = None,
     state_partitions: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep the totals of each car with a dated race and a known driver current.
 
     Rows that are equal once cleaned count once, in whichever batches they come. A stop may be
     late by any amount, so there is no watermark; the state is kept on disk instead, in as many
     ``state_partitions`` as the first start chose: by default the session's shuffle partitions.
-    Each batch stores the totals of just the cars it changed.
+    The totals are stored once per car, in ``buckets`` by race; a batch rewrites only its own.
     """
+    spark, stored = stops.sparkSession, Buckets(_totals(warehouse), _CAR, buckets)
+    if not stored.table.exists():
+        stored.fill(small_frame(spark, [], _TOTALS))
     races = warehouse.read(DIM_RACE).where("date_key IS NOT NULL")
     drivers = warehouse.read(DIM_DRIVER)
     natural_keys = {link.name: link.source for link in FACT_PIT_STOPS.links}
@@ -60,9 +66,8 @@ def start_pit_totals(
     def record(changed: DataFrame, batch_id: int, store: Store) -> None:
         # Stored rows leave the stateful query, in which no join could split a hot key.
         dated = store(changed).join(races, "race_id", "left_semi")
-        _changes(warehouse).write(batch_id, dated.join(drivers, "driver_id", "left_semi"))
+        stored.upsert(dated.join(drivers, "driver_id", "left_semi"), stored.touched_by(dated))
 
-    spark = stops.sparkSession
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
@@ -73,8 +78,9 @@ def start_pit_totals(
 
 def current_pit_totals(warehouse: Warehouse) -> DataFrame:
     """Return each car's totals as of the last batch that changed them."""
-    return last_per_key(_changes(warehouse).read(), ["race_id", "driver_id"], "batch").drop("batch")
+    rows = _totals(warehouse).read()
+    return rows.select(rows.columns[:-1])
 
 
-def _changes(warehouse: Warehouse) -> BatchLog:
-    return BatchLog(warehouse.spark, files.join(stream_folder(warehouse, _NAME), "totals"), _TOTALS)
+def _totals(warehouse: Warehouse) -> StoredTable:
+    return StoredTable(warehouse.spark, files.join(stream_folder(warehouse, _NAME), "totals"))

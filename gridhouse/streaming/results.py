@@ -8,8 +8,10 @@ from gridhouse.plans.star import Star
 from gridhouse.runtime import files
 from gridhouse.runtime.scratch import Store
 from gridhouse.sources.raw import declared_schema
+from gridhouse.sources.tables import StoredTable
 from gridhouse.sources.warehouse import Warehouse
 from gridhouse.streaming.batches import BatchLog, start, stream_folder
+from gridhouse.streaming.buckets import DEFAULT_BUCKETS, Buckets
 from gridhouse.warehouse.incremental import stored_versions
 from gridhouse.warehouse.validation import check
 
@@ -17,31 +19,38 @@ _NAME = "results"
 
 
 def start_results_load(
-    results: DataFrame, warehouse: Warehouse, *, every: str | None = None
+    results: DataFrame,
+    warehouse: Warehouse,
+    *,
+    every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Validate a stream of raw results, append the valid ones and quarantine the others.
 
     A result whose id the fact holds is skipped. That keeps ids unique and makes a repeated batch
     harmless, even one that was half appended. No row is too late. The fact must have been loaded,
     if only empty.
+
+    A batch never reads the fact, but only its own ``buckets`` of an index of ids. The index is
+    built again if the fact has changed behind it, as after a stop or a merge.
     """
-    warehouse.require_loaded([FACT_RESULTS])
     dimensions, fact = warehouse.read_all(FACT_RESULTS.linked), warehouse.stored(FACT_RESULTS)
+    folder = stream_folder(warehouse, _NAME)
+    index = Buckets(StoredTable(fact.spark, files.join(folder, "ids")), ("result_id",), buckets)
 
     def append(batch: DataFrame, batch_id: int, store: Store) -> None:
-        checked = check(FACT_RESULTS, batch, dimensions).stored(store)
+        if index.table.stamp() != fact.revision():
+            index.fill(fact.read().select("result_id"), fact.revision())
+        checked = check(FACT_RESULTS, batch, dimensions, store=store).stored(store)
         rejected_results(warehouse).write(batch_id, checked.rejected())
-        ids = checked.rows.selectExpr("resultid AS result_id")
-        low, high = ids.selectExpr("min(result_id)", "max(result_id)").first()
-        if low is None:
-            return
-        # Ids mostly rise, so their range lets Parquet statistics skip most of the fact.
-        nearby = warehouse.read(FACT_RESULTS).where(f"result_id BETWEEN {low} AND {high}")
-        held = store(stored_versions(nearby, ids).select("result_id"))
-        new = checked.accepted().join(held, "result_id", "left_anti")
-        fact.append(new.select(*FACT_RESULTS.types))
-
-    return start(results, stream_folder(warehouse, _NAME), append, every=every)
+        valid = checked.accepted()
+        if touched := index.touched_by(valid):
+            held = store(stored_versions(index.read(touched), valid))
+            warehouse.append(FACT_RESULTS, valid.join(held, "result_id", "left_anti"))
+            index.upsert(valid.select("result_id"), touched)
+            index.table.restamp(fact.revision())
+
+    return start(results, folder, append, every=every)
 
 
 def rejected_results(warehouse: Warehouse) -> BatchLog:

@@ -1,21 +1,33 @@
 """The streaming jobs end like their batch counterparts, across batches, stops and restarts."""
 
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridhouse.model import FACT_RESULTS
+from gridhouse.model import DIMENSIONS, FACT_RESULTS
 from gridhouse.plans.extracts import pit_aggregates
 from gridhouse.sources.raw import UPDATES
 from gridhouse.sources.tables import StoredTable, TableNotReady
-from gridhouse.streaming.batches import BatchLog, read_deliveries
+from gridhouse.streaming.batches import read_deliveries
+from gridhouse.streaming.buckets import Buckets
 from gridhouse.streaming.corrections import current_season_totals, start_season_totals
 from gridhouse.streaming.pit_stops import current_pit_totals, start_pit_totals
 from gridhouse.streaming.results import rejected_results, start_results_load
+from gridhouse.warehouse.load import load_from_raw
 from tests import archives
 from tests.comparing import assert_same_rows, expected_rows
 from tests.stopping import stopping
 
 
+def second_time():
+    """Return a condition that holds on its second call only."""
+    calls = count(1)
+    return lambda *_: next(calls) == 2
+
+
 @pytest.fixture
 def run_with_a_stop(spark, tmp_path):
     """Streams two thirds of a dataset into a stop, then delivers the rest and restarts."""
@@ -39,21 +51,18 @@ def test_results_are_stored_once_although_a_batch_is_repeated(
     run_with_a_stop, copy_warehouse, odd_warehouse
 ):
     warehouse = copy_warehouse()
-    warehouse.write_empty(FACT_RESULTS)
+    warehouse.load_empty([FACT_RESULTS])
     stop = stopping(StoredTable, "append", lambda *_: True, afterwards=True)
     run_with_a_stop(start_results_load, "results", warehouse, stop)
     assert_same_rows(*(w.read(FACT_RESULTS).collect() for w in (warehouse, odd_warehouse)))
     assert_same_rows(
         rejected_results(warehouse).read().drop("batch").collect(),
-        odd_warehouse.quarantine(FACT_RESULTS.name).read().collect(),
+        odd_warehouse.rejected(FACT_RESULTS).collect(),
     )
 
 
-def test_a_stream_does_not_take_over_a_fact_that_a_load_has_yet_to_write(
-    spark, copy_warehouse, tmp_path
-):
-    warehouse = copy_warehouse()
-    warehouse.begin_load()
+def test_a_stream_does_not_take_over_a_fact_that_a_load_has_yet_to_write(spark, odd_dir, tmp_path):
+    warehouse = load_from_raw(spark, odd_dir, tables=DIMENSIONS)
     with pytest.raises(TableNotReady, match="fact_results"):
         start_results_load(read_deliveries(spark, str(tmp_path), "results"), warehouse)
 
@@ -62,19 +71,22 @@ def test_pit_totals_count_copies_in_different_batches_once(
     spark, run_with_a_stop, copy_warehouse, odd_dir
 ):
     warehouse = copy_warehouse()
-    stop = stopping(BatchLog, "write", lambda _, batch_id, rows: batch_id == 1, afterwards=True)
+    stop = stopping(Buckets, "upsert", second_time(), afterwards=True)
     run_with_a_stop(start_pit_totals, "pit_stops", warehouse, stop)
     found = current_pit_totals(warehouse).drop("last_lap")
     assert_same_rows(found.collect(), pit_aggregates(spark, odd_dir).collect())
 
 
-@pytest.mark.parametrize("last_write", ["ledger/batch=1", "totals/2"])
+@pytest.mark.parametrize("last_write", ["ledger", "totals/0", "versions"])
 def test_season_totals_follow_the_latest_decision(
     run_with_a_stop, copy_warehouse, odd_dir, last_write
 ):
-    warehouse = copy_warehouse()
+    warehouse, again = copy_warehouse(), second_time()
     stop = stopping(
-        StoredTable, "replace", lambda table, _: table.path.endswith(last_write), afterwards=True
+        StoredTable,
+        "replace_partitions" if last_write == "versions" else "replace",
+        lambda table, *_: table.path.endswith(last_write) and again(),
+        afterwards=True,
     )
     run_with_a_stop(start_season_totals, UPDATES, warehouse, stop)
     merged = """
@@ -82,3 +94,23 @@ def test_season_totals_follow_the_latest_decision(
                count(*) FILTER (is_podium), count(update_id), sum(coalesce(points, 0))
         FROM upsert_result_updates GROUP BY ALL"""
     assert_same_rows(current_season_totals(warehouse).collect(), expected_rows(odd_dir, merged))
+
+
+def test_small_late_batches_read_only_their_buckets_and_the_index_stays_compact(spark, tmp_path):
+    history = archives.tiny(results=[archives.result(1000 * n) for n in range(200)])
+    warehouse = load_from_raw(spark, archives.write(tmp_path, history), f"{tmp_path}/warehouse")
+    for batch in range(5):
+        known, late, new = 1000 * batch, 1000 * batch + 1, 10**6 + batch
+        rows = list(map(archives.result, (known, late, new)))
+        archives.write_file(tmp_path / "inbox" / f"{batch}.parquet", "results", rows)
+
+    deliveries = read_deliveries(spark, f"{tmp_path}/inbox", "results", 1)
+    with (
+        patch.object(Buckets, "read", autospec=True, side_effect=Buckets.read) as buckets,
+        patch.object(StoredTable, "read", autospec=True, side_effect=StoredTable.read) as tables,
+    ):
+        start_results_load(deliveries, warehouse, buckets=16).awaitTermination()
+    assert max(len(call.args[1]) for call in buckets.call_args_list) == 2
+    assert sum("fact_results" in call.args[0].path for call in tables.call_args_list) == 1
+    assert len(list(Path(warehouse.location).glob("streams/*/ids/*/*.parquet"))) == 16
+    assert warehouse.read(FACT_RESULTS).count() == 210
