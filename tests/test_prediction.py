@@ -9,9 +9,18 @@ import pytest
 
 from gridhouse.dashboard.podiums import predicted_vs_actual_podium
 from gridhouse.operators.frames import small_frame
+from gridhouse.plans.star import open_star
 from gridhouse.prediction import models
-from gridhouse.prediction.comparison import evaluate_models, podium_model_comparison, train_models
+from gridhouse.prediction.comparison import (
+    evaluate_models,
+    load_models,
+    podium_model_comparison,
+    train_models,
+)
 from gridhouse.prediction.effects import driver_constructor_effects, fit_effects
+from gridhouse.prediction.features import build_features
+from gridhouse.prediction.tuning import CANDIDATES, podium_model_tuning
+from gridhouse.runtime.scratch import materialize
 from gridhouse.sources.tables import StoredTable, TableNotReady
 from tests import archives
 from tests.comparing import assert_same_rows, expected_rows
@@ -63,7 +72,8 @@ def test_every_test_car_is_scored_and_ranked_whatever_it_lacks(spark, odd_dir, n
     assert (ordered.groupby("race_id").cumcount() + 1 == ordered.predicted_rank).all()
 
 
-def test_outcomes_of_the_last_race_day_influence_no_score(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("name", models.CLASSIFIERS)
+def test_outcomes_of_the_last_race_day_influence_no_score(spark, odd_dir, tmp_path, name):
     archive = archives.odd()
     sql = f"SELECT result_id {TEST_RESULTS} AND race_date = DATE '2024-12-31'"
     last_day = {key for (key,) in expected_rows(odd_dir, sql)}
@@ -71,13 +81,37 @@ def test_outcomes_of_the_last_race_day_influence_no_score(spark, odd_dir, tmp_pa
         if row["resultid"] in last_day:
             row["position"] = "1"
     scores = [
-        models.podium_logistic(spark, source).select("result_id", "probability").collect()
+        getattr(models, f"podium_{name}")(spark, source).drop("on_podium").collect()
         for source in (odd_dir, archives.write(tmp_path, archive))
     ]
     assert last_day
     assert_same_rows(*scores)
 
 
+def test_the_forest_does_not_depend_on_how_its_input_is_laid_out(spark, odd_dir):
+    features = build_features(open_star(spark, odd_dir))
+    layouts = [materialize(features.coalesce(1)), materialize(features.repartition(13))]
+    assert_same_rows(*(models.train_and_predict(f, "random_forest").collect() for f in layouts))
+
+
+def test_tuning_sees_training_seasons_only_and_saves_the_best_forest(spark, sample_dir, tmp_path):
+    scores = podium_model_tuning(spark, sample_dir, str(tmp_path)).toPandas()
+    cars = StoredTable(spark, f"{tmp_path}/validation_predictions").read().toPandas()
+    assert set(cars.year) == {2019, 2020, 2021} and len(scores) == 9
+    sizes = dict(expected_rows(sample_dir, "SELECT year, count(*) FROM valid_results GROUP BY 1"))
+    for row in scores.itertuples():
+        assert row.train_rows == sum(size for year, size in sizes.items() if year < row.year)
+        for model, area in ((str(row.candidate), row.roc_auc), ("grid", row.grid_roc_auc)):
+            own = cars[(cars.model == model) & (cars.year == row.year)]
+            margins = own.score[own.on_podium].values[:, None] - own.score[~own.on_podium].values
+            assert area == pytest.approx((np.sign(margins).mean() + 1) / 2)
+            assert len(own) == row.validation_rows == sizes[row.year]
+    (best,) = set(scores.candidate[scores.chosen])
+    assert best == scores.groupby("candidate").roc_auc.mean().idxmax()
+    saved = load_models(spark, str(tmp_path)).fitted["random_forest"]
+    assert saved.getFeatureSubsetStrategy() == CANDIDATES[best - 1]["featureSubsetStrategy"]
+
+
 def test_predicted_and_actual_podiums_side_by_side(spark, odd_dir):
     sql = f"""SELECT race_id, year, race_name, driver_id, driver_name, finish_position
               {TEST_RESULTS} ORDER BY result_id DESC"""
