@@ -55,6 +55,10 @@ class CleanFolder:
         """Return a clean table as analysts use it."""
         return self.table(dataset).read().drop(*cleaner_for(dataset).source_text_columns)
 
+    def for_csv(self, dataset: str) -> DataFrame:
+        """Return a clean table as it is exported."""
+        return cleaner_for(dataset).for_csv(self.table(dataset).read())
+
     def offered(self, dataset: str) -> DataFrame:
         """Return a clean table as the warehouse loads it."""
         return cleaner_for(dataset).source_columns(self.table(dataset).read())
@@ -109,7 +113,7 @@ def export_clean_csv(spark: SparkSession, clean_dir: str, csv_dir: str) -> None:
     source = CleanFolder(spark, clean_dir)
     in_parallel(
         spark,
-        lambda name: write_csv(source.read(name), files.join(csv_dir, f"{name}{_SUFFIX}.csv")),
+        lambda name: write_csv(source.for_csv(name), files.join(csv_dir, f"{name}{_SUFFIX}.csv")),
         source.datasets(),
     )
 

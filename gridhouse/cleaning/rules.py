@@ -76,6 +76,12 @@ class Cleaner:
         readings = {name: read(quoted(name)) for name, read in self.converted.items()}
         return _replaced(rows.selectExpr("*", *sources), readings).selectExpr("*", *added)
 
+    def for_csv(self, clean: DataFrame) -> DataFrame:
+        """Return a clean table in which numbers have their source's digits and no exponent."""
+        numbers = [n for n, kind in clean.dtypes if n in self.converted and kind == "double"]
+        digits = {n: f"nvl2(`{n}`, {cleaned(n + _SOURCE_SUFFIX)}, NULL)" for n in numbers}
+        return _replaced(clean, digits).drop(*self.source_text_columns)
+
     def source_columns(self, clean: DataFrame) -> DataFrame:
         """Return the rows of a clean table with the columns and types of its raw dataset."""
         restored = _replaced(clean, dict(zip(self.converted, self.source_text_columns)))

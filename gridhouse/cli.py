@@ -14,10 +14,12 @@ from gridhouse.dashboard import profiles, seasons
 from gridhouse.dashboard.podiums import predicted_vs_actual_podium
 from gridhouse.model import TABLES
 from gridhouse.plans import extracts, views
-from gridhouse.prediction import comparison, effects, features, metrics, models
+from gridhouse.prediction import comparison, effects, features, metrics, models, tuning
 from gridhouse.quality import constraints, laps, profile, values
-from gridhouse.reports import estimates, exploration, overview, ranking, summary
+from gridhouse.reports import dominance, estimates, exploration, overview, ranking, summary
+from gridhouse.reports.database import analyse_database
 from gridhouse.runtime import files
+from gridhouse.runtime.scratch import materialize
 from gridhouse.runtime.session import build_session
 from gridhouse.sources.csv import write_csv
 from gridhouse.sources.jdbc import SETTINGS_PREFIX, Database
@@ -25,11 +27,13 @@ from gridhouse.sources.raw import UPDATES, RawArchive
 from gridhouse.sources.tables import publish
 from gridhouse.sources.warehouse import Warehouse
 from gridhouse.streaming.batches import read_deliveries
+from gridhouse.streaming.buckets import DEFAULT_BUCKETS
 from gridhouse.streaming.corrections import current_season_totals, start_season_totals
 from gridhouse.streaming.pit_stops import current_pit_totals, start_pit_totals
 from gridhouse.streaming.results import race_totals, start_results_load
-from gridhouse.warehouse import backup, incremental, load, refresh, relational
+from gridhouse.warehouse import backup, handover, incremental, load, refresh, relational
 from gridhouse.warehouse.catalog import WarehouseSchema
+from gridhouse.warehouse.seasons import append_delivery
 
 _ROWS_SHOWN = 100
 
@@ -65,6 +69,7 @@ REPORTS = _by_name(
     overview.dataset_overview,
     overview.key_column_nulls,
     *exploration.CHARTS,
+    dominance.constructor_wins_matrix,
     ranking.spearman_by_race,
     ranking.spearman_summary,
     summary.summary_text_report,
@@ -76,6 +81,7 @@ REPORTS = _by_name(
     models.podium_random_forest,
     models.podium_svm,
     models.podium_boosted_trees,
+    tuning.podium_model_tuning,
     effects.driver_constructor_effects,
     predicted_vs_actual_podium,
     seasons.dashboard_filter_totals,
@@ -121,6 +127,23 @@ def run_load(
     return load.load_warehouse(spark, clean_dir, warehouse, strict=strict)
 
 
+def run_load_csv(
+    spark: SparkSession, csv_dir: str, warehouse: str, *, multiline: bool = False
+) -> DataFrame:
+    """Load <dataset>_clean.csv files; with --multiline, their values may hold line breaks."""
+    return handover.load_from_clean_csv(spark, csv_dir, warehouse, multiline=multiline)
+
+
+def run_extend(spark: SparkSession, raw_dir: str, warehouse: str, name: str) -> None:
+    """Append all that is new in a raw folder, such as a season; bad rows go to quarantine/NAME."""
+    append_delivery(Warehouse(spark, warehouse), load.raw_offers(RawArchive(spark, raw_dir)), name)
+
+
+def run_superseded(spark: SparkSession, warehouse: str) -> None:
+    """Print the folders of earlier loads that the warehouse no longer needs."""
+    print(*Warehouse(spark, warehouse).superseded_loads(), sep="\n")
+
+
 def run_refresh(
     spark: SparkSession,
     raw_dir: str,
@@ -146,7 +169,7 @@ def run_totals(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def run_create(spark: SparkSession, warehouse: str, schema: str) -> None:
-    """Create the schema with its tables and views, or bring it up to date after a load."""
+    """Create the schema with its tables and views, which every later job keeps current."""
     WarehouseSchema(Warehouse(spark, warehouse), schema).create()
 
 
@@ -155,10 +178,18 @@ def run_list(spark: SparkSession, warehouse: str, schema: str) -> DataFrame:
     return _attached(Warehouse(spark, warehouse), schema).objects()
 
 
-def run_sql(spark: SparkSession, warehouse: str, schema: str, query: str) -> DataFrame:
-    """Run a SQL query on the schema's tables and views."""
+def run_sql(
+    spark: SparkSession,
+    warehouse: str,
+    schema: str,
+    query: str,
+    *,
+    output: str | None = None,
+    csv: bool = False,
+) -> DataFrame:
+    """Run a SQL query on the schema; with --output, store all its rows as Parquet or --csv."""
     spark.catalog.setCurrentDatabase(_attached(Warehouse(spark, warehouse), schema).name)
-    return spark.sql(query)
+    return _kept(spark.sql(query), "query", output, csv)
 
 
 def run_reset(spark: SparkSession, warehouse: str, schema: str, *, confirm: str = "") -> None:
@@ -178,13 +209,16 @@ def run_restore(spark: SparkSession, backup_folder: str, warehouse: str, schema:
 
 def run_export(spark: SparkSession, warehouse: str) -> DataFrame:
     """Append the star to the relational database of the settings, and verify it."""
-    database = Database.from_settings(spark)
-    if database is None:
-        raise SystemExit(f"Name the database with --conf {SETTINGS_PREFIX}url=...")
+    database = _database(spark)
     relational.export_star(Warehouse(spark, warehouse), database)
     return relational.verify_export(Warehouse(spark, warehouse), database)
 
 
+def run_explore_database(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Create the views in the relational database of the settings, and explore its star."""
+    return analyse_database(_database(spark), output_dir)
+
+
 def run_append(spark: SparkSession, delivery_dir: str, warehouse: str, name: str) -> DataFrame:
     """Append the new results among a folder's result_updates; bad rows go to quarantine/NAME."""
     delivery = RawArchive(spark, delivery_dir).read(UPDATES)
@@ -199,12 +233,19 @@ def run_merge(spark: SparkSession, delivery_dir: str, warehouse: str, name: str)
 
 
 def run_stream(
-    spark: SparkSession, dataset: str, folder: str, warehouse: str, *, every: str | None = None
+    spark: SparkSession,
+    dataset: str,
+    folder: str,
+    warehouse: str,
+    *,
+    every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Process the Parquet files that arrive in a folder: --every interval, or until caught up."""
     start, standing = STREAMS[dataset]
     target = Warehouse(spark, warehouse)
-    start(read_deliveries(spark, folder, dataset), target, every=every).awaitTermination()
+    deliveries = read_deliveries(spark, folder, dataset)
+    start(deliveries, target, every=every, buckets=buckets).awaitTermination()
     return standing(target)
 
 
@@ -224,7 +265,10 @@ def run_report(
     spark: SparkSession, report: str, source: str, *, output: str | None = None, csv: bool = False
 ) -> DataFrame:
     """Run one report on a warehouse or raw folder; with --output, store it as Parquet or --csv."""
-    return _kept(REPORTS[report](spark, source), report, output, csv)
+    stores_more = "output_dir" in inspect.signature(REPORTS[report]).parameters
+    rows = REPORTS[report](spark, source, **({"output_dir": output} if stores_more else {}))
+    # The rows may be read from the very table that they are about to replace.
+    return _kept(materialize(rows) if stores_more and output else rows, report, output, csv)
 
 
 def run_results(
@@ -234,18 +278,26 @@ def run_results(
     year: int | None = None,
     driver: str | None = None,
     constructor: str | None = None,
+    output: str | None = None,
+    csv: bool = False,
 ) -> DataFrame:
-    """Show the results that match any combination of season, driver and team."""
-    return seasons.filtered_results(
+    """Show the results of any season, driver and team; with --output, store all of them."""
+    rows = seasons.filtered_results(
         spark, source, year=year, driver_name=driver, constructor_name=constructor
     )
+    return _kept(rows, "results", output, csv)
 
 
 def run_train(
-    spark: SparkSession, source: str, model_dir: str, *, evaluate: bool = False
+    spark: SparkSession,
+    source: str,
+    model_dir: str,
+    *,
+    evaluate: bool = False,
+    partitions: int = models.TRAINING_PARTITIONS,
 ) -> DataFrame | None:
     """Train and save the four podium models; with --evaluate, measure them too."""
-    comparison.train_models(spark, source, model_dir)
+    comparison.train_models(spark, source, model_dir, partitions)
     return run_evaluate(spark, model_dir) if evaluate else None
 
 
@@ -257,6 +309,9 @@ def run_evaluate(spark: SparkSession, model_dir: str) -> DataFrame:
 COMMANDS = (
     run_clean,
     run_load,
+    run_load_csv,
+    run_extend,
+    run_superseded,
     run_refresh,
     run_totals,
     run_create,
@@ -270,6 +325,7 @@ COMMANDS = (
     run_merge,
     run_stream,
     run_explore,
+    run_explore_database,
     run_audit,
     run_report,
     run_results,
@@ -313,10 +369,16 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.annotation is bool:
         parser.add_argument(flag, action="store_true")
     else:
-        kind = int if int in get_args(parameter.annotation) else str
+        kind = int if int in (parameter.annotation, *get_args(parameter.annotation)) else str
         parser.add_argument(flag, type=kind, choices=choices, default=parameter.default)
 
 
+def _database(spark: SparkSession) -> Database:
+    if database := Database.from_settings(spark):
+        return database
+    raise SystemExit(f"Name the database with --conf {SETTINGS_PREFIX}url=...")
+
+
 def _attached(warehouse: Warehouse, name: str) -> WarehouseSchema:
     """Return the schema of a loaded warehouse, which a catalog without a metastore forgets."""
     warehouse.require_loaded(TABLES)

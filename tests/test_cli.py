@@ -1,5 +1,6 @@
 """A day's work on the command line, from raw files to reports."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from gridhouse import cli
@@ -31,6 +32,13 @@ def test_clean_load_correct_query_and_back_up(run, tmp_path):
     assert "|27.00|3|" in run("sql", warehouse, "daily", query)
     assert run("results", warehouse, "--year", 2002, "--driver", "Racer 1").count("Racer1") == 1
 
+    run("results", warehouse, "--output", out)
+    run("sql", warehouse, "daily", "SELECT * FROM dim_date", "--output", out)
+    assert [len(pq.read_table(out / name)) for name in ("results", "query")] == [3, 27_394]
+    for report in ("summary_text_report", "constructor_wins_by_decade", "podium_features"):
+        run("report", report, warehouse, "--output", out)
+    assert (out / "summary.txt").exists() and (out / "constructor_wins_by_decade_wide").exists()
+
     archives.write_file(tmp_path / "inbox" / "late.parquet", "results", [result(4, raceid=3)])
     assert "|3|2003|1|1|1|10.00|" in run("stream", "results", tmp_path / "inbox", warehouse)
 
@@ -49,4 +57,4 @@ def test_a_reset_needs_confirmation_and_an_export_a_database(run, tmp_path):
 
 def test_help_lists_every_command():
     text = cli.build_parser().format_help()
-    assert all(f"    {command.__name__.removeprefix('run_')} " in text for command in cli.COMMANDS)
+    assert {command.__name__.removeprefix("run_") for command in cli.COMMANDS} <= set(text.split())

@@ -9,22 +9,27 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from gridhouse import model
-from gridhouse.cleaning.jobs import CleanFolder
+from gridhouse.cleaning.jobs import CleanFolder, clean_raw_folder, export_clean_csv
 from gridhouse.model import FACT_PIT_STOPS, FACT_RESULTS, TABLES
 from gridhouse.plans.rows import MissingColumns
+from gridhouse.plans.star import Star
 from gridhouse.plans.views import VIEWS, driver_season
+from gridhouse.reports.database import analyse_database, create_views
+from gridhouse.reports.exploration import explore
 from gridhouse.runtime.threads import in_parallel
 from gridhouse.sources.jdbc import SETTINGS_PREFIX, Database, configured_or_embedded
 from gridhouse.sources.raw import RawArchive
-from gridhouse.sources.tables import StoredTable, TableNotReady
-from gridhouse.sources.warehouse import Warehouse
+from gridhouse.sources.tables import StoredTable
+from gridhouse.sources.warehouse import KeysChanged, Warehouse
 from gridhouse.warehouse.backup import back_up, restore, verify_restore
-from gridhouse.warehouse.catalog import WarehouseSchema
+from gridhouse.warehouse.catalog import WarehouseSchema, live_warehouse_views
+from gridhouse.warehouse.handover import load_from_clean_csv
 from gridhouse.warehouse.load import RejectedRows, load_from_raw, load_tables, raw_offers
 from gridhouse.warehouse.refresh import refresh
 from gridhouse.warehouse.relational import export_star, verify_export
+from gridhouse.warehouse.seasons import append_delivery, facts_per_car
 from tests import archives
-from tests.archives import result
+from tests.archives import result, update
 from tests.comparing import assert_same_rows
 from tests.stopping import Stopped, stopping
 
@@ -75,7 +80,7 @@ def test_bad_rows_are_quarantined_with_all_their_reasons_and_columns(spark, tmp_
     warehouse = load_from_raw(spark, raw_dir, tables=[FACT_RESULTS])
     loaded = warehouse.read(FACT_RESULTS).select("result_id", "grid_position", "is_winner")
     assert_same_rows(loaded.collect(), [(1, None, True)])
-    quarantine = warehouse.quarantine("fact_results").read()
+    quarantine = warehouse.rejected(FACT_RESULTS)
     assert_same_rows(
         quarantine.select("resultid", "points", "reasons").collect(),
         [(2, "10", "repeated_id")] * 2 + [(None, "10", "resultid"), (3, "10", "race,status")],
@@ -88,12 +93,30 @@ def test_tables_loaded_one_by_one_form_one_warehouse(spark, odd_dir, odd_warehou
     assert_same_content(warehouse, odd_warehouse)
 
 
-def test_only_the_latest_load_can_be_resumed(spark, tmp_path):
-    warehouse, stamps = Warehouse(spark, str(tmp_path)), []
-    for origin in ("march", "march", "", "", "march"):
-        warehouse.begin_load(origin)
-        stamps.append(warehouse.current_load())
-    assert stamps[0] == stamps[1] and len(set(stamps)) == 4
+def test_only_the_latest_load_can_be_resumed_and_only_until_it_is_published(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    loads = [warehouse.begin_load(origin) for origin in ("march", "march", "", "", "march")]
+    assert loads[0] == loads[1] and len({load.staged for load in loads}) == 4
+    loads[-1].publish()
+    assert len(warehouse.superseded_loads()) == 3
+    assert warehouse.begin_load("march") != loads[-1]
+
+
+def test_reloading_one_dimension_keeps_the_rest_or_is_refused(spark, tmp_path):
+    archive, location = archives.tiny(results=[result(1, driverid=2)]), str(tmp_path / "warehouse")
+    warehouse = load_from_raw(spark, archives.write(tmp_path / "first", archive), location)
+    WarehouseSchema(warehouse, "renamed").create()
+
+    def names() -> list[str]:
+        return [row.driver_name for row in spark.table("renamed.vw_driver_season").collect()]
+
+    archive["drivers"][1]["surname"] = "Married"
+    load_from_raw(spark, archives.write(tmp_path / "second", archive), location, [model.DIM_DRIVER])
+    assert names() == ["Married"] and not warehouse.superseded_loads()
+    del archive["drivers"][0]
+    with pytest.raises(KeysChanged, match="fact_results"):
+        load_from_raw(spark, archives.write(tmp_path, archive), location, [model.DIM_DRIVER])
+    assert names() == ["Married"]
 
 
 def test_a_missing_source_column_fails_before_anything_is_written(spark, tmp_path):
@@ -111,7 +134,7 @@ def test_a_strict_load_takes_clean_data_and_leaves_all_tables_alone_on_a_bad_row
 
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     load_tables(warehouse, offers("good", result(1)), strict=True)
-    with pytest.raises(RejectedRows, match="fact_results.*1 for driver"):
+    with pytest.raises(RejectedRows, match="1 in fact_results for driverid"):
         load_tables(warehouse, offers("bad", result(2), result(3, driverid=9)), strict=True)
     assert [row.result_id for row in warehouse.read(FACT_RESULTS).collect()] == [1]
 
@@ -122,13 +145,14 @@ def test_a_stopped_refresh_ends_like_an_uninterrupted_load(
 ):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     job = RawArchive(spark, odd_dir), CleanFolder(spark, str(tmp_path / "clean")), warehouse
-    path = tmp_path / ("clean" if failing.endswith("_clean") else "warehouse") / failing
-    with stopping(StoredTable, "_leave_note", lambda table, *_: table.path == str(path)):
+    with stopping(StoredTable, "_leave_note", lambda table, *_: f"/{failing}" in table.path):
         with pytest.raises(Stopped):
             refresh(*job)
-    assert list(path.rglob("*.parquet")) and not warehouse.is_loaded(FACT_PIT_STOPS)
-    finished = {t: data_files(warehouse, t) for t in TABLES if warehouse.is_loaded(t)}
-    assert bool(finished) != failing.endswith("_clean")
+    assert list(tmp_path.glob(f"**/{failing}/**/*.parquet"))
+    assert warehouse.missing(TABLES) == list(TABLES)
+    load = warehouse.begin_load(job[0].fingerprint(model.LOADED_DATASETS))
+    finished = {t: data_files(load, t) for t in TABLES if not load.missing([t])}
+    assert bool(finished) != failing.endswith("_clean") and FACT_PIT_STOPS not in finished
 
     counts = refresh(*job)
     assert counts["fact_results"] == odd_warehouse.read(FACT_RESULTS).count()
@@ -136,14 +160,16 @@ def test_a_stopped_refresh_ends_like_an_uninterrupted_load(
     assert_same_content(warehouse, odd_warehouse)
 
 
-def test_changed_raw_files_are_refreshed_and_stale_facts_refused_meanwhile(spark, tmp_path):
+def test_the_earlier_state_stays_readable_until_a_refresh_is_complete(spark, tmp_path):
     clean, warehouse = CleanFolder.at(spark, None), Warehouse.at(spark, None)
     raw_dir = archives.write(tmp_path, archives.tiny(results=[result(1)]))
     refresh(RawArchive(spark, raw_dir), clean, warehouse)
     archives.write(tmp_path, archives.tiny(results=[result(1), result(2)]))
     refresh(RawArchive(spark, raw_dir), clean, warehouse, stop_after=model.DIM_RACE)
-    with pytest.raises(TableNotReady, match="fact_results"):
-        driver_season(spark, warehouse.location)
+    with stopping(StoredTable, "_complete", lambda table, *_: "fact_pit_stops" in table.path):
+        with pytest.raises(Stopped):
+            refresh(RawArchive(spark, raw_dir), clean, warehouse)
+    assert driver_season(spark, warehouse.location).first().races == 1
     assert refresh(RawArchive(spark, raw_dir), clean, warehouse)["fact_results"] == 2
 
 
@@ -153,7 +179,6 @@ def test_a_schema_is_created_loaded_reset_and_loaded_again(spark, tmp_path):
 
     def load_and_count_wins() -> int:
         load_from_raw(spark, raw_dir, str(tmp_path))
-        schema.create()
         return spark.sql("SELECT wins FROM life_cycle.vw_driver_season").first().wins
 
     schema.create()
@@ -171,6 +196,47 @@ def test_a_schema_is_created_loaded_reset_and_loaded_again(spark, tmp_path):
     assert load_and_count_wins() == 2
 
 
+def test_views_follow_every_write_without_being_refreshed(spark, tmp_path):
+    updates = [update(1, 2, day=1, raceid=2), update(2, 1, day=1, raceid=3, position="9")]
+    raw_dir = archives.write(tmp_path, archives.tiny(results=[result(1)], result_updates=updates))
+    seen = live_warehouse_views(spark, raw_dir).collect()
+    expected = {"created": (0, 0), "loaded": (1, 1), "appended": (2, 2), "merged": (2, 1)}
+    for view in ("vw_race_analysis", "vw_driver_season", "vw_constructor_season"):
+        assert {row.stage: row[3:] for row in seen if row.view_name == view} == expected
+    assert len(seen) == 20
+
+
+def test_a_new_season_continues_the_keys_and_a_stopped_delivery_adds_nothing_twice(spark, tmp_path):
+    history = archives.tiny(results=[result(1)])
+    warehouse = load_from_raw(spark, archives.write(tmp_path / "history", history))
+    car = dict(raceid=0, driverid=9)
+    delivery = archives.tiny(
+        drivers=[dict(line_no=0, driverid=9, driverref="new"), dict(line_no=1, driverid=1)],
+        races=[dict(raceid=0, year=2024, round=1, name="New GP", date="2024-03-01")],
+        results=[result(1), result(2, **car), result(3, driverid=77)],
+        pit_stops=[dict(car, stop=1, lap=5), dict(car, stop=2, lap=9)],
+    )
+    offers = raw_offers(RawArchive(spark, archives.write(tmp_path / "delivery", delivery)))
+    with stopping(StoredTable, "append", lambda table, _: "fact_results" in table.path):
+        with pytest.raises(Stopped):
+            append_delivery(warehouse, offers, "spring")
+    append_delivery(warehouse, offers, "spring")
+    cars = [(1, 1, 1, 1, 1, 0, 0), (0, 9, 4, 4, 1, 0, 2)]
+    assert_same_rows(facts_per_car(warehouse).collect(), cars)
+    assert warehouse.quarantine("spring/fact_results").read().first().reasons == "driver"
+
+
+def test_exported_clean_csv_loads_to_the_same_views(spark, odd_dir, odd_warehouse, tmp_path):
+    clean, csv_dir, location = (str(tmp_path / name) for name in ("clean", "csv", "warehouse"))
+    with pytest.raises(Exception, match="_clean.csv"):
+        load_from_clean_csv(spark, csv_dir, location)
+    clean_raw_folder(spark, odd_dir, clean)
+    export_clean_csv(spark, clean, csv_dir)
+    load_from_clean_csv(spark, csv_dir, location, multiline=True)
+    stars = map(Star.from_warehouse, (Warehouse(spark, location), odd_warehouse))
+    assert_same_rows(*(star.sql(VIEWS["vw_race_analysis"]).collect() for star in stars))
+
+
 def test_a_schema_of_someone_else_is_never_dropped(spark, tmp_path):
     spark.sql(f"CREATE SCHEMA accounts LOCATION '{tmp_path / 'accounts'}'")
     with pytest.raises(ValueError, match="does not belong"):
@@ -187,7 +253,7 @@ def test_no_backup_is_overwritten_and_a_stopped_restore_resumes(spark, odd_wareh
 
     schema = WarehouseSchema(Warehouse(spark, str(tmp_path / "restored")), "restored")
     schema.create()
-    with stopping(StoredTable, "copy_from", lambda table, *_: table.path.endswith("fact_results")):
+    with stopping(StoredTable, "copy_from", lambda table, *_: "fact_results" in table.path):
         with pytest.raises(Stopped):
             restore(backup.location, schema)
     restore(backup.location, schema)
@@ -218,6 +284,21 @@ def test_the_database_takes_each_row_once_and_refuses_broken_ones(spark, odd_war
                 database.append("fact_results", broken)
 
 
+def test_the_database_has_the_same_views_and_gives_the_same_report(spark, odd_warehouse, tmp_path):
+    datasets, summary = explore(spark, odd_warehouse.location, str(tmp_path / "stored"))
+    with configured_or_embedded(spark) as database:
+        export_star(odd_warehouse, database)
+        create_views(database)
+        report = analyse_database(database, str(tmp_path / "database")).collect()
+        counts = {row.name: row.row_count for row in report}
+        for view, query in VIEWS.items():
+            expected = Star.from_warehouse(odd_warehouse).sql(query).collect()
+            assert_same_rows(database.read(view, split_by="year").collect(), expected)
+            assert counts[view] == len(expected)
+    assert all(counts[row.dataset] == row.row_count for row in datasets.collect())
+    assert [row.value_text for row in report[26:]] == [row.value_text for row in summary.collect()]
+
+
 def test_the_database_comes_from_the_settings_and_hides_its_password(spark, settings):
     assert Database.from_settings(spark) is None
     # The address and the password are made up; nothing connects to them.
