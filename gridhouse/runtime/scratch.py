@@ -12,10 +12,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.runtime import files
-from gridhouse.runtime.session import runs_on_one_machine
+from gridhouse.runtime.session import runs_on_one_machine, temporary_settings
 
 Store = Callable[[DataFrame], DataFrame]
 
+_SCOPE_SETTING = "spark.gridhouse.scratch.scope"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Return a new shared folder that lasts until the application ends."""
@@ -39,12 +41,28 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch space that the session takes within the block when that ends.
+
+    This keeps a long session small. Results must have been stored or collected by then.
+    """
+    folder = files.OwnedFolder(spark, _shared_root(spark), "scope")
+    try:
+        with temporary_settings(spark, {_SCOPE_SETTING: folder.path}):
+            yield
+    finally:
+        folder.remove()
+
+
 def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:
+    if scope := spark.conf.get(_SCOPE_SETTING, None):
+        return scope
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:

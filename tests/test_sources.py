@@ -10,7 +10,7 @@ from gridhouse.cleaning.jobs import CleanFolder, clean_raw_folder, export_clean_
 from gridhouse.cleaning.rules import cleaner_for
 from gridhouse.operators.frames import small_frame
 from gridhouse.plans.views import race_analysis
-from gridhouse.runtime.scratch import materialize, scratch_folder, workspace
+from gridhouse.runtime.scratch import materialize, scratch_folder, scratch_scope, workspace
 from gridhouse.runtime.threads import in_parallel
 from gridhouse.sources.csv import MULTILINE_SETTING, MalformedCsv, write_csv
 from gridhouse.sources.raw import RawArchive
@@ -196,6 +196,14 @@ def test_a_workspace_removes_its_files(spark):
     assert not path.exists()
 
 
+def test_a_scope_removes_only_what_was_stored_within_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        path = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.exists() and before.count() == materialize(spark.range(3)).count()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
