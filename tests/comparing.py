@@ -1,6 +1,7 @@
 """Comparing rows from Spark with rows from DuckDB or plain Python."""
 
 import math
+import tomllib
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -12,6 +13,13 @@ from gridhouse import crosscheck
 # Just above one unit of the ninth decimal, to which correlations are rounded.
 _ABSOLUTE_TOLERANCE = 1.1e-9
 
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
+
+def assert_declared_columns(rows: DataFrame, query: str) -> None:
+    """Assert that a query's result has the names and types of ``RESULT_COLUMNS``, in order."""
+    assert ", ".join(map(" ".join, rows.dtypes)) == " ".join(RESULT_COLUMNS[query].split())
+
 
 def duckdb_over(raw_dir: str) -> duckdb.DuckDBPyConnection:
     """Return an in-process DuckDB connection with a view for each raw table of a folder."""
