@@ -187,7 +187,7 @@ def load_dim_date(spark: SparkSession, raw_dir: str, location: str | None = None
     archive, warehouse = RawArchive(spark, raw_dir), Warehouse.at(spark, location)
     days = load_tables(warehouse, raw_offers(archive), [DIM_DATE]).read(DIM_DATE)
     held = Star.from_raw(archive).sql(
-        "SELECT date_key, count(*) AS races FROM {dated_races} GROUP BY date_key"
+        "SELECT date_key, count(*) AS races FROM {dim_race} GROUP BY date_key"
     )
     return days.join(held, "date_key", "left").fillna({"races": 0})
 
