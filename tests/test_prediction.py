@@ -97,8 +97,9 @@ def test_the_forest_does_not_depend_on_how_its_input_is_laid_out(spark, odd_dir)
 def test_tuning_sees_training_seasons_only_and_saves_the_best_forest(spark, sample_dir, tmp_path):
     scores = podium_model_tuning(spark, sample_dir, str(tmp_path)).toPandas()
     cars = StoredTable(spark, f"{tmp_path}/validation_predictions").read().toPandas()
-    assert set(cars.year) == {2019, 2020, 2021} and len(scores) == 9
     sizes = dict(expected_rows(sample_dir, "SELECT year, count(*) FROM valid_results GROUP BY 1"))
+    last_three = sorted(year for year in sizes if year <= 2021)[-3:]
+    assert sorted(set(cars.year)) == last_three and len(scores) == 9
     for row in scores.itertuples():
         assert row.train_rows == sum(size for year, size in sizes.items() if year < row.year)
         for model, area in ((str(row.candidate), row.roc_auc), ("grid", row.grid_roc_auc)):
