@@ -26,7 +26,6 @@ UNTUNED_WITHOUT_BROADCASTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
 }
 
 
@@ -162,6 +161,8 @@ def test_a_hot_race_and_driver_is_split_on_either_side(
     many = spark.read.parquet(f"{hot_car_dir}/raw_{hot}.parquet").limit(20_000)
     many.repartition(8).write.parquet(f"{raw_dir}/raw_{hot}.parquet")
     settings(UNTUNED_WITHOUT_BROADCASTS)
+    # A partition can be split only if several tasks wrote to it.
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"})
     joins = re.findall(r"SortMergeJoin(\S*) \[.*", final_plan(query(spark, raw_dir)))
     # The first is the last to run, and the only one that hot qualifying rows enter unreduced.
     path = {views.race_analysis: 7}.get(query, 6) if hot == "results" else 1
