@@ -9,6 +9,12 @@ from gridhouse.runtime.session import temporary_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Shuffle files go as soon as their result is stored, and Python gets its input in small batches.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 _SLICES_PER_PARTITION = 4
 _LOTS = 2**62
 
@@ -40,8 +46,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def checkpoint(rows: DataFrame, store: Store = materialize) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with temporary_settings(rows.sparkSession, cleanup):
+    with temporary_settings(rows.sparkSession, _LEAN_SETTINGS):
         return store(rows)
 
 

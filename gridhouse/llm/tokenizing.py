@@ -1,26 +1,33 @@
 """Token ids of whole batches of texts, from a ``tokenizers`` definition."""
 
 import json
+import string
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gridhouse.llm.words import binaries, bounds_of, raw_bytes
+from gridhouse.llm.words import binaries, bounds_of, raw_bytes, word_hashes
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_CHUNKS = 1_000_000
-_REMEMBERED_LENGTH = 32
+# A chunk ends before one of these bytes. Punctuation counts only after an ASCII letter.
+_BLANKS = " \n"
+_PUNCTUATION = ".,;:!?"
+
+_SLOTS = 2**22
+_REMEMBERED_BYTES = 2**25
 _CHUNKS_PER_CALL = 256
 
 
 class BatchEncoder:
     """Gives the ids that the tokenizer gives, but asks it only once about each distinct word.
 
-    A byte-level tokenizer never merges a word with the white space behind it, so texts can be cut
-    there into chunks, which repeat a lot. For any other tokenizer the chunks are whole texts.
+    A byte-level tokenizer never merges a word with the white space or punctuation behind it, so
+    texts can be cut there into chunks, which repeat a lot. For any other tokenizer the chunks are
+    whole texts. Known chunks and their ids are kept in two arrays, behind a table of hashes.
     """
 
     def __init__(self, definition: str):
@@ -29,7 +36,7 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._by_word = _splits_at_word_ends(json.loads(definition))
         self._ends_word = _word_end_table()
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the bounds of each text among them."""
@@ -37,31 +44,36 @@ class BatchEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         if self._by_word:
-            blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+            blanks, marks = (_places_of(data, wanted) for wanted in (_BLANKS, _PUNCTUATION))
             is_cut[blanks[self._ends_word[data[blanks - 2], data[blanks - 1]]]] = True
+            is_cut[marks[np.isin(data[marks - 1], list(string.ascii_letters.encode()))]] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binaries(data, cuts).dictionary_encode()
-        distinct = pa.array(self._look_up(chunks.dictionary.to_pylist()), pa.large_binary())
-        ids, bounds = raw_bytes(distinct.take(chunks.indices))
+        ids, bounds = raw_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         return ids.view(TOKEN_ID), bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[first : first + _CHUNKS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([chunks[at].decode() for at in places])):
-                found[place] = ids
-                if len(chunks[place]) <= _REMEMBERED_LENGTH:
-                    self._known[chunks[place]] = ids
-        return found
-
-    def _tokenize(self, chunks: list[str]) -> list[bytes]:
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        if self._chunks.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        slots, chunks = word_hashes(chunks) % _SLOTS, chunks.cast(pa.binary())
+        entries = self._entries[slots]
+        missing = pc.not_equal(self._chunks.take(entries), chunks).to_numpy(zero_copy_only=False)
+        new = chunks.filter(missing)
+        self._entries[slots[missing]] = entries[missing] = len(self._chunks) + np.arange(len(new))
+        calls = (new[at : at + _CHUNKS_PER_CALL] for at in range(0, len(new), _CHUNKS_PER_CALL))
+        ids = [self._tokenize(some.cast(pa.string()).to_pylist()) for some in calls]
+        self._chunks = pa.concat_arrays([self._chunks, new], pa.system_memory_pool())
+        self._ids = pa.concat_arrays([self._ids, *ids], pa.system_memory_pool())
+        return self._ids.take(entries)
+
+    def _forget(self) -> None:
+        self._entries = np.zeros(_SLOTS, np.int32)
+        self._chunks = self._ids = pa.array([b""])
+
+    def _tokenize(self, chunks: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-        return binaries(np.array(encoding.ids, TOKEN_ID), bounds_of(counts)).to_pylist()
+        return binaries(np.array(encoding.ids, TOKEN_ID), bounds_of(counts)).cast(pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -72,8 +84,8 @@ def shared_encoder(definition: str) -> BatchEncoder:
 
 def _splits_at_word_ends(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
-    reaches_over_blanks = any(
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    reaches_over_a_cut = any(
+        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(_BLANKS + _PUNCTUATION)
         for token in definition["added_tokens"]
     )
     return (
@@ -81,10 +93,15 @@ def _splits_at_word_ends(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not reaches_over_blanks
+        and not reaches_over_a_cut
     )
 
 
+def _places_of(data: np.ndarray, characters: str) -> np.ndarray:
+    """Return where these ASCII characters stand with at least two bytes before them."""
+    return np.flatnonzero(np.any([data[2:] == byte for byte in characters.encode()], axis=0)) + 2
+
+
 def _word_end_table() -> np.ndarray:
     """Tell by the last two bytes of a text that it cannot end with Unicode white space."""
     table = np.ones((256, 256), bool)

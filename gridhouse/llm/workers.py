@@ -20,7 +20,7 @@ from gridhouse.runtime import files
 from gridhouse.runtime.scratch import scratch_folder
 
 # Working arrays take some tens of times the text that they are made from.
-BATCH_BYTES = 2**21
+BATCH_BYTES = 2**20
 
 Columns = Mapping[str, Any]
 
@@ -66,6 +66,7 @@ def measure_texts(
     @F.arrow_udf(struct)
     def measured(texts: pa.Array) -> pa.Array:
         parts = [_batch(measure(texts[part]), layout) for part in slices(texts, max_bytes)]
+        _release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     return measured(readable_text())
@@ -77,7 +78,12 @@ def map_partitions(
     """Like ``mapInArrow``, for a function that yields numpy or Arrow columns by name."""
     ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(out, layout) for out in work(batches)), schema)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, layout) for columns in work(batches))
+        _release_memory()
+
+    return rows.mapInArrow(mapped, schema)
 
 
 def map_slices(
@@ -91,6 +97,11 @@ def map_slices(
     return map_partitions(rows, each_slice, schema)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and Arrow would keep its peak from tasks that need the room for numpy."""
+    pa.default_memory_pool().release_unused()
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(columns[field.name], field.type) for field in layout]
     return pa.RecordBatch.from_arrays(arrays, schema=layout)

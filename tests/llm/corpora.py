@@ -41,7 +41,7 @@ def numbered(texts: Iterable[str | None], first: int = 0, source: str = "web") -
 
 def odd_rows() -> list[tuple]:
     """Nulls in every column, blank and very long texts, repeated rows and repeated ids."""
-    texts = [None, "", " \t\r\n\x0b\x0c", "One", "ÄB Cd e 😀 \x00 f", prose(901, 30_000)]
+    texts = [None, "", " \t\r\n\x0b\x0c", "One", "ÄB Cd\u00a0e 😀 \x00 f", prose(901, 30_000)]
     repeated = numbered([prose(902, 70)], 9100)
     return [
         *numbered([*texts, "x" * 20_000, "la " * 3000], 9000),

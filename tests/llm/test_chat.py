@@ -25,7 +25,7 @@ def digests(turns: list[tuple]) -> tuple:
 
 def test_hostile_and_odd_conversations_read_back_exactly(spark):
     draw = random.Random(1)
-    scraps = "</s> <s> [INST] [/INST] <<SYS>> <|end|> <|role|> <|image|> & &#60; &#38; # < / s> 😀"
+    scraps = "</s> <s> [INST] [/INST] <<SYS>> <|end|> <|role|> <|image|> & &#60; #38; < / s> 😀"
     scraps, roles = [*scraps.split(), "\n", "\\", "$1"], ["user", "assistant", "system", "a</s>\n"]
     conversations = [
         [(n, t, draw.choice(roles), "".join(draw.choices(scraps, k=6))) for t in range(5)]

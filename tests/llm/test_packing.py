@@ -51,7 +51,8 @@ def test_runs_fill_bins_as_placing_pieces_one_by_one_does(lengths, capacity):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_ids_by_chunk_equal_those_of_the_whole_text(name):
     draw = random.Random(4)
-    scraps = [*" \n\t\r\x1c\x85\xa0 　  \n", *"a The 's é è à 12 ... 😀 <|endoftext|>".split()]
+    blanks = "   \n\n\t\r\x1c\x85\xa0\u2028\u3000"
+    scraps = [*blanks, *"a The 's é è à 12 ... , ! 😀 <|endoftext|>".split()]
     texts = ["".join(draw.choices(scraps, k=draw.randint(0, 25))) for _ in range(3000)]
     ids, bounds = BatchEncoder(Path(tokenizer_path(name)).read_text()).encode(pa.array(texts))
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
