@@ -3,7 +3,8 @@
 In the Cartesian tree over the hashes of a text's tokens, a node is the minimum of its subtree. So
 all passages that contain the node and stay within the subtree have the same min-hash. The triple
 of subtree start, node and subtree end is a compact window. For passages of ``width`` tokens only
-subtrees at least that wide matter, and there are about two of them per ``width`` tokens.
+subtrees at least that wide matter, and there are about two of them per ``width`` tokens. Tied
+minima that follow each other form one window, so a phrase said a thousand times costs just one.
 """
 
 import numpy as np
@@ -19,8 +20,8 @@ def compact_windows(
     """Return the windows of a batch of texts, whose tokens are word shingles, for each hash.
 
     A window has the number of its ``text``, a ``signature`` for hash function and minimum, the
-    word ``anchor`` at which that stands, and the range from ``start`` to ``stop`` of the words at
-    which its passages begin. ``first`` marks one window for each text and signature.
+    word ``anchor`` at which that first stands, and the range from ``start`` to ``stop`` of the
+    words at which its passages begin. ``first`` marks one window for each text and signature.
     """
     words = Words(pc.ascii_lower(texts))
     shingles = window_hashes(word_hashes(words.flat), shingle_words)
@@ -32,15 +33,18 @@ def compact_windows(
         owners = words.owners[nodes]
         origin, end = words.bounds[owners], words.bounds[owners + 1] - shingle_words + 1
         left, right = _subtrees(nodes, values[nodes] >> 32, origin, end)
-        first = np.zeros(len(nodes), bool)
-        first[np.unique(values[nodes] ^ scramble(owners), return_index=True)[1]] = True
+        identities = values[nodes] ^ scramble(owners)
+        opens = np.flatnonzero(np.diff(identities, prepend=~identities[:1]))
+        closes = np.flatnonzero(np.diff(identities, append=~identities[-1:]))
+        first = np.zeros(len(opens), bool)
+        first[np.unique(identities[opens], return_index=True)[1]] = True
         found.append(
             {
-                "text": owners,
-                "signature": values[nodes].view(np.int64),
-                "anchor": nodes - origin,
-                "start": np.maximum(left, nodes - width + 1) - origin,
-                "stop": np.minimum(nodes, right - width) + 1 - origin,
+                "text": owners[opens],
+                "signature": values[nodes[opens]].view(np.int64),
+                "anchor": (nodes - origin)[opens],
+                "start": (np.maximum(left, nodes - width + 1) - origin)[opens],
+                "stop": (np.minimum(nodes, right - width) + 1 - origin)[closes],
                 "first": first,
             }
         )

@@ -6,7 +6,7 @@
 3. An interval join finds the passages that have enough min-hashes in common with one passage of
    such a source, and their Jaccard similarity is verified.
 4. The first holder of a signature may be a bystander. So passages that share all their min-hashes
-   with some document, and yet failed, are compared with each other word for word.
+   with some document, and are still kept, are compared with each other word for word.
 
 Step 4 makes it certain that at most one document keeps a verbatim passage. For near repeats the
 search is a randomized one, and all that it reports is verified.
@@ -33,12 +33,11 @@ from gridhouse.llm.words import (
     word_spans,
 )
 from gridhouse.llm.workers import Columns, map_slices, measure_texts, readable_text
-from gridhouse.operators.frames import stacked
 from gridhouse.runtime.scratch import Store, workspace
 
 _HASH_BYTES = 8
 _WINDOW = "doc long, signature long, anchor int, start int, stop int, first boolean"
-_PAIR = ["doc", "doc_id", "source", "source_id", "shift"]
+_PAIR = ["doc", "doc_id", "source", "source_id"]
 _MATCH = """doc long, doc_id long, source long, source_id long, shift int, start int, stop int,
             similarity double"""
 
@@ -60,11 +59,13 @@ class PassageSearch:
 
 
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """Return the stretches of each ``text`` that repeat a stretch of a source document.
+    """Return the stretches of each ``text`` that it has in common with another document.
 
     A stretch is a run of overlapping passages, from word ``start`` to before word ``stop`` of
-    ``doc_id``. It stands ``shift`` words later in ``source_id``, and ``similarity`` is the least
-    of its passages. ``doc`` and ``source`` are the keys of both documents, hashes of id and text.
+    ``doc_id``, and ``similarity`` is the least among them. ``doc`` is the document's key, a hash
+    of id and text. ``source`` and ``source_id`` name the document that holds the original, which
+    is the document itself if the stretch is that original. Where a whole repeat lines up with one
+    stretch of its source, that begins ``shift`` words later.
     """
     spark = docs.sparkSession
     texts = docs.select(_document_key(), "doc_id", readable_text().alias("text"))
@@ -87,11 +88,15 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
         words = checkpoint(needed.select("doc", "doc_id", hashed), store)
 
         verified = checkpoint(_verified(candidates, words, search), store)
-        settled = _in_both_documents(verified).withColumn("weight", F.lit(-1))
+        settled = verified.selectExpr("doc", "start", "stop", "-1 AS weight")
         doubts = suspects.withColumn("weight", F.lit(1)).unionByName(settled)
         verbatim = _verbatim(overlaps(doubts, ["doc"], weight="weight"), words, search, store)
-        last_word = F.col("stop") + (search.passage_words - 1)
-        return checkpoint(verified.unionByName(verbatim).withColumn("stop", last_word))
+        moved = {edge: F.col(edge) + F.col("shift") for edge in ("start", "stop")}
+        originals = verified.withColumns(
+            {"doc": F.col("source"), "doc_id": F.col("source_id"), "shift": F.lit(0), **moved}
+        )
+        found = verified.unionByName(originals).unionByName(verbatim, allowMissingColumns=True)
+        return checkpoint(found.withColumn("stop", F.col("stop") + (search.passage_words - 1)))
 
 
 def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -99,7 +104,7 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 
     ``repeated_words`` counts the words that it shares with another document, as source or as
     repeat, and ``removed_words`` those cut from it. ``source_ids`` lists its sources, and
-    ``passages`` the stretches as ``find_passages`` gives them.
+    ``passages`` its repeats as ``find_passages`` gives them.
 
     Whole texts are searched; null, empty and short ones stay as they are, as do repeats within
     one text. Rows equal in id and text are one document and get the same result. Any other rows
@@ -108,8 +113,9 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     """
     found = find_passages(docs, search)
     stretch = F.struct("start", "stop", "source_id", "shift", "similarity")
-    listed = found.groupBy("doc").agg(F.sort_array(F.collect_list(stretch)).alias("passages"))
-    repeated = overlaps(_in_both_documents(found), ["doc"])
+    repeats = found.where("doc != source")
+    listed = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(stretch)).alias("passages"))
+    repeated = overlaps(found, ["doc"])
     totals = repeated.groupBy("doc").agg(F.sum(F.col("stop") - F.col("start")).alias("repeated"))
     rows = (
         docs.select(_document_key(), "doc_id", F.make_valid_utf8("text").alias("text"))
@@ -154,11 +160,6 @@ def _document_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("doc")
 
 
-def _in_both_documents(matches: DataFrame) -> DataFrame:
-    moved = matches.selectExpr("source AS doc", "start + shift AS start", "stop + shift AS stop")
-    return stacked([matches.select("doc", "start", "stop"), moved])
-
-
 def _shared_windows(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     """Return the windows whose signature is in several documents, each with the source's."""
 
@@ -220,7 +221,7 @@ def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) ->
         rows = np.searchsorted(bounds, starts, "right") - 1
         moved = batch["start"].to_numpy()[rows] - bounds[rows]
         return {
-            **{name: batch[name].take(rows) for name in _PAIR},
+            **{name: batch[name].take(rows) for name in (*_PAIR, "shift")},
             "start": starts + moved,
             "stop": stops + moved,
             "similarity": np.minimum.reduceat(np.where(passed, similarity, 1.0), starts),
@@ -231,7 +232,7 @@ def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) ->
         candidates.join(words, "doc")
         .select("doc", "doc_id", "source", "shift", "start", "stop", own.alias("own"))
         .join(words.toDF("source", "source_id", "words"), "source")
-        .select(*_PAIR, "start", "own", other.alias("other"))
+        .select(*_PAIR, "shift", "start", "own", other.alias("other"))
     )
     return map_slices(pairs, "own", verify, _MATCH)
 
@@ -257,16 +258,13 @@ def _verbatim(rest: DataFrame, words: DataFrame, search: PassageSearch, store: S
     passages = checkpoint(map_slices(excerpts, "own", digest, schema), store)
     firsts = (
         passages.groupBy("digest")
-        .agg(F.min(F.struct("doc", "start", "doc_id")).alias("head"), F.max("doc").alias("last"))
-        .where("head.doc != last")
-        .selectExpr("digest", "head.doc AS source", "head.doc_id AS source_id", "head.start AS at")
-    )
-    matched = (
-        passages.join(checkpoint(firsts, store), "digest")
-        .where("doc != source")
-        .withColumns({"shift": F.col("at") - F.col("start"), "stop": F.col("start") + 1})
+        .agg(F.min("doc"), F.min_by("doc_id", "doc"), F.max("doc"))
+        .toDF("digest", "source", "source_id", "last")
+        .where("source != last")
     )
-    return overlaps(matched, _PAIR).withColumn("similarity", F.lit(1.0))
+    matched = passages.join(checkpoint(firsts, store), "digest")
+    single = matched.withColumn("stop", F.col("start") + 1)
+    return overlaps(single, _PAIR).withColumn("similarity", F.lit(1.0))
 
 
 def _cut_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:
