@@ -14,6 +14,7 @@ those of the bit that really comes; mixer and map are odd functions, so that giv
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhouse.llm.corpus import bounded_sample
-from gridhouse.llm.words import GOLDEN, Words
+from gridhouse.llm.words import GOLDEN, Words, scramble
 from gridhouse.llm.workers import Columns, map_partitions, measure_texts, readable_text, slices
 
 ORDERS = (1, 3, 5)
@@ -36,11 +37,12 @@ _PRIOR_COUNT = 0.3
 
 _LEAD_IN = b" " * 7
 _STEP_BYTES = 256
-_LANES = 32
-_SCORED_BYTES = 2**24
+_LANES = 64
+_COUNTED_BYTES, _SCORED_BYTES = 2**21, 2**23
 _BLOCK_CELLS = 2**14
 _WARM_UP_TEXT_BYTES = 2**14
 
+_GATE_ROWS = np.eye(_GATES, dtype=np.float32) / _UNITS_PER_LOGIT
 _EVERY_BYTE = 0x0101010101010101
 _TALLY = "block int, cells array<int>, counts array<long>"
 _SCORE = "score double, n_bytes long, bits_per_byte double"
@@ -64,7 +66,7 @@ class ContextMixer:
 
     def measure(self, texts: pa.Array) -> Columns:
         """Score a batch. Texts of similar length run side by side, each with its own mixer."""
-        streams = _streams(texts)
+        streams = [stream for part in slices(texts) for stream in _streams(texts[part])]
         sizes = np.array([len(stream) for stream in streams])
         longest_first, nats = np.argsort(-sizes), np.zeros(len(streams))
         for first in range(0, len(streams), _LANES):
@@ -89,12 +91,17 @@ class ContextMixer:
             nats[:live] += (inside.astype(np.float32) @ costs).sum(axis=(1, 2))
         return nats, weights, bends
 
+    def __setstate__(self, arrays: dict[str, np.ndarray]) -> None:
+        """Copy on arrival in a worker: numpy gives only arrays of its own large memory pages."""
+        vars(self).update({name: array.copy() for name, array in arrays.items()})
+
     def _step(self, grams: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
         """Return the cost by lane, byte and bit, and then move weights and bends downhill."""
         cells, depth = _cells(grams, self.log_odds.shape[1])
-        packed = self.log_odds.view(np.uint32).reshape(-1).take(cells, mode="wrap")
-        inputs = packed.view(np.int8).astype(np.float32)
-        gates = np.eye(_GATES, dtype=np.float32).take(depth, axis=0) / _UNITS_PER_LOGIT
+        inputs = np.empty((PREDICTORS, *grams.shape, 8), np.float32)
+        for predictor, odds in enumerate(self.log_odds.view(np.uint32)):
+            inputs[predictor] = odds.take(cells[predictor], mode="wrap").view(np.int8)
+        gates = _GATE_ROWS.take(depth, axis=0)
 
         mixed = np.einsum("plbi,plbi->lbi", gates @ weights, inputs)
         ramps = [mixed.clip(-knot, knot) for knot in _KNOTS]
@@ -143,7 +150,8 @@ def _corpus_counts(texts: DataFrame, size: int) -> np.ndarray:
     """Sum a table per task, then each block of cells over all tasks, and fetch the totals."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = (batch["text"][part] for batch in batches for part in slices(batch["text"]))
+        columns = (batch["text"] for batch in batches)
+        parts = (column[part] for column in columns for part in slices(column, _COUNTED_BYTES))
         return _tally((pair for part in parts for pair in _counted_cells(part, size)), size)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -158,11 +166,10 @@ def _corpus_counts(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _tally(counted: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[Columns]:
-    table, touched = np.zeros(PREDICTORS * size, np.int64), np.zeros(PREDICTORS * size, bool)
+    table = np.zeros(PREDICTORS * size, np.int64)
     for cells, repeats in counted:
         np.add.at(table, cells, repeats)
-        touched[cells] = True
-    cells = np.flatnonzero(touched)
+    cells = np.flatnonzero(table != 0)
     blocks, starts = np.unique(cells // _BLOCK_CELLS, return_index=True)
     bounds = np.append(starts, len(cells))
     yield {
@@ -183,7 +190,8 @@ def _counted_cells(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.
     for first in range(0, len(grams), _BLOCK_CELLS):
         part = slice(first, first + _BLOCK_CELLS)
         twice = np.repeat(repeats[part], 2)
-        yield from ((cells.reshape(-1), twice) for cells in _cells(grams[part], size)[0])
+        for predictor, cells in enumerate(_cells(grams[part], size)[0]):
+            yield cells.reshape(-1) + np.int64(predictor * size), twice
 
 
 def _streams(texts: pa.Array) -> list[bytes]:
@@ -202,14 +210,23 @@ def _cells(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     since_blank = (blanks - 1) & ~blanks
     contexts = [*(history & (256**order - 1) for order in ORDERS), history & since_blank]
 
-    high, low = grams >> 4 & 15, grams & 15
-    after_high, shift = (high + 1) * GOLDEN, 64 - (size // 16 - 1).bit_length()
-    cells = np.empty((PREDICTORS, *grams.shape, 2), np.uint64)
-    for predictor, context in enumerate(contexts):
-        hashed = (context << 5) * GOLDEN
-        cells[predictor, ..., 0] = (hashed >> shift << 4) + (high + predictor * size)
-        cells[predictor, ..., 1] = (hashed + after_high >> shift << 4) + (low + predictor * size)
-    return cells.view(np.int64), np.bitwise_count(since_blank) >> 3
+    shift, places = 64 - (size // 16 - 1).bit_length(), _places(size).take(grams.astype(np.uint8))
+    pairs = np.stack(contexts)
+    pairs *= GOLDEN
+    pairs >>= shift
+    pairs *= 16 + (16 << 32)
+    pairs ^= places
+    return pairs[..., None].view(np.uint32), np.bitwise_count(since_blank) >> 3
+
+
+@cache
+def _places(size: int) -> np.ndarray:
+    """Return per byte what turns a slot's first cell into the byte's two, by exclusive-or.
+
+    The first half-byte is counted in the slot itself, and leads to another slot for the second.
+    """
+    high, low = np.divmod(np.arange(256, dtype=np.uint64), 16)
+    return high | (scramble(high) % (size // 16) * 16 + low) << 32
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from gridhouse.llm.corpus import checkpoint
 from gridhouse.llm.words import Words, bounds_of
 from gridhouse.llm.workers import Columns, map_partitions, measure_texts, readable_text, slices
 
-_COUNTED_BYTES = 2**24
+_COUNTED_BYTES = 2**23
 _BROADCAST_WORD_BYTES = 24
 _PARTIAL = "n_tokens long, n_known long, log_counts double, rare array<string>"
 
