@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ _VECTOR = "row long, vec_id long, vector array<long>"
 
 _LARGEST_SQUARED_NORM = 2.0**62
 _EXACT_IN_DOUBLES = 2.0**52
+_QUERIES_AT_ONCE = 32
 _NO_SCORE = np.iinfo(np.int64).min
 # Bounds are computed in doubles, and widened by far more than their rounding error.
 _SLACK = 1e-9
@@ -129,9 +131,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    lists = pa.chunked_array([vectors]).combine_chunks()
-    matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
@@ -196,28 +198,31 @@ def _replicated(data: DataFrame, shared_bounds: Broadcast, group_size: int) -> D
 def _best_matches(asking: pa.Table, offered: pa.Table, k: int, width: int) -> pa.Table:
     offered = offered.sort_by("vec_id")
     query_ids, ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-    scores = _inner_products(_matrix(asking["vector"], width), _matrix(offered["vector"], width))
-    scores[query_ids[:, None] == ids] = _NO_SCORE
-
-    wanted = min(k, len(ids))
+    left, right = _multipliable(_matrix(asking["vector"], width), _matrix(offered["vector"], width))
+    found = [np.zeros((3, 0), np.int64)]
+    for first in range(0, len(left), _QUERIES_AT_ONCE):
+        some = slice(first, first + _QUERIES_AT_ONCE)
+        scores = (left[some] @ right.T).astype(np.int64)
+        scores[query_ids[some, None] == ids] = _NO_SCORE
+        rows, columns = _highest(scores, k)
+        found.append(np.stack([first + rows, columns, scores[rows, columns]]))
+    rows, columns, scores = np.hstack(found)
+    matches = [asking["row"].take(rows), query_ids[rows], ids[columns], scores]
+    return pa.table(matches, ["row", "query_id", "vec_id", "score"])
+
+
+def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the places of each row's ``k`` highest scores. Ties go to the earlier column."""
+    wanted = min(k, scores.shape[1])
     kth = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
-    above, tied = scores > kth, scores == kth
-    room = wanted - above.sum(axis=1, keepdims=True)
-    best = above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)
-    rows, columns = np.nonzero(best & (scores != _NO_SCORE))
-    return pa.table(
-        {
-            "row": asking["row"].take(rows),
-            "query_id": query_ids[rows],
-            "vec_id": ids[columns],
-            "score": scores[rows, columns],
-        }
-    )
+    rows, columns = np.nonzero(scores >= np.maximum(kth, _NO_SCORE + 1))
+    best_first = np.lexsort((-scores[rows, columns], rows))
+    kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[kept], columns[kept]
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Multiply in doubles, which is much faster, as long as they hold every sum exactly."""
+def _multipliable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return both as doubles, which multiply much faster, if those hold every sum exactly."""
     longest = [np.linalg.norm(side, axis=1).max(initial=0) for side in (left, right)]
-    if longest[0] * longest[1] >= _EXACT_IN_DOUBLES:
-        return left @ right.T
-    return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
+    kind = float if longest[0] * longest[1] < _EXACT_IN_DOUBLES else np.int64
+    return left.astype(kind), right.astype(kind)

@@ -30,12 +30,12 @@ def clustered(count: int, scale: int = 1) -> list[tuple]:
     return [(n, [x * scale + draw.randint(-3, 3) for x in centres[n % 8]]) for n in range(count)]
 
 
-@pytest.mark.parametrize("scale", [1, 2**22], ids=["small", "beyond doubles"])
-def test_many_groups_and_blocks_give_the_exact_result(spark, scale):
+@pytest.mark.parametrize("scale, group_size", [(1, 1), (2**22, 10)], ids=["small", "huge"])
+def test_many_groups_and_blocks_give_the_exact_result(spark, scale, group_size):
     rows = clustered(500, scale)
     rows += [(n, rows[0][1]) for n in range(500, 750)] + [rows[7], (756, []), (763, [5, -5])]
     data = small_frame(spark, rows, VECTORS).withColumns({"cell": F.lit(1), "row": F.lit(1)})
-    found = search.top_k_join(data.where("vec_id % 7 = 0"), data, 5, 24, 10, 200)
+    found = search.top_k_join(data.where("vec_id % 7 = 0"), data, 5, 24, group_size, 200)
     asking = [row for row in rows if row[0] % 7 == 0]
     assert_same_rows(found.collect(), searched_plainly(asking, rows, 5))
 
