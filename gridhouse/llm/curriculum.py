@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridhouse.llm.corpus import checkpoint, shuffled_offsets, whole_row, word_count
+from gridhouse.llm.corpus import checkpoint, shuffled_offsets, word_count
 from gridhouse.operators.running import running_totals
 
 
@@ -26,7 +26,12 @@ def cycled_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> D
 
 
 def plan_curriculum(
-    docs: DataFrame, schedules: DataFrame, budget: float = 1.5, max_epochs: int = 2, seed: int = 0
+    docs: DataFrame,
+    schedules: DataFrame,
+    budget: float = 1.5,
+    max_epochs: int = 2,
+    seed: int = 0,
+    carried: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Decide how often and when training sees each row of ``doc_id``, ``text`` and ``source``.
 
@@ -35,14 +40,14 @@ def plan_curriculum(
     its own words; the others share the excess. Documents are taken whole, so a source misses its
     target by at most half of one document.
 
-    Returns per input row ``doc`` (a struct of all its columns, whatever their names), ``size``
-    and ``source_size`` in words, the source's ``target``, and ``positions``, one per use. The
-    result does not depend on partitioning. Null is a source of its own and a null id is an id
+    Returns per input row ``doc`` (a struct of the ``carried`` columns, whatever their names),
+    ``size`` and ``source_size`` in words, the source's ``target``, and ``positions``, one per use.
+    The result does not depend on partitioning. Null is a source of its own and a null id is an id
     like any other. Null and empty texts are never used, nor are sources without a schedule.
     Repeated rows queue one behind the other. An empty table gives an empty plan.
     """
     sized = docs.select(
-        whole_row(),
+        F.struct(*carried).alias("doc"),
         F.struct("source").alias("origin"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
         word_count().alias("size"),

@@ -5,6 +5,7 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,15 +56,15 @@ QUALIFY rank <= 20
 """
 
 
-def curriculum_plan(docs: DataFrame) -> DataFrame:
+def curriculum_plan(docs: DataFrame, carried: Sequence[str] = ("*",)) -> DataFrame:
     """Plan a mix of 150% of the words, no source more than twice, by the ``SCHEDULES`` in turn."""
     schedules = curriculum.cycled_schedules(docs, SCHEDULES)
-    return curriculum.plan_curriculum(docs, schedules, budget=1.5, max_epochs=2)
+    return curriculum.plan_curriculum(docs, schedules, budget=1.5, max_epochs=2, carried=carried)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the curriculum takes of each document and when, in order of first use."""
-    plan = curriculum_plan(read_table(spark, folder, "documents"))
+    plan = curriculum_plan(read_table(spark, folder, "documents"), carried=["doc_id"])
     taken = (F.col("size") * F.size("positions")).alias("taken")
     report = plan.select("doc.doc_id", "size", "source_size", "target", taken, "positions")
     return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
