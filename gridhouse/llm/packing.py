@@ -21,6 +21,10 @@ from gridhouse.llm.tokenizing import shared_encoder
 from gridhouse.llm.words import binaries, bounds_of, ranges
 from gridhouse.llm.workers import Columns, map_slices, readable_text
 from gridhouse.operators.frames import small_frame
+from gridhouse.runtime.session import temporary_settings
+
+# Token ids are mostly zero bytes but seldom long repeats, which is all that Snappy could use.
+_ENTROPY_CODED = {"spark.sql.parquet.compression.codec": "zstd"}
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _RUN = "length long, first_rank long, pieces long, first_bin long, per_bin long, first_offset long"
@@ -123,7 +127,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     are taken in the order of a hash of their columns, so reruns agree. Repeated rows are placed
     once each, columns with the two new names are replaced, and no pieces give no rows.
     """
-    keyed = checkpoint(pieces.select(whole_row(), "length", F.xxhash64("*").alias("key")))
+    with temporary_settings(pieces.sparkSession, _ENTROPY_CODED):
+        keyed = checkpoint(pieces.select(whole_row(), "length", F.xxhash64("*").alias("key")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(keyed.groupBy(fitting).count().collect())
     if None in counts:
