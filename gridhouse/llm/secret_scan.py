@@ -6,6 +6,7 @@ unchanged files and unchanged rules cost one hash and no more.
 """
 
 import hashlib
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from uuid import uuid4
@@ -154,22 +155,26 @@ def scan_versions(
 
 
 def redacted(text: Column, findings: Column, mask: str = "[SECRET]") -> Column:
-    """Return the text with one mask in place of each run of overlapping findings."""
+    """Return the text with one mask in place of each run of overlapping findings.
 
-    def state(done: Column, at: Column) -> Column:
-        return F.struct(done.alias("done"), at.cast("long").alias("at"))
+    With starts and ends sorted apart, what stays lies between each end and the next start. It is
+    cut from UTF-32, where a code point is found without reading those before it, so the work is
+    linear in the text however many findings it has.
+    """
+    starts = F.array_prepend(F.sort_array(findings.end), F.lit(0).cast("long"))
+    ends = F.array_append(F.sort_array(findings.start), F.length(text).cast("long"))
 
-    def hide(so_far: Column, span: Column) -> Column:
-        gap = text.substr(so_far.at + 1, span.start - so_far.at)
-        added = F.when(span.start >= so_far.at, F.concat(gap, F.lit(mask))).otherwise("")
-        return state(F.concat(so_far.done, added), F.greatest(so_far.at, span.end))
+    def gaps(wide: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            cut = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            # The decoder drops a leading U+FEFF, which must not be one of the text's own.
+            return F.when(start <= end, F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32"))
 
-    return F.aggregate(
-        findings,
-        state(F.lit(""), F.lit(0)),
-        hide,
-        lambda so_far: F.concat(so_far.done, F.substr(text, so_far.at + 1)),
-    )
+        return F.zip_with(starts, ends, gap)
+
+    # As the argument of a function, the text is encoded once and not for every gap.
+    kept = F.transform(F.array(F.encode(F.make_valid_utf8(text), "UTF-32")), gaps)[0]
+    return F.when(F.size(findings) > 0, F.array_join(kept, mask)).otherwise(text)
 
 
 def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
