@@ -4,9 +4,10 @@ Distinct fingerprints are sorted by their population count and cut into tiles. T
 compared by exclusive-or and bit count, unless their population counts are too far apart for any
 match. To keep the number of tile pairs down, this happens within buckets: if the bits are dealt
 into ``radius + n`` blocks, two fingerprints within the radius agree in at least ``n`` whole blocks.
-No link is lost that way.
+No link is lost that way, whatever ``n`` is, so it is chosen to make the work least.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -24,6 +25,9 @@ from gridhouse.llm.workers import Columns, map_partitions, measure_texts
 
 SEED = 42
 
+# A rough price, in comparisons, of shuffling one copy of a fingerprint into its tile.
+_COPY_COST = 2000
+
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -71,13 +75,15 @@ def drop_near_duplicates(
 
 
 def close_fingerprints(
-    distinct: DataFrame, radius: int, tile_size: int = 512, shared_blocks: int = 1
+    distinct: DataFrame, radius: int, tile_size: int = 512, shared_blocks: int | None = None
 ) -> DataFrame:
     """Return links that connect the values of ``fingerprint`` just as all close pairs would.
 
     More ``shared_blocks`` give smaller buckets for more copies of each fingerprint. At radius 4,
     1 gives five copies in buckets of 13 bits, 2 gives 15 of 21 bits, and 4 gives 70 of 32 bits.
+    The groups are the same for all of them, and the default is the cheapest for this many rows.
     """
+    shared_blocks = shared_blocks or cheapest_shared_blocks(distinct.count(), radius)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -89,6 +95,16 @@ def close_fingerprints(
     return map_partitions(tile_pairs(distinct, radius, tile_size, shared_blocks), compare, LINK)
 
 
+def cheapest_shared_blocks(fingerprints: int, radius: int) -> int:
+    """Weigh a fingerprint's copies against its comparisons, with half its bucket for each copy."""
+
+    def cost(shared: int) -> float:
+        bucket = fingerprints / 2 ** (64 * shared / (radius + shared))
+        return math.comb(radius + shared, shared) * (_COPY_COST + bucket / 2)
+
+    return min(range(1, 65 - radius), key=cost, default=1)
+
+
 def tile_pairs(distinct: DataFrame, radius: int, tile_size: int, shared_blocks: int) -> DataFrame:
     """Return the ``left`` and ``right`` tile of each pair whose population counts allow a match.
 

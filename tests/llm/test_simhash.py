@@ -64,7 +64,7 @@ def test_exactly_one_whole_row_of_each_group_stays(spark, corpus):
     assert_same_rows([row[:1] for row in kept], [(n,) for n in least_ids(rows, groups).values()])
 
 
-@pytest.mark.parametrize("tile_size, shared_blocks", [(5, 1), (64, 2)])
+@pytest.mark.parametrize("tile_size, shared_blocks", [(5, 1), (64, 2), (64, 3)])
 def test_small_tiles_of_a_full_bucket_lose_no_link(spark, tile_size, shared_blocks):
     draw = random.Random(8)
     prints = {sum(1 << bit for bit in draw.sample(range(24), n % 13)) for n in range(300)}
@@ -74,6 +74,12 @@ def test_small_tiles_of_a_full_bucket_lose_no_link(spark, tile_size, shared_bloc
     assert groups_of(links) == groups_of(close_pairs(prints, 4))
 
 
+def test_buckets_stay_small_as_the_corpus_grows():
+    chosen = {10**power: simhash.cheapest_shared_blocks(10**power, 4) for power in range(13)}
+    assert chosen[10**6] == 1
+    assert max(size / 2 ** (64 * n / (4 + n)) for size, n in chosen.items()) < 10_000
+
+
 def test_tiles_with_distant_population_counts_never_meet(spark):
     prints = [(sum(1 << 5 * bit for bit in range(ones)),) for ones in range(13)]
     pairs = simhash.tile_pairs(small_frame(spark, prints, "fingerprint long"), 4, 1, 1).collect()
