@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.llm import curriculum, packing, queries, secret_scan, simhash
 from gridhouse.llm.corpus import checkpoint, read_table
+from gridhouse.runtime.scratch import workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each to the stored result of the last."""
+    """Apply the stages to the folder's ``documents``, each to the stored result of the one before.
+
+    The tables between the stages are each about as large as the corpus, and go when the run ends.
+    """
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
-    return docs
+    with workspace(spark) as store:
+        for stage in earlier:
+            docs = checkpoint(stage(spark, docs, sf_dir), store)
+        return checkpoint(last(spark, docs, sf_dir))
