@@ -31,6 +31,7 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert masked.text == f"{prose(500, 60)} [SECRET]" and masked.n_chars == len(masked.text)
     assert set(mixed) <= set(redacted) and max(Counter(mixed).values()) == 2
     assert Counter(row.doc_id for row in packed if row.piece == 0) == ids[4]
+    assert Counter(corpus_pipeline.run(spark, folder).collect()) == Counter(packed)
 
 
 @pytest.fixture(scope="module")
