@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import DataFrame
 
@@ -92,42 +92,62 @@ def _moments_per_pattern(
     weight: str,
     pooled: Mapping[str, Pooled],
 ) -> DataFrame:
-    """Describe rows that lack the same variables. The arrays run over variables or their pairs."""
+    """Describe rows that lack the same variables, in arrays that run over the variables.
 
-    def covariance(a: str, b: str) -> str:
-        within_rows = f" + avg({pooled[a].covariances[b]})" if a in pooled and b in pooled else ""
-        return f"covar_pop({a}, {b}){within_rows}"
+    Each row of the covariance matrix is a group of its own. As one group, the matrix would need
+    more aggregation buffers than Spark generates code for.
+    """
+    mixed = [name for name in variables if name in pooled]
+
+    def own_columns(number: int, name: str) -> str:
+        pool = pooled.get(name, Pooled(name, name, dict.fromkeys(mixed, "0")))
+        figures = {"_value": name, "_least": pool.low, "_most": pool.high}
+        figures |= {f"_within_{other}": pool.covariances[other] for other in mixed}
+        fields = ", ".join(f"double({figure}) AS {label}" for label, figure in figures.items())
+        return f"struct({number} AS _variable, {fields})"
 
+    def covariance(other: str) -> str:
+        within_rows = f" + avg(_within_{other})" if other in mixed else ""
+        return f"covar_pop(_value, {other}){within_rows}"
+
+    missing = " + ".join(f"if({name} IS NULL, {1 << i}L, 0)" for i, name in enumerate(variables))
     numeric = rows.selectExpr(
-        f"* EXCEPT ({', '.join(variables)})", *(f"double({name}) AS {name}" for name in variables)
+        f"* EXCEPT ({', '.join(variables)})",
+        *(f"double({name}) AS {name}" for name in variables),
+        f"{missing} AS _pattern",
+        f"bigint({weight}) AS _weight",
     )
-    missing = " + ".join(f"if({name} IS NULL, {1 << i}L, 0)" for i, name in enumerate(variables))
-    return aggregate(
-        numeric,
-        [*group, f"{missing} AS _pattern", f"bigint({weight}) AS _weight"],
-        _n=f"sum({weight})",
-        _mean=_array(f"avg({name})" for name in variables),
-        _variance=_array(covariance(name, name) for name in variables),
-        _covariance=_array(covariance(a, b) for a, b in combinations(variables, 2)),
-        _low=_array(f"min({pooled[name].low if name in pooled else name})" for name in variables),
-        _high=_array(f"max({pooled[name].high if name in pooled else name})" for name in variables),
+    pattern = [*group, "_pattern", "_weight"]
+    per_variable = aggregate(
+        numeric.selectExpr("*", f"inline({_array(starmap(own_columns, enumerate(variables)))})"),
+        [*pattern, "_variable"],
+        _n="sum(_weight)",
+        _mean="avg(_value)",
+        _low="min(_least)",
+        _high="max(_most)",
+        _covariance=_array(map(covariance, variables)),
+    )
+    moments = ("_mean", "_low", "_high", "_covariance")
+    listed = f"sort_array(collect_list(struct(_variable, {', '.join(moments)})))"
+    return aggregate(per_variable, pattern, _n="max(_n)", _listed=listed).select(
+        *group, "_n", *(f"_listed.{moment}" for moment in moments)
     )
 
 
 def _moments_per_pair(patterns: DataFrame, group: Sequence[str], variable_count: int) -> DataFrame:
     """Merge, for the variables at positions ``a`` and ``b``, the patterns that have both."""
-    pairs = enumerate(combinations(range(variable_count), 2))
-    numbered = _array(f"({pair}, {a}, {b})" for pair, (a, b) in pairs)
+    pairs = _array(f"({a}, {b})" for a, b in combinations(range(variable_count), 2))
     pair = [*group, "a", "b"]
-    weighted = patterns.selectExpr("*", f"inline({numbered}) AS (pair, a, b)").selectExpr(
-        "*", "if(_covariance[pair] IS NULL, NULL, _n) AS _size"
+    weighted = patterns.selectExpr("*", f"inline({pairs}) AS (a, b)").selectExpr(
+        "*", "if(_covariance[a][b] IS NULL, NULL, _n) AS _size"
     )
-    merges = {"n": "sum(_size)", "joint_spread": "sum(_size * (_covariance[pair] + _a * _b))"}
+    merges = {"n": "sum(_size)", "joint_spread": "sum(_size * (_covariance[a][b] + _a * _b))"}
     deviations = []
     for side in ("a", "b"):
         overall = f"sum(_size * _mean[{side}]) {over(pair)} / sum(_size) {over(pair)}"
         deviations.append(f"_mean[{side}] - {overall} AS _{side}")
-        merges[f"spread_{side}"] = f"sum(_size * (_variance[{side}] + _{side} * _{side}))"
+        variance = f"_covariance[{side}][{side}]"
+        merges[f"spread_{side}"] = f"sum(_size * ({variance} + _{side} * _{side}))"
         merges[f"low_{side}"] = f"min(_low[{side}]) FILTER (WHERE _size > 0)"
         merges[f"high_{side}"] = f"max(_high[{side}]) FILTER (WHERE _size > 0)"
     return aggregate(weighted.selectExpr("*", *deviations), pair, **merges)
