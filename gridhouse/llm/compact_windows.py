@@ -53,8 +53,8 @@ def compact_windows(
 
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
     """Return the exact Jaccard similarity of the sets of each two aligned runs of ``width``."""
-    union = _distinct_counts(np.stack([left, right], axis=1).reshape(-1), 2 * width)[::2]
-    return (_distinct_counts(left, width) + _distinct_counts(right, width) - union) / union
+    union = distinct_counts(np.stack([left, right], axis=1).reshape(-1), 2 * width)[::2]
+    return (distinct_counts(left, width) + distinct_counts(right, width) - union) / union
 
 
 def _wide_nodes(values: np.ndarray, width: int, beginnings: np.ndarray) -> np.ndarray:
@@ -85,7 +85,7 @@ def _subtrees(
     return np.maximum(np.array(left, int), origin), np.minimum(np.array(right, int), end)
 
 
-def _distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
+def distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
     """Count the different values in each run: one less for each repeat that lies wholly in it."""
     order = np.argsort(values, kind="stable")
     repeats = np.flatnonzero((np.diff(values[order]) == 0) & (np.diff(order) < width))

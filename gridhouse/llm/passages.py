@@ -1,17 +1,21 @@
 """Removing passages that nearly or exactly repeat a passage of another document.
 
 1. Every document becomes compact windows, for several hash functions.
-2. Each window is joined to the first document with its signature, and never to all of them, so a
-   passage in a million documents gives a million rows. Documents are ranked by a hash.
+2. As a shortcut, each window is joined to the first document with its signature, so a passage in
+   a million documents gives a million rows. Documents are ranked by a hash.
 3. An interval join finds the passages that have enough min-hashes in common with one passage of
    such a source, and their Jaccard similarity is verified.
 4. The first holder of a signature may be a bystander. So passages that share all their min-hashes
    with some document, and are still kept, are compared with each other word for word.
+5. Those that share enough min-hashes with any documents, and are still kept, are searched among
+   all such passages of all earlier documents. Copies are left to their originals, and a prefix
+   filter skips only pairs that cannot be similar.
 
-Step 4 makes it certain that at most one document keeps a verbatim passage. For near repeats the
-search is a randomized one, and all that it reports is verified.
+At most one document keeps a verbatim passage. A near repeat is missed only if it and its source
+agree in too few min-hashes, whatever other documents hold. All that is reported is verified.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.llm.compact_windows import compact_windows, sliding_jaccard
 from gridhouse.llm.corpus import checkpoint
+from gridhouse.llm.prefix_filter import best_partners, rarest_tokens, smallest_sets
 from gridhouse.llm.words import (
     Words,
     binaries,
@@ -32,7 +37,14 @@ from gridhouse.llm.words import (
     word_hashes,
     word_spans,
 )
-from gridhouse.llm.workers import Columns, map_slices, measure_texts, readable_text
+from gridhouse.llm.workers import (
+    Columns,
+    map_partitions,
+    map_slices,
+    measure_texts,
+    readable_text,
+    slices,
+)
 from gridhouse.runtime.scratch import Store, workspace
 
 _HASH_BYTES = 8
@@ -40,6 +52,11 @@ _WINDOW = "doc long, signature long, anchor int, start int, stop int, first bool
 _PAIR = ["doc", "doc_id", "source", "source_id"]
 _MATCH = """doc long, doc_id long, source long, source_id long, shift int, start int, stop int,
             similarity double"""
+_SHINGLE = "doc long, at int, shingle long, smallest int"
+_PROBE = "doc long, start int, at int, shingle long, largest int"
+
+_FIRST_HOLDERS, _GROWTH = 4, 16
+_PAIRS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -57,6 +74,11 @@ class PassageSearch:
     hashes: int = 6
     votes: int = 2
 
+    @property
+    def width(self) -> int:
+        """The number of shingles in a passage."""
+        return self.passage_words - self.shingle_words + 1
+
 
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Return the stretches of each ``text`` that it has in common with another document.
@@ -79,18 +101,21 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
             "least(stop, source_stop - shift) AS stop",
         )
         candidates = checkpoint(overlaps(aligned, ["doc", "source", "shift"], search.votes), store)
-        suspects = checkpoint(overlaps(shared, ["doc"], search.hashes), store)
+        suspects = checkpoint(overlaps(shared, ["doc"], search.votes), store)
+        alike = checkpoint(overlaps(shared, ["doc"], search.hashes), store)
 
-        both_sides = candidates.select(F.explode(F.array("doc", "source")).alias("doc"))
-        involved = both_sides.union(suspects.select("doc")).distinct()
+        involved = suspects.select("doc").distinct()
         hashed = measure_texts(spark, _hash_words, "words binary").words.alias("words")
         needed = texts.join(involved, "doc", "left_semi").dropDuplicates(["doc"])
         words = checkpoint(needed.select("doc", "doc_id", hashed), store)
 
-        verified = checkpoint(_verified(candidates, words, search), store)
-        settled = verified.selectExpr("doc", "start", "stop", "-1 AS weight")
-        doubts = suspects.withColumn("weight", F.lit(1)).unionByName(settled)
-        verbatim = _verbatim(overlaps(doubts, ["doc"], weight="weight"), words, search, store)
+        compared = checkpoint(_verified(candidates, words, search), store)
+        at_once = compared.where("NOT copy").drop("copy")
+        verbatim = checkpoint(_verbatim(_except(alike, at_once), words, search, store), store)
+        repeats = verbatim.where("doc != source")
+        unsettled = _except(suspects, at_once, repeats)
+        distinct = _except(suspects, compared.where("copy"), repeats)
+        verified = at_once.unionByName(_searched(unsettled, distinct, words, search, store))
         moved = {edge: F.col(edge) + F.col("shift") for edge in ("start", "stop")}
         originals = verified.withColumns(
             {"doc": F.col("source"), "doc_id": F.col("source_id"), "shift": F.lit(0), **moved}
@@ -156,6 +181,14 @@ def overlaps(intervals: DataFrame, keys: list[str], depth: int = 1, weight: str
     )
 
 
+def _except(passages: DataFrame, *others: DataFrame) -> DataFrame:
+    """Return what is left of each document's disjoint ranges without the ``others``."""
+    weighted = passages.selectExpr("doc", "start", "stop", "1 AS weight")
+    for taken in others:
+        weighted = weighted.union(taken.selectExpr("doc", "start", "stop", "-1 AS weight"))
+    return overlaps(weighted, ["doc"], weight="weight")
+
+
 def _document_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("doc")
 
@@ -208,23 +241,29 @@ def _unpacked(excerpts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """Return the parts of the candidates in which every passage is similar enough."""
+    """Return the parts of the candidates in which every passage is similar enough.
+
+    The parts with the very same shingles as their source come once more, marked as ``copy``.
+    """
 
     def verify(batch: pa.RecordBatch) -> Columns:
         (own, bounds), (other, _) = _unpacked(batch["own"]), _unpacked(batch["other"])
         shingles = (window_hashes(side, search.shingle_words) for side in (own, other))
-        similarity = sliding_jaccard(*shingles, search.passage_words - search.shingle_words + 1)
+        similarity = sliding_jaccard(*shingles, search.width)
         beginnings = ranges(bounds[:-1], np.diff(bounds) - search.passage_words + 1)
         passed = np.zeros(len(similarity), bool)
         passed[beginnings] = similarity[beginnings] >= search.similarity
-        starts, stops = runs(passed)
+        similar, copies = runs(passed), runs(passed & (similarity == 1))
+        least = np.minimum.reduceat(np.where(passed, similarity, 1.0), similar[0])
+        starts, stops = np.concatenate([similar, copies], axis=1)
         rows = np.searchsorted(bounds, starts, "right") - 1
         moved = batch["start"].to_numpy()[rows] - bounds[rows]
         return {
             **{name: batch[name].take(rows) for name in (*_PAIR, "shift")},
             "start": starts + moved,
             "stop": stops + moved,
-            "similarity": np.minimum.reduceat(np.where(passed, similarity, 1.0), starts),
+            "similarity": np.append(least, np.ones(len(copies[0]))),
+            "copy": np.arange(len(starts)) >= len(least),
         }
 
     own, other = _excerpt(F.col("start"), search), _excerpt(F.expr("start + shift"), search)
@@ -234,7 +273,7 @@ def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) ->
         .join(words.toDF("source", "source_id", "words"), "source")
         .select(*_PAIR, "shift", "start", "own", other.alias("other"))
     )
-    return map_slices(pairs, "own", verify, _MATCH)
+    return map_slices(pairs, "own", verify, f"{_MATCH}, copy boolean")
 
 
 def _verbatim(rest: DataFrame, words: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
@@ -267,6 +306,195 @@ def _verbatim(rest: DataFrame, words: DataFrame, search: PassageSearch, store: S
     return overlaps(single, _PAIR).withColumn("similarity", F.lit(1.0))
 
 
+def _searched(
+    sought: DataFrame, among: DataFrame, words: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
+    """Match each sought passage with the first document that has a similar one ``among`` these.
+
+    Documents are taken in growing portions until none is left, and a passage drops out with its
+    first match. So the members of a large group of near copies do not all meet each other.
+    """
+    with workspace(words.sparkSession) as briefly:
+        held = _shared_shingles(among, words, search, briefly)
+        probes = checkpoint(_probes(sought, held, words, search), briefly)
+        holders = checkpoint(_holders(held, probes, search), briefly)
+        both_sides = probes.select("doc").union(holders.select("source")).distinct()
+        needed = checkpoint(words.join(both_sides, "doc", "left_semi"), briefly)
+        most_holders = holders.groupBy("shingle", "small").count().agg(F.max("count")).first()[0]
+
+        found = None
+        for portion in _portions(most_holders or 0):
+            rest = probes if found is None else probes.join(found, ["doc", "start"], "left_anti")
+            matches = checkpoint(_matches(rest, holders.where(portion), needed, search), briefly)
+            found = matches if found is None else found.union(matches)
+
+        in_order = Window.partitionBy("doc", "source", "shift").orderBy("start")
+        stretches = (
+            found.withColumn("run", F.col("start") - F.row_number().over(in_order))
+            .groupBy(*_PAIR, "shift", "run")
+            .agg(*(F.min(n).alias(n) for n in ("start", "similarity")), F.max("stop").alias("stop"))
+        )
+        return checkpoint(stretches.drop("run"), store)
+
+
+def _portions(most_holders: int) -> Iterator[Column]:
+    """Cut all keys into rising ranges, the first with a few holders of the commonest shingle."""
+    cuts = [2**64]
+    while most_holders * cuts[0] > _FIRST_HOLDERS * 2**64:
+        cuts.insert(0, cuts[0] // _GROWTH)
+    for low, high in zip([0, *cuts], cuts):
+        yield F.col("source").between(low - 2**63, high - 2**63 - 1)
+
+
+def _shared_shingles(
+    passages: DataFrame, words: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
+    """Return every place of the shingles that the passages of several documents hold."""
+
+    def list_shingles(batch: pa.RecordBatch) -> Columns:
+        hashes, bounds = _unpacked(batch["own"])
+        shingles = window_hashes(hashes, search.shingle_words).view(np.int64)
+        counts = np.diff(bounds) - search.shingle_words + 1
+        places, beginnings = (ranges(bounds[:-1], n) for n in (counts, counts - search.width + 1))
+        return {
+            "doc": np.repeat(batch["doc"].to_numpy(), counts),
+            "at": ranges(batch["start"].to_numpy(), counts),
+            "shingle": shingles[places],
+            "smallest": smallest_sets(shingles, beginnings, search.width)[places],
+        }
+
+    own = _excerpt(F.col("start"), search).alias("own")
+    excerpts = passages.join(words, "doc").select("doc", "start", own)
+    with workspace(words.sparkSession) as briefly:
+        shingles = checkpoint(map_slices(excerpts, "own", list_shingles, _SHINGLE), briefly)
+        census = (
+            shingles.groupBy("shingle")
+            .agg(F.min("doc"), F.max("doc"), F.count("*"))
+            .toDF("shingle", "first", "last", "count")
+            .where("first != last")
+            .drop("last")
+        )
+        return checkpoint(shingles.join(checkpoint(census, briefly), "shingle"), store)
+
+
+def _probes(
+    sought: DataFrame, held: DataFrame, words: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Return for each passage a few shingles, of which any earlier similar passage holds one."""
+
+    def choose(batch: pa.RecordBatch) -> Iterator[Columns]:
+        hashes, bounds = _unpacked(batch["words"])
+        shingles = window_hashes(hashes, search.shingle_words).view(np.int64)
+
+        def fields(name: str) -> list[np.ndarray]:
+            origins = np.repeat(bounds[:-1], batch[name].value_lengths().to_numpy())
+            return [origins, *(field.to_numpy() for field in batch[name].flatten().flatten())]
+
+        origins, at, count = fields("known")
+        counts = np.zeros(len(shingles), np.int64)
+        counts[origins + at] = count
+        origins, start, stop = fields("sought")
+        beginnings = ranges(origins + start, stop - start)
+        rarest = rarest_tokens(shingles, counts, beginnings, search.width, search.similarity)
+        for starts, places, largest in rarest:
+            rows = np.searchsorted(bounds, starts, "right") - 1
+            yield {
+                "doc": batch["doc"].take(rows),
+                "start": starts - bounds[rows],
+                "at": places - bounds[rows],
+                "shingle": shingles[places],
+                "largest": largest,
+            }
+
+    def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = (batch[part] for batch in batches for part in slices(batch["words"]))
+        return (columns for part in parts for columns in choose(part))
+
+    def listed(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        return rows.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias(name))
+
+    known = listed(held.where("doc > first"), "known", "at", "count")
+    rows = listed(sought, "sought", "start", "stop").join(known, "doc").join(words, "doc")
+    return map_partitions(rows, each_slice, _PROBE)
+
+
+def _holders(held: DataFrame, probes: DataFrame, search: PassageSearch) -> DataFrame:
+    """Return places of the probed shingles, at least one in each passage that holds the shingle.
+
+    A passage is the end of one block of its length and the beginning of the next, so the first
+    and last place in each block will do. Places in passages with repeated shingles come once more
+    as ``small``, for the probes that no other passage can match.
+    """
+    kinds = F.when(F.min("smallest") < search.width, F.lit([False, True])).otherwise(F.lit([False]))
+    return (
+        held.join(probes.select("shingle").distinct(), "shingle", "left_semi")
+        .groupBy("shingle", F.col("doc").alias("source"), F.expr(f"at DIV {search.width}"))
+        .agg(
+            F.array_distinct(F.array(F.min("at"), F.max("at"))).alias("places"),
+            F.min("smallest").alias("smallest"),
+            kinds.alias("kinds"),
+        )
+        .withColumn("source_at", F.explode("places"))
+        .select("shingle", "source", "source_at", "smallest", F.explode("kinds").alias("small"))
+    )
+
+
+def _matches(
+    probes: DataFrame, holders: DataFrame, words: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Compare each passage with all that hold one of its probes, and keep its first source."""
+
+    def padded(excerpts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        hashes, bounds = _unpacked(excerpts)
+        counts = np.diff(bounds) - search.passage_words + 1
+        places = bounds[:-1, None] + np.arange(counts.max() + search.width - 1)
+        return window_hashes(hashes, search.shingle_words).take(places, mode="clip"), counts
+
+    def compare(batch: pa.RecordBatch) -> Columns:
+        by_length, found = np.argsort(pc.binary_length(batch["own"]).to_numpy()), []
+        for rows in np.array_split(by_length, len(batch) // _PAIRS_AT_ONCE + 1):
+            sides = (padded(batch[side].take(rows)) for side in ("own", "other"))
+            partners, similarity = best_partners(*sides, search.width)
+            passed = np.nonzero(similarity >= search.similarity)
+            found.append((rows[passed[0]], passed[1], partners[passed], similarity[passed]))
+        rows, offsets, partners, similarity = map(np.concatenate, zip(*found))
+        starts = batch["start"].to_numpy()[rows] + offsets
+        return {
+            **{name: batch[name].take(rows) for name in _PAIR},
+            "shift": batch["source_start"].to_numpy()[rows] + partners - starts,
+            "start": starts,
+            "stop": starts + 1,
+            "similarity": similarity,
+        }
+
+    small = (F.col("largest") < search.width).alias("small")
+    spans = probes.groupBy("doc", F.expr(f"at DIV {search.width}"), "shingle", small).agg(
+        F.min("start").alias("start"),
+        (F.max("start") + 1).alias("stop"),
+        F.max("largest").alias("largest"),
+    )
+    own = _excerpt(F.col("start"), search).alias("own")
+    first = F.greatest(F.col("source_at") - (search.width - 1), F.lit(0))
+    count = F.col("source_at") - first + search.passage_words
+    other = F.substring("words", first * _HASH_BYTES + 1, count * _HASH_BYTES).alias("other")
+    pairs = (
+        spans.join(holders, ["shingle", "small"])
+        .where("source < doc AND smallest <= largest")
+        .join(words, "doc")
+        .select("doc", "doc_id", "start", own, "source", "source_at")
+        .join(words.toDF("source", "source_id", "words"), "source")
+        .select(*_PAIR, "start", "own", first.alias("source_start"), other)
+    )
+    match = F.struct("source", "source_id", "shift", "similarity")
+    return (
+        map_slices(pairs, "other", compare, _MATCH)
+        .groupBy("doc", "doc_id", "start", "stop")
+        .agg(F.min_by(match, F.struct("source", -F.col("similarity"), "shift")).alias("match"))
+        .join(probes, ["doc", "start"], "left_semi")
+        .select("doc", "doc_id", "start", "stop", "match.*")
+    )
+
+
 def _cut_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:
     cut = map(_without, texts.to_pylist(), passages.to_pylist())
     return pa.array(cut, pa.struct({"removed_words": pa.int64(), "text": texts.type}))

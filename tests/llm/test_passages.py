@@ -9,7 +9,8 @@ import pytest
 
 from gridhouse.llm import queries
 from gridhouse.llm.compact_windows import compact_windows, sliding_jaccard
-from tests.llm.corpora import lower_words, numbered, odd_rows, prose, words, write_corpus
+from gridhouse.llm.passages import find_passages
+from tests.llm.corpora import documents, lower_words, numbered, odd_rows, prose, words, write_corpus
 
 
 def passages_of(text: str | None, size: int = 50, shingle: int = 5) -> list[frozenset]:
@@ -115,3 +116,40 @@ def test_odd_rows_stay_and_one_of_two_long_copies_is_emptied(cases):
     assert [(row.removed_words, row.text) for row in results if row.passages] == [(30_000, "")]
     others = Counter((row.doc_id, row.text) for row in results if not row.repeated_words)
     assert others == Counter(row[:2] for row in odd_rows() if row[0] != 9005)
+
+
+def test_edited_copies_behind_bystanders_are_found_as_by_brute_force(spark):
+    def keys_of(rows: list[tuple]) -> dict[int, int]:
+        return dict(documents(spark, rows).selectExpr("doc_id", "xxhash64(doc_id, text)").collect())
+
+    phrases, copies = [], []
+    for seed in range(100, 106):
+        core = prose(seed, 60).split()
+        own = [" ".join(core[at : at + 20]) for at in range(0, 50, 10)]
+        scattered = [f"{phrase} {prose(seed * 10 + n, 50)}" for n, phrase in enumerate(own)]
+        phrases += own
+        for edit in ([], ["other"], ["more", core[30]], [core[30]]):
+            lead = scattered if edit == [core[30]] else []
+            copies.append(" ".join([*lead, *core[:30], *edit, *core[31:]]))
+        copies += [" ".join((core[:23] * 4)[cut : cut + 55] + [f"end{cut}"]) for cut in (0, 9)]
+    # Each phrase gets the one of 50 ids that ranks it first, so that it hides the true sources.
+    tried = numbered([phrase for phrase in phrases for _ in range(50)], 1000)
+    keys = keys_of(tried + numbered(copies))
+    choices = (tried[at : at + 50] for at in range(0, len(tried), 50))
+    rows = [min(choice, key=lambda row: keys[row[0]]) for choice in choices] + numbered(copies)
+
+    own = {row[0]: passages_of(row[1]) for row in rows}
+    similar = {
+        (doc, at)
+        for doc in own
+        for at, p in enumerate(own[doc])
+        if any(jaccard(p, q) >= 0.8 for n in own if keys[n] < keys[doc] for q in own[n])
+    }
+    reported = set()
+    for found in find_passages(documents(spark, rows)).where("doc != source").collect():
+        mine, theirs = own[found.doc_id], own[found.source_id]
+        starts = range(found.start, found.stop - 49)
+        assert found.similarity == min(jaccard(mine[at], theirs[at + found.shift]) for at in starts)
+        reported |= {(found.doc_id, at) for at in starts}
+    assert len(reported) == len(similar) > 100
+    assert reported == similar
