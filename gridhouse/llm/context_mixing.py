@@ -1,107 +1,176 @@
 """A bit-level language model by online logistic context mixing.
 
 The model reads a text as its words, A-Z in lower case, with single blanks between them and a line
-feed as the end. Each predictor hashes one context, some last bytes or the word so far, to counts
+feed as the end. Each predictor looks one context, some last bytes or the word so far, up in counts
 from the whole corpus and states log odds for the next bit. A mixer adds them up with weights that
 are gated by the place of the byte in its word and of the bit in its byte, and an adaptive map
 refines the sum. Weights and map go on learning within each text, from bytes already paid for, so
 a score is a true probability and depends on no other text being scored.
 
-A slot holds the counts of the 16 half-bytes that can follow its context. Log odds are always
-those of the bit that really comes; mixer and map are odd functions, so that gives nothing away.
+Log odds are always those of the bit that really comes; mixer and map are odd functions, so that
+gives nothing away.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhouse.llm.corpus import bounded_sample
-from gridhouse.llm.words import GOLDEN, Words, scramble
-from gridhouse.llm.workers import Columns, map_partitions, measure_texts, readable_text, slices
-
-ORDERS = (1, 3, 5)
-PREDICTORS = len(ORDERS) + 1
+from gridhouse.llm.context_counts import (
+    COUNTED_BYTES,
+    PREDICTORS,
+    UNITS_PER_LOGIT,
+    Slots,
+    byte_streams,
+    cell_log_odds,
+    count_contexts,
+    look_up,
+    unpack_slots,
+    with_rare_slots,
+)
+from gridhouse.llm.corpus import bounded_sample, checkpoint, whole_row
+from gridhouse.llm.words import bounds_of
+from gridhouse.llm.workers import Columns, map_partitions, readable_text, slices
+from gridhouse.runtime.scratch import materialize, workspace
 
 _GATES = 8
 _KNOTS = (1.5, 4.0)
 _MIXER_RATE, _MAP_RATE, _LARGEST_STEP = 0.003, 0.00005, 0.05
-_UNITS_PER_LOGIT = 12
-_PRIOR_COUNT = 0.3
 
-_LEAD_IN = b" " * 7
 _STEP_BYTES = 256
-_LANES = 64
-_COUNTED_BYTES, _SCORED_BYTES = 2**21, 2**23
-_BLOCK_CELLS = 2**14
+_LANES, _WARM_UP_LANES = 64, 8
+_SCORED_BYTES = 2**23
 _WARM_UP_TEXT_BYTES = 2**14
 
-_GATE_ROWS = np.eye(_GATES, dtype=np.float32) / _UNITS_PER_LOGIT
-_EVERY_BYTE = 0x0101010101010101
-_TALLY = "block int, cells array<int>, counts array<long>"
+_GATE_ROWS = np.eye(_GATES, dtype=np.float32) / UNITS_PER_LOGIT
 _SCORE = "score double, n_bytes long, bits_per_byte double"
 
+# What the predictors say of each different gram, and each stream as rows of that table.
+_Streams = tuple[np.ndarray, list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The predictors' log odds by cell and bit, and what mixer and map start each text with."""
+    """The predictors' frequent and rare counts, and what mixer and map start each text with."""
 
-    log_odds: np.ndarray
+    frequent: Broadcast
+    rare: DataFrame | None
     weights: np.ndarray
     bends: np.ndarray
 
-    def scores(self, spark: SparkSession) -> Column:
-        """Return ``score`` (log10 probability), ``n_bytes`` and ``bits_per_byte`` of ``text``.
+    @property
+    def log_odds(self) -> np.ndarray:
+        """The log odds in the frequent contexts, by cell and bit."""
+        counts = self.frequent.value[1]
+        return cell_log_odds(counts, np.arange(counts.size))
+
+    def with_scores(self, docs: DataFrame) -> DataFrame:
+        """Add ``mixed``: ``score`` (log10 probability), ``n_bytes`` and ``bits_per_byte``.
 
         Texts are scored whole, a null or empty one as the end alone. Equal texts score equally.
         """
-        model = spark.sparkContext.broadcast(self)
-        return measure_texts(spark, lambda texts: model.value.measure(texts), _SCORE, _SCORED_BYTES)
+        model = replace(self, rare=None)
+
+        @F.arrow_udf(_SCORE)
+        def measured(texts: pa.Array, rare: pa.Array) -> pa.Array:
+            parts = slices(texts, _SCORED_BYTES)
+            found = (model.measure(texts[p], unpack_slots(rare[p].flatten())) for p in parts)
+            return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in found])
 
-    def measure(self, texts: pa.Array) -> Columns:
+        rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), whole_row())
+        text = readable_text("doc.text")
+        texts = rows.select("key", text.alias("text"))
+        joined = with_rare_slots(rows, texts, self.frequent, self.rare, materialize)
+        return joined.select("doc.*", measured(text, "rare").alias("mixed"))
+
+    def measure(self, texts: pa.Array, *joined: Slots) -> Columns:
         """Score a batch. Texts of similar length run side by side, each with its own mixer."""
-        streams = [stream for part in slices(texts) for stream in _streams(texts[part])]
+        tables, parts = self._tables(*joined), slices(texts, COUNTED_BYTES)
+        grams, streams = _gathered(look_up(byte_streams(texts[part]), tables) for part in parts)
         sizes = np.array([len(stream) for stream in streams])
         longest_first, nats = np.argsort(-sizes), np.zeros(len(streams))
         for first in range(0, len(streams), _LANES):
             lanes = longest_first[first : first + _LANES]
-            nats[lanes] = self.read([streams[lane] for lane in lanes])[0]
+            nats[lanes] = self._mix(grams, [streams[lane] for lane in lanes])[0]
         bits_per_byte = nats / math.log(2) / sizes
         return {"score": -nats / math.log(10), "n_bytes": sizes, "bits_per_byte": bits_per_byte}
 
     def read(self, streams: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the cost in nats of each stream, longest first, and its last weights and bends."""
+        return self._mix(*_gathered([look_up(streams, self._tables())]))
+
+    def warmed_up(self, texts: DataFrame) -> "ContextMixer":
+        """Learn the first weights and bends from counted texts.
+
+        The texts of each ``key`` are read in one run, in the order of ``lot`` and against counts
+        without them. What the runs end with is averaged by their bytes.
+        """
+        model = replace(self, rare=None)
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            rows = (row for batch in batches for row in zip(batch["texts"], batch["rare"]))
+            runs = (model._left_out(own.values, rare.values) for own, rare in rows)
+            while lanes := sorted(islice(runs, _WARM_UP_LANES), key=lambda run: -len(run[1][0])):
+                grams, streams = _gathered(lanes)
+                lanes.clear()
+                _, weights, bends = model._mix(grams, streams)
+                ends = np.hstack([weights.swapaxes(0, 1).reshape(len(streams), -1), bends.T])
+                yield {"size": [len(stream) for stream in streams], "ends": ends.tolist()}
+
+        in_order = F.sort_array(F.collect_list(F.struct("lot", "text"))).text
+        groups = texts.groupBy("key").agg(in_order.alias("texts"))
+        with workspace(texts.sparkSession) as store:
+            groups = with_rare_slots(groups, texts, self.frequent, self.rare, store)
+            fitted = checkpoint(map_partitions(groups, fit, "size long, ends array<double>"), store)
+            # Decimals add up to the same in any order.
+            total = F.sum((F.col("col") * F.col("size")).cast("decimal(28, 8)")).cast("double")
+            by_place = fitted.select("size", F.posexplode("ends")).groupBy("pos")
+            means = sorted(by_place.agg(total / F.sum("size")).collect())
+        if not means:
+            return self
+        weights, bends = np.split(np.float32([mean for _, mean in means]), [self.weights.size])
+        return replace(self, weights=weights.reshape(self.weights.shape), bends=bends)
+
+    def _tables(self, *joined: Slots) -> list[Slots]:
+        if self.rare is not None:
+            raise ValueError("This model's rare contexts are in a Spark table. Use with_scores.")
+        return [self.frequent.value, *joined]
+
+    def _left_out(self, texts: pa.Array, rare: pa.Array | None) -> _Streams:
+        tables = self._tables() if rare is None else self._tables(unpack_slots(rare))
+        streams = [stream for part in slices(texts) for stream in byte_streams(texts[part])]
+        grams, ids = look_up(streams, tables, leave_out=True)
+        return grams, [np.concatenate(ids)]
+
+    def _mix(
+        self, grams: np.ndarray, streams: list[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         weights = np.repeat(self.weights[:, None], len(streams), axis=1)
         bends = np.repeat(self.bends[:, None], len(streams), axis=1)
         sizes, nats = np.array([len(stream) for stream in streams]), np.zeros(len(streams))
-        padded = [_LEAD_IN + stream + bytes(_STEP_BYTES) for stream in streams]
-        width = len(_LEAD_IN) + _STEP_BYTES
+        padding = np.zeros(_STEP_BYTES, np.int32)
+        padded = np.concatenate([part for stream in streams for part in (stream, padding)])
+        windows, origins = sliding_window_view(padded, _STEP_BYTES), bounds_of(sizes + _STEP_BYTES)
         for start in range(0, sizes[0], _STEP_BYTES):
             live = np.count_nonzero(sizes > start)
-            window = b"".join([stream[start : start + width] for stream in padded[:live]])
-            grams = np.ndarray((live, _STEP_BYTES), ">u8", window, strides=(width, 1))
-            costs = self._step(grams.astype(np.uint64), weights[:, :live], bends[:, :live])
+            window = grams.take(windows[origins[:live] + start], axis=0)
+            costs = self._step(window, weights[:, :live], bends[:, :live])
             inside = np.arange(start, start + _STEP_BYTES) < sizes[:live, None, None]
             nats[:live] += (inside.astype(np.float32) @ costs).sum(axis=(1, 2))
         return nats, weights, bends
 
-    def __setstate__(self, arrays: dict[str, np.ndarray]) -> None:
-        """Copy on arrival in a worker: numpy gives only arrays of its own large memory pages."""
-        vars(self).update({name: array.copy() for name, array in arrays.items()})
-
     def _step(self, grams: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
         """Return the cost by lane, byte and bit, and then move weights and bends downhill."""
-        cells, depth = _cells(grams, self.log_odds.shape[1])
-        inputs = np.empty((PREDICTORS, *grams.shape, 8), np.float32)
-        for predictor, odds in enumerate(self.log_odds.view(np.uint32)):
-            inputs[predictor] = odds.take(cells[predictor], mode="wrap").view(np.int8)
-        gates = _GATE_ROWS.take(depth, axis=0)
+        odds = np.ascontiguousarray(grams.transpose(2, 0, 1)[:PREDICTORS])
+        inputs = odds[..., None].view(np.int8).astype(np.float32)
+        gates = _GATE_ROWS.take(grams[..., PREDICTORS], axis=0)
 
         mixed = np.einsum("plbi,plbi->lbi", gates @ weights, inputs)
         ramps = [mixed.clip(-knot, knot) for knot in _KNOTS]
@@ -122,127 +191,35 @@ def train_context_mixer(
 ) -> ContextMixer:
     """Count the contexts of every byte of every ``text``, and warm the mixer up.
 
-    The model takes ``256 * 2**slot_bits`` bytes whatever the corpus; more bits mean fewer
-    collisions. The mixer's first weights are learnt on at most ``warm_up_texts`` texts of up to
-    16 KiB, against counts without them, so that it trusts long contexts only as far as new text
-    allows. Repeated rows count each. An empty table gives even odds.
+    At most ``2**slot_bits`` slots per predictor, on average, are broadcast and the others joined,
+    which changes no score. The mixer's first weights are learnt on at most ``warm_up_texts`` texts
+    of up to 16 KiB, against counts without them, so that it trusts long contexts only as far as
+    new text allows. Repeated rows count each. An empty table gives even odds.
     """
-    size = 16 << slot_bits
     texts = docs.select("doc_id", readable_text().alias("text"))
-    counts = _corpus_counts(texts.select("text"), size)
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    frequent, rare = count_contexts(texts.select("text"), n_bytes, PREDICTORS << slot_bits)
     model = ContextMixer(
-        _log_odds(counts),
+        docs.sparkSession.sparkContext.broadcast(frequent),
+        rare,
         np.full((PREDICTORS, _GATES, 8), 1 / PREDICTORS, np.float32),
         np.zeros(len(_KNOTS), np.float32),
     )
     total, lot = docs.count(), F.xxhash64("doc_id", "text")
     drawn = bounded_sample(texts, lot, min(warm_up_texts, total // 8), total)
     short = drawn.where(F.octet_length("text") <= _WARM_UP_TEXT_BYTES)
-    sample = short.toArrow()["text"].combine_chunks()
-    for cells, repeats in _counted_cells(sample, size):
-        np.subtract.at(counts, cells, repeats.astype(np.float32))
-    unseen = replace(model, log_odds=_log_odds(counts.clip(0, out=counts)))
-    _, weights, bends = unseen.read([b"".join(_streams(sample))])
-    return replace(model, weights=weights[:, 0], bends=bends[:, 0])
-
-
-def _corpus_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """Sum a table per task, then each block of cells over all tasks, and fetch the totals."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        columns = (batch["text"] for batch in batches)
-        parts = (column[part] for column in columns for part in slices(column, _COUNTED_BYTES))
-        return _tally((pair for part in parts for pair in _counted_cells(part, size)), size)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _tally(map(_listed_cells, batches), size)
-
-    by_block = map_partitions(texts, count, _TALLY).repartition("block")
-    totals = map_partitions(by_block, merge, _TALLY)
-    counts = np.zeros(PREDICTORS * size, np.float32)
-    for cells, repeats in map(_listed_cells, totals.toArrow().to_batches()):
-        counts[cells] = repeats
-    return counts
-
-
-def _tally(counted: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[Columns]:
-    table = np.zeros(PREDICTORS * size, np.int64)
-    for cells, repeats in counted:
-        np.add.at(table, cells, repeats)
-    cells = np.flatnonzero(table != 0)
-    blocks, starts = np.unique(cells // _BLOCK_CELLS, return_index=True)
-    bounds = np.append(starts, len(cells))
-    yield {
-        "block": blocks,
-        "cells": pa.ListArray.from_arrays(bounds, cells),
-        "counts": pa.ListArray.from_arrays(bounds, table[cells]),
-    }
-
-
-def _listed_cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()
-
-
-def _counted_cells(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    streams = [_LEAD_IN + stream for stream in _streams(texts)]
-    views = [np.ndarray(len(s) - len(_LEAD_IN), ">u8", s, strides=(1,)) for s in streams]
-    grams, repeats = np.unique(np.concatenate([np.zeros(0, np.uint64), *views]), return_counts=True)
-    for first in range(0, len(grams), _BLOCK_CELLS):
-        part = slice(first, first + _BLOCK_CELLS)
-        twice = np.repeat(repeats[part], 2)
-        for predictor, cells in enumerate(_cells(grams[part], size)[0]):
-            yield cells.reshape(-1) + np.int64(predictor * size), twice
-
-
-def _streams(texts: pa.Array) -> list[bytes]:
-    joined = Words(pc.ascii_lower(texts)).joined().cast(pa.large_binary())
-    return [text + b"\n" for text in joined.to_pylist()]
-
-
-def _cells(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return each predictor's cells for both halves of a byte, and the byte's depth in its word.
-
-    A gram is a number whose lowest byte is to be predicted from the seven above it.
-    """
-    history = grams >> 8
-    unblanked = history ^ (ord(" ") * (_EVERY_BYTE >> 8))
-    blanks = (unblanked - _EVERY_BYTE) & ~unblanked & (0x80 * _EVERY_BYTE)
-    since_blank = (blanks - 1) & ~blanks
-    contexts = [*(history & (256**order - 1) for order in ORDERS), history & since_blank]
-
-    shift, places = 64 - (size // 16 - 1).bit_length(), _places(size).take(grams.astype(np.uint8))
-    pairs = np.stack(contexts)
-    pairs *= GOLDEN
-    pairs >>= shift
-    pairs *= 16 + (16 << 32)
-    pairs ^= places
-    return pairs[..., None].view(np.uint32), np.bitwise_count(since_blank) >> 3
-
-
-@cache
-def _places(size: int) -> np.ndarray:
-    """Return per byte what turns a slot's first cell into the byte's two, by exclusive-or.
-
-    The first half-byte is counted in the slot itself, and leads to another slot for the second.
-    """
-    high, low = np.divmod(np.arange(256, dtype=np.uint64), 16)
-    return high | (scramble(high) % (size // 16) * 16 + low) << 32
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """Return for each cell the log odds of its four bits, each given those before it."""
-    slots = counts.reshape(-1, 16)
-    table, used = np.zeros((len(slots), 16, 4), np.int8), np.flatnonzero(slots.any(axis=1))
-    for part in np.array_split(used, len(used) // _BLOCK_CELLS + 1):
-        nodes = slots[part]
-        for bit in (3, 2, 1, 0):
-            zeros, ones = nodes[:, ::2], nodes[:, 1::2]
-            odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) * _UNITS_PER_LOGIT
-            units = odds.round().clip(-127, 127).astype(np.int8)
-            both = np.stack([-units, units], axis=-1).reshape(nodes.shape)
-            table[part, :, bit] = np.repeat(both, 8 >> bit, axis=1)
-            nodes = zeros + ones
-    return table.reshape(PREDICTORS, -1, 4)
+    return model.warmed_up(short.select(F.lit(0).alias("key"), lot.alias("lot"), "text"))
+
+
+def _gathered(parts: Iterable[_Streams]) -> _Streams:
+    """Put the grams of all parts into one table, whose first row is padding with even odds."""
+    tables, streams = [np.zeros((1, PREDICTORS + 1), np.int64)], []
+    for grams, own in parts:
+        offset = sum(map(len, tables))
+        streams += [ids + offset for ids in own]
+        tables.append(grams)
+    pa.default_memory_pool().release_unused()
+    return np.concatenate(tables), streams
 
 
 def _limited(step: np.ndarray) -> np.ndarray:

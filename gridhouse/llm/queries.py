@@ -143,9 +143,9 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = in_fold(HELD_OUT_FOLD, LANGUAGE_MODEL_FOLDS)
     training = docs.where(~held_out)
-    mixed = context_mixing.train_context_mixer(training).scores(spark)
-    carried = F.struct("doc_id", held_out.alias("held_out"), mixed.alias("mixed"))
-    return unigram.score_by_word_counts(docs, training, carried).select(
+    scored = context_mixing.train_context_mixer(training).with_scores(docs)
+    carried = F.struct("doc_id", held_out.alias("held_out"), "mixed")
+    return unigram.score_by_word_counts(scored, training, carried).select(
         "carried.doc_id",
         "carried.held_out",
         "n_tokens",

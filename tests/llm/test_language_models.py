@@ -79,3 +79,21 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
     other = train_context_mixer(documents(spark, ROWS).repartition(7), slot_bits=14)
     assert np.array_equal(other.log_odds, model.log_odds)
     assert np.array_equal(other.weights, model.weights)
+
+
+def test_an_unseen_context_takes_no_odds_from_another(model):
+    # Made up for the test: no training text holds any of these bytes.
+    unseen = bytes(random.Random(6).choices(b"0123456789#$%&", k=3000))
+    whole, lead_in = model.read([unseen, unseen[:1]])[0]
+    assert (whole - lead_in) / math.log(2) == pytest.approx(8 * 2999, rel=1e-5)
+
+
+@pytest.mark.parametrize("slot_bits", [0, 8])
+def test_rare_contexts_are_scored_exactly_through_the_join(spark, model, slot_bits):
+    small = train_context_mixer(documents(spark, ROWS), slot_bits=slot_bits)
+    assert np.array_equal(small.weights, model.weights)
+    assert len(small.frequent.value[0]) <= 4 << slot_bits < len(model.frequent.value[0])
+    rows = ROWS[:20] + odd_rows()
+    scored = small.with_scores(documents(spark, rows)).select("text", "mixed.score").collect()
+    expected = model.measure(pa.array([row[1] or "" for row in rows]))["score"]
+    assert Counter(map(tuple, scored)) == Counter(zip((row[1] for row in rows), expected))
