@@ -35,7 +35,7 @@ from gridhouse.llm.context_counts import (
     unpack_slots,
     with_rare_slots,
 )
-from gridhouse.llm.corpus import bounded_sample, checkpoint, whole_row
+from gridhouse.llm.corpus import checkpoint, whole_row
 from gridhouse.llm.words import bounds_of
 from gridhouse.llm.workers import Columns, map_partitions, readable_text, slices
 from gridhouse.runtime.scratch import materialize, workspace
@@ -47,7 +47,7 @@ _MIXER_RATE, _MAP_RATE, _LARGEST_STEP = 0.003, 0.00005, 0.05
 _STEP_BYTES = 256
 _LANES, _WARM_UP_LANES = 64, 8
 _SCORED_BYTES = 2**23
-_WARM_UP_TEXT_BYTES = 2**14
+_RUN_BYTES, _LEAST_RUNS = 2**19, 8
 
 _GATE_ROWS = np.eye(_GATES, dtype=np.float32) / UNITS_PER_LOGIT
 _SCORE = "score double, n_bytes long, bits_per_byte double"
@@ -186,15 +186,13 @@ class ContextMixer:
         return np.log(inverse)
 
 
-def train_context_mixer(
-    docs: DataFrame, slot_bits: int = 18, warm_up_texts: int = 256
-) -> ContextMixer:
+def train_context_mixer(docs: DataFrame, slot_bits: int = 18) -> ContextMixer:
     """Count the contexts of every byte of every ``text``, and warm the mixer up.
 
     At most ``2**slot_bits`` slots per predictor, on average, are broadcast and the others joined,
-    which changes no score. The mixer's first weights are learnt on at most ``warm_up_texts`` texts
-    of up to 16 KiB, against counts without them, so that it trusts long contexts only as far as
-    new text allows. Repeated rows count each. An empty table gives even odds.
+    which changes no score. The mixer's first weights are learnt on all texts, in runs of about
+    512 KiB, each against counts without it, so that it trusts long contexts only as far as new
+    text allows. Repeated rows count each. An empty table gives even odds.
     """
     texts = docs.select("doc_id", readable_text().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
@@ -205,10 +203,8 @@ def train_context_mixer(
         np.full((PREDICTORS, _GATES, 8), 1 / PREDICTORS, np.float32),
         np.zeros(len(_KNOTS), np.float32),
     )
-    total, lot = docs.count(), F.xxhash64("doc_id", "text")
-    drawn = bounded_sample(texts, lot, min(warm_up_texts, total // 8), total)
-    short = drawn.where(F.octet_length("text") <= _WARM_UP_TEXT_BYTES)
-    return model.warmed_up(short.select(F.lit(0).alias("key"), lot.alias("lot"), "text"))
+    runs, lot = max(n_bytes // _RUN_BYTES, _LEAST_RUNS), F.xxhash64("doc_id", "text")
+    return model.warmed_up(texts.select(F.pmod(lot, runs).alias("key"), lot.alias("lot"), "text"))
 
 
 def _gathered(parts: Iterable[_Streams]) -> _Streams:

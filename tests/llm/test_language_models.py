@@ -97,3 +97,15 @@ def test_rare_contexts_are_scored_exactly_through_the_join(spark, model, slot_bi
     scored = small.with_scores(documents(spark, rows)).select("text", "mixed.score").collect()
     expected = model.measure(pa.array([row[1] or "" for row in rows]))["score"]
     assert Counter(map(tuple, scored)) == Counter(zip((row[1] for row in rows), expected))
+
+
+def test_every_text_however_long_shapes_the_first_weights_by_its_bytes(spark):
+    texts = [prose(n, 3000 * n) for n in (1, 2, 3)]
+    docs = documents(spark, numbered(texts))
+    trained = train_context_mixer(docs)
+    assert np.ptp(trained.weights) > 0.1
+
+    runs = docs.selectExpr("doc_id AS key", "doc_id AS lot", "text")
+    alone = [trained.warmed_up(runs.where(F.col("key") == n)).weights for n in range(3)]
+    expected = np.average(alone, axis=0, weights=[len(text.encode()) + 1 for text in texts])
+    assert trained.warmed_up(runs).weights == pytest.approx(expected, abs=1e-6)
