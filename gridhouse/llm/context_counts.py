@@ -3,23 +3,24 @@
 A slot holds the counts of the 16 half-bytes that can follow its context. Its key spells out the
 predictor, the whole context and, for the second half of a byte, the first, so no two contexts
 share one. A bounded number of frequent slots is kept in memory. All others stay in a Spark table
-and are joined to the texts that need them, and so the join has no hot keys.
+and are joined to the texts that need them, and so the join has no hot keys. Bundles of texts ask
+for them by the block, so that a shuffled row carries many slots.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.llm.corpus import checkpoint
-from gridhouse.llm.words import Words, binaries, bounds_of, raw_bytes, scramble
+from gridhouse.llm.words import Words, binaries, bounds_of, ranges, raw_bytes, scramble
 from gridhouse.llm.workers import Columns, map_partitions, slices
-from gridhouse.runtime.scratch import Store
 
 ORDERS = (1, 3, 5)
 PREDICTORS = len(ORDERS) + 1
@@ -33,35 +34,36 @@ _EVERY_BYTE = 0x0101010101010101
 _BLOCK_BYTES = 2**23
 _CELLS_AT_ONCE = 2**12
 _TALLIED_PAIRS = 2**20
-_RECORD = np.dtype([("slot", "<i8"), ("counts", "<f4", 16)])
+# Most slots have seen one half-byte only, so just the filled cells are stored.
+_RECORD = np.dtype([("slot", "<i8"), ("cell", "u1"), ("count", "<f4")])
 _TALLY = "predictor int, block long, pairs binary, counts binary"
 
 # Sorted keys, and 16 counts for each.
 Slots = tuple[np.ndarray, np.ndarray]
 
 
-def count_contexts(texts: DataFrame, n_bytes: int, limit: int) -> tuple[Slots, DataFrame | None]:
+@dataclass(frozen=True)
+class RareSlots:
+    """Packed ``records`` by ``block``, to which a hash of their context deals the slots."""
+
+    table: DataFrame
+    blocks: int
+
+
+def count_contexts(texts: DataFrame, n_bytes: int, limit: int) -> tuple[Slots, RareSlots | None]:
     """Return at most ``limit`` frequent slots of all ``text``, and the others if there are any."""
     blocks = n_bytes // _BLOCK_BYTES + 1
 
     def dealt(predictor: int, pairs: np.ndarray, counts: np.ndarray) -> Columns:
-        block = scramble(pairs >> 8) % blocks
-        order = np.argsort(block, kind="stable")
-        used, sizes = np.unique(block, return_counts=True)
-        return {
-            "predictor": np.full(len(used), predictor),
-            "block": used,
-            "pairs": binaries(pairs[order], bounds_of(sizes)),
-            "counts": binaries(counts[order], bounds_of(sizes)),
-        }
+        used, pairs, counts = _packed_by(scramble(pairs >> 8) % blocks, pairs, counts)
+        predictors = np.full(len(used), predictor)
+        return {"predictor": predictors, "block": used, "pairs": pairs, "counts": counts}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tallies = {}
-        for batch in _parts(batches):
-            grams, ids = _grams(byte_streams(batch["text"]))
-            repeats = np.bincount(ids)
+        for grams in (part for batch in batches for part in _grams_in_parts(batch["text"])):
             for predictor, pairs in enumerate(_pairs(grams)):
-                tally = _summed([*tallies.pop(predictor, []), (pairs, repeats)])
+                tally = _summed([*tallies.pop(predictor, []), _tally(pairs)])
                 if len(tally[0]) > _TALLIED_PAIRS:
                     yield dealt(predictor, *tally)
                 else:
@@ -70,62 +72,71 @@ def count_contexts(texts: DataFrame, n_bytes: int, limit: int) -> tuple[Slots, D
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (predictor, _), own in groupby(rows, lambda row: row[:2]):
-            tallies = [(np.frombuffer(row[2], np.uint64), np.frombuffer(row[3])) for row in own]
-            pairs, repeats = _summed(tallies)
-            slots, cells = _cells(predictor, pairs)
-            records = np.empty(len(slots), _RECORD)
-            records["slot"], records["counts"] = slots, _spread(cells, repeats, len(slots))
-            bounds = np.arange(len(slots) + 1) * _RECORD.itemsize
+        for (predictor, block), own in groupby(rows, lambda row: row[:2]):
+            tallies = [(np.frombuffer(row[2], "u8"), np.frombuffer(row[3], "i8")) for row in own]
+            records = _records(predictor, *_summed(tallies))
+            firsts, cells = _equal_runs(records["slot"])
+            levels = (4 * np.log2(np.add.reduceat(records["count"], firsts))).astype(np.int32)
+            used, packed = _packed_by(np.repeat(levels, cells), records)
             yield {
-                "slot": slots,
-                "level": (4 * np.log2(records["counts"].sum(axis=1))).astype(np.int32),
-                "record": binaries(records.view(np.uint8), bounds),
+                "block": np.full(len(used), block),
+                "level": used,
+                "slots": _tally(levels)[1],
+                "records": packed,
             }
 
     keys = ["predictor", "block"]
     by_block = map_partitions(texts, count, _TALLY).repartition(*keys).sortWithinPartitions(keys)
-    table = checkpoint(map_partitions(by_block, merge, "slot long, level int, record binary"))
-    rare = None
-    for level, slots in sorted(table.groupBy("level").count().collect(), reverse=True):
+    schema = "block long, level int, slots long, records binary"
+    table, rare = checkpoint(map_partitions(by_block, merge, schema)), None
+    for level, slots in sorted(table.groupBy("level").sum("slots").collect(), reverse=True):
         limit -= slots
         if limit < 0:
-            table, rare = table.where(F.col("level") > level), table.where(F.col("level") <= level)
+            others = table.where(F.col("level") <= level).select("block", "records")
+            table, rare = table.where(F.col("level") > level), RareSlots(others, blocks)
             break
-    return unpack_slots(table.select("record").toArrow()["record"].combine_chunks()), rare
+    return unpack_slots(table.select("records").toArrow()["records"].combine_chunks()), rare
 
 
 def with_rare_slots(
-    rows: DataFrame, texts: DataFrame, frequent: Broadcast, rare: DataFrame | None, store: Store
+    bundles: DataFrame, texts: Column, frequent: Broadcast, rare: RareSlots | None
 ) -> DataFrame:
-    """Add to ``rows`` the column ``rare``: all such slots of the ``texts`` with their ``key``."""
+    """Add to bundles with a unique ``key`` the column ``rare``: such slots of their ``texts``."""
     if rare is None:
-        return rows.withColumn("rare", F.lit(None).cast("array<binary>"))
-
-    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in _parts(batches):
-            streams = byte_streams(batch["text"])
-            (grams, ids), bounds = _grams(streams), bounds_of([len(s) for s in streams])
-            for slots, cells, pair_ids in _predictors(grams):
-                absent = np.ones(len(slots), bool)
-                absent[_find(slots, frequent.value[0])[0]] = False
-                places = np.flatnonzero(absent[cells >> 4].any(axis=1)[pair_ids][ids])
-                needed = cells[pair_ids[ids[places]]] >> 4
-                owners = np.searchsorted(bounds, places, "right")[:, None] - 1
-                wanted = np.unique((owners * len(slots) + needed)[absent[needed]])
-                owners, needed = np.divmod(wanted, len(slots))
-                yield {"key": batch["key"].take(owners), "slot": slots[needed]}
-
-    wanted = map_partitions(texts.select("key", "text"), missing, "key long, slot long")
-    found = wanted.join(rare, "slot").groupBy("key").agg(F.collect_set("record").alias("rare"))
-    return rows.join(checkpoint(found, store), "key", "left")
+        return bundles.withColumn("rare", F.lit(None).cast("array<binary>"))
+    blocks = rare.blocks
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for key, own in (row for batch in batches for row in zip(batch["key"], batch["texts"])):
+            slots = _absent_slots(own.values, frequent.value[0])
+            used, packed = _packed_by(scramble(slots >> 5 & 2**56 - 1) % blocks, slots)
+            yield {"key": np.full(len(used), key.as_py()), "block": used, "slots": packed}
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        records = raw_bytes(held["records"].combine_chunks())[0].view(_RECORD)
+        records = records.take(np.argsort(records["slot"], kind="stable"))
+        firsts, cells = _equal_runs(records["slot"])
+        wanted, bounds = raw_bytes(asked["slots"].combine_chunks())
+        found, places = _find(wanted.view(np.int64), records["slot"][firsts])
+        cuts = bounds_of(cells[places])[np.searchsorted(found, bounds // 8)]
+        packed = binaries(records.take(ranges(firsts[places], cells[places])), cuts)
+        return pa.table({"key": asked["key"], "records": packed.cast(pa.binary())})
+
+    asking = bundles.select("key", texts.alias("texts"))
+    asked = map_partitions(asking, ask, "key long, block long, slots binary").groupBy("block")
+    by_block = asked.cogroup(rare.table.groupBy("block"))
+    answers = by_block.applyInArrow(answer, "key long, records binary").repartition("key")
+    found = answers.groupBy("key").agg(F.collect_list("records").alias("rare"))
+    return bundles.join(found.hint("merge"), "key", "left")
 
 
 def unpack_slots(records: pa.Array) -> Slots:
     """Return the keys and counts of stored slots, which may come in any order and repeatedly."""
     found = raw_bytes(records)[0].view(_RECORD)
-    slots, firsts = np.unique(found["slot"], return_index=True)
-    return slots, found["counts"][firsts]
+    slots, places = np.unique(found["slot"], return_inverse=True)
+    counts = np.zeros((len(slots), 16), np.float32)
+    counts[places, found["cell"]] = found["count"]
+    return slots, counts
 
 
 def look_up(
@@ -136,7 +147,7 @@ def look_up(
     A row has per predictor the log odds of eight bits, and then the byte's depth in its word.
     With ``leave_out``, the streams' own bytes are first taken out of the counts.
     """
-    grams, ids = _grams(streams)
+    grams, ids = _encoded(_grams(streams))
     repeats, rows = np.bincount(ids), np.empty((len(grams), PREDICTORS + 1), np.int64)
     for predictor, (slots, cells, pair_ids) in enumerate(_predictors(grams)):
         counts = np.zeros((len(slots), 16), np.float32)
@@ -170,8 +181,45 @@ def byte_streams(texts: pa.Array) -> list[bytes]:
     return [text + b"\n" for text in joined.to_pylist()]
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in slices(batch["text"], COUNTED_BYTES))
+def _absent_slots(texts: pa.Array, keys: np.ndarray) -> np.ndarray:
+    """Return the slots that the texts need and the sorted keys lack."""
+    absent = []
+    for grams in _grams_in_parts(texts):
+        for predictor, pairs in enumerate(_pairs(_tally(grams >> 4 << 4)[0])):
+            for slots in _slots(predictor, _tally(pairs)[0]):
+                absent.append(np.delete(slots, _find(slots, keys)[0]))
+    return _tally(np.concatenate(absent))[0]
+
+
+def _records(predictor: int, pairs: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Return the filled cells of different, sorted pairs. Those of a slot follow each other."""
+    (first, second), (halves, _) = _slots(predictor, pairs), _equal_runs(pairs >> 4)
+    records = np.empty(len(halves) + len(pairs), _RECORD)
+    records["slot"] = np.concatenate([first[halves], second])
+    records["cell"] = np.concatenate([pairs[halves] >> 4, pairs]) & 15
+    records["count"] = np.concatenate([np.add.reduceat(repeats, halves), repeats])
+    return records
+
+
+def _packed_by(groups: np.ndarray, *columns: np.ndarray) -> tuple:
+    """Return the different small group numbers, and of each column one binary value per group."""
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    used, sizes = _tally(groups)
+    return used, *(binaries(column.take(order), bounds_of(sizes)) for column in columns)
+
+
+def _equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where each run of equal values starts, and its length."""
+    edges = np.ones(len(values) + 1, bool)
+    edges[1:-1] = values[1:] != values[:-1]
+    bounds = np.flatnonzero(edges)
+    return bounds[:-1], np.diff(bounds)
+
+
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    in_order = np.sort(values)
+    firsts, repeats = _equal_runs(in_order)
+    return in_order[firsts], repeats
 
 
 def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,17 +229,20 @@ def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     pairs, repeats = map(np.concatenate, zip(*tallies))
-    distinct, ids = _encoded(pairs)
-    return distinct, np.bincount(ids, repeats)
-
+    # A stable sort merges the sorted tallies instead of starting over.
+    order = np.argsort(pairs, kind="stable")
+    firsts, _ = _equal_runs(pairs[order])
+    return pairs[order[firsts]], np.add.reduceat(repeats[order], firsts)
 
-def _grams(streams: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Return the different grams, and for each byte its place among them.
 
-    A gram is a number whose lowest byte is to be predicted from the seven above it.
-    """
+def _grams(streams: list[bytes]) -> np.ndarray:
+    """Return for each byte a number whose lowest byte is to be predicted from the seven above."""
     views = [np.ndarray(len(s), ">u8", _LEAD_IN + s, strides=(1,)) for s in streams]
-    return _encoded(np.concatenate([np.zeros(0, np.uint64), *views]))
+    return np.concatenate([np.zeros(0, np.uint64), *views])
+
+
+def _grams_in_parts(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (_grams(byte_streams(texts[part])) for part in slices(texts, COUNTED_BYTES))
 
 
 def _since_blank(history: np.ndarray) -> np.ndarray:
@@ -206,12 +257,17 @@ def _pairs(grams: np.ndarray) -> Iterator[np.ndarray]:
     yield grams & (_since_blank(grams >> 8) << 8 | 255)
 
 
+def _slots(predictor: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each pair's slots for the first and for the second half of its byte."""
+    context = (pairs >> 8).view(np.int64) << 5 | predictor << 61
+    return context, context | 16 | (pairs >> 4 & 15).view(np.int64)
+
+
 def _cells(predictor: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the sorted slots of the pairs, and in these each pair's cells for both half-bytes."""
-    context = (pairs >> 8).view(np.int64) << 5 | predictor << 61
-    high, low = np.divmod((pairs & 255).view(np.int64), 16)
-    slots, ids = np.unique(np.concatenate([context, context | 16 | high]), return_inverse=True)
-    return slots, np.stack([high, low], axis=1) + 16 * ids.reshape(2, -1).T
+    halves = np.stack([pairs >> 4 & 15, pairs & 15], axis=1).view(np.int64)
+    slots, ids = np.unique(np.concatenate(_slots(predictor, pairs)), return_inverse=True)
+    return slots, halves + 16 * ids.reshape(2, -1).T
 
 
 def _predictors(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -27,6 +27,7 @@ from gridhouse.llm.context_counts import (
     COUNTED_BYTES,
     PREDICTORS,
     UNITS_PER_LOGIT,
+    RareSlots,
     Slots,
     byte_streams,
     cell_log_odds,
@@ -37,8 +38,8 @@ from gridhouse.llm.context_counts import (
 )
 from gridhouse.llm.corpus import checkpoint, whole_row
 from gridhouse.llm.words import bounds_of
-from gridhouse.llm.workers import Columns, map_partitions, readable_text, slices
-from gridhouse.runtime.scratch import materialize, workspace
+from gridhouse.llm.workers import Columns, map_partitions, measure_texts, readable_text, slices
+from gridhouse.runtime.scratch import workspace
 
 _GATES = 8
 _KNOTS = (1.5, 4.0)
@@ -46,7 +47,7 @@ _MIXER_RATE, _MAP_RATE, _LARGEST_STEP = 0.003, 0.00005, 0.05
 
 _STEP_BYTES = 256
 _LANES, _WARM_UP_LANES = 64, 8
-_SCORED_BYTES = 2**23
+_SCORED_BYTES, _BUNDLE_BYTES = 2**23, 7 * 2**19
 _RUN_BYTES, _LEAST_RUNS = 2**19, 8
 
 _GATE_ROWS = np.eye(_GATES, dtype=np.float32) / UNITS_PER_LOGIT
@@ -61,7 +62,7 @@ class ContextMixer:
     """The predictors' frequent and rare counts, and what mixer and map start each text with."""
 
     frequent: Broadcast
-    rare: DataFrame | None
+    rare: RareSlots | None
     weights: np.ndarray
     bends: np.ndarray
 
@@ -76,19 +77,26 @@ class ContextMixer:
 
         Texts are scored whole, a null or empty one as the end alone. Equal texts score equally.
         """
-        model = replace(self, rare=None)
+        spark, model = docs.sparkSession, replace(self, rare=None)
+        if self.rare is None:
+            mixed = measure_texts(spark, model.measure, _SCORE, _SCORED_BYTES)
+            return docs.select("*", mixed.alias("mixed"))
 
-        @F.arrow_udf(_SCORE)
+        @F.arrow_udf(f"array<struct<{_SCORE}>>")
         def measured(texts: pa.Array, rare: pa.Array) -> pa.Array:
-            parts = slices(texts, _SCORED_BYTES)
-            found = (model.measure(texts[p], unpack_slots(rare[p].flatten())) for p in parts)
-            return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in found])
-
-        rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), whole_row())
-        text = readable_text("doc.text")
-        texts = rows.select("key", text.alias("text"))
-        joined = with_rare_slots(rows, texts, self.frequent, self.rare, materialize)
-        return joined.select("doc.*", measured(text, "rare").alias("mixed"))
+            joined = (unpack_slots(rare.slice(row, 1).flatten()) for row in range(len(rare)))
+            found = (model.measure(own.values, slots) for own, slots in zip(texts, joined))
+            scores = [pa.record_batch(part).to_struct_array() for part in found]
+            bounds = bounds_of([len(part) for part in scores])
+            return pa.ListArray.from_arrays(bounds, pa.concat_arrays(scores))
+
+        count = max(_total_bytes(docs) // _BUNDLE_BYTES + 1, spark.sparkContext.defaultParallelism)
+        rows = docs.select(F.pmod(F.xxhash64("doc_id", "text"), count).alias("key"), whole_row())
+        bundles = rows.repartition("key").groupBy("key").agg(F.collect_list("doc").alias("doc"))
+        texts = F.transform("doc.text", lambda text: readable_text(text))
+        joined = with_rare_slots(bundles, texts, self.frequent, self.rare)
+        scored = joined.select("doc", measured(texts, "rare").alias("mixed"))
+        return scored.select(F.inline(F.arrays_zip("doc", "mixed"))).select("doc.*", "mixed")
 
     def measure(self, texts: pa.Array, *joined: Slots) -> Columns:
         """Score a batch. Texts of similar length run side by side, each with its own mixer."""
@@ -125,9 +133,9 @@ class ContextMixer:
                 yield {"size": [len(stream) for stream in streams], "ends": ends.tolist()}
 
         in_order = F.sort_array(F.collect_list(F.struct("lot", "text"))).text
-        groups = texts.groupBy("key").agg(in_order.alias("texts"))
+        groups = texts.repartition("key").groupBy("key").agg(in_order.alias("texts"))
+        groups = with_rare_slots(groups, F.col("texts"), self.frequent, self.rare)
         with workspace(texts.sparkSession) as store:
-            groups = with_rare_slots(groups, texts, self.frequent, self.rare, store)
             fitted = checkpoint(map_partitions(groups, fit, "size long, ends array<double>"), store)
             # Decimals add up to the same in any order.
             total = F.sum((F.col("col") * F.col("size")).cast("decimal(28, 8)")).cast("double")
@@ -195,7 +203,7 @@ def train_context_mixer(docs: DataFrame, slot_bits: int = 18) -> ContextMixer:
     text allows. Repeated rows count each. An empty table gives even odds.
     """
     texts = docs.select("doc_id", readable_text().alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    n_bytes = _total_bytes(docs)
     frequent, rare = count_contexts(texts.select("text"), n_bytes, PREDICTORS << slot_bits)
     model = ContextMixer(
         docs.sparkSession.sparkContext.broadcast(frequent),
@@ -207,6 +215,10 @@ def train_context_mixer(docs: DataFrame, slot_bits: int = 18) -> ContextMixer:
     return model.warmed_up(texts.select(F.pmod(lot, runs).alias("key"), lot.alias("lot"), "text"))
 
 
+def _total_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length(readable_text()) + 1)).first()[0] or 0
+
+
 def _gathered(parts: Iterable[_Streams]) -> _Streams:
     """Put the grams of all parts into one table, whose first row is padding with even odds."""
     tables, streams = [np.zeros((1, PREDICTORS + 1), np.int64)], []

@@ -40,7 +40,7 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(files.absolute(spark, path))
 
 
-def readable_text(column: str = "text") -> Column:
+def readable_text(column: str | Column = "text") -> Column:
     """Return a text column fit for Arrow: null is empty, and broken UTF-8 is U+FFFD."""
     return F.make_valid_utf8(text_or_empty(column))
 

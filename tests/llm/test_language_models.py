@@ -109,3 +109,11 @@ def test_every_text_however_long_shapes_the_first_weights_by_its_bytes(spark):
     alone = [trained.warmed_up(runs.where(F.col("key") == n)).weights for n in range(3)]
     expected = np.average(alone, axis=0, weights=[len(text.encode()) + 1 for text in texts])
     assert trained.warmed_up(runs).weights == pytest.approx(expected, abs=1e-6)
+
+
+def test_rare_contexts_are_stored_packed_and_without_their_empty_cells(spark, model):
+    small = train_context_mixer(documents(spark, ROWS), slot_bits=8)
+    slots = len(model.frequent.value[0]) - len(small.frequent.value[0])
+    rows, size = small.rare.table.selectExpr("count(*)", "sum(length(records))").first()
+    assert rows < slots / 20 and size < 32 * slots
+    assert small.with_scores(documents(spark, [])).isEmpty()
