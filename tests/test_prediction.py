@@ -94,6 +94,19 @@ def test_the_forest_does_not_depend_on_how_its_input_is_laid_out(spark, odd_dir)
     assert_same_rows(*(models.train_and_predict(f, "random_forest").collect() for f in layouts))
 
 
+def test_the_number_of_training_tasks_grows_with_the_rows(spark, odd_dir, monkeypatch):
+    class TaskSizes:
+        def fit(self, examples):
+            return examples.rdd.glom().map(len).collect()
+
+    features = materialize(build_features(open_star(spark, odd_dir)))
+    rows = features.where("split = 'train'").count()
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", rows // 12)
+    probe = {"sizes": models.Classifier(TaskSizes, list, {})}
+    sizes = models.PodiumModels.fit(features, probe).fitted["sizes"]
+    assert sum(sizes) == rows and len(sizes) >= 12
+
+
 def test_tuning_sees_training_seasons_only_and_saves_the_best_forest(spark, sample_dir, tmp_path):
     scores = podium_model_tuning(spark, sample_dir, str(tmp_path)).toPandas()
     cars = StoredTable(spark, f"{tmp_path}/validation_predictions").read().toPandas()
