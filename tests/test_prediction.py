@@ -126,6 +126,23 @@ def test_tuning_sees_training_seasons_only_and_saves_the_best_forest(spark, samp
     assert saved.getFeatureSubsetStrategy() == CANDIDATES[best - 1]["featureSubsetStrategy"]
 
 
+def test_tuning_fits_large_forests_one_after_another(spark, odd_dir, monkeypatch):
+    forest, running, most_running = models.CLASSIFIERS["random_forest"].estimator, [], []
+    fit = forest.fit
+
+    def watched(estimator, examples):
+        running.append(estimator)
+        most_running.append(len(running))
+        fitted = fit(estimator, examples)
+        running.remove(estimator)
+        return fitted
+
+    monkeypatch.setattr(forest, "fit", watched)
+    monkeypatch.setattr(models, "ROWS_SIDE_BY_SIDE", 1)
+    podium_model_tuning(spark, odd_dir)
+    assert most_running == [1] * 10
+
+
 def test_predicted_and_actual_podiums_side_by_side(spark, odd_dir):
     sql = f"""SELECT race_id, year, race_name, driver_id, driver_name, finish_position
               {TEST_RESULTS} ORDER BY result_id DESC"""
