@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.cleaning.rules import cleaner_for
 from gridhouse.model import DIM_DATE, FACT_QUALIFYING, TABLES, Table
+from gridhouse.operators.selection import without_copies
 from gridhouse.plans.relations import expand
 from gridhouse.plans.rows import calendar, typed_rows
 from gridhouse.runtime.threads import in_parallel
@@ -81,13 +82,13 @@ def open_star(spark: SparkSession, source: Source) -> Star:
 def _unloaded(archive: RawArchive, table: Table) -> DataFrame:
     if table is DIM_DATE:
         return calendar(archive.spark)
-    raw = archive.read(table.dataset)
+    raw, tasks = archive.read(table.dataset), archive.grouping_tasks(table.dataset)
     keys = {link.name: link.source for link in table.links}
     if table.natural_id:
         keys[table.key] = table.natural_id.source
     if table is FACT_QUALIFYING:
         # Rows with one id are copies. Merging them by id leaves unused columns unread.
-        rows = typed_rows(table, raw, keys).dropDuplicates([table.natural_id.name])
+        rows = without_copies(typed_rows(table, raw, keys), [table.natural_id.name], tasks)
     else:
-        rows = typed_rows(table, cleaner_for(table.dataset).kept_rows(raw), keys)
+        rows = typed_rows(table, cleaner_for(table.dataset).kept_rows(raw, tasks), keys)
     return rows.where(table.is_complete)

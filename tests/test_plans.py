@@ -98,6 +98,15 @@ def test_a_fact_load_shuffles_no_rows_by_their_id(spark, odd_dir, odd_warehouse)
     assert "hashpartitioning" not in plan and "InMemoryTableScan" not in plan
 
 
+def test_copies_in_raw_facts_are_merged_in_tasks_of_bounded_size(spark, odd_dir, monkeypatch):
+    expected = overview.key_column_nulls(spark, odd_dir).collect()
+    monkeypatch.setattr("gridhouse.sources.raw.GROUPED_BYTES_PER_TASK", 1000)
+    rows, archive = overview.key_column_nulls(spark, odd_dir), RawArchive(spark, odd_dir)
+    tasks = re.findall(r", (\d+)\), REPARTITION_BY_NUM", final_plan(rows))
+    assert list(map(int, tasks)) == [archive.grouping_tasks(n) for n in ("pit_stops", "qualifying")]
+    assert_same_rows(rows.collect(), expected)
+
+
 @pytest.fixture(scope="module")
 def hot_car_dir(tmp_path_factory):
     """An archive in which one race and driver have 100,000 results and qualifying rows each."""
