@@ -80,6 +80,14 @@ def test_a_report_reads_only_the_raw_columns_it_needs(spark, odd_dir):
     assert "pit_stops" not in read and "url" not in read["drivers"]
 
 
+def test_the_main_view_joins_the_facts_before_their_rows_get_names(spark, odd_dir, settings):
+    settings(UNTUNED_WITHOUT_BROADCASTS)
+    plan = final_plan(views.race_analysis(spark, odd_dir))
+    last_first = re.findall(r"SortMergeJoin\S* \[(.*?)\]", plan)
+    of_dimensions = [re.sub(r"#\w+", "", keys) for keys in last_first[:5]]
+    assert sorted(of_dimensions) == sorted(["circuit_key", *(d.key for d in FACT_RESULTS.linked)])
+
+
 def test_a_season_filter_prunes_all_three_facts(spark, odd_warehouse):
     plan = final_plan(filtered_results(spark, odd_warehouse.location, year=2011))
     pruned = re.findall(r"/(fact_\w+)/accepted=true\], PartitionFilters: \[[^\]]*= 2011", plan)
