@@ -55,3 +55,13 @@ def test_value_form_and_limit(spark, kind, rule, lowest, highest):
         rounded = exact.quantize(Decimal(highest), ROUND_HALF_UP)
         fits = Decimal(lowest) <= rounded <= Decimal(highest)
         assert found == [rounded if fits else None, True, not fits], text
+
+
+@pytest.mark.parametrize("rule", [strict, lenient])
+def test_stopwatch_times_and_their_near_misses(spark, rule):
+    starts, ends = ["", "0:", "9:", "10:", ":", "-", "1", "1:2:"], ["", "\n", "5", ":1"]
+    texts = map("".join, product(starts, ["00.000", "07.050", "99.999", "7.123", "12.34"], ends))
+    value = Duration("decimal(8,4)", lenient=rule is lenient).read("x")
+    rows = small_frame(spark, [(text,) for text in texts], "x string").selectExpr("x", value)
+    for text, found in rows.collect():
+        assert found == rule(text.strip()), text
