@@ -64,4 +64,5 @@ def test_stopwatch_times_and_their_near_misses(spark, rule):
     value = Duration("decimal(8,4)", lenient=rule is lenient).read("x")
     rows = small_frame(spark, [(text,) for text in texts], "x string").selectExpr("x", value)
     for text, found in rows.collect():
-        assert found == rule(text.strip()), text
+        exact = rule(text.strip())
+        assert found == (None if exact is None or abs(exact) >= 10_000 else exact), text
