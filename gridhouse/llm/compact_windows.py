@@ -87,8 +87,11 @@ def _subtrees(
 
 def distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
     """Count the different values in each run: one less for each repeat that lies wholly in it."""
-    order = np.argsort(values, kind="stable")
-    repeats = np.flatnonzero((np.diff(values[order]) == 0) & (np.diff(order) < width))
+    # Two plain sorts, by value and then by its rank and place, are faster than a stable one.
+    order = np.argsort(values)
+    ranks = np.cumsum(np.diff(values[order], prepend=values[:1]) != 0)
+    ranked = np.sort(ranks << 32 | order)
+    order, repeats = ranked & 0xFFFFFFFF, np.flatnonzero(np.diff(ranked) < width)
     enters = np.bincount(np.maximum(order[repeats + 1] - width + 1, 0), minlength=len(values))
     leaves = np.bincount(order[repeats] + 1, minlength=len(values))
     return width - np.cumsum(enters - leaves)[: max(len(values) - width + 1, 0)]

@@ -19,7 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.llm.corpus import checkpoint
-from gridhouse.llm.words import Words, binaries, bounds_of, ranges, raw_bytes, scramble
+from gridhouse.llm.words import (
+    Words,
+    binaries,
+    bounds_of,
+    equal_runs,
+    packed_by,
+    ranges,
+    raw_bytes,
+    scramble,
+    tallied,
+)
 from gridhouse.llm.workers import Columns, map_partitions, slices
 
 ORDERS = (1, 3, 5)
@@ -55,7 +65,7 @@ def count_contexts(texts: DataFrame, n_bytes: int, limit: int) -> tuple[Slots, R
     blocks = n_bytes // _BLOCK_BYTES + 1
 
     def dealt(predictor: int, pairs: np.ndarray, counts: np.ndarray) -> Columns:
-        used, pairs, counts = _packed_by(scramble(pairs >> 8) % blocks, pairs, counts)
+        used, pairs, counts = packed_by(scramble(pairs >> 8) % blocks, pairs, counts)
         predictors = np.full(len(used), predictor)
         return {"predictor": predictors, "block": used, "pairs": pairs, "counts": counts}
 
@@ -63,7 +73,7 @@ def count_contexts(texts: DataFrame, n_bytes: int, limit: int) -> tuple[Slots, R
         tallies = {}
         for grams in (part for batch in batches for part in _grams_in_parts(batch["text"])):
             for predictor, pairs in enumerate(_pairs(grams)):
-                tally = _summed([*tallies.pop(predictor, []), _tally(pairs)])
+                tally = _summed([*tallies.pop(predictor, []), tallied(pairs)])
                 if len(tally[0]) > _TALLIED_PAIRS:
                     yield dealt(predictor, *tally)
                 else:
@@ -75,13 +85,13 @@ def count_contexts(texts: DataFrame, n_bytes: int, limit: int) -> tuple[Slots, R
         for (predictor, block), own in groupby(rows, lambda row: row[:2]):
             tallies = [(np.frombuffer(row[2], "u8"), np.frombuffer(row[3], "i8")) for row in own]
             records = _records(predictor, *_summed(tallies))
-            firsts, cells = _equal_runs(records["slot"])
+            firsts, cells = equal_runs(records["slot"])
             levels = (4 * np.log2(np.add.reduceat(records["count"], firsts))).astype(np.int32)
-            used, packed = _packed_by(np.repeat(levels, cells), records)
+            used, packed = packed_by(np.repeat(levels, cells), records)
             yield {
                 "block": np.full(len(used), block),
                 "level": used,
-                "slots": _tally(levels)[1],
+                "slots": tallied(levels)[1],
                 "records": packed,
             }
 
@@ -109,13 +119,13 @@ def with_rare_slots(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for key, own in (row for batch in batches for row in zip(batch["key"], batch["texts"])):
             slots = _absent_slots(own.values, frequent.value[0])
-            used, packed = _packed_by(scramble(slots >> 5 & 2**56 - 1) % blocks, slots)
+            used, packed = packed_by(scramble(slots >> 5 & 2**56 - 1) % blocks, slots)
             yield {"key": np.full(len(used), key.as_py()), "block": used, "slots": packed}
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
         records = raw_bytes(held["records"].combine_chunks())[0].view(_RECORD)
         records = records.take(np.argsort(records["slot"], kind="stable"))
-        firsts, cells = _equal_runs(records["slot"])
+        firsts, cells = equal_runs(records["slot"])
         wanted, bounds = raw_bytes(asked["slots"].combine_chunks())
         found, places = _find(wanted.view(np.int64), records["slot"][firsts])
         cuts = bounds_of(cells[places])[np.searchsorted(found, bounds // 8)]
@@ -185,15 +195,15 @@ def _absent_slots(texts: pa.Array, keys: np.ndarray) -> np.ndarray:
     """Return the slots that the texts need and the sorted keys lack."""
     absent = []
     for grams in _grams_in_parts(texts):
-        for predictor, pairs in enumerate(_pairs(_tally(grams >> 4 << 4)[0])):
-            for slots in _slots(predictor, _tally(pairs)[0]):
+        for predictor, pairs in enumerate(_pairs(tallied(grams >> 4 << 4)[0])):
+            for slots in _slots(predictor, tallied(pairs)[0]):
                 absent.append(np.delete(slots, _find(slots, keys)[0]))
-    return _tally(np.concatenate(absent))[0]
+    return tallied(np.concatenate(absent))[0]
 
 
 def _records(predictor: int, pairs: np.ndarray, repeats: np.ndarray) -> np.ndarray:
     """Return the filled cells of different, sorted pairs. Those of a slot follow each other."""
-    (first, second), (halves, _) = _slots(predictor, pairs), _equal_runs(pairs >> 4)
+    (first, second), (halves, _) = _slots(predictor, pairs), equal_runs(pairs >> 4)
     records = np.empty(len(halves) + len(pairs), _RECORD)
     records["slot"] = np.concatenate([first[halves], second])
     records["cell"] = np.concatenate([pairs[halves] >> 4, pairs]) & 15
@@ -201,27 +211,6 @@ def _records(predictor: int, pairs: np.ndarray, repeats: np.ndarray) -> np.ndarr
     return records
 
 
-def _packed_by(groups: np.ndarray, *columns: np.ndarray) -> tuple:
-    """Return the different small group numbers, and of each column one binary value per group."""
-    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
-    used, sizes = _tally(groups)
-    return used, *(binaries(column.take(order), bounds_of(sizes)) for column in columns)
-
-
-def _equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return where each run of equal values starts, and its length."""
-    edges = np.ones(len(values) + 1, bool)
-    edges[1:-1] = values[1:] != values[:-1]
-    bounds = np.flatnonzero(edges)
-    return bounds[:-1], np.diff(bounds)
-
-
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    in_order = np.sort(values)
-    firsts, repeats = _equal_runs(in_order)
-    return in_order[firsts], repeats
-
-
 def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoded = pa.array(values).dictionary_encode()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
@@ -231,7 +220,7 @@ def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
     pairs, repeats = map(np.concatenate, zip(*tallies))
     # A stable sort merges the sorted tallies instead of starting over.
     order = np.argsort(pairs, kind="stable")
-    firsts, _ = _equal_runs(pairs[order])
+    firsts, _ = equal_runs(pairs[order])
     return pairs[order[firsts]], np.add.reduceat(repeats[order], firsts)
 
 

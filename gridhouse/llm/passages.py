@@ -9,14 +9,15 @@
    with some document, and are still kept, are compared with each other word for word.
 5. Those that share enough min-hashes with any documents, and are still kept, are searched among
    all such passages of all earlier documents. Copies are left to their originals, and a prefix
-   filter skips only pairs that cannot be similar.
+   filter skips only pairs that cannot be similar. A passage's search ends at its first source.
 
 At most one document keeps a verbatim passage. A near repeat is missed only if it and its source
 agree in too few min-hashes, whatever other documents hold. All that is reported is verified.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,18 @@ from pyspark.sql import functions as F
 
 from gridhouse.llm.compact_windows import compact_windows, sliding_jaccard
 from gridhouse.llm.corpus import checkpoint
-from gridhouse.llm.prefix_filter import best_partners, rarest_tokens, smallest_sets
+from gridhouse.llm.prefix_filter import Stretches, first_partners, rarest_tokens, smallest_sets
+from gridhouse.llm.shared_keys import shared_records
 from gridhouse.llm.words import (
     Words,
     binaries,
+    bounds_of,
     ranges,
     raw_bytes,
     runs,
     window_hashes,
     word_hashes,
-    word_spans,
+    word_starts,
 )
 from gridhouse.llm.workers import (
     Columns,
@@ -47,16 +50,16 @@ from gridhouse.llm.workers import (
 )
 from gridhouse.runtime.scratch import Store, workspace
 
-_HASH_BYTES = 8
-_WINDOW = "doc long, signature long, anchor int, start int, stop int, first boolean"
+_HASH_BYTES, _USUAL_WORD_BYTES = 8, 6
+_WINDOW = "signature long, doc long, anchor int, start int, stop int"
 _PAIR = ["doc", "doc_id", "source", "source_id"]
 _MATCH = """doc long, doc_id long, source long, source_id long, shift int, start int, stop int,
             similarity double"""
-_SHINGLE = "doc long, at int, shingle long, smallest int"
-_PROBE = "doc long, start int, at int, shingle long, largest int"
+_SHINGLE = "shingle long, doc long, at int, smallest int"
+_PROBE = "doc long, block int, shingle long, small boolean, size int, starts array<int>"
+_LOOKED_UP = ["shingle", "small"]
 
-_FIRST_HOLDERS, _GROWTH = 4, 16
-_PAIRS_AT_ONCE = 64
+_TILE_ROWS, _GROWTH = 512, 16
 
 
 @dataclass(frozen=True)
@@ -92,29 +95,20 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     spark = docs.sparkSession
     texts = docs.select(_document_key(), "doc_id", readable_text().alias("text"))
     with workspace(spark) as store:
-        shared = _shared_windows(texts, search, store)
-        aligned = shared.where("doc != source").selectExpr(
-            "doc",
-            "source",
-            "shift",
-            "greatest(start, source_start - shift) AS start",
-            "least(stop, source_stop - shift) AS stop",
-        )
-        candidates = checkpoint(overlaps(aligned, ["doc", "source", "shift"], search.votes), store)
-        suspects = checkpoint(overlaps(shared, ["doc"], search.votes), store)
-        alike = checkpoint(overlaps(shared, ["doc"], search.hashes), store)
-
+        candidates, suspects, alike = _votes(texts, search, store)
         involved = suspects.select("doc").distinct()
         hashed = measure_texts(spark, _hash_words, "words binary").words.alias("words")
         needed = texts.join(involved, "doc", "left_semi").dropDuplicates(["doc"])
         words = checkpoint(needed.select("doc", "doc_id", hashed), store)
 
-        compared = checkpoint(_verified(candidates, words, search), store)
+        with workspace(spark) as briefly:
+            compared = checkpoint(_verified(candidates, words, search, briefly), store)
         at_once = compared.where("NOT copy").drop("copy")
-        verbatim = checkpoint(_verbatim(_except(alike, at_once), words, search, store), store)
+        with workspace(spark) as briefly:
+            verbatim = checkpoint(_verbatim(_except(alike, at_once), words, search, briefly), store)
         repeats = verbatim.where("doc != source")
         unsettled = _except(suspects, at_once, repeats)
-        distinct = _except(suspects, compared.where("copy"), repeats)
+        distinct = checkpoint(_except(suspects, compared.where("copy"), repeats), store)
         verified = at_once.unionByName(_searched(unsettled, distinct, words, search, store))
         moved = {edge: F.col(edge) + F.col("shift") for edge in ("start", "stop")}
         originals = verified.withColumns(
@@ -164,13 +158,20 @@ def overlaps(intervals: DataFrame, keys: list[str], depth: int = 1, weight: str
     Intervals go from ``start`` to before ``stop``. Their edges are summed up before the sweep,
     which therefore sees at most one row per position, however many intervals there are.
     """
-    steps = (
+    return _swept(_steps(intervals, keys, weight), keys, depth)
+
+
+def _steps(intervals: DataFrame, keys: list[str], weight: str = "1") -> DataFrame:
+    return (
         intervals.where("start < stop")
         .selectExpr(*keys, f"stack(2, start, {weight}, stop, -{weight}) AS (at, step)")
         .groupBy(*keys, "at")
         .agg(F.sum("step").alias("step"))
         .where("step != 0")
     )
+
+
+def _swept(steps: DataFrame, keys: list[str], depth: int) -> DataFrame:
     sweep = Window.partitionBy(keys).orderBy("at")
     return (
         steps.withColumn("level", F.sum("step").over(sweep))
@@ -193,35 +194,36 @@ def _document_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("doc")
 
 
+def _votes(texts: DataFrame, search: PassageSearch, store: Store) -> list[DataFrame]:
+    """Return the passages that share enough min-hashes with one source, enough with any, or all."""
+    with workspace(texts.sparkSession) as briefly:
+        shared = _shared_windows(texts, search, briefly)
+        aligned = shared.where("doc != source").selectExpr(
+            "doc",
+            "source",
+            "shift",
+            "greatest(start, source_start - shift) AS start",
+            "least(stop, source_stop - shift) AS stop",
+        )
+        steps = checkpoint(_steps(shared, ["doc"]), briefly)
+        candidates = overlaps(aligned, ["doc", "source", "shift"], search.votes)
+        covered = (_swept(steps, ["doc"], depth) for depth in (search.votes, search.hashes))
+        return [checkpoint(passages, store) for passages in (candidates, *covered)]
+
+
 def _shared_windows(texts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
     """Return the windows whose signature is in several documents, each with the source's."""
 
     def windows_of(batch: pa.RecordBatch) -> Columns:
         sizes = search.passage_words, search.shingle_words, search.hashes
         found = compact_windows(batch["text"], *sizes)
-        return {**found, "doc": batch["doc"].take(found["text"])}
+        return {**found, "doc": batch["doc"].to_numpy()[found["text"]]}
 
-    with workspace(texts.sparkSession) as briefly:
-        all_windows = map_slices(texts.select("doc", "text"), "text", windows_of, _WINDOW)
-        windows = checkpoint(all_windows, briefly)
-        of_source = [F.min_by(n, "doc").alias(f"source_{n}") for n in ("anchor", "start", "stop")]
-        sources = (
-            windows.where("first")
-            .groupBy("signature")
-            .agg(F.min("doc").alias("source"), F.max("doc").alias("last"), *of_source)
-            .where("source != last")
-            .drop("last")
-        )
-        shared = windows.join(checkpoint(sources, briefly), "signature").selectExpr(
-            "doc",
-            "start",
-            "stop",
-            "source",
-            "source_start",
-            "source_stop",
-            "source_anchor - anchor AS shift",
-        )
-        return checkpoint(shared, store)
+    n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _USUAL_WORD_BYTES
+    expected = 2 * search.hashes * n_words // (search.width + 1)
+    rows, of_source = texts.select("doc", "text"), ("anchor", "start", "stop")
+    shared = shared_records(rows, "text", windows_of, _WINDOW, expected, store, of_source)
+    return shared.withColumn("shift", F.col("source_anchor") - F.col("anchor"))
 
 
 def _hash_words(texts: pa.Array) -> Columns:
@@ -240,7 +242,9 @@ def _unpacked(excerpts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint64), bounds // _HASH_BYTES
 
 
-def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+def _verified(
+    candidates: DataFrame, words: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
     """Return the parts of the candidates in which every passage is similar enough.
 
     The parts with the very same shingles as their source come once more, marked as ``copy``.
@@ -267,9 +271,9 @@ def _verified(candidates: DataFrame, words: DataFrame, search: PassageSearch) ->
         }
 
     own, other = _excerpt(F.col("start"), search), _excerpt(F.expr("start + shift"), search)
+    excerpts = candidates.join(words, "doc").select(*candidates.columns, "doc_id", own.alias("own"))
     pairs = (
-        candidates.join(words, "doc")
-        .select("doc", "doc_id", "source", "shift", "start", "stop", own.alias("own"))
+        checkpoint(excerpts, store)
         .join(words.toDF("source", "source_id", "words"), "source")
         .select(*_PAIR, "shift", "start", "own", other.alias("other"))
     )
@@ -318,14 +322,13 @@ def _searched(
         held = _shared_shingles(among, words, search, briefly)
         probes = checkpoint(_probes(sought, held, words, search), briefly)
         holders = checkpoint(_holders(held, probes, search), briefly)
-        both_sides = probes.select("doc").union(holders.select("source")).distinct()
-        needed = checkpoint(words.join(both_sides, "doc", "left_semi"), briefly)
-        most_holders = holders.groupBy("shingle", "small").count().agg(F.max("count")).first()[0]
+        most_holders = holders.groupBy(_LOOKED_UP).count().agg(F.max("count")).first()[0]
 
         found = None
         for portion in _portions(most_holders or 0):
-            rest = probes if found is None else probes.join(found, ["doc", "start"], "left_anti")
-            matches = checkpoint(_matches(rest, holders.where(portion), needed, search), briefly)
+            rest = probes if found is None else checkpoint(_open(probes, found, search), briefly)
+            tiles = _tiles(rest, holders.where(portion), words, search, briefly)
+            matches = checkpoint(_matches(tiles, search), briefly)
             found = matches if found is None else found.union(matches)
 
         in_order = Window.partitionBy("doc", "source", "shift").orderBy("start")
@@ -338,12 +341,12 @@ def _searched(
 
 
 def _portions(most_holders: int) -> Iterator[Column]:
-    """Cut all keys into rising ranges, the first with a few holders of the commonest shingle."""
+    """Cut all keys into rising ranges, the first with a tile of the commonest shingle at most."""
     cuts = [2**64]
-    while most_holders * cuts[0] > _FIRST_HOLDERS * 2**64:
+    while most_holders * cuts[0] > _TILE_ROWS * 2**64:
         cuts.insert(0, cuts[0] // _GROWTH)
     for low, high in zip([0, *cuts], cuts):
-        yield F.col("source").between(low - 2**63, high - 2**63 - 1)
+        yield F.col("doc").between(low - 2**63, high - 2**63 - 1)
 
 
 def _shared_shingles(
@@ -365,22 +368,21 @@ def _shared_shingles(
 
     own = _excerpt(F.col("start"), search).alias("own")
     excerpts = passages.join(words, "doc").select("doc", "start", own)
+    n_shingles = F.sum(F.col("stop") - F.col("start") + (search.width - 1))
+    expected = passages.agg(n_shingles).first()[0] or 0
     with workspace(words.sparkSession) as briefly:
-        shingles = checkpoint(map_slices(excerpts, "own", list_shingles, _SHINGLE), briefly)
-        census = (
-            shingles.groupBy("shingle")
-            .agg(F.min("doc"), F.max("doc"), F.count("*"))
-            .toDF("shingle", "first", "last", "count")
-            .where("first != last")
-            .drop("last")
-        )
-        return checkpoint(shingles.join(checkpoint(census, briefly), "shingle"), store)
+        excerpts = checkpoint(excerpts, briefly)
+        return shared_records(excerpts, "own", list_shingles, _SHINGLE, expected, store)
 
 
 def _probes(
     sought: DataFrame, held: DataFrame, words: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """Return for each passage a few shingles, of which any earlier similar passage holds one."""
+    """Return for each passage a few shingles, of which any earlier similar passage holds one.
+
+    A row lists the ``starts`` of all passages that look a shingle of one ``block`` of the text up,
+    and the largest ``size`` of a set worth finding. It is ``small`` if that needs repeats.
+    """
 
     def choose(batch: pa.RecordBatch) -> Iterator[Columns]:
         hashes, bounds = _unpacked(batch["words"])
@@ -395,102 +397,159 @@ def _probes(
         counts[origins + at] = count
         origins, start, stop = fields("sought")
         beginnings = ranges(origins + start, stop - start)
-        rarest = rarest_tokens(shingles, counts, beginnings, search.width, search.similarity)
-        for starts, places, largest in rarest:
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            yield {
-                "doc": batch["doc"].take(rows),
-                "start": starts - bounds[rows],
-                "at": places - bounds[rows],
-                "shingle": shingles[places],
-                "largest": largest,
-            }
+        rarest = list(rarest_tokens(shingles, counts, beginnings, search.width, search.similarity))
+        if not rarest:
+            return
+        starts, places, largest = map(np.concatenate, zip(*rarest))
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        blocks = (places - bounds[rows]) // search.width
+        keys = np.stack([shingles[places], largest < search.width, blocks, rows])
+        order = np.lexsort(keys)
+        firsts = np.flatnonzero(np.diff(keys[:, order], prepend=-1).any(axis=0))
+        shingle, small, block, row = keys[:, order[firsts]]
+        starts = (starts - bounds[rows])[order].astype(np.int32)
+        yield {
+            "doc": batch["doc"].take(row),
+            "block": block,
+            "shingle": shingle,
+            "small": small > 0,
+            "size": np.maximum.reduceat(largest[order], firsts),
+            "starts": pa.ListArray.from_arrays(np.append(firsts, len(starts)), starts),
+        }
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (batch[part] for batch in batches for part in slices(batch["words"]))
         return (columns for part in parts for columns in choose(part))
 
     def listed(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias(name))
+        by_doc = rows.repartition("doc").groupBy("doc")
+        return by_doc.agg(F.collect_list(F.struct(*columns)).alias(name))
 
-    known = listed(held.where("doc > first"), "known", "at", "count")
+    known = listed(held.where("doc > source"), "known", "at", "count")
     rows = listed(sought, "sought", "start", "stop").join(known, "doc").join(words, "doc")
     return map_partitions(rows, each_slice, _PROBE)
 
 
 def _holders(held: DataFrame, probes: DataFrame, search: PassageSearch) -> DataFrame:
-    """Return places of the probed shingles, at least one in each passage that holds the shingle.
+    """Return the passages around places of the probed shingles: all that a later one can match.
 
     A passage is the end of one block of its length and the beginning of the next, so the first
     and last place in each block will do. Places in passages with repeated shingles come once more
-    as ``small``, for the probes that no other passage can match.
+    as ``small``, for the probes that no other passage can match. ``size`` is their smallest set's.
     """
+    asked = probes.groupBy("shingle").agg(F.max("doc").alias("last"), F.max("size").alias("size"))
     kinds = F.when(F.min("smallest") < search.width, F.lit([False, True])).otherwise(F.lit([False]))
     return (
-        held.join(probes.select("shingle").distinct(), "shingle", "left_semi")
-        .groupBy("shingle", F.col("doc").alias("source"), F.expr(f"at DIV {search.width}"))
+        held.join(asked, "shingle")
+        .where("doc < last AND smallest <= size")
+        .groupBy("shingle", "doc", F.expr(f"at DIV {search.width}"))
         .agg(
             F.array_distinct(F.array(F.min("at"), F.max("at"))).alias("places"),
-            F.min("smallest").alias("smallest"),
+            F.min("smallest").alias("size"),
             kinds.alias("kinds"),
         )
-        .withColumn("source_at", F.explode("places"))
-        .select("shingle", "source", "source_at", "smallest", F.explode("kinds").alias("small"))
+        .withColumn("at", F.explode("places"))
+        .selectExpr(
+            "doc",
+            "shingle",
+            "explode(kinds) AS small",
+            "size",
+            f"greatest(at - {search.width - 1}, 0) AS start",
+            "at + 1 AS stop",
+        )
     )
 
 
-def _matches(
-    probes: DataFrame, holders: DataFrame, words: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """Compare each passage with all that hold one of its probes, and keep its first source."""
+def _open(probes: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """Return the probes without the passages that have their source."""
+    block = f"int(start DIV {search.width})"
+    settled = (
+        found.selectExpr("doc", "start", f"explode(array({block}, {block} + 1)) AS block")
+        .groupBy("doc", "block")
+        .agg(F.collect_list("start").alias("settled"))
+    )
+    starts = F.array_except("starts", F.coalesce("settled", F.array()))
+    rest = probes.join(settled, ["doc", "block"], "left").withColumn("starts", starts)
+    return rest.where(F.size("starts") > 0).drop("settled")
 
-    def padded(excerpts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes, bounds = _unpacked(excerpts)
-        counts = np.diff(bounds) - search.passage_words + 1
-        places = bounds[:-1, None] + np.arange(counts.max() + search.width - 1)
-        return window_hashes(hashes, search.shingle_words).take(places, mode="clip"), counts
-
-    def compare(batch: pa.RecordBatch) -> Columns:
-        by_length, found = np.argsort(pc.binary_length(batch["own"]).to_numpy()), []
-        for rows in np.array_split(by_length, len(batch) // _PAIRS_AT_ONCE + 1):
-            sides = (padded(batch[side].take(rows)) for side in ("own", "other"))
-            partners, similarity = best_partners(*sides, search.width)
-            passed = np.nonzero(similarity >= search.similarity)
-            found.append((rows[passed[0]], passed[1], partners[passed], similarity[passed]))
-        rows, offsets, partners, similarity = map(np.concatenate, zip(*found))
-        starts = batch["start"].to_numpy()[rows] + offsets
-        return {
-            **{name: batch[name].take(rows) for name in _PAIR},
-            "shift": batch["source_start"].to_numpy()[rows] + partners - starts,
-            "start": starts,
-            "stop": starts + 1,
-            "similarity": similarity,
-        }
 
-    small = (F.col("largest") < search.width).alias("small")
-    spans = probes.groupBy("doc", F.expr(f"at DIV {search.width}"), "shingle", small).agg(
-        F.min("start").alias("start"),
-        (F.max("start") + 1).alias("stop"),
-        F.max("largest").alias("largest"),
-    )
-    own = _excerpt(F.col("start"), search).alias("own")
-    first = F.greatest(F.col("source_at") - (search.width - 1), F.lit(0))
-    count = F.col("source_at") - first + search.passage_words
-    other = F.substring("words", first * _HASH_BYTES + 1, count * _HASH_BYTES).alias("other")
-    pairs = (
-        spans.join(holders, ["shingle", "small"])
-        .where("source < doc AND smallest <= largest")
+def _tiles(
+    probes: DataFrame, holders: DataFrame, words: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
+    """Return rows of bounded size in which the probes of a shingle meet its holders, with words."""
+
+    def census(rows: DataFrame, side: str, edge: Callable[[str], Column]) -> DataFrame:
+        tiles = F.ceil(F.count("*") / _TILE_ROWS)
+        totals = rows.groupBy(_LOOKED_UP).agg(edge("doc"), edge("size"), tiles)
+        return totals.toDF(*_LOOKED_UP, f"{side}_doc", f"{side}_size", f"{side}_tiles")
+
+    def dealt(rows: DataFrame, side: str, opposite: str, useful: str) -> DataFrame:
+        tile = f"pmod(xxhash64(doc, start), {side}_tiles) AS {side}_tile"
+        others = f"explode(sequence(0, {opposite}_tiles - 1)) AS {opposite}_tile"
+        return rows.join(met, _LOOKED_UP).where(useful).selectExpr(*rows.columns, tile, others)
+
+    def listed(chosen: Column, *more: str) -> Column:
+        stretch = F.struct("doc", "start", "doc_id", "size", "words", *more)
+        return F.collect_list(F.when(chosen, stretch))
+
+    both = census(probes, "own", F.max).join(census(holders, "other", F.min), _LOOKED_UP)
+    met = checkpoint(both.where("other_doc < own_doc AND other_size <= own_size"), store)
+    spans = probes.withColumns({"start": F.array_min("starts"), "stop": F.array_max("starts") + 1})
+    own = dealt(spans, "own", "other", "other_doc < doc AND other_size <= size")
+    other = dealt(holders, "other", "own", "doc < own_doc AND size <= own_size")
+    tile, is_own = [*_LOOKED_UP, "own_tile", "other_tile"], F.col("starts").isNotNull()
+    return (
+        own.unionByName(other, allowMissingColumns=True)
         .join(words, "doc")
-        .select("doc", "doc_id", "start", own, "source", "source_at")
-        .join(words.toDF("source", "source_id", "words"), "source")
-        .select(*_PAIR, "start", "own", first.alias("source_start"), other)
+        .withColumn("words", _excerpt(F.col("start"), search))
+        .repartition(*tile)
+        .groupBy(tile)
+        .agg(listed(is_own, "starts").alias("own"), F.sort_array(listed(~is_own)).alias("other"))
+        .select("own", "other")
     )
+
+
+def _matches(tiles: DataFrame, search: PassageSearch) -> DataFrame:
+    """Compare each passage with the holders of its probes in turn, and keep its first source."""
+
+    def side(lists: pa.Array) -> tuple[Stretches, Callable[[str], pa.Array]]:
+        field = lists.flatten().field
+        hashes, bounds = _unpacked(field("words"))
+        stretches = Stretches(
+            tokens=window_hashes(hashes, search.shingle_words),
+            groups=bounds_of(lists.value_lengths().to_numpy()),
+            docs=field("doc").to_numpy(),
+            origins=bounds[:-1],
+            n_runs=np.diff(bounds) - search.passage_words + 1,
+            sizes=field("size").to_numpy(),
+        )
+        return stretches, field
+
+    def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
+        (own, of_own), (other, of_other) = side(batch["own"]), side(batch["other"])
+        own_starts, other_starts = of_own("start").to_numpy(), of_other("start").to_numpy()
+        rows = np.repeat(np.arange(len(own.docs)), of_own("starts").value_lengths().to_numpy())
+        wanted = np.zeros((len(own.docs), own.n_runs.max(initial=0)), bool)
+        wanted[rows, of_own("starts").flatten().to_numpy() - own_starts[rows]] = True
+        found = first_partners(own, wanted, other, search.width, search.similarity)
+        for mine, offsets, theirs, partners, similarity in found:
+            starts = own_starts[mine] + offsets
+            yield {
+                "doc": own.docs[mine],
+                "doc_id": of_own("doc_id").take(mine),
+                "source": other.docs[theirs],
+                "source_id": of_other("doc_id").take(theirs),
+                "shift": other_starts[theirs] + partners - starts,
+                "start": starts,
+                "stop": starts + 1,
+                "similarity": similarity,
+            }
+
     match = F.struct("source", "source_id", "shift", "similarity")
     return (
-        map_slices(pairs, "other", compare, _MATCH)
+        map_partitions(tiles, lambda batches: chain.from_iterable(map(compare, batches)), _MATCH)
         .groupBy("doc", "doc_id", "start", "stop")
         .agg(F.min_by(match, F.struct("source", -F.col("similarity"), "shift")).alias("match"))
-        .join(probes, ["doc", "start"], "left_semi")
         .select("doc", "doc_id", "start", "stop", "match.*")
     )
 
@@ -504,10 +563,11 @@ def _without(text: str | None, passages: list[dict]) -> tuple[int, str | None]:
     """Cut words, sorted by start, with the white space behind them. Also return their number."""
     if not passages:
         return 0, text
-    places = [0, *(start for start, _ in word_spans(text)[1:]), len(text)]
+    data = text.encode()
+    places = [0, *word_starts(data)[1:].tolist(), len(data)]
     kept, removed, done = [], 0, 0
     for passage in passages:
         start, stop = max(passage["start"], done), max(passage["stop"], done)
-        kept.append(text[places[done] : places[start]])
+        kept.append(data[places[done] : places[start]])
         removed, done = removed + stop - start, stop
-    return removed, "".join(kept) + text[places[done] :]
+    return removed, b"".join([*kept, data[places[done] :]]).decode()

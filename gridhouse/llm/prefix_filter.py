@@ -6,16 +6,40 @@ rarest, and a frequent line among tokens that nobody else has is never looked up
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from gridhouse.llm.compact_windows import distinct_counts
+from gridhouse.llm.words import equal_runs, ranges
 
 _RUNS_AT_ONCE = 2**12
+_PAIRS_AT_ONCE = 64
 _ROUNDING = 1e-9
 
 
+@dataclass(frozen=True)
+class Stretches:
+    """Stretches of ``tokens``: each one's document, first place and number of runs.
+
+    Group ``i`` has those from ``groups[i]`` to the next. ``sizes`` are the most different tokens
+    in a run worth finding for a sought stretch, and the fewest in any run of an offered one.
+    """
+
+    tokens: np.ndarray
+    groups: np.ndarray
+    docs: np.ndarray
+    origins: np.ndarray
+    n_runs: np.ndarray
+    sizes: np.ndarray
+
+    def padded(self, chosen: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return some stretches as a side for ``best_partners``."""
+        places = self.origins[chosen, None] + np.arange(self.n_runs[chosen].max() + width - 1)
+        return self.tokens.take(places, mode="clip"), self.n_runs[chosen]
+
+
 def smallest_sets(tokens: np.ndarray, beginnings: np.ndarray, width: int) -> np.ndarray:
     """Return per token the fewest different tokens in any of the given runs that holds it."""
     sizes = np.full(len(tokens) + width - 1, width, np.int32)
@@ -43,6 +67,45 @@ def rarest_tokens(
         yield starts[chosen.nonzero()[0]], places[chosen], largest[chosen].astype(np.int32)
 
 
+def first_partners(
+    own: Stretches, wanted: np.ndarray, other: Stretches, width: int, similarity: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield own stretches and runs, their partners' stretches and runs, and the similarities.
+
+    A run that is ``wanted``, by stretch and run, gets its best partner in the first earlier
+    document of its group that has a similar one. ``other`` is sorted by document within each group
+    and taken in doubling portions, so a stretch meets about twice as many as it must, at most.
+    """
+    wanted, per_group = wanted.copy(), np.diff(own.groups)
+    starts, ends = np.repeat(other.groups[:-1], per_group), np.repeat(other.groups[1:], per_group)
+    firsts, lengths = equal_runs(other.docs)
+    ends_of_docs = np.repeat(firsts + lengths, lengths)
+    active, portion = np.flatnonzero(starts < ends), 1
+    while len(active := active[other.docs[starts[active]] < own.docs[active]]):
+        start, end = starts[active], ends[active]
+        stop = np.minimum(ends_of_docs[np.minimum(start + portion, end) - 1], end)
+        mine, theirs = np.repeat(active, stop - start), ranges(start, stop - start)
+        worth = (other.docs[theirs] < own.docs[mine]) & (other.sizes[theirs] <= own.sizes[mine])
+        by_length = np.flatnonzero(worth)[np.argsort(own.n_runs[mine[worth]])]
+        found = []
+        for first in range(0, len(by_length), _PAIRS_AT_ONCE):
+            pairs = by_length[first : first + _PAIRS_AT_ONCE]
+            sides = own.padded(mine[pairs], width), other.padded(theirs[pairs], width)
+            partners, jaccard = best_partners(*sides, width)
+            passed = np.nonzero((jaccard >= similarity) & wanted[mine[pairs], : jaccard.shape[1]])
+            found.append((pairs[passed[0]], passed[1], partners[passed], jaccard[passed]))
+        if found:
+            pairs, runs, partners, jaccard = map(np.concatenate, zip(*found))
+            mine, theirs = mine[pairs], theirs[pairs]
+            cells = mine * wanted.shape[1] + runs
+            order = np.lexsort((theirs, -jaccard, other.docs[theirs], cells))
+            best = order[equal_runs(cells[order])[0]]
+            yield mine[best], runs[best], theirs[best], partners[best], jaccard[best]
+            wanted[mine, runs] = False
+        starts[active], portion = stop, 2 * portion
+        active = active[(stop < end) & wanted[active].any(axis=1)]
+
+
 def best_partners(
     own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], width: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 _WORD = re.compile(WORD)
+_IS_BLANK = np.array([not _WORD.match(chr(byte)) for byte in range(256)])
 
 
 class Words:
@@ -58,6 +59,12 @@ def word_spans(text: str) -> list[tuple[int, int]]:
     return [word.span() for word in _WORD.finditer(text)]
 
 
+def word_starts(text: bytes) -> np.ndarray:
+    """Return where each word of one text in UTF-8 starts, in bytes."""
+    blank = _IS_BLANK.take(np.frombuffer(b" " + text, np.uint8))
+    return np.flatnonzero(blank[:-1] > blank[1:])
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Return where pieces of these lengths start when laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -75,6 +82,21 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where each run of equal values starts, and its length."""
+    edges = np.ones(len(values) + 1, bool)
+    edges[1:-1] = values[1:] != values[:-1]
+    bounds = np.flatnonzero(edges)
+    return bounds[:-1], np.diff(bounds)
+
+
+def tallied(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the different values in order, and how often each comes."""
+    in_order = np.sort(values)
+    firsts, repeats = equal_runs(in_order)
+    return in_order[firsts], repeats
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of texts or binaries, end to end, and the bounds of each value."""
     values = values.cast(pa.large_binary())
@@ -90,6 +112,13 @@ def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def packed_by(groups: np.ndarray, *columns: np.ndarray) -> tuple:
+    """Return the different small group numbers, and of each column one binary value per group."""
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    used, sizes = tallied(groups)
+    return used, *(binaries(column.take(order), bounds_of(sizes)) for column in columns)
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """Return for each place, and for the end, the next eight bytes as a little-endian number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

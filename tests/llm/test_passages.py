@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridhouse.llm import queries
+from gridhouse.llm import passages, prefix_filter, queries, shared_keys
 from gridhouse.llm.compact_windows import compact_windows, sliding_jaccard
 from gridhouse.llm.passages import find_passages
+from gridhouse.operators.frames import small_frame
+from gridhouse.runtime.scratch import materialize
 from tests.llm.corpora import documents, lower_words, numbered, odd_rows, prose, words, write_corpus
 
 
@@ -153,3 +155,66 @@ def test_edited_copies_behind_bystanders_are_found_as_by_brute_force(spark):
         reported |= {(found.doc_id, at) for at in starts}
     assert len(reported) == len(similar) > 100
     assert reported == similar
+
+
+def test_the_comparisons_among_near_copies_grow_with_their_number_not_its_square(monkeypatch):
+    compared, compare = [], prefix_filter.best_partners
+
+    def counted(own, other, width):
+        compared.append(len(own[0]))
+        return compare(own, other, width)
+
+    def comparisons(count: int) -> int:
+        docs, tokens = np.arange(count), np.tile(np.arange(46), (count, 1))
+        # Every tenth copy is unedited, and the others are similar to these alone.
+        tokens[docs % 10 != 9, 20:25] += 100 * (docs[docs % 10 != 9, None] + 1)
+        ones, groups = np.ones(count, int), np.array([0, count])
+        copies = prefix_filter.Stretches(tokens.ravel(), groups, docs, 46 * docs, ones, 46 * ones)
+        compared.clear()
+        found = prefix_filter.first_partners(copies, np.ones((count, 1), bool), copies, 46, 0.8)
+        pairs = [pair for own, _, other, *_ in found for pair in zip(own, other)]
+        assert sorted(pairs) == [(doc, 9 if doc % 10 != 9 else 0) for doc in range(9, count)]
+        return sum(compared)
+
+    monkeypatch.setattr(prefix_filter, "best_partners", counted)
+    assert comparisons(800) < 4.4 * comparisons(200)
+
+
+def test_near_copies_that_fill_many_tiles_are_found_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_TILE_ROWS", 4)
+    core, draw, texts = prose(77, 64).split(), random.Random(77), []
+    for n in range(40):
+        edited = draw.sample(range(64), 2)
+        texts.append(" ".join(f"e{n}x{at}" if at in edited else w for at, w in enumerate(core)))
+    docs, own = documents(spark, numbered(texts)), [passages_of(text) for text in texts]
+    keys = dict(docs.selectExpr("doc_id", "xxhash64(doc_id, text)").collect())
+    similar = {
+        (doc, at)
+        for doc in keys
+        for at, p in enumerate(own[doc])
+        if any(jaccard(p, q) >= 0.8 for n in keys if keys[n] < keys[doc] for q in own[n])
+    }
+    found = find_passages(docs).where("doc != source").collect()
+    assert {(row.doc_id, at) for row in found for at in range(row.start, row.stop - 49)} == similar
+    assert len(similar) > 100
+
+
+def test_all_records_of_shared_keys_are_returned_with_their_first_holder(spark):
+    draw = random.Random(9)
+    records = [(draw.choice([0, draw.randrange(900)]), n % 50 - 25, n) for n in range(2000)]
+    records += [(-1, 7, 2000), (-1, 7, 2001)]
+    schema, holders = "key long, doc long, at int", defaultdict(list)
+    for key, doc, at in records:
+        holders[key].append((doc, at))
+    rows = small_frame(spark, records, schema).repartition(5, "doc").sortWithinPartitions("at")
+
+    def listed(batch: pa.RecordBatch) -> dict:
+        return {name: batch[name].to_numpy() for name in ("key", "doc", "at")}
+
+    rows = rows.selectExpr("*", "'' AS text")
+    found = shared_keys.shared_records(rows, "text", listed, schema, 10**6, materialize, ["at"])
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (key, doc, at, *min(holders[key]), len(holders[key]))
+        for key, doc, at in records
+        if min(holders[key])[0] != max(holders[key])[0]
+    )
