@@ -9,7 +9,7 @@ for them by the block, so that a shuffled row carries many slots.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.llm.corpus import checkpoint
 from gridhouse.llm.words import (
+    GOLDEN,
     Words,
     binaries,
     bounds_of,
@@ -42,14 +43,14 @@ _LEAD_IN = b" " * 7
 _EVERY_BYTE = 0x0101010101010101
 
 _BLOCK_BYTES = 2**23
-_CELLS_AT_ONCE = 2**12
+_CELLS_AT_ONCE, _GRAMS_AT_ONCE = 2**12, 2**14
 _TALLIED_PAIRS = 2**20
 # Most slots have seen one half-byte only, so just the filled cells are stored.
 _RECORD = np.dtype([("slot", "<i8"), ("cell", "u1"), ("count", "<f4")])
 _TALLY = "predictor int, block long, pairs binary, counts binary"
 
-# Sorted keys, and 16 counts for each.
-Slots = tuple[np.ndarray, np.ndarray]
+# Sorted keys, the bounds of each one's filled cells, and those cells with their counts.
+Slots = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,25 @@ class RareSlots:
     blocks: int
 
 
+@dataclass(frozen=True)
+class Predictions:
+    """What the predictors say of the bytes of a stream, in nine bytes for each.
+
+    Each predictor has a table of ``odds``, with the log odds of eight bits in one number. ``rows``
+    has per predictor each byte's place in that table, and ``depths`` its place in its word.
+    """
+
+    odds: list[np.ndarray]
+    rows: list[np.ndarray]
+    depths: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.depths)
+
+    def __getitem__(self, part: slice) -> "Predictions":
+        return Predictions(self.odds, [rows[part] for rows in self.rows], self.depths[part])
+
+
 def count_contexts(texts: DataFrame, n_bytes: int, limit: int) -> tuple[Slots, RareSlots | None]:
     """Return at most ``limit`` frequent slots of all ``text``, and the others if there are any."""
     blocks = n_bytes // _BLOCK_BYTES + 1
@@ -72,8 +92,8 @@ def count_contexts(texts: DataFrame, n_bytes: int, limit: int) -> tuple[Slots, R
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tallies = {}
         for grams in (part for batch in batches for part in _grams_in_parts(batch["text"])):
-            for predictor, pairs in enumerate(_pairs(grams)):
-                tally = _summed([*tallies.pop(predictor, []), tallied(pairs)])
+            for predictor, own in enumerate(_tallies(grams)):
+                tally = _summed([*tallies.pop(predictor, []), own])
                 if len(tally[0]) > _TALLIED_PAIRS:
                     yield dealt(predictor, *tally)
                 else:
@@ -143,33 +163,42 @@ def with_rare_slots(
 def unpack_slots(records: pa.Array) -> Slots:
     """Return the keys and counts of stored slots, which may come in any order and repeatedly."""
     found = raw_bytes(records)[0].view(_RECORD)
-    slots, places = np.unique(found["slot"], return_inverse=True)
-    counts = np.zeros((len(slots), 16), np.float32)
-    counts[places, found["cell"]] = found["count"]
-    return slots, counts
+    order = np.argsort(found["slot"], kind="stable")
+    slots = found["slot"][order]
+    firsts, sizes = equal_runs(slots)
+    bounds = bounds_of(sizes).astype(np.int32)
+    return slots[firsts], bounds, found["cell"][order], found["count"][order]
+
+
+def slot_counts(slots: np.ndarray, tables: list[Slots]) -> np.ndarray:
+    """Return the 16 counts of each slot, which are 0 if no table has it."""
+    counts = np.zeros(16 * len(slots), np.float32)
+    for keys, bounds, cells, known in tables:
+        found, places = _find(slots, keys)
+        sizes = bounds[places + 1] - bounds[places]
+        filled = ranges(bounds[places], sizes)
+        counts[np.repeat(16 * found, sizes) + cells.take(filled)] = known.take(filled)
+    return counts.reshape(-1, 16)
 
 
-def look_up(
-    streams: list[bytes], tables: list[Slots], leave_out: bool = False
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Return a row for each different gram, and for each stream the rows of its bytes.
+def look_up(streams: list[bytes], tables: list[Slots], leave_out: bool = False) -> Predictions:
+    """Return the predictions for the streams, end to end.
 
-    A row has per predictor the log odds of eight bits, and then the byte's depth in its word.
     With ``leave_out``, the streams' own bytes are first taken out of the counts.
     """
-    grams, ids = _encoded(_grams(streams))
-    repeats, rows = np.bincount(ids), np.empty((len(grams), PREDICTORS + 1), np.int64)
-    for predictor, (slots, cells, pair_ids) in enumerate(_predictors(grams)):
-        counts = np.zeros((len(slots), 16), np.float32)
-        for keys, known in tables:
-            found, places = _find(slots, keys)
-            counts[found] = known.take(places, axis=0)
-        if leave_out:
-            counts -= _spread(cells, np.bincount(pair_ids, repeats), len(slots))
-        odds = cell_log_odds(counts, cells.reshape(-1))
-        rows[:, predictor] = odds.reshape(-1).view(np.int64).take(pair_ids)
-    rows[:, PREDICTORS] = np.bitwise_count(_since_blank(grams >> 8)) >> 3
-    return rows, np.split(ids, bounds_of([len(stream) for stream in streams])[1:-1])
+
+    def predict(predictor: int, pairs: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        return _pair_odds(predictor, pairs, repeats * leave_out, tables)
+
+    grams = _grams(streams)
+    longest, repeats, rows = _encoded(grams & _mask(ORDERS[-1]))
+    shorter = enumerate(_shortened(longest, repeats))
+    odds = [predict(n, pairs, counts).take(ids) for n, (pairs, counts, ids) in shorter]
+    odds.append(predict(len(odds), longest, repeats))
+    depths = _cut_to_words(grams)
+    in_words, repeats, word_rows = _encoded(grams)
+    odds.append(predict(len(odds), in_words, repeats))
+    return Predictions(odds, [*[rows] * len(ORDERS), word_rows], depths)
 
 
 def cell_log_odds(counts: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -195,8 +224,9 @@ def _absent_slots(texts: pa.Array, keys: np.ndarray) -> np.ndarray:
     """Return the slots that the texts need and the sorted keys lack."""
     absent = []
     for grams in _grams_in_parts(texts):
-        for predictor, pairs in enumerate(_pairs(tallied(grams >> 4 << 4)[0])):
-            for slots in _slots(predictor, tallied(pairs)[0]):
+        for predictor, (pairs, _) in enumerate(_tallies(grams)):
+            for slots in _slots(predictor, pairs):
+                slots = slots[equal_runs(slots)[0]]
                 absent.append(np.delete(slots, _find(slots, keys)[0]))
     return tallied(np.concatenate(absent))[0]
 
@@ -211,9 +241,46 @@ def _records(predictor: int, pairs: np.ndarray, repeats: np.ndarray) -> np.ndarr
     return records
 
 
-def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+def _pair_odds(
+    predictor: int, pairs: np.ndarray, left_out: np.ndarray, tables: list[Slots]
+) -> np.ndarray:
+    """Return the log odds of different, sorted pairs, a bounded number of contexts at a time."""
+    odds = np.empty((len(pairs), 2), np.int32)
+    for start, stop in pairwise([*equal_runs(pairs >> 8)[0][::_CELLS_AT_ONCE], len(pairs)]):
+        part, own = pairs[start:stop], left_out[start:stop]
+        (first, second), (halves, sizes) = _slots(predictor, part), equal_runs(part >> 4)
+        upper = _half_odds(first[halves], part[halves] >> 4, np.add.reduceat(own, halves), tables)
+        odds[start:stop, 0] = np.repeat(upper, sizes)
+        odds[start:stop, 1] = _half_odds(second, part, own, tables)
+    return odds.reshape(-1).view(np.int64)
+
+
+def _half_odds(
+    slots: np.ndarray, halves: np.ndarray, left_out: np.ndarray, tables: list[Slots]
+) -> np.ndarray:
+    """Return the log odds of the lowest four bits of ``halves``, each in its slot."""
+    firsts, sizes = equal_runs(slots)
+    counts = slot_counts(slots[firsts], tables)
+    cells = np.repeat(np.arange(0, counts.size, 16), sizes) + (halves & 15).view(np.int64)
+    counts.reshape(-1)[cells] -= left_out.astype(np.float32)
+    return cell_log_odds(counts, cells).reshape(-1).view(np.int32)
+
+
+def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the different values in order, their repeats, and each value's place among them."""
+    # A hash beside the position brings equal values together in a plain sort, the fastest kind.
+    low = np.uint64(2 ** len(values).bit_length() - 1)
+    order = values * GOLDEN
+    order &= ~low
+    order |= np.arange(len(values), dtype=np.uint32)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    firsts, sizes = equal_runs(values.take(order))
+    different, places = np.unique(values.take(order[firsts]), return_inverse=True)
+    ids = np.empty(len(values), np.int32)
+    ids[order] = np.repeat(places.astype(np.int32), sizes)
+    return different, np.bincount(places, sizes).astype(np.int64), ids
 
 
 def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -240,39 +307,46 @@ def _since_blank(history: np.ndarray) -> np.ndarray:
     return (blanks - 1) & ~blanks
 
 
-def _pairs(grams: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield per predictor the grams cut down to its context and the byte that follows."""
-    yield from (grams & (256 ** (order + 1) - 1) for order in ORDERS)
-    yield grams & (_since_blank(grams >> 8) << 8 | 255)
+def _mask(order: int) -> int:
+    """Return what cuts a gram down to a pair: a context of that order and the byte that follows."""
+    return 256 ** (order + 1) - 1
 
 
-def _slots(predictor: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return each pair's slots for the first and for the second half of its byte."""
-    context = (pairs >> 8).view(np.int64) << 5 | predictor << 61
-    return context, context | 16 | (pairs >> 4 & 15).view(np.int64)
+def _cut_to_words(grams: np.ndarray) -> np.ndarray:
+    """Cut the grams down to the word so far and the byte that follows, and return the depths."""
+    depths = np.empty(len(grams), np.uint8)
+    for first in range(0, len(grams), _GRAMS_AT_ONCE):
+        part = slice(first, first + _GRAMS_AT_ONCE)
+        in_word = _since_blank(grams[part] >> 8)
+        depths[part] = np.bitwise_count(in_word) >> 3
+        grams[part] &= in_word << 8 | 255
+    return depths
 
 
-def _cells(predictor: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the sorted slots of the pairs, and in these each pair's cells for both half-bytes."""
-    halves = np.stack([pairs >> 4 & 15, pairs & 15], axis=1).view(np.int64)
-    slots, ids = np.unique(np.concatenate(_slots(predictor, pairs)), return_inverse=True)
-    return slots, halves + 16 * ids.reshape(2, -1).T
+def _shortened(longest: np.ndarray, repeats: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield per lower order its different pairs, their repeats, and which each ``longest`` has."""
+    for order in ORDERS[:-1]:
+        pairs, _, ids = _encoded(longest & _mask(order))
+        yield pairs, np.bincount(ids, repeats).astype(np.int64), ids
 
 
-def _predictors(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield per predictor its slots, the cells of its different pairs, and each gram's pair."""
-    for predictor, (pairs, pair_ids) in enumerate(map(_encoded, _pairs(grams))):
-        yield *_cells(predictor, pairs), pair_ids
+def _tallies(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Return per predictor the different pairs and their repeats. The grams are used up."""
+    longest = tallied(grams & _mask(ORDERS[-1]))
+    _cut_to_words(grams)
+    return [*(shorter[:2] for shorter in _shortened(*longest)), longest, tallied(grams)]
 
 
-def _spread(cells: np.ndarray, repeats: np.ndarray, slots: int) -> np.ndarray:
-    counts = np.bincount(cells.reshape(-1), np.repeat(repeats, 2), 16 * slots)
-    return counts.reshape(-1, 16).astype(np.float32)
+def _slots(predictor: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each pair's slots for the first and for the second half of its byte."""
+    context = (pairs >> 8).view(np.int64) << 5 | predictor << 61
+    return context, context | 16 | (pairs >> 4 & 15).view(np.int64)
 
 
 def _find(slots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return which slots are among the sorted keys, and where."""
-    places = np.searchsorted(keys, slots)
+    low, high = np.searchsorted(keys, [slots.min(initial=2**63 - 1), slots.max(initial=0)])
+    places = np.searchsorted(keys[low:high], slots) + low
     inside = np.flatnonzero(places < len(keys))
     found = inside[keys[places[inside]] == slots[inside]]
     return found, places[found]

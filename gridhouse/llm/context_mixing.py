@@ -12,13 +12,12 @@ gives nothing away.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +26,14 @@ from gridhouse.llm.context_counts import (
     COUNTED_BYTES,
     PREDICTORS,
     UNITS_PER_LOGIT,
+    Predictions,
     RareSlots,
     Slots,
     byte_streams,
     cell_log_odds,
     count_contexts,
     look_up,
+    slot_counts,
     unpack_slots,
     with_rare_slots,
 )
@@ -45,7 +46,7 @@ _GATES = 8
 _KNOTS = (1.5, 4.0)
 _MIXER_RATE, _MAP_RATE, _LARGEST_STEP = 0.003, 0.00005, 0.05
 
-_STEP_BYTES = 256
+_STEP_BYTES, _UNPACKED_BYTES = 256, 2048
 _LANES, _WARM_UP_LANES = 64, 8
 _SCORED_BYTES, _BUNDLE_BYTES = 2**23, 7 * 2**19
 _RUN_BYTES, _LEAST_RUNS = 2**19, 8
@@ -53,9 +54,6 @@ _RUN_BYTES, _LEAST_RUNS = 2**19, 8
 _GATE_ROWS = np.eye(_GATES, dtype=np.float32) / UNITS_PER_LOGIT
 _SCORE = "score double, n_bytes long, bits_per_byte double"
 
-# What the predictors say of each different gram, and each stream as rows of that table.
-_Streams = tuple[np.ndarray, list[np.ndarray]]
-
 
 @dataclass(frozen=True)
 class ContextMixer:
@@ -69,7 +67,7 @@ class ContextMixer:
     @property
     def log_odds(self) -> np.ndarray:
         """The log odds in the frequent contexts, by cell and bit."""
-        counts = self.frequent.value[1]
+        counts = slot_counts(self.frequent.value[0], [self.frequent.value])
         return cell_log_odds(counts, np.arange(counts.size))
 
     def with_scores(self, docs: DataFrame) -> DataFrame:
@@ -101,18 +99,14 @@ class ContextMixer:
     def measure(self, texts: pa.Array, *joined: Slots) -> Columns:
         """Score a batch. Texts of similar length run side by side, each with its own mixer."""
         tables, parts = self._tables(*joined), slices(texts, COUNTED_BYTES)
-        grams, streams = _gathered(look_up(byte_streams(texts[part]), tables) for part in parts)
-        sizes = np.array([len(stream) for stream in streams])
-        longest_first, nats = np.argsort(-sizes), np.zeros(len(streams))
-        for first in range(0, len(streams), _LANES):
-            lanes = longest_first[first : first + _LANES]
-            nats[lanes] = self._mix(grams, [streams[lane] for lane in lanes])[0]
+        costs = (self._costs(byte_streams(texts[part]), tables) for part in parts)
+        nats, sizes = map(np.concatenate, zip(*costs))
         bits_per_byte = nats / math.log(2) / sizes
         return {"score": -nats / math.log(10), "n_bytes": sizes, "bits_per_byte": bits_per_byte}
 
     def read(self, streams: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the cost in nats of each stream, longest first, and its last weights and bends."""
-        return self._mix(*_gathered([look_up(streams, self._tables())]))
+        return self._mix(_predicted(streams, self._tables()))
 
     def warmed_up(self, texts: DataFrame) -> "ContextMixer":
         """Learn the first weights and bends from counted texts.
@@ -125,12 +119,11 @@ class ContextMixer:
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             rows = (row for batch in batches for row in zip(batch["texts"], batch["rare"]))
             runs = (model._left_out(own.values, rare.values) for own, rare in rows)
-            while lanes := sorted(islice(runs, _WARM_UP_LANES), key=lambda run: -len(run[1][0])):
-                grams, streams = _gathered(lanes)
+            while lanes := sorted(islice(runs, _WARM_UP_LANES), key=len, reverse=True):
+                sizes, (_, weights, bends) = list(map(len, lanes)), model._mix(lanes)
                 lanes.clear()
-                _, weights, bends = model._mix(grams, streams)
-                ends = np.hstack([weights.swapaxes(0, 1).reshape(len(streams), -1), bends.T])
-                yield {"size": [len(stream) for stream in streams], "ends": ends.tolist()}
+                ends = np.hstack([weights.swapaxes(0, 1).reshape(len(sizes), -1), bends.T])
+                yield {"size": sizes, "ends": ends.tolist()}
 
         in_order = F.sort_array(F.collect_list(F.struct("lot", "text"))).text
         groups = texts.repartition("key").groupBy("key").agg(in_order.alias("texts"))
@@ -151,34 +144,36 @@ class ContextMixer:
             raise ValueError("This model's rare contexts are in a Spark table. Use with_scores.")
         return [self.frequent.value, *joined]
 
-    def _left_out(self, texts: pa.Array, rare: pa.Array | None) -> _Streams:
+    def _costs(self, streams: list[bytes], tables: list[Slots]) -> tuple[np.ndarray, np.ndarray]:
+        predicted, sizes = _predicted(streams, tables), np.array(list(map(len, streams)), np.int64)
+        longest_first, nats = np.argsort(-sizes), np.zeros(len(streams))
+        for first in range(0, len(streams), _LANES):
+            lanes = longest_first[first : first + _LANES]
+            nats[lanes] = self._mix([predicted[lane] for lane in lanes])[0]
+        return nats, sizes
+
+    def _left_out(self, texts: pa.Array, rare: pa.Array | None) -> Predictions:
         tables = self._tables() if rare is None else self._tables(unpack_slots(rare))
         streams = [stream for part in slices(texts) for stream in byte_streams(texts[part])]
-        grams, ids = look_up(streams, tables, leave_out=True)
-        return grams, [np.concatenate(ids)]
+        return look_up(streams, tables, leave_out=True)
 
-    def _mix(
-        self, grams: np.ndarray, streams: list[np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _mix(self, streams: list[Predictions]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         weights = np.repeat(self.weights[:, None], len(streams), axis=1)
         bends = np.repeat(self.bends[:, None], len(streams), axis=1)
         sizes, nats = np.array([len(stream) for stream in streams]), np.zeros(len(streams))
-        padding = np.zeros(_STEP_BYTES, np.int32)
-        padded = np.concatenate([part for stream in streams for part in (stream, padding)])
-        windows, origins = sliding_window_view(padded, _STEP_BYTES), bounds_of(sizes + _STEP_BYTES)
-        for start in range(0, sizes[0], _STEP_BYTES):
+        for start, (odds, depths) in zip(range(0, sizes[0], _STEP_BYTES), _steps(streams)):
             live = np.count_nonzero(sizes > start)
-            window = grams.take(windows[origins[:live] + start], axis=0)
-            costs = self._step(window, weights[:, :live], bends[:, :live])
+            costs = self._step(odds[:, :live], depths[:live], weights[:, :live], bends[:, :live])
             inside = np.arange(start, start + _STEP_BYTES) < sizes[:live, None, None]
             nats[:live] += (inside.astype(np.float32) @ costs).sum(axis=(1, 2))
         return nats, weights, bends
 
-    def _step(self, grams: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
+    def _step(
+        self, odds: np.ndarray, depths: np.ndarray, weights: np.ndarray, bends: np.ndarray
+    ) -> np.ndarray:
         """Return the cost by lane, byte and bit, and then move weights and bends downhill."""
-        odds = np.ascontiguousarray(grams.transpose(2, 0, 1)[:PREDICTORS])
         inputs = odds[..., None].view(np.int8).astype(np.float32)
-        gates = _GATE_ROWS.take(grams[..., PREDICTORS], axis=0)
+        gates = _GATE_ROWS.take(depths, axis=0)
 
         mixed = np.einsum("plbi,plbi->lbi", gates @ weights, inputs)
         ramps = [mixed.clip(-knot, knot) for knot in _KNOTS]
@@ -219,15 +214,23 @@ def _total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(readable_text()) + 1)).first()[0] or 0
 
 
-def _gathered(parts: Iterable[_Streams]) -> _Streams:
-    """Put the grams of all parts into one table, whose first row is padding with even odds."""
-    tables, streams = [np.zeros((1, PREDICTORS + 1), np.int64)], []
-    for grams, own in parts:
-        offset = sum(map(len, tables))
-        streams += [ids + offset for ids in own]
-        tables.append(grams)
-    pa.default_memory_pool().release_unused()
-    return np.concatenate(tables), streams
+def _predicted(streams: list[bytes], tables: list[Slots]) -> list[Predictions]:
+    whole, bounds = look_up(streams, tables), bounds_of([len(stream) for stream in streams])
+    return [whole[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+
+def _steps(streams: list[Predictions]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield step by step the odds and depths of streams, longest first, padded with even odds."""
+    for first in range(0, len(streams[0]), _UNPACKED_BYTES):
+        parts = [own[first : first + _UNPACKED_BYTES] for own in streams if len(own) > first]
+        shape = len(parts), math.ceil(len(parts[0]) / _STEP_BYTES) * _STEP_BYTES
+        odds, depths = np.zeros((PREDICTORS, *shape), np.int64), np.zeros(shape, np.uint8)
+        for lane, part in enumerate(parts):
+            depths[lane, : len(part)] = part.depths
+            for table, rows, target in zip(part.odds, part.rows, odds[:, lane, : len(part)]):
+                table.take(rows, out=target, mode="clip")
+        for start in range(0, shape[1], _STEP_BYTES):
+            yield odds[..., start : start + _STEP_BYTES], depths[:, start : start + _STEP_BYTES]
 
 
 def _limited(step: np.ndarray) -> np.ndarray:

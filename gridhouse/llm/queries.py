@@ -144,15 +144,19 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(HELD_OUT_FOLD, LANGUAGE_MODEL_FOLDS)
     training = docs.where(~held_out)
     scored = context_mixing.train_context_mixer(training).with_scores(docs)
-    carried = F.struct("doc_id", held_out.alias("held_out"), "mixed")
-    return unigram.score_by_word_counts(scored, training, carried).select(
-        "carried.doc_id",
+    # The models take turns, so that a task needs one Python worker. Equal rows score equally.
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
+    mixed = checkpoint(scored.select(row, "mixed")).dropDuplicates(["row"])
+    carried = F.struct(row, held_out.alias("held_out"))
+    counted = unigram.score_by_word_counts(docs, training, carried)
+    return counted.join(mixed, F.col("carried.row") == F.col("row")).select(
+        "row.doc_id",
         "carried.held_out",
         "n_tokens",
         "n_known",
         "train_tokens",
         "base_score",
-        "carried.mixed.*",
+        "mixed.*",
     )
 
 

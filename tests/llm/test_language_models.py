@@ -2,6 +2,8 @@
 
 import math
 import random
+import string
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -10,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridhouse.llm import queries
+from gridhouse.llm import context_mixing, queries
 from gridhouse.llm.context_mixing import train_context_mixer
 from gridhouse.llm.unigram import score_by_word_counts
 from tests.comparing import assert_same_rows
@@ -117,3 +119,21 @@ def test_rare_contexts_are_stored_packed_and_without_their_empty_cells(spark, mo
     rows, size = small.rare.table.selectExpr("count(*)", "sum(length(records))").first()
     assert rows < slots / 20 and size < 32 * slots
     assert small.with_scores(documents(spark, [])).isEmpty()
+
+
+def test_the_memory_for_scoring_does_not_grow_with_the_batch(model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "COUNTED_BYTES", 2**16)
+    # Made up for the test: random letters, so that hardly any context comes twice.
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(string.ascii_lowercase + " ", k=1024)) for _ in range(1024)]
+
+    def peak(count: int) -> int:
+        tracemalloc.start()
+        try:
+            model.measure(pa.array(texts[:count]))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(1)
+    assert peak(1024) < 1.5 * peak(64)
