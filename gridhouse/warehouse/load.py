@@ -15,6 +15,7 @@ from gridhouse.model import DIM_DATE, FACTS, LOADED_DATASETS, TABLES, Table, wav
 from gridhouse.operators.frames import small_frame, stacked
 from gridhouse.plans.rows import calendar, require_columns
 from gridhouse.plans.star import Star
+from gridhouse.runtime.session import tuned_for_loading
 from gridhouse.runtime.threads import in_parallel, together
 from gridhouse.sources.raw import RawArchive
 from gridhouse.sources.warehouse import Warehouse
@@ -68,8 +69,9 @@ def load_tables(
         return warehouse
 
     load = warehouse.begin_load(origin)
-    for wave in waves(load.missing(tables, origin)):
-        in_parallel(spark, lambda table: _load_table(load, table, offered.get(table)), wave)
+    with tuned_for_loading(spark):
+        for wave in waves(load.missing(tables, origin)):
+            in_parallel(spark, lambda table: _load_table(load, table, offered.get(table)), wave)
     if publish:
         load.publish()
     return load

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -308,3 +309,21 @@ def test_the_database_comes_from_the_settings_and_hides_its_password(spark, sett
     assert database.qualified("dim_race") == '"star"."dim_race"'
     assert database.credentials == {"password": "made-up"} and "made-up" not in repr(database)
     assert database.column_type("string") == "TEXT"
+
+
+def test_facts_are_looked_up_by_hash_without_changing_the_session(spark, odd_dir, settings):
+    hashing = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    chosen = "spark.sql.codegen.hugeMethodLimit"
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", chosen: "7000"})
+    write, seen = StoredTable.replace_and_set_aside, []
+
+    def watched(table, rows, **options) -> None:
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        seen.append(("ShuffledHashJoin" in plan, "SortMergeJoin" in plan, spark.conf.get(chosen)))
+        write(table, rows, **options)
+
+    with patch.object(StoredTable, "replace_and_set_aside", watched):
+        load_from_raw(spark, odd_dir, tables=[FACT_PIT_STOPS])
+    assert seen == [(True, False, "7000")]
+    assert (spark.conf.get(hashing, None), spark.conf.get(chosen)) == (None, "7000")
