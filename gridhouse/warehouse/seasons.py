@@ -7,6 +7,7 @@ from gridhouse.plans.rows import require_columns
 from gridhouse.plans.star import Star
 from gridhouse.runtime import files
 from gridhouse.runtime.scratch import workspace
+from gridhouse.runtime.session import tuned_for_loading
 from gridhouse.runtime.threads import in_parallel
 from gridhouse.sources.warehouse import Warehouse
 from gridhouse.warehouse.load import Offers
@@ -41,8 +42,9 @@ def append_delivery(warehouse: Warehouse, offers: Offers, name: str) -> None:
                 new = new.join(store(held), table.key, "left_anti")
             warehouse.append(table, new)
 
-    for wave in waves(SOURCED_TABLES):
-        in_parallel(warehouse.spark, extend, wave)
+    with tuned_for_loading(warehouse.spark):
+        for wave in waves(SOURCED_TABLES):
+            in_parallel(warehouse.spark, extend, wave)
 
 
 def facts_per_car(warehouse: Warehouse) -> DataFrame:
