@@ -7,6 +7,7 @@ from gridhouse.model import FACT_RESULTS
 from gridhouse.plans.star import Star
 from gridhouse.runtime import files
 from gridhouse.runtime.scratch import Store
+from gridhouse.runtime.session import tuned_for_loading
 from gridhouse.sources.raw import declared_schema
 from gridhouse.sources.tables import StoredTable
 from gridhouse.sources.warehouse import Warehouse
@@ -50,7 +51,8 @@ def start_results_load(
             index.upsert(valid.select("result_id"), touched)
             index.table.restamp(fact.revision())
 
-    return start(results, folder, append, every=every)
+    with tuned_for_loading(results.sparkSession):
+        return start(results, folder, append, every=every)
 
 
 def rejected_results(warehouse: Warehouse) -> BatchLog:
