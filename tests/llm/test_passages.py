@@ -166,14 +166,19 @@ def test_the_comparisons_among_near_copies_grow_with_their_number_not_its_square
 
     def comparisons(count: int) -> int:
         docs, tokens = np.arange(count), np.tile(np.arange(46), (count, 1))
-        # Every tenth copy is unedited, and the others are similar to these alone.
-        tokens[docs % 10 != 9, 20:25] += 100 * (docs[docs % 10 != 9, None] + 1)
+        # Every tenth copy is unedited. Two others are similar only if edited in the same place.
+        for doc in docs[docs % 10 != 9]:
+            tokens[doc, doc % 41 : doc % 41 + 5] += 100 * (doc + 1)
+        sets = [set(row) for row in tokens.tolist()]
+        earlier = ((n for n in range(doc) if jaccard(sets[doc], sets[n]) >= 0.8) for doc in docs)
+        firsts = [next(similar, None) for similar in earlier]
         ones, groups = np.ones(count, int), np.array([0, count])
         copies = prefix_filter.Stretches(tokens.ravel(), groups, docs, 46 * docs, ones, 46 * ones)
         compared.clear()
         found = prefix_filter.first_partners(copies, np.ones((count, 1), bool), copies, 46, 0.8)
         pairs = [pair for own, _, other, *_ in found for pair in zip(own, other)]
-        assert sorted(pairs) == [(doc, 9 if doc % 10 != 9 else 0) for doc in range(9, count)]
+        assert sorted(pairs) == [pair for pair in enumerate(firsts) if pair[1] is not None]
+        assert len(pairs) == count - 9
         return sum(compared)
 
     monkeypatch.setattr(prefix_filter, "best_partners", counted)
