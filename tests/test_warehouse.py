@@ -327,3 +327,11 @@ def test_facts_are_looked_up_by_hash_without_changing_the_session(spark, odd_dir
         load_from_raw(spark, odd_dir, tables=[FACT_PIT_STOPS])
     assert seen == [(True, False, "7000")]
     assert (spark.conf.get(hashing, None), spark.conf.get(chosen)) == (None, "7000")
+
+
+def test_a_temporary_view_that_is_dropped_during_a_listing_is_not_counted(spark):
+    listing = spark.sql("SELECT '' AS namespace, 'gone' AS name, false AS isTemporary")
+    schema = WarehouseSchema.in_scratch_space(spark)
+    with patch.object(spark, "sql", return_value=listing):
+        objects = schema.objects()
+    assert objects.isEmpty()
