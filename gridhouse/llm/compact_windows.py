@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridhouse.llm.words import Words, scramble, window_hashes, word_hashes
+from gridhouse.llm.words import GOLDEN, Words, equal_runs, scramble, window_hashes, word_hashes
 
 
 def compact_windows(
@@ -70,28 +70,41 @@ def _wide_nodes(values: np.ndarray, width: int, beginnings: np.ndarray) -> np.nd
 def _subtrees(
     nodes: np.ndarray, values: np.ndarray, origin: np.ndarray, end: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Build the Cartesian tree along its right spine, and return each node's range of tokens.
+    """Find each node's nearest ancestors in the Cartesian tree, and return its range of tokens.
 
-    A subtree reaches to the nearest ancestor on either side, or to the edge of its own text.
+    A subtree reaches to the nearest ancestor on either side, or to the edge of its own text. All
+    nodes search at once, each skipping ever shorter runs of its own descendants.
     """
-    keys, places = values.tolist(), nodes.tolist()
-    left, right, spine = origin.tolist(), end.tolist(), []
-    for node, key in enumerate(keys):
-        while spine and keys[spine[-1]] > key:
-            right[spine.pop()] = places[node]
-        if spine:
-            left[node] = places[spine[-1]] + 1
-        spine.append(node)
-    return np.maximum(np.array(left, int), origin), np.minimum(np.array(right, int), end)
+    # Nothing skips the zero at either end. ``minima[k]`` has the least of each 2**k keys in a row.
+    keys, places = np.pad(values + 1, 1), np.concatenate([[-1], nodes, [end.max(initial=0)]])
+    minima, most = [keys], equal_runs(origin)[1].max(initial=0)
+    while 2 * (span := 2 ** (len(minima) - 1)) < most:
+        minima.append(np.minimum(minima[-1][:-span], minima[-1][span:]))
+    own, first, stop = keys[1:-1], np.arange(len(nodes)) + 1, np.arange(len(nodes)) + 2
+    for level, least in reversed(list(enumerate(minima))):
+        first -= (least.take(first - 2**level, mode="clip") > own) * 2**level
+        stop += (least.take(stop, mode="clip") >= own) * 2**level
+    return np.maximum(places[first - 1] + 1, origin), np.minimum(places[stop], end)
 
 
 def distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
     """Count the different values in each run: one less for each repeat that lies wholly in it."""
-    # Two plain sorts, by value and then by its rank and place, are faster than a stable one.
-    order = np.argsort(values)
-    ranks = np.cumsum(np.diff(values[order], prepend=values[:1]) != 0)
-    ranked = np.sort(ranks << 32 | order)
-    order, repeats = ranked & 0xFFFFFFFF, np.flatnonzero(np.diff(ranked) < width)
-    enters = np.bincount(np.maximum(order[repeats + 1] - width + 1, 0), minlength=len(values))
-    leaves = np.bincount(order[repeats] + 1, minlength=len(values))
-    return width - np.cumsum(enters - leaves)[: max(len(values) - width + 1, 0)]
+    earlier, later = _near_repeats(values, width)
+    steps = np.zeros(len(values), np.int64)
+    np.add.at(steps, np.maximum(later - width + 1, 0), 1)
+    steps[earlier + 1] -= 1
+    return width - np.cumsum(steps[: max(len(values) - width + 1, 0)])
+
+
+def _near_repeats(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the places whose 64-bit value comes again less than ``width`` later, and where."""
+    # A hash beside the position brings equal values together in a plain sort, the fastest kind.
+    low = np.uint64(2 ** (len(values) + width).bit_length() - 1)
+    keys = values.view(np.uint64) * GOLDEN & ~low | np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    near = np.pad(np.diff(keys) < width, 1)
+    places = (keys[np.flatnonzero(near[:-1] | near[1:])] & low).view(np.int64)
+    # Different values may share a hash, so those that are left are ordered exactly.
+    places = places[np.argsort(values[places].view(np.uint64) * GOLDEN, kind="stable")]
+    repeats = np.flatnonzero((np.diff(values[places]) == 0) & (np.diff(places) < width))
+    return places[repeats], places[repeats + 1]

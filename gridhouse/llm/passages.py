@@ -17,7 +17,7 @@ agree in too few min-hashes, whatever other documents hold. All that is reported
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -555,19 +555,20 @@ def _matches(tiles: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _cut_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:
-    cut = map(_without, texts.to_pylist(), passages.to_pylist())
+    edges = zip(*(passages.flatten().field(edge).to_numpy().tolist() for edge in ("start", "stop")))
+    lists = (list(islice(edges, count)) for count in passages.value_lengths().to_pylist())
+    cut = map(_without, texts.cast(pa.large_binary()).to_pylist(), lists)
     return pa.array(cut, pa.struct({"removed_words": pa.int64(), "text": texts.type}))
 
 
-def _without(text: str | None, passages: list[dict]) -> tuple[int, str | None]:
+def _without(data: bytes | None, passages: list[tuple[int, int]]) -> tuple[int, bytes | None]:
     """Cut words, sorted by start, with the white space behind them. Also return their number."""
     if not passages:
-        return 0, text
-    data = text.encode()
-    places = [0, *word_starts(data)[1:].tolist(), len(data)]
+        return 0, data
+    places = np.concatenate([[0], word_starts(data)[1:], [len(data)]])
     kept, removed, done = [], 0, 0
-    for passage in passages:
-        start, stop = max(passage["start"], done), max(passage["stop"], done)
+    for start, stop in passages:
+        start, stop = max(start, done), max(stop, done)
         kept.append(data[places[done] : places[start]])
         removed, done = removed + stop - start, stop
-    return removed, b"".join([*kept, data[places[done] :]]).decode()
+    return removed, b"".join([*kept, data[places[done] :]])

@@ -52,19 +52,32 @@ def rarest_tokens(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield runs, the places of their tokens to look up, and the largest set worth finding there.
 
-    ``counts`` says how frequent each token is, and is 0 where no partner can hold it.
+    ``counts`` says how frequent each token is, and is 0 where no partner can hold it. The
+    ``beginnings`` of the runs may come in any order.
     """
     known = distinct_counts(np.where(counts > 0, tokens, 0), width)[beginnings]
     hopeful = beginnings[known / distinct_counts(tokens, width)[beginnings] >= similarity]
+    if not len(hopeful):
+        return
+    # Tokens are ranked once, so that each run sorts small numbers only.
+    rising = np.sort(hopeful)
+    covered = ranges(rising, np.diff(rising, append=len(tokens)).clip(max=width))
+    by_rank = covered[np.lexsort((tokens[covered], counts[covered]))]
+    ranks, in_order = np.zeros(len(tokens), np.int32), tokens[by_rank]
+    ranks[by_rank] = np.arange(len(by_rank))
+    sizes = np.arange(1, width + 1)[:, None]
+    prefixes = ((sizes - np.arange(width)) / sizes >= similarity).sum(axis=1, dtype=np.int32)
     for first in range(0, len(hopeful), _RUNS_AT_ONCE):
         starts = hopeful[first : first + _RUNS_AT_ONCE]
-        places = starts[:, None] + np.arange(width)
-        places = starts[:, None] + np.lexsort((tokens[places], counts[places]))
-        new = np.diff(tokens[places], prepend=~tokens[places[:, :1]]) != 0
-        rarer, size = np.cumsum(new, axis=1) - 1, new.sum(axis=1, keepdims=True)
-        chosen = new & (counts[places] > 0) & ((size - rarer) / size >= similarity)
-        largest = np.minimum((size - rarer) / similarity - rarer + _ROUNDING, width)
-        yield starts[chosen.nonzero()[0]], places[chosen], largest[chosen].astype(np.int32)
+        ranked = np.sort(sliding_window_view(ranks, width)[starts])
+        held, new = in_order.take(ranked), np.ones(ranked.shape, bool)
+        new[:, 1:] = held[:, 1:] != held[:, :-1]
+        seen = np.cumsum(new, axis=1, dtype=np.int32)
+        cells = np.flatnonzero(new & (seen <= prefixes[seen[:, -1:] - 1]))
+        cells = cells[counts[by_rank[ranked.take(cells)]] > 0]
+        rows, rarer = cells // width, seen.take(cells) - 1
+        largest = np.minimum((seen[rows, -1] - rarer) / similarity - rarer + _ROUNDING, width)
+        yield starts[rows], by_rank[ranked.take(cells)], largest.astype(np.int32)
 
 
 def first_partners(

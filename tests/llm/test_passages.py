@@ -1,5 +1,7 @@
 """Compact windows and the removal of repeated passages."""
 
+import cProfile
+import pstats
 import random
 from collections import Counter, defaultdict
 
@@ -8,8 +10,9 @@ import pyarrow as pa
 import pytest
 
 from gridhouse.llm import passages, prefix_filter, queries, shared_keys
-from gridhouse.llm.compact_windows import compact_windows, sliding_jaccard
+from gridhouse.llm.compact_windows import compact_windows, distinct_counts, sliding_jaccard
 from gridhouse.llm.passages import find_passages
+from gridhouse.llm.words import GOLDEN
 from gridhouse.operators.frames import small_frame
 from gridhouse.runtime.scratch import materialize
 from tests.llm.corpora import documents, lower_words, numbered, odd_rows, prose, words, write_corpus
@@ -223,3 +226,36 @@ def test_all_records_of_shared_keys_are_returned_with_their_first_holder(spark):
         for key, doc, at in records
         if min(holders[key])[0] != max(holders[key])[0]
     )
+
+
+@pytest.mark.parametrize("text", [prose(9, 2000), "again " * 2000], ids=["prose", "one word"])
+def test_windows_are_found_without_a_python_call_for_each(text):
+    def calls(copies: int) -> int:
+        profile = cProfile.Profile()
+        profile.runcall(compact_windows, pa.array([" ".join([text] * copies)]), 50, 5, 6)
+        return pstats.Stats(profile).total_calls
+
+    calls(1)
+    assert calls(32) < 1.5 * calls(1)
+
+
+@pytest.mark.parametrize("length", [0, 5, 400])
+def test_values_with_nearly_equal_hashes_are_counted_apart(length):
+    inverse = pow(int(GOLDEN), -1, 2**64)
+    values = [hashed * inverse % 2**64 for hashed in random.Random(9).choices(range(9), k=length)]
+    expected = [len(set(values[at : at + 6])) for at in range(length - 5)]
+    assert distinct_counts(np.array(values, np.uint64), 6).tolist() == expected
+
+
+def test_runs_in_any_order_look_up_their_rarest_tokens():
+    draw = random.Random(9)
+    tokens, starts = draw.choices(range(1, 30), k=300), draw.sample(range(290), 40)
+    expected = []
+    for start in starts:
+        rarest = sorted(set(tokens[start : start + 10]), key=lambda token: (token % 4, token))
+        for rarer, token in enumerate(rarest[: len(rarest) // 2 + 1]):
+            largest = min(2 * len(rarest) - 3 * rarer, 10)
+            expected.append((start, tokens.index(token, start), largest))
+    arrays = np.array(tokens), np.array(tokens) % 4 + 1, np.array(starts)
+    (found,) = prefix_filter.rarest_tokens(*arrays, 10, 0.5)
+    assert list(zip(*found)) == expected
