@@ -63,21 +63,21 @@ class RareSlots:
 
 @dataclass(frozen=True)
 class Predictions:
-    """What the predictors say of the bytes of a stream, in nine bytes for each.
+    """What the predictors say of the bytes of a stream, in five bytes for each.
 
-    Each predictor has a table of ``odds``, with the log odds of eight bits in one number. ``rows``
-    has per predictor each byte's place in that table, and ``depths`` its place in its word.
+    A row of ``odds`` has per predictor the log odds of eight bits in one number. ``rows`` has each
+    byte's row in that table, and ``depths`` its place in its word.
     """
 
-    odds: list[np.ndarray]
-    rows: list[np.ndarray]
+    odds: np.ndarray
+    rows: np.ndarray
     depths: np.ndarray
 
     def __len__(self) -> int:
         return len(self.depths)
 
     def __getitem__(self, part: slice) -> "Predictions":
-        return Predictions(self.odds, [rows[part] for rows in self.rows], self.depths[part])
+        return Predictions(self.odds, self.rows[part], self.depths[part])
 
 
 def count_contexts(texts: DataFrame, n_bytes: int, limit: int) -> tuple[Slots, RareSlots | None]:
@@ -186,19 +186,23 @@ def look_up(streams: list[bytes], tables: list[Slots], leave_out: bool = False)
 
     With ``leave_out``, the streams' own bytes are first taken out of the counts.
     """
-
-    def predict(predictor: int, pairs: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-        return _pair_odds(predictor, pairs, repeats * leave_out, tables)
-
     grams = _grams(streams)
-    longest, repeats, rows = _encoded(grams & _mask(ORDERS[-1]))
-    shorter = enumerate(_shortened(longest, repeats))
-    odds = [predict(n, pairs, counts).take(ids) for n, (pairs, counts, ids) in shorter]
-    odds.append(predict(len(odds), longest, repeats))
-    depths = _cut_to_words(grams)
-    in_words, repeats, word_rows = _encoded(grams)
-    odds.append(predict(len(odds), in_words, repeats))
-    return Predictions(odds, [*[rows] * len(ORDERS), word_rows], depths)
+    depths = _cut_to_words(grams, ORDERS[-1])
+    grams, repeats, rows = _grouped(grams)
+    odds = np.empty((len(grams), PREDICTORS), np.int64)
+
+    def predict(predictor: int, pairs: np.ndarray, ids: np.ndarray) -> None:
+        left_out = np.bincount(ids, repeats) if leave_out else np.zeros(len(pairs))
+        odds[:, predictor] = _pair_odds(predictor, pairs, left_out, tables).take(ids)
+
+    pairs, ids = grams, np.arange(len(grams))
+    for predictor, order in reversed(list(enumerate(ORDERS))):
+        pairs, _, shorter = _encoded(pairs & _mask(order))
+        predict(predictor, pairs, ids := shorter.take(ids))
+    _cut_to_words(grams)
+    pairs, _, ids = _encoded(grams)
+    predict(len(ORDERS), pairs, ids)
+    return Predictions(odds, rows, depths)
 
 
 def cell_log_odds(counts: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -268,19 +272,29 @@ def _half_odds(
 
 def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the different values in order, their repeats, and each value's place among them."""
-    # A hash beside the position brings equal values together in a plain sort, the fastest kind.
-    low = np.uint64(2 ** len(values).bit_length() - 1)
-    order = values * GOLDEN
+    grouped, repeats, ids = _grouped(values)
+    if (grouped[:-1] < grouped[1:]).all():
+        return grouped, repeats, ids
+    different, places = np.unique(grouped, return_inverse=True)
+    return different, np.bincount(places, repeats).astype(np.int64), places.take(ids)
+
+
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_encoded``, but large values come in any order, and a few of them more than once."""
+    # The value, or else its hash, beside the position needs only a plain sort, the fastest kind.
+    bits = len(values).bit_length()
+    low = np.uint64(2**bits - 1)
+    order = values * (low + 1 if int(values.max(initial=0)) < 2 ** (64 - bits) else GOLDEN)
     order &= ~low
     order |= np.arange(len(values), dtype=np.uint32)
     order.sort()
     order &= low
     order = order.view(np.int64)
-    firsts, sizes = equal_runs(values.take(order))
-    different, places = np.unique(values.take(order[firsts]), return_inverse=True)
+    in_order = values.take(order)
+    firsts, sizes = equal_runs(in_order)
     ids = np.empty(len(values), np.int32)
-    ids[order] = np.repeat(places.astype(np.int32), sizes)
-    return different, np.bincount(places, sizes).astype(np.int64), ids
+    ids[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), sizes)
+    return in_order[firsts], sizes, ids
 
 
 def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -312,29 +326,26 @@ def _mask(order: int) -> int:
     return 256 ** (order + 1) - 1
 
 
-def _cut_to_words(grams: np.ndarray) -> np.ndarray:
-    """Cut the grams down to the word so far and the byte that follows, and return the depths."""
+def _cut_to_words(grams: np.ndarray, least: int = 0) -> np.ndarray:
+    """Cut each context to the word so far, but not below ``least`` bytes, and return the depths."""
     depths = np.empty(len(grams), np.uint8)
     for first in range(0, len(grams), _GRAMS_AT_ONCE):
         part = slice(first, first + _GRAMS_AT_ONCE)
         in_word = _since_blank(grams[part] >> 8)
         depths[part] = np.bitwise_count(in_word) >> 3
-        grams[part] &= in_word << 8 | 255
+        grams[part] &= in_word << 8 | _mask(least)
     return depths
 
 
-def _shortened(longest: np.ndarray, repeats: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield per lower order its different pairs, their repeats, and which each ``longest`` has."""
-    for order in ORDERS[:-1]:
-        pairs, _, ids = _encoded(longest & _mask(order))
-        yield pairs, np.bincount(ids, repeats).astype(np.int64), ids
-
-
 def _tallies(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Return per predictor the different pairs and their repeats. The grams are used up."""
-    longest = tallied(grams & _mask(ORDERS[-1]))
+    tallies = [tallied(grams & _mask(ORDERS[-1]))]
+    for order in reversed(ORDERS[:-1]):
+        longer, repeats = tallies[0]
+        pairs, _, ids = _encoded(longer & _mask(order))
+        tallies.insert(0, (pairs, np.bincount(ids, repeats).astype(np.int64)))
     _cut_to_words(grams)
-    return [*(shorter[:2] for shorter in _shortened(*longest)), longest, tallied(grams)]
+    return [*tallies, tallied(grams)]
 
 
 def _slots(predictor: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -47,7 +47,7 @@ _KNOTS = (1.5, 4.0)
 _MIXER_RATE, _MAP_RATE, _LARGEST_STEP = 0.003, 0.00005, 0.05
 
 _STEP_BYTES, _UNPACKED_BYTES = 256, 2048
-_LANES, _WARM_UP_LANES = 64, 8
+_LANES, _WARM_UP_LANES = 16, 8
 _SCORED_BYTES, _BUNDLE_BYTES = 2**23, 7 * 2**19
 _RUN_BYTES, _LEAST_RUNS = 2**19, 8
 
@@ -224,11 +224,11 @@ def _steps(streams: list[Predictions]) -> Iterator[tuple[np.ndarray, np.ndarray]
     for first in range(0, len(streams[0]), _UNPACKED_BYTES):
         parts = [own[first : first + _UNPACKED_BYTES] for own in streams if len(own) > first]
         shape = len(parts), math.ceil(len(parts[0]) / _STEP_BYTES) * _STEP_BYTES
-        odds, depths = np.zeros((PREDICTORS, *shape), np.int64), np.zeros(shape, np.uint8)
+        odds, depths = np.zeros((*shape, PREDICTORS), np.int64), np.zeros(shape, np.uint8)
         for lane, part in enumerate(parts):
             depths[lane, : len(part)] = part.depths
-            for table, rows, target in zip(part.odds, part.rows, odds[:, lane, : len(part)]):
-                table.take(rows, out=target, mode="clip")
+            part.odds.take(part.rows, axis=0, out=odds[lane, : len(part)], mode="clip")
+        odds = odds.transpose(2, 0, 1).copy()
         for start in range(0, shape[1], _STEP_BYTES):
             yield odds[..., start : start + _STEP_BYTES], depths[:, start : start + _STEP_BYTES]
 

@@ -5,7 +5,7 @@ import random
 import string
 import tracemalloc
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridhouse.llm import context_mixing, queries
+from gridhouse.llm.context_counts import ORDERS, UNITS_PER_LOGIT, byte_streams, look_up
 from gridhouse.llm.context_mixing import train_context_mixer
 from gridhouse.llm.unigram import score_by_word_counts
 from tests.comparing import assert_same_rows
@@ -137,3 +138,30 @@ def test_the_memory_for_scoring_does_not_grow_with_the_batch(model, monkeypatch)
 
     peak(1)
     assert peak(1024) < 1.5 * peak(64)
+
+
+@pytest.mark.parametrize("leave_out", [False, True])
+def test_one_row_per_byte_has_the_plainly_counted_odds_of_all_predictors(model, leave_out):
+    def contexts(stream: bytes):
+        padded = b" " * 7 + stream
+        for at, byte in enumerate(stream):
+            before = padded[at : at + 7]
+            own = [*(before[-order:] for order in ORDERS), before.rpartition(b" ")[2]]
+            yield from ((predictor, context, byte) for predictor, context in enumerate(own))
+
+    streams, following = byte_streams(pa.array([row[1] for row in ROWS])), defaultdict(Counter)
+    for stream in streams[leave_out:]:
+        for predictor, context, byte in contexts(stream):
+            following[predictor, context][byte] += 1
+    expected = []
+    for predictor, context, byte in contexts(streams[0]):
+        for shift in range(7, -1, -1):
+            sides = Counter()
+            for other, count in following[predictor, context].items():
+                sides[(other ^ byte) >> shift] += count
+            expected.append(math.log((sides[0] + 0.3) / (sides[1] + 0.3)) * UNITS_PER_LOGIT)
+
+    predicted = look_up(streams[:1], [model.frequent.value], leave_out)
+    assert np.shape(predicted.rows) == (len(streams[0]),)
+    found = predicted.odds[predicted.rows].view(np.int8).reshape(-1)
+    assert np.abs(found - np.clip(expected, -127, 127)).max() < 0.501
