@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from gridhouse import cli, crosscheck
 from gridhouse.dashboard.seasons import filtered_results
-from gridhouse.model import FACT_RESULTS
+from gridhouse.model import DIM_CONSTRUCTOR, DIM_STATUS, FACT_RESULTS
 from gridhouse.plans import extracts, views
 from gridhouse.reports import grid, overview, pit_stops, podiums, ranking
 from gridhouse.runtime.threads import in_parallel
@@ -184,3 +184,16 @@ def test_a_hot_race_and_driver_is_split_on_either_side(
     # The first is the last to run, and the only one that hot qualifying rows enter unreduced.
     path = {views.race_analysis: 7}.get(query, 6) if hot == "results" else 1
     assert joins[:path] == ["(skew=true)"] * path
+
+
+def test_a_fact_meets_its_small_dimensions_before_it_is_shuffled(
+    spark, odd_dir, odd_warehouse, settings
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    dimensions = odd_warehouse.read_all(FACT_RESULTS.linked)
+    dimensions |= {t: dimensions[t].hint("broadcast") for t in (DIM_CONSTRUCTOR, DIM_STATUS)}
+    offered = RawArchive(spark, odd_dir).read("results")
+    rows = check(FACT_RESULTS, offered, dimensions, unique_ids=False).judged()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    last_first = re.findall("(SortMerge|BroadcastHash)Join", plan)
+    assert last_first == ["SortMerge", "SortMerge", "BroadcastHash", "BroadcastHash"]
