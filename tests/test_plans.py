@@ -14,7 +14,8 @@ from gridhouse import cli, crosscheck
 from gridhouse.dashboard.seasons import filtered_results
 from gridhouse.model import DIM_CONSTRUCTOR, DIM_STATUS, FACT_RESULTS
 from gridhouse.plans import extracts, views
-from gridhouse.reports import grid, overview, pit_stops, podiums, ranking
+from gridhouse.plans.star import Star
+from gridhouse.reports import data, grid, overview, pit_stops, podiums, ranking
 from gridhouse.runtime.threads import in_parallel
 from gridhouse.sources.raw import RawArchive
 from gridhouse.warehouse.validation import check
@@ -197,3 +198,21 @@ def test_a_fact_meets_its_small_dimensions_before_it_is_shuffled(
     plan = rows._jdf.queryExecution().executedPlan().toString()
     last_first = re.findall("(SortMerge|BroadcastHash)Join", plan)
     assert last_first == ["SortMerge", "SortMerge", "BroadcastHash", "BroadcastHash"]
+
+
+def test_the_snapshot_for_reports_joins_the_facts_without_sorting_them(
+    spark, odd_warehouse, settings
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joins = []
+
+    def watched(rows: DataFrame) -> DataFrame:
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        joins.append(set(re.findall("(SortMerge|ShuffledHash)Join", plan)))
+        return rows
+
+    with patch.object(data, "materialize", watched):
+        data.ReportData(Star.from_warehouse(odd_warehouse)).store()
+    assert joins == [{"ShuffledHash"}] * 3
+    assert spark.conf.get("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", None) is None
