@@ -1,8 +1,7 @@
 """Compact windows and the removal of repeated passages."""
 
-import cProfile
-import pstats
 import random
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -231,9 +230,14 @@ def test_all_records_of_shared_keys_are_returned_with_their_first_holder(spark):
 @pytest.mark.parametrize("text", [prose(9, 2000), "again " * 2000], ids=["prose", "one word"])
 def test_windows_are_found_without_a_python_call_for_each(text):
     def calls(copies: int) -> int:
-        profile = cProfile.Profile()
-        profile.runcall(compact_windows, pa.array([" ".join([text] * copies)]), 50, 5, 6)
-        return pstats.Stats(profile).total_calls
+        texts, callers = pa.array([" ".join([text] * copies)]), []
+        sys.setprofile(lambda frame, *_: callers.append(frame.f_globals.get("__name__", "")))
+        try:
+            compact_windows(texts, 50, 5, 6)
+        finally:
+            sys.setprofile(None)
+        # A Spark session's objects may be finalised meanwhile.
+        return sum(name.startswith(("gridhouse", "numpy")) for name in callers)
 
     calls(1)
     assert calls(32) < 1.5 * calls(1)
