@@ -10,10 +10,10 @@ for them by the block, so that a shuffled row carries many slots.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridhouse.llm.corpus import checkpoint
 from gridhouse.llm.words import (
     GOLDEN,
-    Words,
+    LOW_BYTES,
     binaries,
     bounds_of,
     equal_runs,
@@ -40,17 +40,28 @@ COUNTED_BYTES = 2**21
 
 _PRIOR_COUNT = 0.3
 _LEAD_IN = b" " * 7
+_AS_READ = b"".join(bytes([byte]).lower().strip() or b" " for byte in range(256))
 _EVERY_BYTE = 0x0101010101010101
 
 _BLOCK_BYTES = 2**23
-_CELLS_AT_ONCE, _GRAMS_AT_ONCE = 2**12, 2**14
+_CELLS_AT_ONCE, _GRAMS_AT_ONCE = 2**13, 2**14
 _TALLIED_PAIRS = 2**20
 # Most slots have seen one half-byte only, so just the filled cells are stored.
 _RECORD = np.dtype([("slot", "<i8"), ("cell", "u1"), ("count", "<f4")])
 _TALLY = "predictor int, block long, pairs binary, counts binary"
+_LARGE = 2**16 - 1
 
-# Sorted keys, the bounds of each one's filled cells, and those cells with their counts.
-Slots = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+class Slots(NamedTuple):
+    """Sorted ``keys``, each with a row of 16 two-byte ``counts``.
+
+    A slot that needs more room has ``_LARGE`` in its row, and its counts in ``large_counts``.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    large_keys: np.ndarray
+    large_counts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -106,7 +117,9 @@ def count_contexts(texts: DataFrame, n_bytes: int, limit: int) -> tuple[Slots, R
             tallies = [(np.frombuffer(row[2], "u8"), np.frombuffer(row[3], "i8")) for row in own]
             records = _records(predictor, *_summed(tallies))
             firsts, cells = equal_runs(records["slot"])
-            levels = (4 * np.log2(np.add.reduceat(records["count"], firsts))).astype(np.int32)
+            # Larger sums are rounded, which could rank a slot below one that narrows it.
+            totals = np.minimum(np.add.reduceat(records["count"], firsts), 2**24)
+            levels = (4 * np.log2(totals)).astype(np.int32)
             used, packed = packed_by(np.repeat(levels, cells), records)
             yield {
                 "block": np.full(len(used), block),
@@ -138,7 +151,7 @@ def with_rare_slots(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for key, own in (row for batch in batches for row in zip(batch["key"], batch["texts"])):
-            slots = _absent_slots(own.values, frequent.value[0])
+            slots = _absent_slots(own.values, frequent.value.keys)
             used, packed = packed_by(scramble(slots >> 5 & 2**56 - 1) % blocks, slots)
             yield {"key": np.full(len(used), key.as_py()), "block": used, "slots": packed}
 
@@ -147,7 +160,8 @@ def with_rare_slots(
         records = records.take(np.argsort(records["slot"], kind="stable"))
         firsts, cells = equal_runs(records["slot"])
         wanted, bounds = raw_bytes(asked["slots"].combine_chunks())
-        found, places = _find(wanted.view(np.int64), records["slot"][firsts])
+        places, known = _find(wanted.view(np.int64), records["slot"][firsts])
+        found, places = np.flatnonzero(known), places[known]
         cuts = bounds_of(cells[places])[np.searchsorted(found, bounds // 8)]
         packed = binaries(records.take(ranges(firsts[places], cells[places])), cuts)
         return pa.table({"key": asked["key"], "records": packed.cast(pa.binary())})
@@ -163,22 +177,32 @@ def with_rare_slots(
 def unpack_slots(records: pa.Array) -> Slots:
     """Return the keys and counts of stored slots, which may come in any order and repeatedly."""
     found = raw_bytes(records)[0].view(_RECORD)
-    order = np.argsort(found["slot"], kind="stable")
-    slots = found["slot"][order]
-    firsts, sizes = equal_runs(slots)
-    bounds = bounds_of(sizes).astype(np.int32)
-    return slots[firsts], bounds, found["cell"][order], found["count"][order]
+    starts, runs = _numbered_runs(found["slot"])
+    keys, places = _encoded(found["slot"][starts].view(np.uint64))
+    places, counts = places.take(runs), np.zeros((len(keys), 16), np.uint16)
+    counts[places, found["cell"]] = np.minimum(found["count"], _LARGE)
+    large = np.unique(places[found["count"] >= _LARGE])
+    counts[large] = _LARGE
+    own, large_counts = np.isin(places, large), np.zeros((len(large), 16), np.float32)
+    large_counts[large.searchsorted(places[own]), found["cell"][own]] = found["count"][own]
+    keys = keys.view(np.int64)
+    return Slots(keys, counts, keys[large], large_counts)
 
 
 def slot_counts(slots: np.ndarray, tables: list[Slots]) -> np.ndarray:
     """Return the 16 counts of each slot, which are 0 if no table has it."""
-    counts = np.zeros(16 * len(slots), np.float32)
-    for keys, bounds, cells, known in tables:
-        found, places = _find(slots, keys)
-        sizes = bounds[places + 1] - bounds[places]
-        filled = ranges(bounds[places], sizes)
-        counts[np.repeat(16 * found, sizes) + cells.take(filled)] = known.take(filled)
-    return counts.reshape(-1, 16)
+    if not tables:
+        return np.zeros((len(slots), 16), np.float32)
+    table, *others = tables
+    if not len(table.keys):
+        return slot_counts(slots, others)
+    places, known = _find(slots, table.keys)
+    counts = table.counts.take(places, axis=0, mode="clip").astype(np.float32)
+    large = np.flatnonzero(known & (counts[:, 0] == _LARGE))
+    counts[large] = table.large_counts[table.large_keys.searchsorted(slots[large])]
+    if len(absent := np.flatnonzero(~known)):
+        counts[absent] = slot_counts(slots[absent], others)
+    return counts
 
 
 def look_up(streams: list[bytes], tables: list[Slots], leave_out: bool = False) -> Predictions:
@@ -187,54 +211,79 @@ def look_up(streams: list[bytes], tables: list[Slots], leave_out: bool = False)
     With ``leave_out``, the streams' own bytes are first taken out of the counts.
     """
     grams = _grams(streams)
-    depths = _cut_to_words(grams, ORDERS[-1])
-    grams, repeats, rows = _grouped(grams)
+    depths = _cut_running(grams)
+    grams, rows = _grouped(grams)
+    repeats = np.bincount(rows).astype(np.float64) if leave_out else None
     odds = np.empty((len(grams), PREDICTORS), np.int64)
 
     def predict(predictor: int, pairs: np.ndarray, ids: np.ndarray) -> None:
-        left_out = np.bincount(ids, repeats) if leave_out else np.zeros(len(pairs))
+        left_out = np.bincount(ids, repeats) if leave_out else None
         odds[:, predictor] = _pair_odds(predictor, pairs, left_out, tables).take(ids)
 
-    pairs, ids = grams, np.arange(len(grams))
+    pairs, ids = grams, None
     for predictor, order in reversed(list(enumerate(ORDERS))):
-        pairs, _, shorter = _encoded(pairs & _mask(order))
-        predict(predictor, pairs, ids := shorter.take(ids))
+        pairs, shorter = _encoded(pairs & _mask(order), loose_bits=4)
+        predict(predictor, pairs, ids := shorter if ids is None else shorter.take(ids))
     _cut_to_words(grams)
-    pairs, _, ids = _encoded(grams)
-    predict(len(ORDERS), pairs, ids)
+    predict(len(ORDERS), *_encoded(grams))
     return Predictions(odds, rows, depths)
 
 
 def cell_log_odds(counts: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """Return for each cell the log odds of its four bits, each given those before it."""
-    odds = np.empty((len(cells), 4), np.int8)
-    for first in range(0, len(cells), _CELLS_AT_ONCE):
-        part = slice(first, first + _CELLS_AT_ONCE)
-        nodes = counts.take(cells[part] ^ np.arange(16)[:, None])
-        for bit in (3, 2, 1, 0):
-            own, other = np.log(nodes[:2] + _PRIOR_COUNT)
-            odds[part, bit] = ((own - other) * UNITS_PER_LOGIT).round().clip(-127, 127)
-            nodes = nodes[::2] + nodes[1::2]
-    return odds
+    nodes, sides = counts.reshape(-1), np.empty((2, 4, len(cells)), np.float32)
+    for bit in (3, 2, 1, 0):
+        nodes.take(cells, out=sides[0, bit], mode="wrap")
+        nodes.take(cells ^ 1, out=sides[1, bit], mode="wrap")
+        if bit:
+            nodes, cells = nodes[::2] + nodes[1::2], cells >> 1
+    sides += _PRIOR_COUNT
+    odds, other = np.log(sides, out=sides)
+    odds -= other
+    odds *= UNITS_PER_LOGIT
+    np.rint(odds, out=odds).clip(-127, 127, out=odds)
+    return np.stack(odds.astype(np.int8), axis=1)
 
 
 def byte_streams(texts: pa.Array) -> list[bytes]:
     """Return each text as the model reads it."""
-    joined = Words(pc.ascii_lower(texts)).joined().cast(pa.large_binary())
-    return [text + b"\n" for text in joined.to_pylist()]
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    lines = b"\n".join([*(text.translate(_AS_READ).strip() for text in raw), b""])
+    data = np.frombuffer(lines, np.uint8)
+    kept = data != ord(" ")
+    kept[1:] |= kept[:-1]
+    return data[kept].tobytes().splitlines(keepends=True)
 
 
 def _absent_slots(texts: pa.Array, keys: np.ndarray) -> np.ndarray:
-    """Return the slots that the texts need and the sorted keys lack."""
+    """Return the slots that the texts need and the sorted keys of the frequent slots lack."""
     absent = []
     for grams in _grams_in_parts(texts):
-        for predictor, (pairs, _) in enumerate(_tallies(grams)):
+        for predictor, (pairs, _) in enumerate(_tallies(_rare_grams(grams, keys))):
             for slots in _slots(predictor, pairs):
-                slots = slots[equal_runs(slots)[0]]
-                absent.append(np.delete(slots, _find(slots, keys)[0]))
+                slots = _distinct(slots)
+                absent.append(slots[~_find(slots, keys)[1]])
     return tallied(np.concatenate(absent))[0]
 
 
+def _rare_grams(grams: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Return the grams, less their last four bits, that need a rare slot. The grams are used up.
+
+    A slot is counted at least as often as any that narrows it. So only the second halves of the
+    longest order need a search, and those of the word where that is no shorter.
+    """
+    _cut_running(grams)
+    grams &= ~np.uint64(15)
+    grams.sort()
+    grams = _distinct(grams)
+    short = grams.searchsorted(np.uint64(_mask(ORDERS[-1])))
+    known = np.ones(len(grams), bool)
+    known[:short] = _find(_slots(len(ORDERS) - 1, grams[:short])[1], keys)[1]
+    deep = np.flatnonzero(_cut_to_words(grams.copy()) >= ORDERS[-1])
+    known[deep] &= _find(_slots(len(ORDERS), grams[deep])[1], keys)[1]
+    return grams[~known]
+
+
 def _records(predictor: int, pairs: np.ndarray, repeats: np.ndarray) -> np.ndarray:
     """Return the filled cells of different, sorted pairs. Those of a slot follow each other."""
     (first, second), (halves, _) = _slots(predictor, pairs), equal_runs(pairs >> 4)
@@ -246,55 +295,101 @@ def _records(predictor: int, pairs: np.ndarray, repeats: np.ndarray) -> np.ndarr
 
 
 def _pair_odds(
-    predictor: int, pairs: np.ndarray, left_out: np.ndarray, tables: list[Slots]
+    predictor: int, pairs: np.ndarray, left_out: np.ndarray | None, tables: list[Slots]
 ) -> np.ndarray:
-    """Return the log odds of different, sorted pairs, a bounded number of contexts at a time."""
+    """Return the log odds of pairs that are sorted by slot, some whole contexts at a time."""
     odds = np.empty((len(pairs), 2), np.int32)
-    for start, stop in pairwise([*equal_runs(pairs >> 8)[0][::_CELLS_AT_ONCE], len(pairs)]):
-        part, own = pairs[start:stop], left_out[start:stop]
-        (first, second), (halves, sizes) = _slots(predictor, part), equal_runs(part >> 4)
-        upper = _half_odds(first[halves], part[halves] >> 4, np.add.reduceat(own, halves), tables)
-        odds[start:stop, 0] = np.repeat(upper, sizes)
-        odds[start:stop, 1] = _half_odds(second, part, own, tables)
+    cuts = pairs.searchsorted(pairs[::_CELLS_AT_ONCE] >> 8 << 8)
+    for start, stop in pairwise([*cuts, len(pairs)]):
+        part, own = pairs[start:stop], None if left_out is None else left_out[start:stop]
+        starts, ids = _numbered_runs(part >> 4)
+        halves = part.take(starts)
+        first, second = _slots(predictor, halves)
+        odds[start:stop, 1] = _half_odds(slot_counts(second, tables), ids, part, own)
+        own = None if own is None else np.bincount(ids, own)
+        starts, contexts = _numbered_runs(first)
+        upper = _half_odds(slot_counts(first.take(starts), tables), contexts, halves >> 4, own)
+        odds[start:stop, 0] = upper.take(ids)
     return odds.reshape(-1).view(np.int64)
 
 
 def _half_odds(
-    slots: np.ndarray, halves: np.ndarray, left_out: np.ndarray, tables: list[Slots]
+    counts: np.ndarray, rows: np.ndarray, halves: np.ndarray, left_out: np.ndarray | None
 ) -> np.ndarray:
-    """Return the log odds of the lowest four bits of ``halves``, each in its slot."""
-    firsts, sizes = equal_runs(slots)
-    counts = slot_counts(slots[firsts], tables)
-    cells = np.repeat(np.arange(0, counts.size, 16), sizes) + (halves & 15).view(np.int64)
-    counts.reshape(-1)[cells] -= left_out.astype(np.float32)
+    """Return the log odds of the lowest four bits of ``halves``, each in its row of counts."""
+    cells = rows << 4 | (halves & 15).view(np.int64)
+    if left_out is not None:
+        np.subtract.at(counts.reshape(-1), cells, left_out.astype(np.float32))
     return cell_log_odds(counts, cells).reshape(-1).view(np.int32)
 
 
-def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the different values in order, their repeats, and each value's place among them."""
-    grouped, repeats, ids = _grouped(values)
-    if (grouped[:-1] < grouped[1:]).all():
-        return grouped, repeats, ids
-    different, places = np.unique(grouped, return_inverse=True)
-    return different, np.bincount(places, repeats).astype(np.int64), places.take(ids)
-
-
-def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``_encoded``, but large values come in any order, and a few of them more than once."""
-    # The value, or else its hash, beside the position needs only a plain sort, the fastest kind.
-    bits = len(values).bit_length()
-    low = np.uint64(2**bits - 1)
-    order = values * (low + 1 if int(values.max(initial=0)) < 2 ** (64 - bits) else GOLDEN)
-    order &= ~low
-    order |= np.arange(len(values), dtype=np.uint32)
-    order.sort()
-    order &= low
-    order = order.view(np.int64)
-    in_order = values.take(order)
-    firsts, sizes = equal_runs(in_order)
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Flag the first of each run of equal values."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
+
+
+def _distinct(in_order: np.ndarray) -> np.ndarray:
+    return in_order.take(np.flatnonzero(_run_starts(in_order)))
+
+
+def _numbered_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where each run of equal values starts, and for each value the number of its run."""
+    starts = _run_starts(values)
+    numbers = starts.astype(np.int64)
+    numbers[:1] = 0
+    return np.flatnonzero(starts), numbers.cumsum(out=numbers)
+
+
+def _encoded(values: np.ndarray, loose_bits: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Return the different values in order, and each value's place among them.
+
+    Values that differ in their last ``loose_bits`` alone may be mingled, and so come repeatedly.
+    """
+    # Bits of the value beside its position need only plain sorts, the fastest kind: low ones first.
+    bits, order = len(values).bit_length(), None
+    positions = np.arange(len(values), dtype=np.uint64)
+    width = int(values.max(initial=1)).bit_length()
+    for done in range(loose_bits if width + bits > 64 else 0, width, 64 - bits):
+        step = values >> done
+        step <<= bits
+        step |= positions
+        step.sort()
+        step &= 2**bits - 1
+        step = step.view(np.int64)
+        values, order = values.take(step), step if order is None else order.take(step)
+    starts, numbers = _numbered_runs(values)
+    ids = np.empty_like(numbers)
+    ids[order] = numbers
+    return values.take(starts), ids
+
+
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_encoded``, in any order. Only values that lose their place by hash are sorted."""
+    bits = max(len(values).bit_length() - 1, 1)
+    table, used = np.empty(2**bits, np.uint64), np.zeros(2**bits, bool)
     ids = np.empty(len(values), np.int32)
-    ids[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), sizes)
-    return in_order[firsts], sizes, ids
+    for part in _parts(values):
+        places = (values[part] * GOLDEN >> 64 - bits).view(np.int64)
+        table[places], used[places], ids[part] = values[part], True, places
+    used = np.flatnonzero(used)
+    table = table.take(used)
+    numbers, lost = np.empty(2**bits, np.int32), np.empty(len(values), bool)
+    numbers[used] = np.arange(len(used), dtype=np.int32)
+    for part in _parts(values):
+        ids[part] = numbers.take(ids[part])
+        np.not_equal(table.take(ids[part]), values[part], out=lost[part])
+    del numbers, used
+    lost = np.flatnonzero(lost)
+    others, places = _encoded(values.take(lost))
+    ids[lost] = places + len(table)
+    return np.concatenate([table, others]), ids
+
+
+def _parts(values: np.ndarray) -> Iterator[slice]:
+    """Cut an array into parts that fit the processor's cache."""
+    return (slice(at, at + _GRAMS_AT_ONCE) for at in range(0, len(values), _GRAMS_AT_ONCE))
 
 
 def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -326,26 +421,44 @@ def _mask(order: int) -> int:
     return 256 ** (order + 1) - 1
 
 
-def _cut_to_words(grams: np.ndarray, least: int = 0) -> np.ndarray:
-    """Cut each context to the word so far, but not below ``least`` bytes, and return the depths."""
+def _cut_running(grams: np.ndarray) -> np.ndarray:
+    """Cut consecutive grams to the bytes that some predictor reads, and return their depths."""
+    depths = (grams.astype(np.uint16) >> 8 != ord(" ")).view(np.uint8)
+    for reach in (1, 2, 4):
+        depths[reach:] += depths[:-reach] * (depths[reach:] == reach).view(np.uint8)
+    depths -= depths >> 3
+    # A word's context includes the blank before it.
+    masks = LOW_BYTES.take(np.arange(8) + 2, mode="clip") | _mask(ORDERS[-1])
+    for part in _parts(grams):
+        grams[part] &= masks.take(depths[part])
+    return depths
+
+
+def _cut_to_words(grams: np.ndarray) -> np.ndarray:
+    """Cut each context to the word so far, and return the depths."""
     depths = np.empty(len(grams), np.uint8)
-    for first in range(0, len(grams), _GRAMS_AT_ONCE):
-        part = slice(first, first + _GRAMS_AT_ONCE)
+    for part in _parts(grams):
         in_word = _since_blank(grams[part] >> 8)
         depths[part] = np.bitwise_count(in_word) >> 3
-        grams[part] &= in_word << 8 | _mask(least)
+        grams[part] &= in_word << 8 | _mask(0)
     return depths
 
 
 def _tallies(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Return per predictor the different pairs and their repeats. The grams are used up."""
-    tallies = [tallied(grams & _mask(ORDERS[-1]))]
+    tallies = [_tallied_in_place(grams & _mask(ORDERS[-1]))]
     for order in reversed(ORDERS[:-1]):
         longer, repeats = tallies[0]
-        pairs, _, ids = _encoded(longer & _mask(order))
+        pairs, ids = _encoded(longer & _mask(order))
         tallies.insert(0, (pairs, np.bincount(ids, repeats).astype(np.int64)))
     _cut_to_words(grams)
-    return [*tallies, tallied(grams)]
+    return [*tallies, _tallied_in_place(grams)]
+
+
+def _tallied_in_place(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values.sort()
+    firsts, repeats = equal_runs(values)
+    return values.take(firsts), repeats
 
 
 def _slots(predictor: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -355,9 +468,11 @@ def _slots(predictor: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find(slots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return which slots are among the sorted keys, and where."""
-    low, high = np.searchsorted(keys, [slots.min(initial=2**63 - 1), slots.max(initial=0)])
-    places = np.searchsorted(keys[low:high], slots) + low
-    inside = np.flatnonzero(places < len(keys))
-    found = inside[keys[places[inside]] == slots[inside]]
-    return found, places[found]
+    """Return each slot's place among the sorted keys, and whether it is there."""
+    if not len(keys) or not len(slots):
+        return np.zeros(len(slots), np.int64), np.zeros(len(slots), bool)
+    places = np.empty(len(slots), np.int64)
+    for part in _parts(slots):
+        low, high = keys.searchsorted([slots[part].min(), slots[part].max()])
+        np.add(keys[low:high].searchsorted(slots[part]), low, out=places[part])
+    return places, keys.take(places, mode="clip") == slots

@@ -120,7 +120,7 @@ class ContextMixer:
             rows = (row for batch in batches for row in zip(batch["texts"], batch["rare"]))
             runs = (model._left_out(own.values, rare.values) for own, rare in rows)
             while lanes := sorted(islice(runs, _WARM_UP_LANES), key=len, reverse=True):
-                sizes, (_, weights, bends) = list(map(len, lanes)), model._mix(lanes)
+                sizes, (_, weights, bends) = list(map(len, lanes)), model._mix(lanes, priced=False)
                 lanes.clear()
                 ends = np.hstack([weights.swapaxes(0, 1).reshape(len(sizes), -1), bends.T])
                 yield {"size": sizes, "ends": ends.tolist()}
@@ -157,37 +157,26 @@ class ContextMixer:
         streams = [stream for part in slices(texts) for stream in byte_streams(texts[part])]
         return look_up(streams, tables, leave_out=True)
 
-    def _mix(self, streams: list[Predictions]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _mix(
+        self, streams: list[Predictions], priced: bool = True
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         weights = np.repeat(self.weights[:, None], len(streams), axis=1)
         bends = np.repeat(self.bends[:, None], len(streams), axis=1)
         sizes, nats = np.array([len(stream) for stream in streams]), np.zeros(len(streams))
+        room = _aligned(PREDICTORS + len(_KNOTS) + 2, len(streams), _STEP_BYTES, 8)
+        inside = np.ones((len(streams), 1, _STEP_BYTES), np.float32)
+        live = len(streams)
         for start, (odds, depths) in zip(range(0, sizes[0], _STEP_BYTES), _steps(streams)):
-            live = np.count_nonzero(sizes > start)
-            costs = self._step(odds[:, :live], depths[:live], weights[:, :live], bends[:, :live])
-            inside = np.arange(start, start + _STEP_BYTES) < sizes[:live, None, None]
-            nats[:live] += (inside.astype(np.float32) @ costs).sum(axis=(1, 2))
+            if sizes[live - 1] < start + _STEP_BYTES:
+                live = np.count_nonzero(sizes > start)
+                inside[:] = np.arange(start, start + _STEP_BYTES) < sizes[:, None, None]
+            inverse = _step(
+                odds[:, :live], depths[:live], weights[:, :live], bends[:, :live], room[:, :live]
+            )
+            if priced:
+                nats[:live] += (inside[:live] @ np.log(inverse, out=inverse)).sum(axis=(1, 2))
         return nats, weights, bends
 
-    def _step(
-        self, odds: np.ndarray, depths: np.ndarray, weights: np.ndarray, bends: np.ndarray
-    ) -> np.ndarray:
-        """Return the cost by lane, byte and bit, and then move weights and bends downhill."""
-        inputs = odds[..., None].view(np.int8).astype(np.float32)
-        gates = _GATE_ROWS.take(depths, axis=0)
-
-        mixed = np.einsum("plbi,plbi->lbi", gates @ weights, inputs)
-        ramps = [mixed.clip(-knot, knot) for knot in _KNOTS]
-        for bend, ramp in zip(bends, ramps):
-            mixed += bend[:, None, None] * ramp
-        against = np.exp(-mixed.clip(-30, 30))
-        inverse = 1 + against
-        error = against / inverse
-
-        inputs *= error
-        weights += _limited(_MIXER_RATE * (gates.transpose(0, 2, 1) @ inputs))
-        bends += _limited(_MAP_RATE * np.array([np.einsum("lbi,lbi->l", error, r) for r in ramps]))
-        return np.log(inverse)
-
 
 def train_context_mixer(docs: DataFrame, slot_bits: int = 18) -> ContextMixer:
     """Count the contexts of every byte of every ``text``, and warm the mixer up.
@@ -222,15 +211,55 @@ def _predicted(streams: list[bytes], tables: list[Slots]) -> list[Predictions]:
 def _steps(streams: list[Predictions]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield step by step the odds and depths of streams, longest first, padded with even odds."""
     for first in range(0, len(streams[0]), _UNPACKED_BYTES):
-        parts = [own[first : first + _UNPACKED_BYTES] for own in streams if len(own) > first]
-        shape = len(parts), math.ceil(len(parts[0]) / _STEP_BYTES) * _STEP_BYTES
-        odds, depths = np.zeros((*shape, PREDICTORS), np.int64), np.zeros(shape, np.uint8)
-        for lane, part in enumerate(parts):
-            depths[lane, : len(part)] = part.depths
-            part.odds.take(part.rows, axis=0, out=odds[lane, : len(part)], mode="clip")
-        odds = odds.transpose(2, 0, 1).copy()
+        part = slice(first, first + _UNPACKED_BYTES)
+        live = [stream for stream in streams if len(stream) > first]
+        shape = len(live), math.ceil(len(live[0].rows[part]) / _STEP_BYTES) * _STEP_BYTES
+        odds, depths = np.empty((PREDICTORS, *shape), np.int64), np.zeros(shape, np.int64)
+        for lane, stream in enumerate(live):
+            found = stream.odds.take(stream.rows[part], axis=0)
+            odds[:, lane, : len(found)], odds[:, lane, len(found) :] = found.T, 0
+            depths[lane, : len(found)] = stream.depths[part]
+        bits = odds[..., None].view(np.int8)
         for start in range(0, shape[1], _STEP_BYTES):
-            yield odds[..., start : start + _STEP_BYTES], depths[:, start : start + _STEP_BYTES]
+            yield bits[:, :, start : start + _STEP_BYTES], depths[:, start : start + _STEP_BYTES]
+
+
+def _step(
+    odds: np.ndarray, depths: np.ndarray, weights: np.ndarray, bends: np.ndarray, room: np.ndarray
+) -> np.ndarray:
+    """Return 1 / probability by lane, byte and bit, and then move weights and bends downhill.
+
+    Every step works in the same ``room``, which so stays in the processor's cache.
+    """
+    inputs, ramps, mixed, term = room[:PREDICTORS], room[PREDICTORS:-2], room[-2], room[-1]
+    inputs[:] = odds
+    scaled = (weights * _GATE_ROWS[0, 0]).reshape(PREDICTORS, -1, 8)
+    gated = depths + np.arange(0, scaled.shape[1], _GATES)[:, None]
+    scaled[0].take(gated, axis=0, out=mixed, mode="wrap")
+    mixed *= inputs[0]
+    for predictor in range(1, PREDICTORS):
+        scaled[predictor].take(gated, axis=0, out=term, mode="wrap")
+        term *= inputs[predictor]
+        mixed += term
+    for knot, ramp in zip(_KNOTS, ramps):
+        mixed.clip(-knot, knot, out=ramp)
+    for bend, ramp in zip(bends[..., None, None], ramps):
+        mixed += np.multiply(bend, ramp, out=term)
+    error = np.exp(np.negative(mixed, out=mixed).clip(-30, 30, out=mixed), out=mixed)
+    inverse = np.add(error, 1, out=term)
+    error /= inverse
+
+    bends += _limited(_MAP_RATE * np.einsum("lbi,klbi->kl", error, ramps))
+    inputs *= error
+    gates = _GATE_ROWS.take(depths, axis=0, out=mixed, mode="wrap")
+    weights += _limited(_MIXER_RATE * (gates.transpose(0, 2, 1) @ inputs))
+    return inverse
+
+
+def _aligned(*shape: int) -> np.ndarray:
+    """Return an empty array that starts at a cache line, where vector instructions run fastest."""
+    memory = np.empty(math.prod(shape) + 16, np.float32)
+    return np.ndarray(shape, np.float32, memory, -memory.ctypes.data % 64)
 
 
 def _limited(step: np.ndarray) -> np.ndarray:

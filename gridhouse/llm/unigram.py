@@ -56,7 +56,10 @@ def score_by_word_counts(
         .where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
         .toArrow()
     )
-    partial = measure_texts(spark, lambda texts: _look_up(texts, frequent.value, ends), _PARTIAL)
+    # Each batch hashes the frequent words anew, so small batches would do little else.
+    partial = measure_texts(
+        spark, lambda texts: _look_up(texts, frequent.value, ends), _PARTIAL, _COUNTED_BYTES
+    )
     rows = checkpoint(
         docs.select(carried.alias("carried"), partial.alias("partial")).select(
             F.monotonically_increasing_id().alias("row"), "carried", "partial.*"

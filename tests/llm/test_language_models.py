@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridhouse.llm import context_mixing, queries
+from gridhouse.llm import context_counts, context_mixing, queries
 from gridhouse.llm.context_counts import ORDERS, UNITS_PER_LOGIT, byte_streams, look_up
 from gridhouse.llm.context_mixing import train_context_mixer
 from gridhouse.llm.unigram import score_by_word_counts
@@ -165,3 +165,60 @@ def test_one_row_per_byte_has_the_plainly_counted_odds_of_all_predictors(model,
     assert np.shape(predicted.rows) == (len(streams[0]),)
     found = predicted.odds[predicted.rows].view(np.int8).reshape(-1)
     assert np.abs(found - np.clip(expected, -127, 127)).max() < 0.501
+
+
+def counted_slots(texts: pa.Array) -> np.ndarray:
+    tallies = context_counts._tallies(context_counts._grams(byte_streams(texts)))
+    return np.concatenate([context_counts._records(n, *own) for n, own in enumerate(tallies)])
+
+
+def test_streams_are_the_lowered_words_with_single_blanks():
+    # Made up for the test: odd white space and control characters.
+    texts = [None, "", " \t", "A\r\n\v\fÉ  \0 \x1c\x85Z ", *(row[1] for row in odd_rows())]
+    expected = [" ".join(lower_words(text)).encode() + b"\n" for text in texts]
+    assert byte_streams(pa.array(texts)) == expected
+    assert byte_streams(pa.array([], pa.string())) == []
+
+
+@pytest.mark.parametrize("least", [1, 2, 5, 100, 10**6])
+def test_texts_ask_for_exactly_the_slots_that_are_not_frequent(least):
+    # Made up for the test: few letters and NUL, so that words of all lengths come repeatedly.
+    texts = pa.array(["".join(random.Random(n).choices("aq\0 ", k=3000)) for n in range(10)])
+    records = counted_slots(texts)
+    slots, places = np.unique(records["slot"], return_inverse=True)
+    frequent = np.bincount(places, records["count"]) >= least
+    assert np.array_equal(context_counts._absent_slots(texts, slots[frequent]), slots[~frequent])
+
+
+def test_slots_that_a_frequent_one_narrows_are_not_searched(monkeypatch):
+    texts, find, searched = pa.array([row[1] for row in ROWS]), context_counts._find, []
+    keys = np.unique(counted_slots(texts)["slot"])
+
+    def noted(slots: np.ndarray, among: np.ndarray):
+        searched.extend(slots)
+        return find(slots, among)
+
+    monkeypatch.setattr(context_counts, "_find", noted)
+    assert not len(context_counts._absent_slots(texts, keys))
+    assert len(searched) < len(keys) / 2
+
+
+def test_unpacked_slots_keep_counts_of_any_size():
+    cells = [(64, 3, 2**30), (32, 0, 65535), (96, 0, 65534), (64, 0, 1), (64, 3, 2**30)]
+    slots, expected = [0, 32, 64, 96, 128], np.zeros((5, 16))
+    for slot, cell, count in cells:
+        expected[slots.index(slot), cell] = count
+    packed = [pa.array([np.array(own, context_counts._RECORD).tobytes()]) for own in ([], cells)]
+    tables = list(map(context_counts.unpack_slots, packed))
+    assert np.array_equal(context_counts.slot_counts(np.array(slots), tables), expected)
+
+
+def test_a_large_batch_has_the_odds_of_its_texts_and_none_once_left_out():
+    # Made up for the test: random letters, for more grams than one sort can number.
+    texts = pa.array(["".join(random.Random(n).choices("abcqr ", k=30_000)) for n in range(10)])
+    streams, packed = byte_streams(texts), pa.array([counted_slots(texts).tobytes()])
+    tables = [context_counts.unpack_slots(packed)]
+    whole, alone = look_up(streams, tables), [look_up([stream], tables) for stream in streams]
+    assert len(whole.odds) > 2**16
+    assert np.array_equal(whole.odds[whole.rows], np.vstack([own.odds[own.rows] for own in alone]))
+    assert not look_up(streams, tables, leave_out=True).odds.any()
